@@ -1,0 +1,20 @@
+"""Scalar fields of JSON documents. Parse a document once, into a column, then read its fields."""
+
+from duebook.functions.text import literal
+
+
+def parse_document(text: str) -> str:
+    """JSON text as a variant; null if it is invalid.
+
+    Spark's parser stops after the first value and ignores what follows. Parsing the text as the
+    only item of an array makes it check the whole text.
+    """
+    return f"try_parse_json(concat('[', {text}, ']'))"
+
+
+def scalar_field(document: str, path: str) -> str:
+    """The field at a dotted path as text; null if it is missing, null, an object or an array."""
+    field = f"try_variant_get({document}, {literal('$[0].' + path)})"
+    is_single = f"try_variant_get({document}, '$[1]') IS NULL"
+    is_scalar = f"left(schema_of_variant({field}), 5) NOT IN ('OBJEC', 'ARRAY')"
+    return f"IF({is_single} AND {is_scalar}, try_cast({field} AS STRING), NULL)"
