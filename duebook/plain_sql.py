@@ -2,7 +2,8 @@
 
 The files in the `sql/` folders are DuckDB queries over the source tables. They are written the
 slow, obvious way, with range joins and day-by-day recursion, and the tests compare the jobs with
-them. A line `-- uses: a, b` lets a file read other files' results as tables.
+them. A line `-- uses: a, b` lets a file read other files' results as tables, and `c AS b` in such a
+line puts the file `c` in the place of `b` throughout. They all use the default clock.
 """
 
 import re
@@ -28,9 +29,10 @@ def complete(query: str) -> str:
 
     def gather(text: str) -> None:
         for line in _USES.findall(text):
-            for name in line.replace(",", " ").split():
+            for words in map(str.split, line.split(",")):
+                file, name = words[0], words[-1]
                 if name not in parts:
-                    used = _files()[name].read_text(encoding="utf-8")
+                    used = _files()[file].read_text(encoding="utf-8")
                     gather(used)
                     parts[name] = used
 
