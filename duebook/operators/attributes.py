@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.text import is_among, label, label_forms
+from duebook.functions.text import is_among, label, label_forms, literal
 from duebook.operators.frames import derive, project, summarise
 from duebook.operators.joins import follow
 
@@ -20,6 +20,15 @@ ITEMS_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{name}: STRING' for name in ITEM_FIEL
 # Spark cannot hold a row of 2 GB. At a hundred bytes or so per item, this stays well below.
 MAX_PACKED_ITEMS = 3_000_000
 
+# A write as bytes that sort like (stamp, value): 19 digits of microseconds, then '=' and the value unless it
+# is null. A struct would do too, but Spark copies every struct in an aggregate's buffer again for each row.
+_EPOCH, _TICK, _OFFSET = "TIMESTAMP_NTZ '1970-01-01'", "INTERVAL '0.000001' SECOND", 5 * 10**18
+_SORTABLE_WRITE = f"binary(concat_ws('=', string((stamp - {_EPOCH}) DIV {_TICK} + {_OFFSET}), meta_value))"
+_WRITE_PARTS = f"""named_struct(
+    'present', {{0}} IS NOT NULL,
+    'value', IF(length({{0}}) > 19, string(substring({{0}}, 21)), NULL),
+    'stamp', {_EPOCH} + {_TICK} * (bigint(string(substring({{0}}, 1, 19))) - {_OFFSET}))"""
+
 
 @dataclass(frozen=True)
 class Attribute:
@@ -46,16 +55,22 @@ def pivot_attributes(
 
     However many attributes are wanted, this is one scan and one shuffle of one row per object and task.
     """
+    return project(_newest_writes(meta, attributes, keys), *keys, **_decoded(attributes))
+
+
+def _decoded(attributes: Mapping[str, Attribute]) -> dict[str, str]:
+    return {name: _WRITE_PARTS.format(f"`{name}`") for name in attributes}
+
+
+def _newest_writes(meta: DataFrame, attributes: Mapping[str, Attribute], keys: Sequence[str]) -> DataFrame:
     wanted = {name: attribute.labels() for name, attribute in attributes.items()}
-    tests = {
-        name: " AND ".join(is_among(column, [word]) for column, word in labels.items())
-        for name, labels in wanted.items()
-    }
     labelled = {column: label(column) for labels in wanted.values() for column in labels}
-    rows = project(meta, *keys, **labelled, written="struct(stamp, meta_value)").where(_any_of(wanted))
-    newest = summarise(rows, keys, **{name: f"max(IF({test}, written, NULL))" for name, test in tests.items()})
-    parts = "named_struct('present', {0} IS NOT NULL, 'value', {0}.meta_value, 'stamp', {0}.stamp)"
-    return project(newest, *keys, **{name: parts.format(f"`{name}`") for name in attributes})
+    rows = project(meta, *keys, **labelled, key_hash=f"hash({label('meta_key')})", written=_SORTABLE_WRITE)
+    return summarise(
+        rows.where(_any_of(wanted)),
+        keys,
+        **{name: f"max(written) FILTER (WHERE {_matches(labels)})" for name, labels in wanted.items()},
+    )
 
 
 def attribute_values(
@@ -65,6 +80,14 @@ def attribute_values(
     return project(pivot_attributes(meta, attributes, keys), *keys, **{name: f"`{name}`.value" for name in attributes})
 
 
+def _matches(labels: Mapping[str, str]) -> str:
+    """The test for one attribute's rows. It runs for every row and attribute, so it starts with a mere integer."""
+    tests = [f"{column} = {literal(word)}" for column, word in labels.items()]
+    if "meta_key" in labels:
+        tests.insert(0, f"key_hash = hash({literal(labels['meta_key'])})")
+    return " AND ".join(tests)
+
+
 def _any_of(wanted: Mapping[str, Mapping[str, str]]) -> str:
     """The test for rows of any wanted attribute, with one set lookup per collection and type."""
     keys_by_scope: dict[str, list[str | None]] = {}
@@ -79,12 +102,8 @@ def _any_of(wanted: Mapping[str, Mapping[str, str]]) -> str:
 def every_object(meta: DataFrame, attributes: Mapping[str, Attribute]) -> DataFrame:
     """`pivot_attributes` for all objects, with `row_count`, `first_stamp` and `last_stamp` of all their rows."""
     objects = summarise(meta, ["object_id"], row_count="count(*)", first_stamp="min(stamp)", last_stamp="max(stamp)")
-    absent = "named_struct('present', false, 'value', NULL, 'stamp', NULL)"
-    return project(
-        objects.join(pivot_attributes(meta, attributes), "object_id", "left"),
-        *objects.columns,
-        **{name: f"coalesce(`{name}`, {absent})" for name in attributes},
-    )
+    joined = objects.join(_newest_writes(meta, attributes, ["object_id"]), "object_id", "left")
+    return project(joined, *objects.columns, **_decoded(attributes))
 
 
 def filter_by_attributes(meta: DataFrame, attributes: Mapping[str, Attribute], condition: str) -> DataFrame:

@@ -18,6 +18,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a file `<name>.sql`."""
+    return name in _files()
+
+
 def plain_sql(name: str) -> str:
     """The file `<name>.sql` as one complete statement."""
     return complete(_files()[name].read_text(encoding="utf-8"))

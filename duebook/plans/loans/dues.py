@@ -18,12 +18,17 @@ from duebook.plans.loans.timeline import DAYS, Section
 # How many days after its first a stretch ends.
 LAST_OFFSET = "datediff(last_day, obs_date)"
 
+_BALANCES = {"closing_principal": DAYS.total("principal_change"), "closing_dues_account": DAYS.total("dues_change")}
+
+# A day's instalment adds two *lots* to be paid, first its principal and then its interest, each only if positive.
+_PRINCIPAL_LOT = "greatest(added_instalment_principal, 0)"
+_INTEREST_LOT = "greatest(added_instalment_interest, 0)"
+_LOTS = f"({_PRINCIPAL_LOT} + {_INTEREST_LOT})"
+
 
 def closing_balances(stretches: DataFrame) -> DataFrame:
     """The principal and the dues balance at the end of the day."""
-    return derive(
-        stretches, closing_principal=DAYS.total("principal_change"), closing_dues_account=DAYS.total("dues_change")
-    )
+    return derive(stretches, **_BALANCES)
 
 
 CLOSING_BALANCES = Section(
@@ -56,6 +61,20 @@ ADDITIONS = Section(
 )
 
 
+def _running_totals(stretches: DataFrame) -> DataFrame:
+    """All the plain running sums that the later steps use, in one window. `day_count` skips payment holidays."""
+    counted = "(1 - moratorium_month)"
+    return derive(
+        stretches,
+        **_BALANCES,
+        penalties_to_date=DAYS.total("added_penalty_dues - added_penalty_waiver"),
+        set_aside_to_date=DAYS.total("moratorium_instalment"),
+        principal_lots=DAYS.total(_PRINCIPAL_LOT),
+        all_lots=DAYS.total(_LOTS),
+        day_count=f"{DAYS.total(f'{counted} * ({LAST_OFFSET} + 1)')} - {counted} * {LAST_OFFSET}",
+    )
+
+
 def _capped_balance(added_to_date: str, cap: str) -> str:
     """Solves `balance = least(previous balance + added, cap)`, starting from 0.
 
@@ -70,18 +89,14 @@ def waterfall(stretches: DataFrame) -> DataFrame:
     Each takes at most its previous amount plus the day's additions. The rest is primary dues.
     Penalties are not floored, so an overpaid loan shows its credit there.
     """
-    totals = derive(
-        stretches,
-        penalties_to_date=DAYS.total("added_penalty_dues - added_penalty_waiver"),
-        set_aside_to_date=DAYS.total("moratorium_instalment"),
-        has_lots=DAYS.to_date("max(added_instalment_principal > 0 OR added_instalment_interest > 0)"),
-    )
+    is_principal = f"{_INTEREST_LOT} = 0 AS is_principal"
     penalties = derive(
-        totals,
+        _running_totals(stretches),
         closing_penalty_dues=_capped_balance("penalties_to_date", "closing_dues_account"),
         # Nothing is overdue until some principal or interest has been billed.
-        billed_to_date=DAYS.total("IF(has_lots, added_instalment, 0)"),
+        billed_to_date=DAYS.total("IF(all_lots > 0, added_instalment, 0)"),
         reversals_to_date=DAYS.total("IF(added_instalment < 0, 1, 0)"),
+        newest=DAYS.to_date(f"max(IF({_LOTS} > 0, struct(obs_date, day_count, {is_principal}), NULL))"),
     )
     # Settling a payment holiday clears what was set aside, which is a cap of 0 for the day.
     room = "IF(eom_moratorium = 1, 0, closing_dues_account - closing_penalty_dues)"
@@ -123,36 +138,24 @@ def _overdue_instalments(stretches: DataFrame, cap: str) -> DataFrame:
     return derive(runs, closing_instalment=f"billed_to_date - greatest({carried}, cleared_in_run)")
 
 
-WATERFALL = Section(needs=[ADDITIONS, CLOSING_BALANCES], day_step=waterfall)
+WATERFALL = Section(needs=[ADDITIONS], tallies=CLOSING_BALANCES.tallies, day_step=waterfall)
 
 
 def overdue_split(stretches: DataFrame) -> DataFrame:
     """Split overdue instalments into principal and interest, and count the days past due.
 
-    Each day adds a lot of principal and then one of interest, and payments clear the oldest lot
-    first. So the lots billed beyond the amount paid are overdue, and the day whose lots straddle that
-    amount starts the count. If more is overdue than all lots together, the surplus and the start go
-    to the newest lot. Days of a payment holiday are not counted.
+    Payments clear the oldest lot first. So the lots billed beyond the amount paid are overdue, and
+    the day whose lots straddle that amount starts the count. If more is overdue than all lots
+    together, the surplus and the start go to the newest lot.
     """
-    principal, interest = "greatest(added_instalment_principal, 0)", "greatest(added_instalment_interest, 0)"
-    counted = "(1 - moratorium_month)"
-    totals = derive(
-        stretches,
-        principal_lots=DAYS.total(principal),
-        all_lots=DAYS.total(f"{principal} + {interest}"),
-        day_count=f"{DAYS.total(f'{counted} * ({LAST_OFFSET} + 1)')} - {counted} * {LAST_OFFSET}",
-    )
-
-    adds_lots = f"{principal} + {interest} > 0"
-    lots_before = f"all_lots - {principal} - {interest}"
+    lots_before = f"all_lots - {_LOTS}"
     paid = "(all_lots - closing_instalment)"
-    newest = f"max(IF({adds_lots}, struct(obs_date, day_count, {interest} = 0 AS is_principal), NULL))"
     matched = greatest_within(
-        derive(totals, newest=DAYS.to_date(newest)),
+        stretches,
         DAYS.keys,
         offer=f"""struct(obs_date, day_count, {lots_before} AS lots_before,
-            principal_lots - {principal} AS principal_before, {principal} AS principal)""",
-        level=f"IF({adds_lots}, {lots_before}, NULL)",
+            principal_lots - {_PRINCIPAL_LOT} AS principal_before, {_PRINCIPAL_LOT} AS principal)""",
+        level=f"IF({_LOTS} > 0, {lots_before}, NULL)",
         limit=paid,
         name="oldest",
     )

@@ -55,8 +55,8 @@ STANDARD_DUES = DuesRules(
 
 
 def is_loan(key: str) -> str:
-    """True unless the key is the placeholder."""
-    return f"NOT {has_label(key, ACCOUNT_PLACEHOLDER)}"
+    """True unless the key is the placeholder. The test of length spares nearly all legs the change of case."""
+    return f"(octet_length(rtrim({key})) <> {len(ACCOUNT_PLACEHOLDER)} OR NOT {has_label(key, ACCOUNT_PLACEHOLDER)})"
 
 
 def ledger_of(entries: DataFrame, loans: DataFrame | None) -> DataFrame:

@@ -5,7 +5,9 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from duebook.plain_sql import plain_sql
 from duebook.sources.schemas import SCHEMAS
 
 
@@ -18,6 +20,12 @@ def run_sql(input_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(query).arrow())
 
 
+def assert_matches_sql(result: DataFrame, input_dir: str, name: str) -> None:
+    """`result` equals the plain SQL of that name, with its columns in any order."""
+    actual, expected = result.toArrow(), run_sql(input_dir, plain_sql(name))
+    assert_same_rows(actual.select(sorted(actual.column_names)), expected.select(sorted(expected.column_names)))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order. Doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
