@@ -7,9 +7,10 @@ from datetime import date, datetime
 from typing import get_args
 
 from duebook.catalog import JOBS
+from duebook.operators.scope import Keys
 from duebook.plans.loans.legs import NARROW_DUES, STANDARD_DUES, DuesRules
 from duebook.session import build_session
-from duebook.sources.extract import Keys
+from duebook.sources.scratch import removing_steps
 
 _RULE_SETS = {"standard": STANDARD_DUES, "narrow": NARROW_DUES}
 
@@ -54,8 +55,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
     job, save = JOBS[arguments.pop("job")], arguments.pop("save")
-    result = job(build_session(), **arguments)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show()
+    spark = build_session()
+    with removing_steps(spark):
+        result = job(spark, **arguments)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show()

@@ -41,7 +41,12 @@ def label_forms(*words: str) -> list[str]:
 
 def has_label(text: str, *words: str) -> str:
     """True if the text is one of `words` as a label; null for null."""
-    return is_among(label(text), label_forms(*words))
+    forms = label_forms(*words)
+    matches = is_among(label(text), forms)
+    if not all(map(str.isascii, forms)):
+        return matches
+    # Changing case is the costly part, and most rows can be told apart by their length.
+    return f"({is_among(f'length(rtrim({text}))', sorted(set(map(len, forms))))} AND {matches})"
 
 
 def group_label(text: str) -> str:

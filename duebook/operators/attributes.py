@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.text import is_among, label, label_forms, literal
+from duebook.functions.text import has_label, label, label_forms, literal
 from duebook.operators.frames import derive, project, summarise
 from duebook.operators.joins import follow
 
@@ -65,9 +65,9 @@ def _decoded(attributes: Mapping[str, Attribute]) -> dict[str, str]:
 def _newest_writes(meta: DataFrame, attributes: Mapping[str, Attribute], keys: Sequence[str]) -> DataFrame:
     wanted = {name: attribute.labels() for name, attribute in attributes.items()}
     labelled = {column: label(column) for labels in wanted.values() for column in labels}
-    rows = project(meta, *keys, **labelled, key_hash=f"hash({label('meta_key')})", written=_SORTABLE_WRITE)
+    rows = meta.where(_any_of(wanted))
     return summarise(
-        rows.where(_any_of(wanted)),
+        project(rows, *keys, **labelled, key_hash=f"hash({label('meta_key')})", written=_SORTABLE_WRITE),
         keys,
         **{name: f"max(written) FILTER (WHERE {_matches(labels)})" for name, labels in wanted.items()},
     )
@@ -92,11 +92,11 @@ def _any_of(wanted: Mapping[str, Mapping[str, str]]) -> str:
     """The test for rows of any wanted attribute, with one set lookup per collection and type."""
     keys_by_scope: dict[str, list[str | None]] = {}
     for labels in wanted.values():
-        scope = [is_among(column, [word]) for column, word in labels.items() if column != "meta_key"]
+        scope = [has_label(column, word) for column, word in labels.items() if column != "meta_key"]
         keys_by_scope.setdefault(" AND ".join(scope) or "true", []).append(labels.get("meta_key"))
-    return " OR ".join(
-        scope if None in keys else f"{is_among('meta_key', keys)} AND {scope}" for scope, keys in keys_by_scope.items()
-    )
+    whole = [scope for scope, keys in keys_by_scope.items() if None in keys]
+    by_key = [f"{has_label('meta_key', *keys)} AND {scope}" for scope, keys in keys_by_scope.items() if None not in keys]
+    return " OR ".join(whole + by_key)
 
 
 def every_object(meta: DataFrame, attributes: Mapping[str, Attribute]) -> DataFrame:

@@ -8,10 +8,11 @@ from duebook.clock import AS_OF
 from duebook.functions.dates import shift_day_key, within_lookback, year_first_date
 from duebook.operators.attributes import attribute_values, same_named
 from duebook.operators.frames import project
+from duebook.operators.scope import Keys, Scope
 from duebook.plans.applications import bureau, dataset, events, fields, squads, verification
 from duebook.plans.applications.publishing import ApplicationRebuild
 from duebook.plans.changes.queue import changed_applications
-from duebook.sources.extract import Keys, key_frame, read_table, read_tables
+from duebook.sources.extract import read_table, read_tables
 from duebook.sources.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ def application_dataset(
 ) -> DataFrame:
     """Publish one wide record per live application, or rebuild `applications`, and return the table's overview."""
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        ApplicationRebuild(release, key_frame(spark, applications, "lapp_id")).publish_applications(as_of)
+        ApplicationRebuild(release, Scope.of(spark, applications, "lapp_id")).publish_applications(as_of)
     return release.read("application_dataset").selectExpr(*dataset.OVERVIEW_COLUMNS)
 
 
@@ -29,7 +30,7 @@ def applicant_dataset(
 ) -> DataFrame:
     """Publish the identity, address, bank and business details of live applications, or rebuild `applications`."""
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        ApplicationRebuild(release, key_frame(spark, applications, "lapp_id")).publish_applicants()
+        ApplicationRebuild(release, Scope.of(spark, applications, "lapp_id")).publish_applicants()
     return release.read("applicant_dataset")
 
 
@@ -40,7 +41,7 @@ def process_dataset(
     with Warehouse(spark, input_dir, output_dir).release() as release:
         if applications is None:
             applications = changed_applications(release.read("data_changes"))
-        ApplicationRebuild(release, key_frame(spark, applications, "lapp_id")).publish_processes()
+        ApplicationRebuild(release, Scope.of(spark, applications, "lapp_id")).publish_processes()
     return release.read("process_dataset")
 
 
@@ -64,6 +65,11 @@ def stage_turnaround(spark: SparkSession, input_dir: str) -> DataFrame:
     return events.stage_times(read_table(spark, input_dir, "process_turnaround"))
 
 
+def bureau_pulls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every paid credit-bureau pull once, with its price, to check the bureaus' invoices against."""
+    return events.distinct_pulls(read_table(spark, input_dir, "process_turnaround"))
+
+
 def verification_steps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each live application's active operations process and that process's three vendor checks."""
     applications = fields.live_applications(read_table(spark, input_dir, "lapp_meta"), verification.ACCOUNT_LINK)

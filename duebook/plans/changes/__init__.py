@@ -1 +1 @@
-"""The queue of changed loans and applications. It says which object changed, not how."""
+"""Change capture: the queue of changed loans and applications, and the feed of changed web posts."""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.operators.scope import Keys, Scope
 from duebook.plans.drawdowns import records
-from duebook.plans.loans.legs import ledger_of
-from duebook.sources.extract import Keys, key_frame, read_table
+from duebook.sources.extract import read_table
 from duebook.sources.warehouse import Warehouse
 
 
@@ -27,9 +27,9 @@ def drawdown_dataset(
     With `dry_run` the rows are only returned.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    keys = key_frame(spark, loans, "sublan_id")
-    rows = records.full_records(ledger_of(warehouse.read("loan_entries"), keys))
+    scope = Scope.of(spark, loans, "sublan_id")
+    rows = records.full_records(scope.copy(warehouse.read("loan_entries"), "sublan_id"))
     if dry_run:
         return rows
     with warehouse.release() as release:
-        return release.replace("drawdown_dataset", rows, keys)
+        return release.replace("drawdown_dataset", rows, scope.keys)

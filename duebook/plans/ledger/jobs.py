@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.clock import AS_OF, NOW
 from duebook.operators import series
 from duebook.operators.merges import insert_missing
+from duebook.operators.scope import Keys, Scope
 from duebook.plans.changes.queue import changed_loans
 from duebook.plans.ledger import controls, repayments, statements
 from duebook.session import side_by_side
-from duebook.sources.extract import Keys, check_schema, key_frame, read_table
+from duebook.sources.extract import check_schema, read_table
 from duebook.sources.warehouse import Warehouse
 
 
@@ -18,7 +19,7 @@ def ledger_statement(spark: SparkSession, input_dir: str, loans: Keys = None) ->
     """List the legs of `loans`, by default of the loans that wait in the change queue."""
     if loans is None:
         loans = changed_loans(read_table(spark, input_dir, "data_changes"))
-    return statements.list_legs(read_table(spark, input_dir, "loan_entries"), key_frame(spark, loans, "sublan_id"))
+    return statements.list_legs(read_table(spark, input_dir, "loan_entries"), Scope.of(spark, loans, "sublan_id"))
 
 
 def daily_balance_statement(spark: SparkSession, input_dir: str, now: datetime = NOW) -> DataFrame:

@@ -8,7 +8,7 @@ from duebook.functions.dates import day_key
 from duebook.functions.numbers import money
 from duebook.functions.text import literal
 from duebook.operators.frames import project
-from duebook.operators.joins import restrict
+from duebook.operators.scope import Scope
 from duebook.operators.series import totals_to_date
 from duebook.plans.loans.legs import is_loan, loan_legs, net_debit
 
@@ -45,9 +45,9 @@ _SUMMARY_FILLERS = {
 }
 
 
-def list_legs(entries: DataFrame, loans: DataFrame) -> DataFrame:
-    """The legs, as stored, of the distinct `sublan_id`s in `loans`."""
-    return restrict(entries.select(*_LISTED), loans, ["sublan_id"])
+def list_legs(entries: DataFrame, loans: Scope) -> DataFrame:
+    """The legs, as stored, of the chosen loans."""
+    return loans.narrow(entries, "sublan_id").select(*_LISTED)
 
 
 def with_daily_balances(entries: DataFrame, now: datetime) -> DataFrame:

@@ -25,6 +25,12 @@ _ADDED_INSTALMENT = ("added_instalment", "added_instalment_interest", "added_ins
 _ADDED_PENALTIES = ("added_penalty_dues", "added_penalty_waiver")
 
 
+def _stretches(entries: DataFrame, as_of: date, sections: Sequence[Section], rules: DuesRules) -> DataFrame:
+    """Unfolding multiplies the rows, so Spark must not merge their partitions for being small."""
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return loan_stretches(entries, as_of, sections, rules, partitions)
+
+
 def _each_day(stretches: DataFrame, amounts: Sequence[str], **columns: str) -> DataFrame:
     """One row per day, with `columns`. They see `amounts` as decimals and the day's offset as `days_in`."""
     others = [name for name in stretches.columns if name not in amounts]
@@ -44,28 +50,28 @@ def _standing(*names: str) -> dict[str, str]:
 def daily_closing_balances(entries: DataFrame, as_of: date, rules: DuesRules = STANDARD_DUES) -> DataFrame:
     """Each loan's numbered days, with its principal and dues balance."""
     amounts = ("closing_principal", "closing_dues_account")
-    stretches = loan_stretches(entries, as_of, [_FIRST_DAY, CLOSING_BALANCES], rules)
+    stretches = _stretches(entries, as_of, [_FIRST_DAY, CLOSING_BALANCES], rules)
     return _each_day(stretches, amounts, row_num=_ROW_NUMBER, **_standing(*amounts))
 
 
 def daily_additions(entries: DataFrame, as_of: date, rules: DuesRules = STANDARD_DUES) -> DataFrame:
     """What each day adds to a loan's dues."""
     amounts = (*_ADDED_INSTALMENT, "moratorium_instalment", *_ADDED_PENALTIES)
-    stretches = loan_stretches(entries, as_of, [ADDITIONS], rules)
+    stretches = _stretches(entries, as_of, [ADDITIONS], rules)
     return _each_day(stretches, amounts, **_standing("moratorium_month"), **_added("eom_moratorium", *amounts))
 
 
 def daily_waterfall(entries: DataFrame, as_of: date, rules: DuesRules = STANDARD_DUES) -> DataFrame:
     """The four parts of each day's dues balance."""
     amounts = ("closing_penalty_dues", "closing_eom_adjustment", "closing_instalment", "closing_primary_dues")
-    stretches = loan_stretches(entries, as_of, [WATERFALL], rules)
+    stretches = _stretches(entries, as_of, [WATERFALL], rules)
     return _each_day(stretches, [*amounts, "quiet_primary_dues"], **_standing(*amounts))
 
 
 def daily_overdue(entries: DataFrame, as_of: date, rules: DuesRules = STANDARD_DUES) -> DataFrame:
     """Each day's overdue principal and interest, and its days past due."""
     amounts = ("closing_instalment_principal", "closing_instalment_interest")
-    stretches = loan_stretches(entries, as_of, [OVERDUE], rules)
+    stretches = _stretches(entries, as_of, [OVERDUE], rules)
     return _each_day(stretches, amounts, **_standing(*amounts, "dpd_start", "dpd_days"))
 
 
@@ -93,7 +99,7 @@ _CLOSING = (
 
 def daily_observations(entries: DataFrame, as_of: date, rules: DuesRules = STANDARD_DUES) -> DataFrame:
     """The full daily table: additions, opening and closing dues, and the values on the next grace day."""
-    stretches = _with_neighbours(loan_stretches(entries, as_of, [_FIRST_DAY, OVERDUE], rules))
+    stretches = _with_neighbours(_stretches(entries, as_of, [_FIRST_DAY, OVERDUE], rules))
     stretches = derive(
         stretches,
         obs_month=month_key("obs_start"),

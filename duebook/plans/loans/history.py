@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from duebook.functions.dates import day_key, month_key, year_first_date
-from duebook.functions.documents import parse_document, scalar_field
 from duebook.functions.numbers import leading_decimal, leading_integer, money
 from duebook.functions.text import first_match
 from duebook.operators.aggregates import Tally
+from duebook.operators.documents import with_json_fields
 from duebook.operators.frames import derive, project, summarise
 from duebook.plans.loans.legs import LAST_STATUS, PRINCIPAL, first_date, first_posted, last_posted, legs_with
 from duebook.plans.loans.timeline import MONTHS, Section
@@ -76,8 +76,8 @@ _SCHEDULE_FIELDS = {
 
 def _schedule_in_force(months: DataFrame) -> DataFrame:
     """Parse only each month's newest document, then carry the one with the highest id forward."""
-    parsed = derive(months, document=parse_document("schedule_leg.current_meta"))
-    texts = derive(parsed, **{f"{path}_text": scalar_field("document", path) for path, _ in _SCHEDULE_FIELDS.values()})
+    paths = {f"{path}_text": path for path, _ in _SCHEDULE_FIELDS.values()}
+    texts = with_json_fields(months, "schedule_leg.current_meta", paths)
     fields = ", ".join(f"{read(f'{path}_text')} AS {name}" for name, (path, read) in _SCHEDULE_FIELDS.items())
     posted = f"IF(schedule_leg IS NULL, NULL, struct(schedule_leg.id, {fields}))"
     return project(texts, *months.columns, schedule=_last_so_far(posted))

@@ -8,24 +8,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.clock import AS_OF
+from duebook.operators.scope import Keys, Scope
 from duebook.plans.loans import daily, debits, delinquency, history, measures, observations, terms
-from duebook.plans.loans.legs import NARROW_DUES, STANDARD_DUES, DuesRules, ledger_of
+from duebook.plans.loans.legs import NARROW_DUES, STANDARD_DUES, DuesRules
 from duebook.plans.loans.timeline import PERIOD, Section, monthly_table
-from duebook.sources.extract import Keys, key_frame, read_table, read_tables
+from duebook.sources.extract import read_table, read_tables
 from duebook.sources.warehouse import Release, Warehouse
 
 
 def publish_monthly(
-    release: Release, entries: DataFrame, loans: DataFrame | None, as_of: date, rules: DuesRules = STANDARD_DUES
+    release: Release, entries: DataFrame, scope: Scope, as_of: date, rules: DuesRules = STANDARD_DUES
 ) -> None:
-    """Replace the loans' rows in the monthly and the latest-month table. `entries` holds their legs."""
-    monthly = release.replace("loan_monthly_obs", _observe(release, entries, loans, as_of, rules), loans)
-    release.replace("loan_dataset", observations.latest_observations(monthly), loans)
+    """Replace the loans in scope in the monthly and the latest-month table. `entries` holds their legs."""
+    monthly = observations.monthly_observations(entries, _terms(release, scope), as_of, rules)
+    written = release.replace("loan_monthly_obs", monthly, scope.keys)
+    release.replace("loan_dataset", observations.latest_observations(written), scope.keys)
 
 
-def _observe(release: Release, entries: DataFrame, loans: DataFrame | None, as_of: date, rules: DuesRules) -> DataFrame:
-    sources = map(release.read, ("sublan", "sublan_collection", "lookup_meta", "lapp_meta"))
-    return observations.monthly_observations(entries, terms.all_terms(*sources, loans), as_of, rules)
+def _terms(release: Release, scope: Scope) -> DataFrame:
+    return terms.all_terms(*map(release.read, terms.SOURCES), scope)
+
+
+def _ledger(release: Release, scope: Scope) -> DataFrame:
+    return scope.copy(release.read("loan_entries"), "sublan_id")
 
 
 def loan_monthly_obs(
@@ -37,10 +42,10 @@ def loan_monthly_obs(
     rules: DuesRules = STANDARD_DUES,
 ) -> DataFrame:
     """Publish the monthly observations of all loans, or rebuild `loans`, and return the table's overview."""
-    keys = key_frame(spark, loans, "sublan_id")
+    scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        entries = ledger_of(release.read("loan_entries"), keys)
-        release.replace("loan_monthly_obs", _observe(release, entries, keys, as_of, rules), keys)
+        monthly = observations.monthly_observations(_ledger(release, scope), _terms(release, scope), as_of, rules)
+        release.replace("loan_monthly_obs", monthly, scope.keys)
     return release.read("loan_monthly_obs").selectExpr(*observations.OVERVIEW_COLUMNS)
 
 
@@ -53,10 +58,11 @@ def loan_dataset(
     rules: DuesRules = STANDARD_DUES,
 ) -> DataFrame:
     """Publish each loan's current position, its latest monthly observation, and return the table's overview."""
-    keys = key_frame(spark, loans, "sublan_id")
+    scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        monthly = _observe(release, ledger_of(release.read("loan_entries"), keys), keys, as_of, rules)
-        release.replace("loan_dataset", observations.latest_observations(monthly), keys)
+        entries, known_terms = _ledger(release, scope), _terms(release, scope)
+        latest = observations.monthly_observations(entries, known_terms, as_of, rules, latest_only=True)
+        release.replace("loan_dataset", latest, scope.keys)
     return release.read("loan_dataset").selectExpr(*observations.OVERVIEW_COLUMNS)
 
 
@@ -64,9 +70,9 @@ def loan_monthly_obs_narrow_dues(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, loans: Keys = None
 ) -> DataFrame:
     """Publish the monthly and the latest-month table together, counting three dues accounts and no waivers."""
-    keys = key_frame(spark, loans, "sublan_id")
+    scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        publish_monthly(release, ledger_of(release.read("loan_entries"), keys), keys, as_of, NARROW_DUES)
+        publish_monthly(release, _ledger(release, scope), scope, as_of, NARROW_DUES)
     return release.read("loan_monthly_obs").selectExpr(*observations.OVERVIEW_COLUMNS)
 
 
@@ -80,7 +86,7 @@ def loan_daily_obs(
 ) -> DataFrame:
     """Overwrite the daily observation table with every day of all loans, or of `loans`."""
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        entries = ledger_of(release.read("loan_entries"), key_frame(spark, loans, "sublan_id"))
+        entries = _ledger(release, Scope.of(spark, loans, "sublan_id"))
         return release.overwrite("loan_daily_obs", daily.daily_observations(entries, as_of, rules))
 
 
@@ -191,6 +197,12 @@ def days_past_due(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> D
     return daily.daily_overdue(read_table(spark, input_dir, "loan_entries"), as_of)
 
 
+def loan_terms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The terms of product and scheme loans in one table, with their city, security, mandate and agreement."""
+    loans = terms.all_terms(*read_tables(spark, input_dir, *terms.SOURCES)).where("has_terms")
+    return loans.selectExpr("sublan_id", f"{terms.KIND} AS product_or_scheme", *terms.PUBLISHED_TERMS)
+
+
 def product_loan_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Typed terms of product loans, from their attributes, their product's JSON and their parent account."""
     return terms.product_terms(read_table(spark, input_dir, "sublan"))

@@ -20,7 +20,7 @@ SELECT
     agreement.agreement_process, agreement.agreement_created_date,
     a['sublan/dealer/dealer_code'].text AS dealer_code,
     TRY_CAST(a['sublan/sublan/dealer_discount'].number AS DECIMAL(18, 2)) AS dealer_discount,
-    if(a['sublan/*/advance_instalments'] IS NULL, NULL, coalesce(a['sublan/*/advance_instalments'].whole, 0))
+    if(rtrim(a['sublan/*/advance_instalments'].shown, ' ') = '', 0, a['sublan/*/advance_instalments'].whole)
         AS loan_advance_instalments
 FROM attribute_maps l
 LEFT JOIN filed mandate ON mandate.reference_id = l.object_id AND mandate.object_id = a['*/*/nach_id'].text

@@ -25,8 +25,8 @@ SELECT
     TRY_CAST(l.a['sublan/loan_details/interest_rate'].number AS DECIMAL(18, 2)) AS sublan_loan_interest_rate,
     TRY_CAST(l.a['sublan/loan_details/sanction_amount'].number AS DECIMAL(18, 2)) AS sublan_loan_amount,
     l.a['sublan/loan_details/setup_date'].moment::DATE AS sublan_setup_date,
-    if(l.a['sublan/loan_details/advance_instalments'] IS NULL, NULL,
-       coalesce(l.a['sublan/loan_details/advance_instalments'].whole, 0)) AS sublan_advance_instalments,
+    if(rtrim(l.a['sublan/loan_details/advance_instalments'].shown, ' ') = '',
+       0, l.a['sublan/loan_details/advance_instalments'].whole) AS sublan_advance_instalments,
     product[1] AS loan_product_label,
     product[2] AS loan_end_use,
     product[3] AS bureau_account_type,

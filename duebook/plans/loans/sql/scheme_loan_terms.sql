@@ -10,8 +10,8 @@ SELECT
     TRY_CAST(l.a['sublan/sublan/interest_rate'].number AS DECIMAL(18, 2)) AS sublan_loan_interest_rate,
     TRY_CAST(l.a['sublan/sublan/sanction_amount'].number AS DECIMAL(18, 2)) AS sublan_loan_amount,
     l.a['sublan/sublan/setup_date'].moment::DATE AS sublan_setup_date,
-    if(l.a['sublan/sublan/advance_instalments'] IS NULL, NULL,
-       coalesce(l.a['sublan/sublan/advance_instalments'].whole, 0)) AS sublan_advance_instalments,
+    if(rtrim(l.a['sublan/sublan/advance_instalments'].shown, ' ') = '',
+       0, l.a['sublan/sublan/advance_instalments'].whole) AS sublan_advance_instalments,
     scheme.a['scheme/scheme/scheme_label'].text AS loan_product_label,
     app.a['lapp/*/decision_end_use'].text AS loan_end_use,
     scheme.a['scheme/scheme/bureau_account_type'].text AS bureau_account_type,

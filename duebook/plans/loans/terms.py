@@ -8,11 +8,18 @@ keeps the same terms under other keys. One pivot reads the attributes of both ki
 from pyspark.sql import DataFrame
 
 from duebook.functions.dates import day_key, day_label, months_later, spelt_date, year_first_date
-from duebook.functions.documents import parse_document, scalar_field
 from duebook.functions.numbers import leading_decimal, leading_integer
+from duebook.functions.text import is_blank
 from duebook.operators.attributes import Attribute, attribute_values, pivot_attributes, same_named
+from duebook.operators.documents import with_json_fields
 from duebook.operators.frames import derive, project
-from duebook.operators.joins import lookup, restrict
+from duebook.operators.joins import lookup
+from duebook.operators.scope import EVERYTHING, Scope
+
+# The tables that `all_terms` takes.
+SOURCES = ("sublan", "sublan_collection", "lookup_meta", "lapp_meta")
+
+KIND = "IF(is_product, 'product', 'scheme')"
 
 # The terms that both kinds of loan have: type and key for a product loan, then for a scheme loan.
 _SHARED_TERMS = {
@@ -101,12 +108,13 @@ PUBLISHED_TERMS = (
     *_MANDATE_TERMS,
 )
 
-_FROM_PRODUCT = {name: scalar_field("product", path) for name, (path, _) in _DESCRIPTIONS.items()}
+_FROM_PRODUCT = {name: path for name, (path, _) in _DESCRIPTIONS.items()}
 _FROM_SCHEME = {name: column for name, (_, column) in _DESCRIPTIONS.items()}
 
 
 def _count_of(attribute: str) -> str:
-    return f"IF({attribute}.present, coalesce({leading_integer(f'{attribute}.value')}, 0), NULL)"
+    value = f"{attribute}.value"
+    return f"IF({attribute}.present AND {is_blank(value)}, 0, {leading_integer(value)})"
 
 
 def own_terms(sublan: DataFrame) -> DataFrame:
@@ -140,7 +148,7 @@ def own_terms(sublan: DataFrame) -> DataFrame:
         dealer_code="dealer_code.value",
         dealer_discount=leading_decimal("dealer_discount.value"),
         stated_end_date="loan_end_date.value",
-        product=parse_document("IF(is_product, product_json.value, NULL)"),
+        product_json="IF(is_product, product_json.value, NULL)",
         account_id="IF(is_product, lan_id.value, NULL)",
         scheme_id="IF(is_product, NULL, loan_product.value)",
         mandate_id="IF(any_term.present, nach_id.value, NULL)",
@@ -180,8 +188,9 @@ def with_mandate_and_agreement(loans: DataFrame, sublan_collection: DataFrame) -
 
 def product_terms(sublan: DataFrame) -> DataFrame:
     """The terms of product loans."""
-    loans = with_account_holder(own_terms(sublan).where("is_product"), sublan)
-    return project(derive(loans, customer_id="holder_id"), "sublan_id", *_TYPED_TERMS, **_FROM_PRODUCT)
+    loans = with_json_fields(own_terms(sublan).where("is_product"), "product_json", _FROM_PRODUCT)
+    loans = derive(with_account_holder(loans, sublan), customer_id="holder_id")
+    return loans.select("sublan_id", *_TYPED_TERMS, *_FROM_PRODUCT)
 
 
 def scheme_terms(sublan: DataFrame, lookup_meta: DataFrame, lapp_meta: DataFrame) -> DataFrame:
@@ -214,13 +223,13 @@ def all_terms(
     sublan_collection: DataFrame,
     lookup_meta: DataFrame,
     lapp_meta: DataFrame,
-    only: DataFrame | None = None,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
-    """One row per loan of either kind, or per `sublan_id` in `only`, with all terms and all links followed."""
-    loans = with_planned_end(own_terms(restrict(sublan, only, {"sublan_id": "object_id"})))
-    sublan_collection = restrict(sublan_collection, only, {"sublan_id": "reference_id"})
+    """One row per loan in scope, of either kind, with all terms and all links followed."""
+    loans = with_planned_end(own_terms(scope.narrow(sublan, "object_id")))
+    sublan_collection = scope.narrow(sublan_collection, "reference_id")
     # Reading the product's fields before the joins keeps the documents out of the shuffles.
-    loans = derive(loans, **{f"product_{name}": field for name, field in _FROM_PRODUCT.items()})
+    loans = with_json_fields(loans, "product_json", {f"product_{name}": path for name, path in _FROM_PRODUCT.items()})
     loans = with_mandate_and_agreement(with_scheme(loans, lookup_meta), sublan_collection)
     return derive(
         with_customer(loans, sublan, lapp_meta),

@@ -31,6 +31,9 @@ from duebook.plans.loans.legs import STANDARD_DUES, DuesRules, legs_with, loan_l
 DAYS = Series(["sublan_id"], "obs_date")
 MONTHS = Series(["sublan_id"], "obs_start")
 
+# The date comes first because it decides a sort's comparisons sooner than loan ids, which share a prefix.
+LOAN_DAY = ["entry_date", "sublan_id"]
+
 _POSTING_DAYS = Series(["sublan_id"], "entry_date")
 _CLOSED_ON = Tally("max", "entry_date", legs_with(account="Closed"))
 
@@ -46,7 +49,7 @@ class Section:
     Attributes:
         needs: Sections whose results this one uses. Their `columns` are not returned.
         tallies: Aggregates of the legs, available for each stretch and for each month.
-        day_table: From the legs, more columns per `sublan_id` and `entry_date`.
+        day_table: From the legs, more columns per `LOAN_DAY`.
         loan_table: From the legs, more columns per `sublan_id`.
         lifetime: Aggregates of the tallies of all the loan's days, even those past its horizon.
         day_step: Adds columns to the stretches.
@@ -75,39 +78,34 @@ PERIOD = Section(
 
 
 def loan_stretches(
-    entries: DataFrame, as_of: date, sections: Iterable[Section], rules: DuesRules = STANDARD_DUES
+    entries: DataFrame,
+    as_of: date,
+    sections: Iterable[Section],
+    rules: DuesRules = STANDARD_DUES,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """One row per loan and stretch, from `obs_date` through `last_day`, within `obs_start` to `obs_end`."""
+    """One row per loan and stretch, from `obs_date` through `last_day`, within `obs_start` to `obs_end`.
+
+    `partitions` fixes the number of tasks, which Spark otherwise chooses by the size of the daily sums.
+    """
     sections = _with_needs(sections)
     tallies = {name: measure for section in sections for name, measure in section.tallies.items()}
+    lifetime = {name: aggregate for section in sections for name, aggregate in section.lifetime.items()}
     legs = loan_legs(entries, rules)
 
-    days = tally(legs, ["sublan_id", "entry_date"], {**tallies, "closed_on": _CLOSED_ON})
+    days = tally(legs, LOAN_DAY, {**tallies, "closed_on": _CLOSED_ON})
     for section in sections:
         if section.day_table:
-            days = days.join(section.day_table(legs), ["sublan_id", "entry_date"], "left")
-    day_facts = [name for name in days.columns if name not in ("sublan_id", "entry_date")]
+            days = days.join(section.day_table(legs), LOAN_DAY, "left")
+    day_facts = [name for name in days.columns if name not in LOAN_DAY]
 
-    # The steps below multiply the rows, so Spark must not merge these partitions for being small.
-    days = days.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "sublan_id")
+    if partitions:
+        days = days.repartition(partitions, "sublan_id")
     for section in sections:
         if section.loan_table:
             days = days.join(section.loan_table(legs), "sublan_id", "left")
 
-    lifetime = {name: aggregate for section in sections for name, aggregate in section.lifetime.items()}
-    spans = each_month(_spans(days, as_of, lifetime), "entry_date", "until")
-    has_legs = "obs_start <= entry_date"
-    stretches = project(
-        spans,
-        *(name for name in spans.columns if name not in (*day_facts, "entry_date", "until")),
-        obs_end="least(last_day(obs_start), horizon)",
-        obs_date="greatest(entry_date, obs_start)",
-        last_day="least(until, last_day(obs_start))",
-        **{
-            name: tallies[name].only_if(has_legs, name) if name in tallies else f"IF({has_legs}, {name}, NULL)"
-            for name in day_facts
-        },
-    )
+    stretches = _cut_at_month_starts(_spans(days, as_of, lifetime), day_facts, tallies)
     for section in sections:
         if section.day_step:
             stretches = section.day_step(stretches)
@@ -138,12 +136,17 @@ def loan_month_facts(
 
 
 def monthly_table(
-    entries: DataFrame, as_of: date, sections: Sequence[Section], rules: DuesRules = STANDARD_DUES
+    entries: DataFrame,
+    as_of: date,
+    sections: Sequence[Section],
+    rules: DuesRules = STANDARD_DUES,
+    latest_only: bool = False,
 ) -> DataFrame:
-    """One row per `sublan_id` and `obs_month` with the sections' columns."""
+    """One row per `sublan_id` and `obs_month`, or only each loan's last, with the sections' columns."""
     months = loan_month_facts(entries, as_of, sections, rules)
     columns = {name: expression for section in sections for name, expression in section.columns.items()}
-    return project(months, "sublan_id", obs_month=month_key("obs_start"), **columns)
+    table = project(months, "sublan_id", obs_month=month_key("obs_start"), is_latest="obs_end = horizon", **columns)
+    return (table.where("is_latest") if latest_only else table).drop("is_latest")
 
 
 def _spans(days: DataFrame, as_of: date, lifetime: Mapping[str, str]) -> DataFrame:
@@ -159,6 +162,23 @@ def _spans(days: DataFrame, as_of: date, lifetime: Mapping[str, str]) -> DataFra
     ).where("entry_date <= horizon")
 
 
+def _cut_at_month_starts(spans: DataFrame, day_facts: Sequence[str], tallies: Mapping[str, Tally]) -> DataFrame:
+    """A span's first stretch keeps the facts of its day. Those that begin with a new month have none."""
+    has_legs = "obs_start <= entry_date"
+    return project(
+        each_month(spans, "entry_date", "until"),
+        *(name for name in spans.columns if name not in (*day_facts, "entry_date", "until")),
+        "obs_start",
+        obs_end="least(last_day(obs_start), horizon)",
+        obs_date="greatest(entry_date, obs_start)",
+        last_day="least(until, last_day(obs_start))",
+        **{
+            name: tallies[name].only_if(has_legs, name) if name in tallies else f"IF({has_legs}, {name}, NULL)"
+            for name in day_facts
+        },
+    )
+
+
 def _with_needs(sections: Iterable[Section]) -> list[Section]:
     """The sections and all that they need, each once and after its needs."""
     ordered: dict[Section, None] = {}

@@ -10,6 +10,7 @@ from duebook.clock import NOW
 from duebook.operators.frames import summarise
 from duebook.plans.changes.jobs import queue_all_loans, queue_live_applications
 from duebook.plans.retention import archive, orphans, policy, revisions
+from duebook.sources.scratch import removing_steps
 from duebook.sources.warehouse import Release, Warehouse
 from duebook.streaming.refresh import refresh_applications, refresh_loans
 
@@ -39,7 +40,7 @@ def nightly_run(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
     def once(name: str, job: Callable[..., object], *arguments: object) -> None:
         if warehouse.position(f"nightly/{name}") != now.isoformat():
-            with warehouse.release(f"nightly/{name}", now.isoformat()) as release:
+            with removing_steps(spark), warehouse.release(f"nightly/{name}", now.isoformat()) as release:
                 job(release, *arguments)
 
     once("archive_rejected", archive.retire_applications, [policy.rejected_rule(now)], now)

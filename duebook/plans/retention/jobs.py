@@ -9,9 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.clock import NOW
-from duebook.operators.joins import restrict
+from duebook.operators.scope import Keys, Scope
 from duebook.plans.retention import archive, marketing, orphans, policy, revisions
-from duebook.sources.extract import Keys, key_frame
 from duebook.sources.warehouse import Warehouse
 
 
@@ -91,13 +90,13 @@ def restore_archived_applications(
 ) -> DataFrame:
     """Read the archive in `output_dir` back into attribute rows, for all or some `applications`."""
     records = Warehouse(spark, input_dir, output_dir).read("lapp_archive")
-    return archive.restored_attributes(restrict(records, key_frame(spark, applications, "lapp_id"), ["lapp_id"]), "lapp")
+    return archive.restored_attributes(Scope.of(spark, applications, "lapp_id").narrow(records, "lapp_id"), "lapp")
 
 
 def restore_archived_leads(spark: SparkSession, input_dir: str, output_dir: str, leads: Keys = None) -> DataFrame:
     """Read the lead archive in `output_dir` back into attribute rows, for all or some `leads`."""
     records = Warehouse(spark, input_dir, output_dir).read("lead_archive")
-    return archive.restored_attributes(restrict(records, key_frame(spark, leads, "lead_id"), ["lead_id"]), "lead")
+    return archive.restored_attributes(Scope.of(spark, leads, "lead_id").narrow(records, "lead_id"), "lead")
 
 
 def sweep_orphan_applications(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

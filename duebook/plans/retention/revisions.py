@@ -23,9 +23,9 @@ from duebook.operators.aggregates import top_per_key
 from duebook.operators.frames import derive, summarise
 from duebook.operators.joins import lookup, missing_from, restrict
 from duebook.operators.series import Series
+from duebook.plans.changes.posts import last_changes, surviving_posts
 from duebook.sources.scratch import materialise
 from duebook.sources.warehouse import Release
-from duebook.streaming.summaries import current_posts
 
 KEPT_CHILDREN = 3
 
@@ -62,7 +62,6 @@ def prunable_revisions(posts: DataFrame, now: datetime, keep: int = KEPT_CHILDRE
 
 def prune(release: Release, now: datetime, keep: int = KEPT_CHILDREN) -> None:
     """Add the prunable revisions to the backup table, then write the posts without them."""
-    posts = current_posts(release.read("post_changes"))
-    posts = materialise(missing_from(posts, release.find("revision_backup"), ["change_id"]))
+    posts = materialise(surviving_posts(last_changes(release.read("post_changes")), release.find("revision_backup")))
     pruned = release.append("revision_backup", restrict(posts, prunable_revisions(posts, now, keep), ["post_id"]))
     release.overwrite("posts", missing_from(posts, pruned, ["post_id"]))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,5 +43,5 @@ def tune(spark: SparkSession) -> None:
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

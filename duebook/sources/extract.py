@@ -1,8 +1,5 @@
 """An extract is a folder with one `<table>.parquet`, a file or a folder of files, per source table."""
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,9 +7,6 @@ from duebook.session import tune
 from duebook.sources.files import escape_glob
 from duebook.sources.schemas import SCHEMAS
 
-# The objects that a job should work on: ids, a one-column DataFrame of ids, or None for all.
-Keys = Iterable[str] | DataFrame | None
-
 # By default a file stream skips files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -66,13 +60,3 @@ def check_schema(spark: SparkSession, input_dir: str, name: str) -> None:
     ]
     if faults:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
-
-
-def key_frame(spark: SparkSession, keys: Keys, column: str) -> DataFrame | None:
-    """A caller's choice of objects as a DataFrame of distinct ids in `column`; None stays None."""
-    if keys is None:
-        return None
-    if not isinstance(keys, DataFrame):
-        ids = [keys] if isinstance(keys, str) else list(keys)
-        keys = spark.createDataFrame(pa.table({column: pa.array(ids, pa.string())}))
-    return keys.toDF(column).distinct()

@@ -12,7 +12,7 @@ def escape_glob(path: str) -> str:
 
 
 class Files:
-    """The few file operations that publishing needs. None of them deletes or overwrites."""
+    """The few file operations that Spark's readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession):
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -48,6 +48,11 @@ class Files:
         if system.exists(located) or not system.rename(draft, located):
             raise FileExistsError(path)
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder of intermediate results that this run has created."""
+        system, located = self._locate(path)
+        system.delete(located, True)
+
     def fingerprint(self, path: str) -> str:
         """Text that changes when a file is rewritten, or when a folder's files change in number or size."""
         system, located = self._locate(path)

@@ -1,11 +1,18 @@
 """Intermediate results, kept in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.sources.files import Files
+
+_steps_to_remove: ContextVar[list[str]] = ContextVar("steps_to_remove")
+
 
 @cache
 def _local_folder() -> str:
@@ -29,5 +36,23 @@ def materialise(df: DataFrame) -> DataFrame:
     columns, and Spark knows its true size when it plans a join.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    _steps_to_remove.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def removing_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that `materialise` has created within it, and only those.
+
+    Use it where the block's results are all published, so that a job that runs every few minutes
+    leaves nothing behind.
+    """
+    created: list[str] = []
+    token = _steps_to_remove.set(created)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(token)
+        for path in created:
+            Files(spark).remove_folder(path)

@@ -2,6 +2,10 @@
 
 Each works off the files that have arrived in its source table since it last ran with the same
 `output_dir`, at most `files_per_batch` at a time, and then returns what it has built so far.
+
+Where many rows fold into one key, as legs do into a loan, the running summary lives in Spark's state
+store. Where there are nearly as many keys as rows, that would be a second copy of the published
+table, so a batch is merged with the table's own rows instead.
 """
 
 from datetime import datetime
@@ -13,9 +17,9 @@ from duebook.functions.dates import whole_minutes
 from duebook.functions.numbers import money_sum
 from duebook.functions.text import literal
 from duebook.operators.frames import derive, project, summarise
-from duebook.operators.joins import missing_from
+from duebook.operators.joins import missing_from, restrict
+from duebook.plans.changes import posts
 from duebook.sources.extract import stream_table
-from duebook.sources.scratch import materialise
 from duebook.sources.warehouse import Release, Warehouse
 from duebook.streaming import refresh, summaries
 from duebook.streaming.sink import drain
@@ -90,13 +94,25 @@ def _keep_current(warehouse: Warehouse, table: str, summary: DataFrame, key: lis
     return warehouse.read(table)
 
 
+def _with_published(release: Release, table: str, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The batch, and the rows that the table has so far for the batch's keys."""
+    published = release.find(table)
+    return batch if published is None else restrict(published, batch.select(*key).distinct(), key).unionByName(batch)
+
+
 def stream_attribute_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge application attribute writes into a table of current values. A late, older write never wins."""
-    summary = summaries.current_attributes(stream_table(spark, input_dir, "lapp_meta", files_per_batch))
+    table, key = "application_attributes", summaries.ATTRIBUTE_KEY
+
+    def merge(release: Release, rows: DataFrame) -> None:
+        writes = _with_published(release, table, summaries.attribute_writes(rows), key)
+        release.upsert(table, summaries.current_attributes(writes), key)
+
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return _keep_current(warehouse, "application_attributes", summary, ["object_id", "coll_id", "meta_key"])
+    drain(warehouse, table, stream_table(spark, input_dir, "lapp_meta", files_per_batch), merge)
+    return warehouse.read(table)
 
 
 def stream_loan_balances(
@@ -125,15 +141,13 @@ def stream_post_snapshot(
 ) -> DataFrame:
     """Apply the feed of inserts, updates and deletes to the table of current posts."""
 
-    def apply(release: Release, changed: DataFrame) -> None:
-        changed = materialise(changed)
-        # A late copy of an old change must not bring back a revision that has been pruned since.
-        posts = missing_from(summaries.surviving_posts(changed), release.find("revision_backup"), ["change_id"])
-        release.replace("posts", posts, changed.select("post_id"))
+    def apply(release: Release, changes: DataFrame) -> None:
+        known = _with_published(release, "last_post_changes", changes, ["post_id"])
+        last = release.upsert("last_post_changes", posts.last_changes(known), ["post_id"])
+        release.replace("posts", posts.surviving_posts(last, release.find("revision_backup")), last.select("post_id"))
 
     warehouse = Warehouse(spark, input_dir, output_dir)
-    feed = stream_table(spark, input_dir, "post_changes", files_per_batch)
-    drain(warehouse, "posts", summaries.last_post_changes(feed), apply, "update")
+    drain(warehouse, "posts", stream_table(spark, input_dir, "post_changes", files_per_batch), apply)
     return warehouse.read("posts").select(
         "post_id", "change_id", "changed_at", "post_parent", "post_type", "post_date", "post_name", "post_title"
     )
@@ -150,7 +164,7 @@ def stream_post_change_log(
 
     def log(release: Release, changes: DataFrame) -> None:
         unseen = missing_from(changes.distinct(), release.find("post_change_log"), ["change_id"])
-        release.append("post_change_log", summaries.edit_log(unseen))
+        release.append("post_change_log", posts.edit_log(unseen))
 
     warehouse = Warehouse(spark, input_dir, output_dir)
     drain(warehouse, "post_change_log", stream_table(spark, input_dir, "post_changes", files_per_batch), log)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from duebook.sources.scratch import removing_steps
 from duebook.sources.warehouse import Release, Warehouse
 
 
@@ -26,7 +27,7 @@ def drain(
             # The batch must still be computed, as that is what advances the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.release(job, str(batch_id)) as release:
+        with removing_steps(warehouse.spark), warehouse.release(job, str(batch_id)) as release:
             write_batch(release, batch)
 
     query = (

@@ -1,25 +1,29 @@
 """Per-key summaries that come out the same for any order and batching of their input.
 
-Each works on a stream as well as on a table. They are plain aggregates, so a stream's state is one
-small row per key, and a hot key is reduced before the shuffle.
+They are plain aggregates, so a hot key is reduced before the shuffle.
 """
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.dates import half_hour_key
-from duebook.functions.numbers import leading_integer, money
-from duebook.functions.text import has_label, label
-from duebook.operators.aggregates import one_per_key
+from duebook.functions.numbers import money
+from duebook.functions.text import label
 from duebook.operators.frames import project, summarise
 from duebook.plans.applications.events import application_events
 from duebook.plans.loans.legs import BANK_RECEIPTS, DUES_CHANGE, LAST_STATUS, PRINCIPAL_CHANGE, loan_legs
 
+ATTRIBUTE_KEY = ["object_id", "coll_id", "meta_key"]
 
-def current_attributes(meta: DataFrame) -> DataFrame:
-    """The value in force for each object, collection and key, and how often the key was written."""
-    keys = ["object_id", f"{label('coll_id')} AS coll_id", f"{label('meta_key')} AS meta_key"]
-    latest = summarise(meta, keys, latest="max(struct(stamp, meta_value))", writes="count(*)")
-    return latest.select("object_id", "coll_id", "meta_key", "latest.meta_value", "latest.stamp", "writes")
+
+def attribute_writes(meta: DataFrame) -> DataFrame:
+    """Each attribute row as a summary of one write, with its collection and key as labels."""
+    labels = {name: label(name) for name in ("coll_id", "meta_key")}
+    return project(meta, "object_id", **labels, meta_value="meta_value", stamp="stamp", writes="1L")
+
+
+def current_attributes(writes: DataFrame) -> DataFrame:
+    """Merge summaries of writes: the value in force for each `ATTRIBUTE_KEY`, and how often it was written."""
+    latest = summarise(writes, ATTRIBUTE_KEY, latest="max(struct(stamp, meta_value))", writes="sum(writes)")
+    return latest.select(*ATTRIBUTE_KEY, "latest.meta_value", "latest.stamp", "writes")
 
 
 def loan_balances(entries: DataFrame) -> DataFrame:
@@ -45,34 +49,3 @@ def application_stages(turnaround: DataFrame) -> DataFrame:
         status_changes="count(*)",
     )
     return latest.select("lapp_id", "latest.process_stage", "latest.process_status", "latest.changed_at", "status_changes")
-
-
-def last_post_changes(post_changes: DataFrame) -> DataFrame:
-    """Each post's last change. Deletes are kept, so that an older change arriving later can't revive a post."""
-    return one_per_key(post_changes, ["post_id"], ["changed_at", "change_id"], last=True)
-
-
-def surviving_posts(last_changes: DataFrame) -> DataFrame:
-    """The posts whose last change is not a delete."""
-    return last_changes.where("op <> 'delete'").drop("op")
-
-
-def current_posts(post_changes: DataFrame) -> DataFrame:
-    """The posts as the whole feed leaves them."""
-    return surviving_posts(last_post_changes(post_changes))
-
-
-def edit_log(post_changes: DataFrame) -> DataFrame:
-    """A row for each editor that a change names. `post_changes` holds each change once."""
-    edits = post_changes.selectExpr("*", "inline(postmeta)").where(has_label("meta_key", "_edit_last"))
-    return project(
-        edits,
-        "change_id",
-        stamp=half_hour_key("changed_at"),
-        post_id="post_id",
-        activity="'changed'",
-        post_type="'post'",
-        post_name="left(post_name, 255)",
-        post_title="left(post_title, 255)",
-        last_edited=f"coalesce({leading_integer('meta_value')}, 0)",
-    )

@@ -48,7 +48,7 @@ def test_process_rows_of_other_names_and_applications_stay(spark, extract, outpu
     pulls = [event(key, "2021-01-01", kind="crif", process_id="P") for key in ("queued", "queued", "other")]
     extract.add(process_turnaround=pulls, data_changes=changes("lapp", "queued"))
     with Warehouse(spark, extract.path, output_dir).release() as release:
-        ApplicationRebuild(release, None).publish_processes()
+        ApplicationRebuild(release).publish_processes()
         earlier = release.read("process_dataset")
         release.overwrite("process_dataset", earlier.replace("crif", "CIBIL_trace").union(earlier.replace("crif", "Audit")))
 

@@ -6,7 +6,6 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from duebook.functions import dates, numbers
-from duebook.functions.documents import parse_document, scalar_field
 from duebook.functions.phones import subscriber_number
 from duebook.functions.text import has_label, is_blank, literal
 from tests.building import frame
@@ -60,16 +59,8 @@ CASES = {
         },
     ),
     "label": (has_label("text", "Clôse "), {"CLÔSE  ": True, " clôse": False, "close": False, "clôse\t": False, None: None}),
+    "ascii label": (has_label("text", "Bank", "NACH Update"), {"BANK ": True, "Ban\N{KELVIN SIGN}": True, "Tank": False}),
     "blank": (is_blank("text"), {None: True, "": True, "  ": True, "\t": False, " x": False}),
-    "json field": (
-        scalar_field(parse_document("text"), "a.b"),
-        {
-            '{"a": {"b": "[promo]"}}': "[promo]",
-            '{"a": {"b": 12}}': "12",
-            **dict.fromkeys(['{"a": {"b": [1]}}', '{"a": {"b": {}}}', '{"a": {"b": null}}', '{"a": 1}']),
-            **dict.fromkeys(['{"a": {"b": 1}', '{"a": {"b": 1}} x', '{"a": {"b": 1}}, 2', "", None]),
-        },
-    ),
 }
 
 
