@@ -18,7 +18,20 @@ from duebook.plans.retention import jobs as retention
 from duebook.plans.risk import jobs as risk
 from duebook.streaming import jobs as streaming
 
-_MODULES = (loans, ledger, drawdowns, applications, callcentre, changes, retention, streaming, nightly, portfolio, funnel, risk)
+_MODULES = (
+    loans,
+    ledger,
+    drawdowns,
+    applications,
+    callcentre,
+    changes,
+    retention,
+    streaming,
+    nightly,
+    portfolio,
+    funnel,
+    risk,
+)
 
 # An entry point is a public function of a `jobs` module that starts with these parameters.
 _LEADING_PARAMETERS = ["spark", "input_dir"]

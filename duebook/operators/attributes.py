@@ -95,7 +95,9 @@ def _any_of(wanted: Mapping[str, Mapping[str, str]]) -> str:
         scope = [has_label(column, word) for column, word in labels.items() if column != "meta_key"]
         keys_by_scope.setdefault(" AND ".join(scope) or "true", []).append(labels.get("meta_key"))
     whole = [scope for scope, keys in keys_by_scope.items() if None in keys]
-    by_key = [f"{has_label('meta_key', *keys)} AND {scope}" for scope, keys in keys_by_scope.items() if None not in keys]
+    by_key = [
+        f"{has_label('meta_key', *keys)} AND {scope}" for scope, keys in keys_by_scope.items() if None not in keys
+    ]
     return " OR ".join(whole + by_key)
 
 

@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
     edges = materialise(_simple(edges))
     for seed in count():
         passes.append(materialise(_elect_leaders(edges, seed)))
-        edges = materialise(_contract(edges, passes[-1]))
+        edges = materialise(_between_leaders(edges, passes[-1]))
         remainder = edges.take(last_edges + 1)
         if len(remainder) <= last_edges:
             break
@@ -51,7 +51,7 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return summarise(ends, ["node"], leader="min(best).node")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     half = project(follow(edges, leaders, {"node": "a"}), "b", a="leader")
     return _simple(project(follow(half, leaders, {"node": "b"}), "a", b="leader"))
 

@@ -132,7 +132,9 @@ def typed_fields(as_of: date) -> dict[str, Field]:
         "auto_approval": flag(lambda value: has_label(value, "yes")),
         "auto_reject": flag(lambda value: f"NOT {is_blank(value)}", "auto_rejection_rule"),
         "auto_reject_reason": text(key="auto_rejection_rule"),
-        "kyc_completed_dt": Field(lambda it: f"IF({has_label(f'{it}.value', 'yes')}, {it}.stamp, NULL)", "kyc_verified"),
+        "kyc_completed_dt": Field(
+            lambda it: f"IF({has_label(f'{it}.value', 'yes')}, {it}.stamp, NULL)", "kyc_verified"
+        ),
     }
 
 

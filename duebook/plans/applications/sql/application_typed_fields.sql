@@ -18,7 +18,8 @@ SELECT
     CASE WHEN rtrim(income_text, ' ') <> ''
         THEN coalesce(nullif(regexp_extract(income_text, '^ *([+-]?[0-9]*\.?[0-9]+)', 1), ''), '0')::DECIMAL(8, 0)
     END AS fixed_income,
-    CASE WHEN tenure.whole BETWEEN 0 AND 239 THEN tenure.whole WHEN tenure.filled IS NOT NULL THEN 0 END AS requested_tenure,
+    CASE WHEN tenure.whole BETWEEN 0 AND 239 THEN tenure.whole WHEN tenure.filled IS NOT NULL THEN 0 END
+        AS requested_tenure,
     CASE WHEN cibil BETWEEN 0 AND 998 THEN cibil WHEN rtrim(cibil_text, ' ') <> '' THEN 0 END AS cibil_score,
     CASE WHEN crif.whole BETWEEN 0 AND 998 THEN crif.whole WHEN crif.filled IS NOT NULL THEN 0 END AS crif_score,
     CASE WHEN years_old BETWEEN 21 AND 99 THEN years_old WHEN a['lapp/*/dob'].filled IS NOT NULL THEN 0 END AS age,

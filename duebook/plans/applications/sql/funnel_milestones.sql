@@ -9,8 +9,10 @@ LEFT JOIN (
     SELECT
         lapp_id,
         arg_min_null(process_dt, id) FILTER (status = 'rate-checked') AS rate_checked_dt,
-        arg_min_null(process_dt, id) FILTER (stage = 'incomplete-application' AND status = 'availed-offer') AS offer_availed_dt,
-        arg_min_null(process_dt, id) FILTER (stage = 'incomplete-application' AND status = 'docs-uploaded') AS doc_uploaded_dt,
+        arg_min_null(process_dt, id) FILTER (stage = 'incomplete-application' AND status = 'availed-offer')
+            AS offer_availed_dt,
+        arg_min_null(process_dt, id) FILTER (stage = 'incomplete-application' AND status = 'docs-uploaded')
+            AS doc_uploaded_dt,
         arg_min_null(process_dt, id) FILTER (status = 'form-completed') AS form_completed_dt,
         arg_min_null(process_dt, id) FILTER (stage = 'credit-appraisal') AS orig_login_dt,
         arg_min_null(process_dt, id) FILTER (stage = 'credit-decision') AS decision_init_dt,

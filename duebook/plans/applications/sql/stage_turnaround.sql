@@ -1,7 +1,8 @@
 -- uses: application_events
 WITH changes AS (SELECT * FROM application_events WHERE kind = 'lapp_status_change' AND process_dt IS NOT NULL),
 stages AS (
-    SELECT lapp_id, stage, process_name, arg_min(c, id) AS opening, min(process_dt) AS entered, max(process_dt) AS last_seen
+    SELECT lapp_id, stage, process_name, arg_min(c, id) AS opening, min(process_dt) AS entered, max(process_dt)
+        AS last_seen
     FROM changes c
     JOIN (
         VALUES ('credit-appraisal', 'Appraisal'), ('credit-decision', 'Decisioning'), ('cpv', 'Ops'),

@@ -56,8 +56,9 @@ def lead_funnel(
         paid_out="sum(paid_out)",
         funded="max(funded)",
     )
+    leads = every_object(lead_meta, same_named("lead_date", "utm_source", coll_id="lead"))
     return summarise(
-        every_object(lead_meta, same_named("lead_date", "utm_source", coll_id="lead")).join(by_lead, "object_id", "left"),
+        leads.join(by_lead, "object_id", "left"),
         [
             f"coalesce({month_key(year_first_date('lead_date.value'))}, '') AS lead_month",
             f"{group_label('utm_source.value')} AS utm_source",

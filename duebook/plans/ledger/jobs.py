@@ -31,7 +31,9 @@ def month_calendar(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Extend the calendar table so that it has every month that the ledger spans, and return it."""
     with Warehouse(spark, input_dir, output_dir).release() as release:
         months = series.month_calendar(release.read("loan_entries"), "entry_date")
-        return release.overwrite("month_calendar", insert_missing(release.find("month_calendar"), months, ["obs_month"]))
+        return release.overwrite(
+            "month_calendar", insert_missing(release.find("month_calendar"), months, ["obs_month"])
+        )
 
 
 def instalments_left(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

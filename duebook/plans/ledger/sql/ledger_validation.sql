@@ -3,7 +3,8 @@ SELECT
     if(sum(debit) = sum(credit), 'repeated', 'unbalanced') AS problem,
     min(id) AS first_id,
     count(*) AS legs,
-    legs - count(DISTINCT (lower(rtrim(account, ' ')), lower(rtrim(head, ' ')), entry_date, debit, credit)) AS repeated_legs,
+    legs - count(DISTINCT (lower(rtrim(account, ' ')), lower(rtrim(head, ' ')), entry_date, debit, credit))
+        AS repeated_legs,
     sum(debit)::DECIMAL(18, 2) AS total_debit,
     sum(credit)::DECIMAL(18, 2) AS total_credit
 FROM loan_entries

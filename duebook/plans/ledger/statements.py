@@ -52,11 +52,15 @@ def list_legs(entries: DataFrame, loans: Scope) -> DataFrame:
 
 def with_daily_balances(entries: DataFrame, now: datetime) -> DataFrame:
     """All loans' legs, and for each loan and posting date one row per summarised account with its balance."""
-    tallies = {f"balance_{place}": net_debit(account=f"Loan Account {name}") for place, (name, _) in enumerate(_SUMMARIES)}
+    tallies = {
+        f"balance_{place}": net_debit(account=f"Loan Account {name}") for place, (name, _) in enumerate(_SUMMARIES)
+    }
     balances = totals_to_date(loan_legs(entries), ["sublan_id"], "entry_date", tallies)
 
     sides = {"debit": "balance_{0}, 0L", "credit": "0L, -balance_{0}"}
-    lines = ", ".join(f"{place}, '{name}', {sides[side].format(place)}" for place, (name, side) in enumerate(_SUMMARIES))
+    lines = ", ".join(
+        f"{place}, '{name}', {sides[side].format(place)}" for place, (name, side) in enumerate(_SUMMARIES)
+    )
     summaries = project(
         balances.selectExpr("*", f"stack({len(_SUMMARIES)}, {lines}) AS (place, name, debit, credit)"),
         "sublan_id",

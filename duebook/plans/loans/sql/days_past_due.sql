@@ -1,7 +1,8 @@
 -- uses: dues_waterfall, daily_additions
 WITH lots AS (
     SELECT * FROM (
-        SELECT sublan_id, obs_date AS lot_date, false AS is_interest, added_instalment_principal AS amount FROM daily_additions
+        SELECT sublan_id, obs_date AS lot_date, false AS is_interest, added_instalment_principal
+            AS amount FROM daily_additions
         UNION ALL
         SELECT sublan_id, obs_date, true, added_instalment_interest FROM daily_additions
     )

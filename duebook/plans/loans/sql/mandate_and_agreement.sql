@@ -8,7 +8,8 @@ WITH filed AS (
         arg_max_null(text, recency) FILTER (name = 'nach_process') AS nach_process,
         arg_max_null(text, recency) FILTER (name = 'nach_frequency') AS nach_frequency,
         arg_max_null(text, recency) FILTER (name = 'agreement_process' AND kind = 'agreement') AS agreement_process,
-        arg_max_null(text, recency) FILTER (name = 'agreement_created_date' AND kind = 'agreement') AS agreement_created_date
+        arg_max_null(text, recency) FILTER (name = 'agreement_created_date' AND kind = 'agreement')
+            AS agreement_created_date
     FROM attribute_rows
     WHERE store = 'collection'
     GROUP BY ALL

@@ -12,7 +12,8 @@ FROM (
         sum(fee) FILTER (account = 'foreclosure fees' AND in_month) AS fees_income_foreclosure,
         round(0.15 * sum(fee) FILTER (account = 'insurance fees'), 2) AS fees_income_insurance
     FROM (
-        SELECT *, if(head = 'interest income' AND in_month, -net, 0) AS interest, if(head = 'fee income', -net, 0) AS fee
+        SELECT *, if(head = 'interest income' AND in_month, -net, 0) AS interest, if(head = 'fee income', -net, 0)
+            AS fee
         FROM legs_to_month_end
     )
     GROUP BY sublan_id, obs_month

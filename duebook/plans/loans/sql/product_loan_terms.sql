@@ -2,7 +2,8 @@
 WITH loans AS (
     SELECT
         object_id, a,
-        if(json_valid(a['sublan/loan_details/product_json'].text), a['sublan/loan_details/product_json'].text, '{}') AS doc
+        if(json_valid(a['sublan/loan_details/product_json'].text), a['sublan/loan_details/product_json'].text, '{}')
+            AS doc
     FROM attribute_maps
     WHERE store = 'sublan' AND a['sublan/core/product_id'] IS NOT NULL
 ),

@@ -7,8 +7,9 @@ WITH documents AS (
 fields AS (
     SELECT
         *,
-        CASE WHEN json_type(doc, '$.' || name) NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string(doc, '$.' || name) END
-            AS text,
+        CASE WHEN json_type(doc, '$.' || name) NOT IN ('OBJECT', 'ARRAY')
+            THEN json_extract_string(doc, '$.' || name)
+        END AS text,
         CASE WHEN rtrim(text, ' ') <> ''
             THEN coalesce(nullif(regexp_extract(text, '^ *([+-]?[0-9]*\.?[0-9]+)', 1), ''), '0')
         END AS number,

@@ -123,7 +123,9 @@ def vintages(entries: DataFrame, as_of: date) -> DataFrame:
 
 
 def _number_spells(stretches: DataFrame) -> DataFrame:
-    starts = derive(stretches, starts_spell=f"closing_instalment > 0 AND {DAYS.previous('closing_instalment', '0')} = 0")
+    starts = derive(
+        stretches, starts_spell=f"closing_instalment > 0 AND {DAYS.previous('closing_instalment', '0')} = 0"
+    )
     return derive(starts, spell_no=f"int({DAYS.total('int(starts_spell)')})")
 
 

@@ -33,7 +33,10 @@ def income_and_yield(entries: DataFrame, sublan: DataFrame, as_of: date) -> Data
     products = own_terms(sublan).select("sublan_id", "nbfc", "loan_product")
     return summarise(
         months.join(products, "sublan_id", "left"),
-        [f"{month_key('obs_start')} AS obs_month", *(f"{group_label(name)} AS {name}" for name in ("nbfc", "loan_product"))],
+        [
+            f"{month_key('obs_start')} AS obs_month",
+            *(f"{group_label(name)} AS {name}" for name in ("nbfc", "loan_product")),
+        ],
         loans="count(*)",
         opening_principal=money("sum(opening)"),
         disbursed=money("sum(disbursed)"),

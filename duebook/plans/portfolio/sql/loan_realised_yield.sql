@@ -17,7 +17,8 @@ brackets(sublan_id, step, low, high) AS (
     UNION ALL
     SELECT sublan_id, step + 1, if(worth > 0, middle, low), if(worth > 0, high, middle)
     FROM (
-        SELECT sublan_id, step, low, high, (low + high) / 2 AS middle, sum(cash / pow((low + high) / 2, elapsed)) AS worth
+        SELECT sublan_id, step, low, high, (low + high) / 2 AS middle, sum(cash / pow((low + high) / 2, elapsed))
+            AS worth
         FROM brackets JOIN flows USING (sublan_id)
         WHERE step < 60
         GROUP BY sublan_id, step, low, high

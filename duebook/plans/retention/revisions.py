@@ -57,7 +57,8 @@ def prunable_revisions(posts: DataFrame, now: datetime, keep: int = KEPT_CHILDRE
         is_sparing="true",
     )
     is_spared = f"at_midnight AND is_sparing IS NOT NULL AND coalesce({turn} > spared_after, true)"
-    return lookup(others.where("is_old"), sparing, ["post_parent", "level"]).where(f"NOT ({is_spared})").select("post_id")
+    old = lookup(others.where("is_old"), sparing, ["post_parent", "level"])
+    return old.where(f"NOT ({is_spared})").select("post_id")
 
 
 def prune(release: Release, now: datetime, keep: int = KEPT_CHILDREN) -> None:

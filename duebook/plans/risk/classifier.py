@@ -19,7 +19,9 @@ def fit(examples: DataFrame, outcome: str, feature_count: int) -> LogisticRegres
     One neutral example of each outcome acts as a prior. With them, a young book that has no history
     yet, or only one outcome in it, still gets a model with moderate chances.
     """
-    prior = project(examples.sparkSession.range(2, numPartitions=1), label="id", features=f"array_repeat(0D, {feature_count})")
+    prior = project(
+        examples.sparkSession.range(2, numPartitions=1), label="id", features=f"array_repeat(0D, {feature_count})"
+    )
     training = project(examples, "features", label=outcome).unionByName(prior)
     estimator = LogisticRegression(family="binomial", regParam=_PENALTY, tol=_TOLERANCE)
     return estimator.fit(training.withColumn("features", array_to_vector("features")))

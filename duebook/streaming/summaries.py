@@ -48,4 +48,6 @@ def application_stages(turnaround: DataFrame) -> DataFrame:
         latest="max(struct(process_dt AS changed_at, id, process_stage, process_status))",
         status_changes="count(*)",
     )
-    return latest.select("lapp_id", "latest.process_stage", "latest.process_status", "latest.changed_at", "status_changes")
+    return latest.select(
+        "lapp_id", "latest.process_stage", "latest.process_status", "latest.changed_at", "status_changes"
+    )

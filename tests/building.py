@@ -50,7 +50,9 @@ class Extract:
         for name, records in tables.items():
             folder = Path(self.path) / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(list(records), _arrow_schema(name)), folder / f"{next(self._files)}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(list(records), _arrow_schema(name)), folder / f"{next(self._files)}.parquet"
+            )
         return self
 
 
@@ -95,7 +97,9 @@ def receipt(loan: str, on: str, amount: int) -> list[dict]:
     ]
 
 
-def attributes(object_id: str, coll_id: str, coll_type: str = "form", stamp: str = "2021-01-01", **values) -> list[dict]:
+def attributes(
+    object_id: str, coll_id: str, coll_type: str = "form", stamp: str = "2021-01-01", **values
+) -> list[dict]:
     """One attribute row per keyword."""
     place = {"object_id": object_id, "coll_id": coll_id, "coll_type": coll_type, "stamp": moment(stamp)}
     return [place | {"meta_key": key, "meta_value": value} for key, value in values.items()]
@@ -106,7 +110,9 @@ def application(lapp_id: str, **values) -> list[dict]:
     return attributes(lapp_id, "lapp", lapp_id=lapp_id, **values)
 
 
-def event(lapp_id: str | None, at: str | None, stage: str | None = None, kind: str = "lapp_status_change", **columns) -> dict:
+def event(
+    lapp_id: str | None, at: str | None, stage: str | None = None, kind: str = "lapp_status_change", **columns
+) -> dict:
     """A row of the event log, logged after all rows built before it."""
     times = {"process_dt": at and moment(at)}
     return {"id": next(_ids), "lapp_id": lapp_id, "process_type": kind, "process_stage": stage} | times | columns
@@ -114,7 +120,9 @@ def event(lapp_id: str | None, at: str | None, stage: str | None = None, kind: s
 
 def changes(object_type: str, *object_ids: str) -> list[dict]:
     """Rows of the change queue."""
-    return [{"id": next(_ids), "object_id": key, "activity": "changed", "object_type": object_type} for key in object_ids]
+    return [
+        {"id": next(_ids), "object_id": key, "activity": "changed", "object_type": object_type} for key in object_ids
+    ]
 
 
 def post_change(post_id: int, op: str, at: str, **columns) -> dict:

@@ -29,12 +29,20 @@ def assert_matches_sql(result: DataFrame, input_dir: str, name: str) -> None:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order. Doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    mistyped = [(got.name, got.type, wanted.type) for got, wanted in zip(actual.schema, expected.schema) if got.type != wanted.type]
+    mistyped = [
+        (got.name, got.type, wanted.type)
+        for got, wanted in zip(actual.schema, expected.schema)
+        if got.type != wanted.type
+    ]
     assert not mistyped, mistyped
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
 
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    order = [(field.name, "ascending") for field in actual.schema if field.name not in inexact and not pa.types.is_nested(field.type)]
+    order = [
+        (field.name, "ascending")
+        for field in actual.schema
+        if field.name not in inexact and not pa.types.is_nested(field.type)
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"

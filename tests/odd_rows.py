@@ -16,8 +16,8 @@ APPLICATIONS = [*(f"A{number}" for number in range(150)), "a1", " ", *(f"both{nu
 LEADS = [*(f"D{number}" for number in range(80)), *APPLICATIONS[-20:]]
 PROCESSES = ["P1", "P2", "P" * 60]
 
-NUMBERS = ["12", "0", "-3", "+7", " 36 months", "1,500", "NA", "2.5", "-2.505", ".5", "7.", "1e3", "239.9", "240", "999"]
-NUMBERS += ["750", "998", "000012", "1234567", "95000", "9" * 12, "9" * 45, "-0.4", "\t5", "٣"]
+NUMBERS = ["12", "0", "-3", "+7", " 36 months", "1,500", "NA", "2.5", "-2.505", ".5", "7.", "1e3", "239.9", "240"]
+NUMBERS += ["750", "998", "999", "000012", "1234567", "95000", "9" * 12, "9" * 45, "-0.4", "\t5", "٣"]
 DATES = ["20211215", "2021-12-01", "2021-11-30 23:59:59", "2021-12-31 17:29:00", "2021-12-31 17:29:01", "2020-01-31"]
 DATES += ["2020-07-01 10:00:00", "2021-03-14 02:30:00", "20001231", "1922-01-01", "1921-12-31", "2020-02-29"]
 BAD_DATES = ["2021-02-30", "2021-1-5", "20211215 ", "2021-12-15\n", "0000-00-00", "2021-12-15T10:00:00", "soon"]
@@ -88,18 +88,28 @@ def _documents(dice: _Dice, build) -> list[str]:
 
 def _ledger(dice: _Dice) -> list[dict]:
     postings = [line.strip().split("/") for line in POSTINGS.strip().splitlines()]
-    fields = ["tenure", "interest_rate", "end_date", "next_instalment_date", "next_instalment_amount", "instalments_left"]
+    fields = [
+        "tenure",
+        "interest_rate",
+        "end_date",
+        "next_instalment_date",
+        "next_instalment_amount",
+        "instalments_left",
+    ]
     schedules = _documents(dice, lambda value: {field: value() for field in fields})
     legs = []
     for loan in [*LOANS, "LAN", "Lan "]:
         days = [dice.time("2021-06-25", 230).date() for _ in range(dice.choice([1, 4, 12]))]
         days += [posted.replace(day=dice.randint(1, 3)) for posted in days[:4]] + [days[0] + timedelta(1)]
-        kinds = dice.choices(postings + postings[:4] * 3, k=dice.choice([2, 40, 300])) + [["", "", "Loan Status", "Closed"]] * dice.choice([0, 0, 1, 2])
+        kinds = dice.choices(postings + postings[:4] * 3, k=dice.choice([2, 40, 300]))
+        kinds += [["", "", "Loan Status", "Closed"]] * dice.choice([0, 0, 1, 2])
         for kind in kinds:
             mixed = [word if dice.random() < 0.93 else dice.choice(postings)[place] for place, word in enumerate(kind)]
             amount, dated = Decimal(dice.choice(["0", "0.10", "50", "100", "100", "250.55"])), dice.choice(days)
             # Instalments are mostly billed and not reversed, so that many loans fall overdue.
-            is_debit = dice.random() < (0.5 if kind[0] != "Monthly Instalment" else 0.85 if "Instalment" in kind[3] else 0.15)
+            is_debit = dice.random() < (
+                0.5 if kind[0] != "Monthly Instalment" else 0.85 if "Instalment" in kind[3] else 0.15
+            )
             debit, credit = (amount, Decimal(0)) if is_debit else (Decimal(0), amount)
             row = dict(zip(("txn_set", "entry_set", "head", "account"), map(dice.label, mixed), strict=True)) | {
                 "sublan_id": loan,
@@ -109,7 +119,9 @@ def _ledger(dice: _Dice) -> list[dict]:
                 "due_date": dice.maybe(dice.time("2021-01-01", 500).date()),
                 "txn_set_id": f"T{dice.randrange(30)}",
                 "entry_set_id": f"E{dice.randrange(12)}",
-                "subgroup": dice.choice([None] * 12 + ["d1", "d10", "d2", "D2", "é", "", "Moratorium ", "eom_moratorium"]),
+                "subgroup": dice.choice(
+                    [None] * 12 + ["d1", "d10", "d2", "D2", "é", "", "Moratorium ", "eom_moratorium"]
+                ),
                 "debit": debit,
                 "credit": credit,
                 "reason": dice.maybe(dice.label("Closed an instalment")),
@@ -144,7 +156,8 @@ def _attributes(dice: _Dice, objects: list[str], coll_id: str, coll_type: str, v
 
 def _loan_terms(dice: _Dice) -> list[dict]:
     products = _documents(dice, lambda value: {"base": {"label": value(), "end_use": value()}, "dealer": value()})
-    numbers = dict.fromkeys(("interest_rate", "sanction_amount", "advance_instalments"), NUMBERS) | {"setup_date": DATES}
+    numbers = dict.fromkeys(("interest_rate", "sanction_amount", "advance_instalments"), NUMBERS)
+    numbers["setup_date"] = DATES
     shared = {"lapp_id": APPLICATIONS, "lan_id": ["K1", "K2", "K3"], "nbfc": TEXTS, "virtual_account": TEXTS}
     details = numbers | {"loan_tenure": NUMBERS, "product_json": products, "loan_end_date": DATES}
     scheme = shared | numbers | {"tenure": NUMBERS, "scheme_id": ["S1", "S2", "s1"], "dealer_discount": NUMBERS}
@@ -155,7 +168,9 @@ def _loan_terms(dice: _Dice) -> list[dict]:
         *_attributes(dice, LOANS[5:25], "sublan", "loan_details", details),
         *_attributes(dice, LOANS[20:], "sublan", "sublan", scheme),
         *_attributes(dice, LOANS[5:], "sublan", "dealer", {"dealer_code": TEXTS}),
-        *_attributes(dice, LOANS[5:], "sublan", "ops", links | {"ops_process": ["Active"], "nach_max_amount": NUMBERS}, 0.7),
+        *_attributes(
+            dice, LOANS[5:], "sublan", "ops", links | {"ops_process": ["Active"], "nach_max_amount": NUMBERS}, 0.7
+        ),
         *_attributes(dice, LOANS[2:], "txn", "txn", {"emi_end_date": ends, "nach_id": PROCESSES}, 0.7),
         *_attributes(dice, ["K1", "K2"], "lan", "core", {"customer_id": TEXTS}),
     ]
@@ -164,7 +179,11 @@ def _loan_terms(dice: _Dice) -> list[dict]:
 def _filed(dice: _Dice) -> list[dict]:
     kinds = {"nach": dict.fromkeys(("nach_status", "nach_umrn"), TEXTS), "agreement": {"agreement_process": TEXTS}}
     for check in ("bv", "cpv_office", "cpv_resi"):
-        kinds[check] = {f"{check}_created_date": DATES, f"{check}_closed_date": DATES + BAD_DATES, f"{check}_vendor": TEXTS}
+        kinds[check] = {
+            f"{check}_created_date": DATES,
+            f"{check}_closed_date": DATES + BAD_DATES,
+            f"{check}_vendor": TEXTS,
+        }
     return [
         row | {"reference_id": loan}
         for loan in [*LOANS, None]
@@ -185,7 +204,10 @@ def _contacts(dice: _Dice, objects: list[str], kind: str, own: dict) -> list[dic
     }
     emails = [f" Person{number}@example.test " for number in range(40)]
     rare = {"is_archived": ["YES", "no"], "personal_email": emails, "pan_card": [email.lower() for email in emails]}
-    return _attributes(dice, objects, kind, "form", common | own, 0.97) + _attributes(dice, objects, kind, "form", rare, 0.2)
+    return [
+        *_attributes(dice, objects, kind, "form", common | own, 0.97),
+        *_attributes(dice, objects, kind, "form", rare, 0.2),
+    ]
 
 
 def _applications(dice: _Dice) -> list[dict]:
@@ -217,7 +239,9 @@ def _lookups(dice: _Dice) -> list[dict]:
         *_attributes(dice, ["S1", "S2", "S3"], "scheme", "scheme", described | {"squad": ["red", "Digital "]}),
         *_attributes(dice, ["S1", "S2"], "instalment_method", "scheme", {"default": TEXTS}),
         *_attributes(dice, ["north", "NORTH", "south"], "loan_city", "term", {"squad": ["blue", "green"]}),
-        *_attributes(dice, [*tables, "S1"], "x", "marketing_table", {"expiry_date": [*DATES, "20220101"], "note": TEXTS}),
+        *_attributes(
+            dice, [*tables, "S1"], "x", "marketing_table", {"expiry_date": [*DATES, "20220101"], "note": TEXTS}
+        ),
     ]
 
 
@@ -290,7 +314,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for kind, key in dice.sample(contacts, 60)
         ],
         "call_center_agencies": [
-            {"object_id": key, "agency": dice.value(TEXTS)} for key in dict.fromkeys(APPLICATIONS + LEADS) if dice.maybe(1)
+            {"object_id": key, "agency": dice.value(TEXTS)}
+            for key in dict.fromkeys(APPLICATIONS + LEADS)
+            if dice.maybe(True)
         ],
         "data_changes": _numbered(
             dice, [{"object_type": kind, "object_id": key} for kind, key in dice.choices(queued, k=500)], "id"

@@ -50,7 +50,9 @@ def test_process_rows_of_other_names_and_applications_stay(spark, extract, outpu
     with Warehouse(spark, extract.path, output_dir).release() as release:
         ApplicationRebuild(release).publish_processes()
         earlier = release.read("process_dataset")
-        release.overwrite("process_dataset", earlier.replace("crif", "CIBIL_trace").union(earlier.replace("crif", "Audit")))
+        release.overwrite(
+            "process_dataset", earlier.replace("crif", "CIBIL_trace").union(earlier.replace("crif", "Audit"))
+        )
 
     assert rows(jobs.process_dataset(spark, extract.path, output_dir), "lapp_id", "process_name") == [
         ("other", "Audit"),

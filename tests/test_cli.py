@@ -8,7 +8,8 @@ from tests.building import day, leg, rows
 def test_options_follow_the_job_parameters():
     command = "loan_dataset in --output-dir out --as-of 2021-06-30 --loans A B --rules narrow"
     parsed = cli.build_parser().parse_args(command.split())
-    assert (parsed.output_dir, parsed.as_of, parsed.loans, parsed.rules) == ("out", day("2021-06-30"), ["A", "B"], NARROW_DUES)
+    assert (parsed.output_dir, parsed.as_of) == ("out", day("2021-06-30"))
+    assert (parsed.loans, parsed.rules) == (["A", "B"], NARROW_DUES)
     assert cli.build_parser().parse_args(["approval_model", "in", "--no-refit"]).refit is False
 
 

@@ -80,7 +80,8 @@ def test_penalties_come_first_and_hold_an_overpayment(on):
 
 
 def test_a_payment_holiday_stops_the_count(on):
-    assert [on("on holiday", when, "dpd_days") for when in ("2021-01-31", "2021-02-28", "2021-03-01")] == [(30,), (30,), (31,)]
+    days = ("2021-01-31", "2021-02-28", "2021-03-01")
+    assert [on("on holiday", when, "dpd_days") for when in days] == [(30,), (30,), (31,)]
 
 
 def test_grace_ends_with_the_second_of_the_month(months):
@@ -132,7 +133,9 @@ def walk(postings: dict[date, Postings], holiday_months: set[int]):
         posted = postings.get(today, Postings())
         deferred = posted.billed if today.month in holiday_months and posted.billed > 0 else 0
         if posted.billed != deferred:
-            lots += [(today, kind, getattr(posted, kind)) for kind in ("principal", "interest") if getattr(posted, kind) > 0]
+            lots += [
+                (today, kind, getattr(posted, kind)) for kind in ("principal", "interest") if getattr(posted, kind) > 0
+            ]
         if today.month not in holiday_months:
             counted_days.append(today)
 
@@ -177,4 +180,5 @@ def test_random_loans_with_reversals_match_the_walk(spark):
 
     parts = ("penalty_dues", "eom_adjustment", "primary_dues", "instalment_principal", "instalment_interest")
     observed = daily_observations(frame(spark, "loan_entries", legs), AS_OF)
-    assert rows(observed, "sublan_id", "obs_date", *(f"closing_{part}" for part in parts), "dpd_start", "dpd_days") == expected
+    columns = ("sublan_id", "obs_date", *(f"closing_{part}" for part in parts), "dpd_start", "dpd_days")
+    assert rows(observed, *columns) == expected

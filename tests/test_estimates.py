@@ -53,7 +53,9 @@ def test_people_are_counted_within_five_percent(spark, input_dir):
 
     report = sorted(jobs.approx_distinct_applicants(spark, input_dir).collect())
 
-    assert [(row.obs_month, row.contacts) for row in report] == [(month, len(people[month])) for month in sorted(people)]
+    assert [(row.obs_month, row.contacts) for row in report] == [
+        (month, len(people[month])) for month in sorted(people)
+    ]
     so_far = set()
     for row in report:
         so_far.update(people[row.obs_month])

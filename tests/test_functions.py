@@ -14,11 +14,29 @@ from tests.building import frame
 CASES = {
     "integer": (
         numbers.leading_integer("text"),
-        {"12 months": 12, "1,500": 1, "NA": 0, " -7.9": -7, "+3": 3, "1e3": 1, "\t5": 0, "9" * 11: None, " ": None, None: None},
+        {
+            "12 months": 12,
+            "1,500": 1,
+            "NA": 0,
+            " -7.9": -7,
+            "+3": 3,
+            "1e3": 1,
+            "\t5": 0,
+            "9" * 11: None,
+            " ": None,
+            None: None,
+        },
     ),
     "decimal": (
         numbers.leading_decimal("text"),
-        {"2.505%": Decimal("2.51"), "-2.505": Decimal("-2.51"), ".5": Decimal("0.5"), "Rs 5": 0, "9" * 17: None, "": None},
+        {
+            "2.505%": Decimal("2.51"),
+            "-2.505": Decimal("-2.51"),
+            ".5": Decimal("0.5"),
+            "Rs 5": 0,
+            "9" * 17: None,
+            "": None,
+        },
     ),
     "guarded": (numbers.integer_below("text", 240), {"239": 239, "240": 0, "-1": 0, "9" * 30: 0, "NA": 0, "": None}),
     "year first": (
@@ -58,8 +76,14 @@ CASES = {
             **dict.fromkeys(["919000000000", "5000000000", "9000000000\n", "9000000000 ", "٩000000000", None]),
         },
     ),
-    "label": (has_label("text", "Clôse "), {"CLÔSE  ": True, " clôse": False, "close": False, "clôse\t": False, None: None}),
-    "ascii label": (has_label("text", "Bank", "NACH Update"), {"BANK ": True, "Ban\N{KELVIN SIGN}": True, "Tank": False}),
+    "label": (
+        has_label("text", "Clôse "),
+        {"CLÔSE  ": True, " clôse": False, "close": False, "clôse\t": False, None: None},
+    ),
+    "ascii label": (
+        has_label("text", "Bank", "NACH Update"),
+        {"BANK ": True, "Ban\N{KELVIN SIGN}": True, "Tank": False},
+    ),
     "blank": (is_blank("text"), {None: True, "": True, "  ": True, "\t": False, " x": False}),
 }
 

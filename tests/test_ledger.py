@@ -14,7 +14,8 @@ from tests.comparing import assert_matches_sql
 
 def test_receipts_pay_instalments_in_posting_order(spark):
     ledger = [row for month in (1, 2, 3) for row in instalment("A", f"2021-0{month}-05", 90, 10)]
-    ledger += receipt("A", "2021-01-01", 60) + receipt("A", "2021-01-08", 90) + instalment("unpaid", "2021-01-05", 90, 10)
+    ledger += receipt("A", "2021-01-01", 60) + receipt("A", "2021-01-08", 90)
+    ledger += instalment("unpaid", "2021-01-05", 90, 10)
     entries = frame(spark, "loan_entries", [*ledger, leg("unbilled", "2021-01-01", "Loan Sanction")])
     legs = repayments.repayment_legs(entries)
 
@@ -42,7 +43,10 @@ def test_validation_sets_the_legs_of_faulty_sets_aside(spark, extract, output_di
 
     extract.add(loan_entries=pair("sound") + pair("twice") + pair("twice") + pair("short")[:1])
     report = jobs.ledger_validation(spark, extract.path, output_dir)
-    assert rows(report, "entry_set_id", "problem", "repeated_legs") == [("short", "unbalanced", 0), ("twice", "repeated", 2)]
+    assert rows(report, "entry_set_id", "problem", "repeated_legs") == [
+        ("short", "unbalanced", 0),
+        ("twice", "repeated", 2),
+    ]
     set_aside = Warehouse(spark, extract.path, output_dir).read("ledger_review")
     assert rows(set_aside, "problem") == [("repeated",)] * 4 + [("unbalanced",)]
 
@@ -79,14 +83,17 @@ def test_a_drawdown_owns_every_leg_of_the_transactions_that_name_it(spark):
 
 def test_a_dry_run_publishes_nothing(spark, extract, output_dir):
     extract.add(loan_entries=[opening("A", "D1"), opening("B", "D2")])
-    assert rows(drawdown_dataset(spark, extract.path, output_dir, loans=["A"], dry_run=True), "drawdown_id") == [("D1",)]
+    preview = drawdown_dataset(spark, extract.path, output_dir, loans=["A"], dry_run=True)
+    assert rows(preview, "drawdown_id") == [("D1",)]
     with pytest.raises(LookupError):
         Warehouse(spark, extract.path, output_dir).read("drawdown_dataset")
 
 
 def test_a_yield_needs_all_cash_out_before_any_comes_back(spark):
     def cash(loan: str, flows: dict[str, int]) -> list[dict]:
-        moves = [leg(loan, on, "Current Account", max(flow, 0), max(-flow, 0), head="Bank") for on, flow in flows.items()]
+        moves = [
+            leg(loan, on, "Current Account", max(flow, 0), max(-flow, 0), head="Bank") for on, flow in flows.items()
+        ]
         return [*moves, leg(loan, max(flows), "Closed")]
 
     ledger = [

@@ -8,8 +8,17 @@ import pytest
 from duebook.catalog import JOBS
 
 # These compute part of their result while they are called, so their returned plan is only a last step.
-STAGED = {"call_routing", "drawdown_register", "instalment_settlement", "applicant_identity_groups", "roll_rate_projection"}
-LAZY_JOBS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters and name not in STAGED]
+STAGED = {
+    "call_candidates",
+    "call_routing",
+    "drawdown_register",
+    "instalment_settlement",
+    "applicant_identity_groups",
+    "roll_rate_projection",
+}
+LAZY_JOBS = [
+    name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters and name not in STAGED
+]
 
 
 @pytest.fixture

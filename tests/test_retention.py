@@ -12,7 +12,9 @@ from tests.building import application, attributes, day, event, frame, moment, p
 
 
 def old(key: str, stage: str, **more) -> list[dict]:
-    return application(key, lapp_stage=stage, **{"lapp_status": "no-offers", "lapp_datetime": "01-02-2021 10:00:00"} | more)
+    return application(
+        key, lapp_stage=stage, **{"lapp_status": "no-offers", "lapp_datetime": "01-02-2021 10:00:00"} | more
+    )
 
 
 def items(records: list[dict]) -> list[tuple]:
@@ -37,7 +39,9 @@ def warehouse(spark, extract, output_dir):
     schema = "lapp_id STRING, is_archived STRING, current_stage STRING, dataset_timestamp TIMESTAMP_NTZ"
     warehouse = Warehouse(spark, extract.path, output_dir)
     with warehouse.release() as release:
-        release.overwrite("applicant_dataset", release.overwrite("application_dataset", frame(spark, schema, published)))
+        release.overwrite(
+            "applicant_dataset", release.overwrite("application_dataset", frame(spark, schema, published))
+        )
     return warehouse
 
 
@@ -106,7 +110,9 @@ def test_limited_runs_work_through_the_leads_oldest_first(spark, extract, output
 
 def test_only_the_registry_rows_of_expired_tables_go(spark, extract, output_dir):
     expiries = {"gone": "2021-12-31 17:59:59", "just in time": "2021-12-31 18:00:00", "undated": "never"}
-    registry = [row for name, at in expiries.items() for row in attributes(name, "x", "marketing_table", expiry_date=at)]
+    registry = [
+        row for name, at in expiries.items() for row in attributes(name, "x", "marketing_table", expiry_date=at)
+    ]
     extract.add(lookup_meta=registry + attributes("gone", "scheme", "scheme", squad="red"))
 
     jobs.expire_marketing_tables(spark, extract.path, output_dir)
@@ -124,7 +130,8 @@ def prune_one_by_one(children: list[tuple], keep: int) -> list[int]:
     remaining, pruned = {post_id: dated for post_id, _, _, dated in children}, []
     for post_id, _, kind, dated in sorted(children):
         midnight = datetime.combine(dated, time())
-        if kind == "revision" and dated < moment("2021-12-01") and sum(other > midnight for other in remaining.values()) > keep:
+        newer = sum(other > midnight for other in remaining.values())
+        if kind == "revision" and dated < moment("2021-12-01") and newer > keep:
             del remaining[post_id]
             pruned.append(post_id)
     return pruned

@@ -37,7 +37,9 @@ def stop_at_next_release(monkeypatch, after_publishing: bool) -> None:
         (jobs.stream_post_change_log, "post_changes", True),
     ],
 )
-def test_shuffled_batches_and_a_stop_change_nothing(spark, extract, output_dir, monkeypatch, job, source, after_publishing):
+def test_shuffled_batches_and_a_stop_change_nothing(
+    spark, extract, output_dir, monkeypatch, job, source, after_publishing
+):
     records = odd_tables(seed=2)[source]
     Random(0).shuffle(records)
     job(spark, extract.add(**{source: records[0::3]}).path, output_dir)
@@ -87,8 +89,12 @@ def test_an_application_that_is_archived_later_keeps_its_published_rows(spark, e
     extract.add(lapp_meta=application("A", full_name="old") + application("B", full_name="old"))
     jobs.stream_refresh_applications(spark, extract.add(data_changes=changes("lapp", "A", "B")).path, output_dir)
 
-    updates = [row for key in "AB" for row in attributes(key, "lapp", stamp="2021-06-01", full_name="new", lapp_stage="cpv")]
-    extract.add(lapp_meta=updates + attributes("A", "lapp", is_archived="yes"), data_changes=changes("lapp", "A", "B", "C"))
+    updates = [
+        row for key in "AB" for row in attributes(key, "lapp", stamp="2021-06-01", full_name="new", lapp_stage="cpv")
+    ]
+    extract.add(
+        lapp_meta=updates + attributes("A", "lapp", is_archived="yes"), data_changes=changes("lapp", "A", "B", "C")
+    )
     refreshed = jobs.stream_refresh_applications(spark, extract.path, output_dir)
 
     assert rows(refreshed, "lapp_id", "current_stage", "full_name") == [("A", None, "old"), ("B", "cpv", "new")]
