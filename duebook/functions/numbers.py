@@ -34,7 +34,7 @@ def integer_below(text: str, limit: int) -> str:
 
 def cents(amount: str) -> str:
     """Money as a bigint of cents, which Spark sums several times faster than wide decimals."""
-    return f"CAST({amount} * 100 AS BIGINT)"
+    return f"IF({amount} = 0, 0, CAST({amount} * 100 AS BIGINT))"
 
 
 def money(amount_in_cents: str, data_type: str = MONEY) -> str:

@@ -34,6 +34,11 @@ def label(text: str) -> str:
     return f"lower(rtrim({text}))"
 
 
+def collated_label(text: str) -> str:
+    """The text unchanged, but comparing like a label. For just a few comparisons this is cheaper than `label`."""
+    return f"collate({text}, 'UTF8_LCASE_RTRIM')"
+
+
 def label_forms(*words: str) -> list[str]:
     """`label` for Python strings."""
     return [word.rstrip(" ").lower() for word in words]

@@ -90,8 +90,8 @@ def loan_daily_obs(
         return release.overwrite("loan_daily_obs", daily.daily_observations(entries, as_of, rules))
 
 
-def _monthly(spark: SparkSession, input_dir: str, as_of: date, section: Section) -> DataFrame:
-    return monthly_table(read_table(spark, input_dir, "loan_entries"), as_of, [section])
+def _monthly(spark: SparkSession, input_dir: str, as_of: date, *sections: Section) -> DataFrame:
+    return monthly_table(read_table(spark, input_dir, "loan_entries"), as_of, sections)
 
 
 def loan_months(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -111,7 +111,7 @@ def monthly_charges(spark: SparkSession, input_dir: str, as_of: date = AS_OF) ->
 
 def monthly_income(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Four interest and three fee income lines per loan and month; the insurance line is cumulative."""
-    return _monthly(spark, input_dir, as_of, measures.INCOME)
+    return _monthly(spark, input_dir, as_of, measures.INCOME, measures.INSURANCE_INCOME)
 
 
 def monthly_instalments(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:

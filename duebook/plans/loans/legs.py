@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from duebook.functions.numbers import cents
-from duebook.functions.text import has_label, is_among, label, label_forms
+from duebook.functions.text import collated_label, has_label, is_among, label, label_forms
 from duebook.operators.aggregates import Tally
 from duebook.operators.frames import derive, project
 
@@ -66,7 +66,8 @@ def loan_legs(entries: DataFrame, rules: DuesRules = STANDARD_DUES) -> DataFrame
         entries.where(is_loan("sublan_id")),
         *_AS_STORED,
         **{f"stored_{name}": name for name in _LABELS},
-        **{name: label(name) for name in _LABELS},
+        # Nearly every rule tests the account, and the other labels mostly only once that has matched.
+        **{name: label(name) if name == "account" else collated_label(name) for name in _LABELS},
         debit=cents("debit"),
         credit=cents("credit"),
     )
@@ -75,7 +76,7 @@ def loan_legs(entries: DataFrame, rules: DuesRules = STANDARD_DUES) -> DataFrame
 
 
 def legs_with(**labels: str | Sequence[str]) -> str:
-    """The condition on `loan_legs` that each named column has its label, or one of its labels."""
+    """The condition on `loan_legs` that each named column has its label, or one of them, tested in order."""
     words = {column: [given] if isinstance(given, str) else given for column, given in labels.items()}
     return "(" + " AND ".join(is_among(column, label_forms(*words[column])) for column in words) + ")"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.numbers import money
+from duebook.functions.numbers import money, money_columns
 from duebook.operators.aggregates import Tally
 from duebook.operators.frames import derive
 from duebook.plans.loans.legs import BANK_RECEIPTS, DISBURSED, PRINCIPAL, PRINCIPAL_CHANGE, net_credit, net_debit
@@ -36,9 +36,9 @@ BALANCES = Section(
         "sanctioned": net_debit(account="Loan Sanction"),
         "disbursed": DISBURSED,
         "line_change": net_credit(account="Loan Line"),
-        "pending_change": net_credit(head="Loan Account", account="Loan Account Pending Disbursement"),
+        "pending_change": net_credit(account="Loan Account Pending Disbursement", head="Loan Account"),
         "received": BANK_RECEIPTS,
-        "excess_change": net_credit(head="Loan Account", account="Loan Account Excess"),
+        "excess_change": net_credit(account="Loan Account Excess", head="Loan Account"),
         "principal_change": PRINCIPAL_CHANGE,
     },
     columns={
@@ -78,32 +78,27 @@ CHARGES = Section(
 )
 
 INTEREST_INCOME = {
-    "interest_income_dealer": net_credit(head="Interest Income", account="Dealer Interest"),
-    "interest_income_bpi": net_credit(head="Interest Income", account="Broken Period Interest"),
-    "interest_income_days": net_credit(head="Interest Income", account="Days Interest"),
-    "interest_income_monthly_interest": net_credit(head="Interest Income", account=MONTHLY_INTEREST_ACCOUNTS),
+    "interest_income_dealer": net_credit(account="Dealer Interest", head="Interest Income"),
+    "interest_income_bpi": net_credit(account="Broken Period Interest", head="Interest Income"),
+    "interest_income_days": net_credit(account="Days Interest", head="Interest Income"),
+    "interest_income_monthly_interest": net_credit(account=MONTHLY_INTEREST_ACCOUNTS, head="Interest Income"),
 }
 FEE_INCOME = {
-    "fees_income_pf": net_credit(head="Fee Income", account="Processing Fees"),
-    "fees_income_foreclosure": net_credit(head="Fee Income", account="Foreclosure Fees"),
+    "fees_income_pf": net_credit(account="Processing Fees", head="Fee Income"),
+    "fees_income_foreclosure": net_credit(account="Foreclosure Fees", head="Fee Income"),
 }
 
-INCOME = Section(
-    tallies={
-        **INTEREST_INCOME,
-        **FEE_INCOME,
-        "insurance_sold": net_credit(head="Fee Income", account="Insurance Fees"),
-    },
-    columns={
-        **{line: money(line) for line in (*INTEREST_INCOME, *FEE_INCOME)},
-        "fees_income_insurance": money(f"{MONTHS.total('insurance_sold')} * {INSURANCE_COMMISSION}"),
-    },
+INCOME = Section(tallies=INTEREST_INCOME | FEE_INCOME, columns=money_columns(*INTEREST_INCOME, *FEE_INCOME))
+
+INSURANCE_INCOME = Section(
+    tallies={"insurance_sold": net_credit(account="Insurance Fees", head="Fee Income")},
+    columns={"fees_income_insurance": money(f"{MONTHS.total('insurance_sold')} * {INSURANCE_COMMISSION}")},
 )
 
 BILLING_TALLIES = {
-    "billed": net_debit(entry_set=INSTALMENT_SETS, account="Loan Account Monthly Instalment"),
+    "billed": net_debit(account="Loan Account Monthly Instalment", entry_set=INSTALMENT_SETS),
     "billed_interest": net_credit(entry_set=INSTALMENT_SETS, head="Interest Income"),
-    "billed_principal": net_credit(entry_set=INSTALMENT_SETS, account=PRINCIPAL),
+    "billed_principal": net_credit(account=PRINCIPAL, entry_set=INSTALMENT_SETS),
 }
 
 

@@ -34,6 +34,9 @@ MONTHS = Series(["sublan_id"], "obs_start")
 # The date comes first because it decides a sort's comparisons sooner than loan ids, which share a prefix.
 LOAN_DAY = ["entry_date", "sublan_id"]
 
+# Packed columns are hidden from Spark's column pruning, so only a wide table gains by it.
+_COLUMNS_WORTH_PACKING = 20
+
 _POSTING_DAYS = Series(["sublan_id"], "entry_date")
 _CLOSED_ON = Tally("max", "entry_date", legs_with(account="Closed"))
 
@@ -106,10 +109,10 @@ def loan_stretches(
             days = days.join(section.loan_table(legs), "sublan_id", "left")
 
     stretches = _cut_at_month_starts(_spans(days, as_of, lifetime), day_facts, tallies)
-    for section in sections:
-        if section.day_step:
-            stretches = section.day_step(stretches)
-    return stretches
+    stepping = [section for section in sections if section.day_step]
+    used = {name for section in stepping for name in section.tallies}
+    unused = [name for name in day_facts if name not in (*used, "closed_on")]
+    return _apply(stretches, [section.day_step for section in stepping], set_aside=unused)
 
 
 def loan_month_facts(
@@ -129,10 +132,10 @@ def loan_month_facts(
         is_closed="max(is_closed)",
         **totals,
     )
-    for section in _with_needs(sections):
-        if section.month_step:
-            months = section.month_step(months)
-    return months
+    stepping = _with_needs(section for section in _with_needs(sections) if section.month_step)
+    used = {name for section in stepping for name in (*section.tallies, *section.month_totals)}
+    steps = [section.month_step for section in stepping if section.month_step]
+    return _apply(months, steps, set_aside=[name for name in totals if name not in used])
 
 
 def monthly_table(
@@ -179,6 +182,16 @@ def _cut_at_month_starts(spans: DataFrame, day_facts: Sequence[str], tallies: Ma
     )
 
 
+def _apply(df: DataFrame, steps: Sequence[Step], set_aside: Sequence[str]) -> DataFrame:
+    """Apply the steps. Each window copies its rows field by field, so columns they don't use travel as one."""
+    packs = len(steps) > 1 and len(set_aside) >= _COLUMNS_WORTH_PACKING
+    if packs:
+        df = derive(df, packed=f"array(struct({', '.join(set_aside)}))").drop(*set_aside)
+    for step in steps:
+        df = step(df)
+    return df.selectExpr("* EXCEPT (packed)", "inline(packed)") if packs else df
+
+
 def _with_needs(sections: Iterable[Section]) -> list[Section]:
     """The sections and all that they need, each once and after its needs."""
     ordered: dict[Section, None] = {}

@@ -44,7 +44,7 @@ def test_legs_are_reduced_to_days_and_then_shuffled_by_loan_once(plan_of):
     plan = plan_of("monthly_balances")
     assert [re.sub(r"#\d+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)] == [
         "sublan_id",
-        "sublan_id, entry_date",
+        "entry_date, sublan_id",
     ]
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", columns) == ["sublan_id", "entry_date", "account", "head", "debit", "credit"]
