@@ -31,6 +31,20 @@ def _postings(entries: DataFrame) -> DataFrame:
     )
 
 
+def suspect_sets(entries: DataFrame) -> DataFrame:
+    """The keys of all `faulty_sets` and of a few sound ones, found without shuffling individual legs.
+
+    Each leg sets one of 64 bits by a hash of its content. If a set has as many bits as legs under
+    either of two hashes, no two of its legs can be the same.
+    """
+    bits = [f"shiftleft(1L, hash({seed}, account, entry_date, debit, credit) & 63)" for seed in (1, 2)]
+    distinct_at_least = f"greatest({', '.join(f'bit_count(bit_or({bit}))' for bit in bits)})"
+    sets = summarise(
+        _postings(entries), _ENTRY_SET, is_suspect=f"sum(debit - credit) <> 0 OR {distinct_at_least} < count(*)"
+    )
+    return sets.where("is_suspect").select(*_ENTRY_SET)
+
+
 def faulty_sets(entries: DataFrame) -> DataFrame:
     """The entry sets whose debits and credits differ, or that hold the same leg more than once."""
     alike = summarise(
@@ -52,9 +66,9 @@ def faulty_sets(entries: DataFrame) -> DataFrame:
     ).where("problem IS NOT NULL")
 
 
-def legs_of_faulty_sets(entries: DataFrame, faults: DataFrame) -> DataFrame:
-    """The legs of the `faulty_sets`, whole, each with its set's problem."""
-    return follow(entries, faults.select(*_ENTRY_SET, "problem"), _ENTRY_SET)
+def legs_of_sets(entries: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """All legs of the given entry sets, whole, each with its set's `columns`."""
+    return follow(entries, sets.select(*_ENTRY_SET, *columns), _ENTRY_SET)
 
 
 def trial_balance(entries: DataFrame, as_of: date) -> DataFrame:

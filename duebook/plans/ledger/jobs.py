@@ -12,6 +12,7 @@ from duebook.plans.changes.queue import changed_loans
 from duebook.plans.ledger import controls, repayments, statements
 from duebook.session import side_by_side
 from duebook.sources.extract import check_schema, read_table
+from duebook.sources.scratch import materialise
 from duebook.sources.warehouse import Warehouse
 
 
@@ -74,8 +75,9 @@ def ledger_validation(spark: SparkSession, input_dir: str, output_dir: str | Non
     check_schema(spark, input_dir, "loan_entries")
     with Warehouse(spark, input_dir, output_dir).release() as release:
         entries = release.read("loan_entries")
-        faults = release.overwrite("ledger_faults", controls.faulty_sets(entries))
-        release.overwrite("ledger_review", controls.legs_of_faulty_sets(entries, faults))
+        suspects = materialise(controls.legs_of_sets(entries, materialise(controls.suspect_sets(entries))))
+        faults = release.overwrite("ledger_faults", controls.faulty_sets(suspects))
+        release.overwrite("ledger_review", controls.legs_of_sets(suspects, faults, "problem"))
         return faults
 
 

@@ -53,6 +53,11 @@ class Files:
         system, located = self._locate(path)
         system.delete(located, True)
 
+    def size(self, path: str) -> int:
+        """The bytes in all files under a path."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def fingerprint(self, path: str) -> str:
         """Text that changes when a file is rewritten, or when a folder's files change in number or size."""
         system, located = self._locate(path)

@@ -4,18 +4,20 @@ A job writes new folders and never touches old ones. It then adds one small JSON
 `_releases/`, which lists the folders that make up each table. Readers follow the newest such file,
 so a job that stops half way has changed nothing and can simply be run again.
 
-Replacing some keys of a table writes only those keys and their new rows. The table is written
-whole again once it has gathered `MAX_VERSIONS` folders.
+Changing some keys of a table writes a *patch*: only those keys and their new rows. To keep reading
+cheap, many small patches are merged into one, and the table is written whole again once its patches
+have grown to a good part of its size.
 """
 
 import json
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook.operators.frames import summarise
 from duebook.operators.joins import lookup
@@ -25,16 +27,17 @@ from duebook.sources.files import Files, escape_glob
 from duebook.sources.schemas import SCHEMAS
 from duebook.sources.scratch import scratch_path
 
-MAX_VERSIONS = 30
+MAX_PATCHES = 30
+MAX_PATCH_SHARE = 0.5
 
 
 @dataclass
 class _Table:
-    """The folders of a table. Rows are hidden by a later `replaced` folder that holds their key."""
+    """The folders of a table, oldest first. Rows are hidden by a later `replaced` folder that holds their key."""
 
     schema: dict
     origin: str | None
-    rows: list[str] = field(default_factory=list)
+    rows: list[str]
     replaced: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
@@ -92,13 +95,7 @@ class Release:
         table = self._published(name)
         if table is None:
             return read_table(self.spark, self._warehouse.input_dir, name) if name in SCHEMAS else None
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan(name, "rows", table.rows, schema)
-        if table.replaced:
-            keys = self._scan(name, "replaced", table.replaced, StructType([schema[column] for column in table.key]))
-            latest = summarise(keys, table.key, replaced_in="max(written_in)")
-            rows = lookup(rows, latest, table.key).where("replaced_in IS NULL OR written_in >= replaced_in")
-        return rows.drop("written_in", "replaced_in")
+        return self._visible_rows(name, table, table.rows)
 
     def read(self, name: str) -> DataFrame:
         """A table that must exist."""
@@ -146,7 +143,7 @@ class Release:
             rows = self._write(name, "rows", version, rows)
         if isinstance(keys, list):
             keys = rows.select(*keys).distinct()
-        if table is None or not self._takes_more(table, keys):
+        if table is None or not self._takes_patch(name, table, keys):
             self.overwrite(name, replace_by_key(self.read(name), rows, keys))
             return rows
 
@@ -156,12 +153,35 @@ class Release:
             self._write(name, "replaced", version, keys)
             table.replaced.append(version)
             table.key = keys.columns
+        if len({*table.rows[1:], *table.replaced}) > MAX_PATCHES:
+            self._merge_patches(name, table)
         return rows
 
-    @staticmethod
-    def _takes_more(table: _Table, keys: DataFrame | None) -> bool:
+    def _takes_patch(self, name: str, table: _Table, keys: DataFrame | None) -> bool:
+        whole, *patches = (self._warehouse.files.size(self._folder(name, "rows", version)) for version in table.rows)
         same_key = keys is None or not table.key or table.key == keys.columns
-        return same_key and len({*table.rows, *table.replaced}) < MAX_VERSIONS
+        return same_key and sum(patches) < whole * MAX_PATCH_SHARE
+
+    def _merge_patches(self, name: str, table: _Table) -> None:
+        version = self._next_version(name)
+        if table.rows[1:]:
+            self._write(name, "rows", version, self._visible_rows(name, table, table.rows[1:]).hint("rebalance"))
+            table.rows[1:] = [version]
+        if table.replaced:
+            self._write(name, "replaced", version, self._replacements(name, table).select(*table.key))
+            table.replaced = [version]
+
+    def _visible_rows(self, name: str, table: _Table, versions: list[str]) -> DataFrame:
+        rows = self._scan(name, "rows", versions, StructType.fromJson(table.schema).fields)
+        if table.replaced:
+            rows = lookup(rows, self._replacements(name, table), table.key)
+            rows = rows.where("replaced_in IS NULL OR written_in >= replaced_in")
+        return rows.drop("written_in", "replaced_in")
+
+    def _replacements(self, name: str, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        keys = self._scan(name, "replaced", table.replaced, [schema[column] for column in table.key])
+        return summarise(keys, table.key, replaced_in="max(written_in)")
 
     def _published(self, name: str) -> _Table | None:
         origin, table = self._origin(name), self._tables.get(name)
@@ -179,15 +199,18 @@ class Release:
         last = int(max(table.rows + table.replaced).split("-")[0]) if table else 0
         return f"{last + 1:09d}-{uuid4().hex[:12]}"
 
+    def _folder(self, name: str, kind: str, version: str) -> str:
+        return f"{self._warehouse.output_dir}/{name}/{kind}/written_in={version}"
+
     def _write(self, name: str, kind: str, version: str, df: DataFrame) -> DataFrame:
-        path = f"{self._warehouse.output_dir}/{name}/{kind}/written_in={version}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def _scan(self, name: str, kind: str, versions: list[str], schema: StructType) -> DataFrame:
-        base = f"{self._warehouse.output_dir}/{name}/{kind}"
-        reader = self.spark.read.schema(StructType(list(schema)).add("written_in", "string")).option("basePath", base)
-        return reader.parquet(*(f"{base}/written_in={version}" for version in versions))
+        df.write.parquet(self._folder(name, kind, version))
+        return self.spark.read.schema(df.schema).parquet(self._folder(name, kind, version))
+
+    def _scan(self, name: str, kind: str, versions: list[str], columns: list[StructField]) -> DataFrame:
+        """Several folders in one scan, with each row's version as `written_in`."""
+        folders = [self._folder(name, kind, version) for version in versions]
+        reader = self.spark.read.schema(StructType([*columns, StructField("written_in", StringType())]))
+        return reader.option("basePath", posixpath.dirname(folders[0])).parquet(*folders)
 
     def _listing(self, number: int) -> str:
         return f"{self._warehouse.output_dir}/_releases/{number:09d}.json"

@@ -21,9 +21,10 @@ def table(spark):
     return lambda **values: frame(spark, "key STRING, value INT", list(values.items()))
 
 
-@pytest.mark.parametrize("max_versions", [2, 30])
-def test_keyed_writes_give_the_same_table_with_or_without_rewriting_it(warehouse, table, monkeypatch, max_versions):
-    monkeypatch.setattr(warehouse_module, "MAX_VERSIONS", max_versions)
+@pytest.mark.parametrize(("patches", "share"), [(30, 100), (1, 100), (30, 0)], ids=["patched", "merged", "rewritten"])
+def test_keyed_writes_give_the_same_table_however_it_is_stored(warehouse, table, monkeypatch, patches, share):
+    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", patches)
+    monkeypatch.setattr(warehouse_module, "MAX_PATCH_SHARE", share)
     with warehouse.release() as release:
         release.overwrite("t", table(a=1, b=1, c=1, d=1))
         release.replace("t", table(a=2), table(a=0, b=0).select("key"))
@@ -38,6 +39,26 @@ def test_keyed_writes_give_the_same_table_with_or_without_rewriting_it(warehouse
     assert rows(warehouse.read("t")) == [("a", 2), ("c", 3), ("d", 1)]
 
 
+def test_small_changes_leave_a_large_table_in_place_and_large_ones_do_not_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 1)
+    large = spark.range(0, 20_000, numPartitions=1).selectExpr("id", "xxhash64(id) AS value")
+
+    def row_files() -> set[str]:
+        return {file for file in warehouse.read("t").inputFiles() if "/rows/" in file}
+
+    with warehouse.release() as release:
+        first = set(release.overwrite("t", large).inputFiles())
+        for key in range(3):
+            release.upsert("t", large.where(f"id = {key}"), ["id"])
+    assert first < row_files() and len(row_files()) == 2
+
+    with warehouse.release() as release:
+        for _ in range(2):
+            release.upsert("t", large, ["id"])
+    assert len(row_files()) == 1
+    assert warehouse.read("t").count() == 20_000
+
+
 def test_a_job_that_stops_changes_no_table(warehouse, table):
     with warehouse.release("job", "first") as release:
         release.overwrite("left", table(a=1))
