@@ -14,6 +14,17 @@ from duebook.sources.scratch import removing_steps
 
 _RULE_SETS = {"standard": STANDARD_DUES, "narrow": NARROW_DUES}
 
+_HELP = {
+    "output_dir": "the folder of the published tables",
+    "as_of": "the last day to observe (default: %(default)s)",
+    "now": "the time of the run (default: %(default)s)",
+    "rules": "which dues rules to apply: standard (default) or narrow",
+    "cutoff": "the latest date that counts as old",
+    "limit": "handle only this many objects, oldest first",
+    "files_per_batch": "read at most this many new files per batch",
+    "high_water": "the last change id to claim",
+}
+
 
 def _rule_set(name: str) -> DuesRules:
     if name not in _RULE_SETS:
@@ -25,16 +36,21 @@ _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.annotation is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        reading = {"action": argparse.BooleanOptionalAction}
     elif parameter.annotation == Keys:
-        parser.add_argument(flag, nargs="+", metavar="ID")
+        reading = {"nargs": "+", "metavar": "ID"}
     else:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-        parser.add_argument(
-            flag, type=_CONVERTERS[kind], default=parameter.default, required=parameter.default is parameter.empty
-        )
+        reading = {"type": _CONVERTERS[kind]}
+    parser.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        default=parameter.default,
+        # Tables that a command published to a folder of its own choosing could not be found again.
+        required=parameter.name == "output_dir",
+        help=_HELP.get(parameter.name, None if parameter.default is None else "default: %(default)s"),
+        **reading,
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseTransparentHugePages",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving time shows up any result that depends on the session's zone.

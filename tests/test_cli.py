@@ -10,12 +10,13 @@ def test_options_follow_the_job_parameters():
     parsed = cli.build_parser().parse_args(command.split())
     assert (parsed.output_dir, parsed.as_of) == ("out", day("2021-06-30"))
     assert (parsed.loans, parsed.rules) == (["A", "B"], NARROW_DUES)
-    assert cli.build_parser().parse_args(["approval_model", "in", "--no-refit"]).refit is False
+    assert cli.build_parser().parse_args(["approval_model", "in", "--output-dir", "out", "--no-refit"]).refit is False
 
 
-def test_a_job_that_reads_published_tables_needs_their_folder():
+@pytest.mark.parametrize("job", ["sweep_orphan_applications", "loan_dataset"])
+def test_a_job_that_reads_or_writes_published_tables_needs_their_folder(job):
     with pytest.raises(SystemExit):
-        cli.build_parser().parse_args(["sweep_orphan_applications", "in"])
+        cli.build_parser().parse_args([job, "in"])
 
 
 def test_the_help_lists_the_jobs():
