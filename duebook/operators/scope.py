@@ -32,11 +32,16 @@ class Scope:
         ids = [keys] if isinstance(keys, str) else sorted(set(keys))
         return cls(spark.createDataFrame(pa.table({column: pa.array(ids, pa.string())})))
 
+    @property
+    def is_few(self) -> bool:
+        """Whether there are so few keys that `narrow` can skip most of a table that is sorted by them."""
+        return self.keys is not None and len(self._first_ids) <= FEW_KEYS
+
     def narrow(self, table: DataFrame, column: str) -> DataFrame:
         """The rows whose `column` is in scope."""
         if self.keys is None:
             return table
-        if len(self._first_ids) <= FEW_KEYS:
+        if self.is_few:
             return table.where(table[column].isin(self._first_ids))
         return restrict(table, self.keys, {self.keys.columns[0]: column})
 
