@@ -4,36 +4,27 @@ In each pass every node joins the neighbour with the least hash, or stays itself
 redrawn between the resulting leaders. The graph shrinks by a constant factor in expectation, so
 even a long chain takes a logarithmic number of passes, and finished components drop out. See
 Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
-"""
 
-from collections.abc import Hashable, Iterable
-from itertools import count
+Each order of the nodes serves two passes. The first moves a hub to its least neighbour and the
+second moves all the hub's other neighbours there, so a star of any size is settled in two.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duebook.operators.frames import project, summarise
 from duebook.operators.joins import follow, lookup
 from duebook.sources.scratch import materialise
 
-# Once contraction has left this few edges, settling them at once is cheaper than the dozen passes still to come.
-LAST_EDGES = 20_000
 
-
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (`a`, `b`), each linked `node` with its `component`, named by one of its nodes."""
     passes: list[DataFrame] = []
     edges = materialise(_simple(edges))
-    for seed in count():
-        passes.append(materialise(_elect_leaders(edges, seed)))
+    while not (passes and edges.isEmpty()):
+        passes.append(materialise(_elect_leaders(edges, seed=len(passes) // 2)))
         edges = materialise(_between_leaders(edges, passes[-1]))
-        remainder = edges.take(last_edges + 1)
-        if len(remainder) <= last_edges:
-            break
 
-    roots = _union_find(remainder)
-    settled = pa.table({"node": list(roots), "leader": list(roots.values())})
-    components = edges.sparkSession.createDataFrame(settled, passes[0].schema)
+    components = passes.pop()
     for leaders in reversed(passes):
         later = project(components, "node", final="leader")
         components = project(lookup(leaders, later, {"node": "leader"}), "node", leader="coalesce(final, leader)")
@@ -45,26 +36,12 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The first pass goes by the nodes themselves, which settles at once any star around its lowest node."""
-    draw = f"named_struct('draw', {f'xxhash64({seed}, {{0}})' if seed else 0}, 'node', {{0}})"
-    ends = project(edges, node="explode(array(a, b))", best=f"least({draw.format('a')}, {draw.format('b')})")
-    return summarise(ends, ["node"], leader="min(best).node")
+    """The first order is that of the nodes themselves, which settles at once any star around its lowest node."""
+    draw = f"xxhash64({seed}, {{0}})" if seed else "{0}"
+    ends = project(edges, node="explode(array(a, b))", best=f"IF({draw.format('a')} <= {draw.format('b')}, a, b)")
+    return summarise(ends, ["node"], leader=f"min_by(best, {draw.format('best')})")
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     half = project(follow(edges, leaders, {"node": "a"}), "b", a="leader")
     return _simple(project(follow(half, leaders, {"node": "b"}), "a", b="leader"))
-
-
-def _union_find(edges: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, Hashable]:
-    parents: dict[Hashable, Hashable] = {}
-
-    def root(node: Hashable) -> Hashable:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for a, b in edges:
-        parents[root(a)] = root(b)
-    return {node: root(node) for node in parents}

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -56,3 +56,12 @@ def removing_steps(spark: SparkSession) -> Iterator[None]:
         _steps_to_remove.reset(token)
         for path in created:
             Files(spark).remove_folder(path)
+
+
+def materialise_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `build` returns, and remove the steps that it has materialised on the way."""
+    outer = _steps_to_remove.get([])
+    with removing_steps(spark):
+        outcome = materialise(build())
+        outer.append(_steps_to_remove.get().pop())
+    return outcome
