@@ -8,9 +8,9 @@ text against the `sentencepiece` library, and keeps the memory for a very long t
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +27,8 @@ from duebook.llm.tasks import as_text, limit_batches, text_bytes
 # A task forgets the words that it has encoded once they take about this much memory.
 REMEMBERED_BYTES = 96_000_000
 _BYTES_PER_ENTRY = 150
-_SEGMENTS_AT_ONCE = 8192
+_SEGMENTS_AT_ONCE = 16_384
+_WORDS_PER_LINE = 32
 
 # The first space after a word, unless it ends the text. The next word's own marker takes its place.
 _WORD_GAP = re.compile(rf" (?<=[^ {METASPACE}] )(?!\Z)")
@@ -40,6 +41,7 @@ class Codec:
     model_file: bytes
     tokenizer_json: str
     by_word: bool
+    starts_word: np.ndarray
     control_ids: frozenset[int]
     threads: int
 
@@ -49,7 +51,8 @@ class Codec:
         data = Path(path).read_bytes()
         model = PieceModel.parse(data)
         control_ids = frozenset(model.ids(Kind.CONTROL))
-        return cls(data, model.tokenizer().to_str(), model.encodes_words_alone, control_ids, threads)
+        starts_word = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
+        return cls(data, model.tokenizer().to_str(), model.encodes_words_alone, starts_word, control_ids, threads)
 
     def tokenizer(self) -> Tokenizer:
         """The tokenizer. The library sizes its thread pool once per process, at first use."""
@@ -102,7 +105,7 @@ class _Encoder:
             self._forget()
         segmented = [_WORD_GAP.split(text) if self._codec.by_word else [text] for text in texts]
         for new in batched(set().union(*segmented).difference(self._ids), _SEGMENTS_AT_ONCE):
-            self._learn(list(new))
+            self._learn(new)
 
         packed = [b"".join(map(self._ids.__getitem__, segments)) for segments in segmented]
         ids = np.frombuffer(b"".join(packed), np.intc)
@@ -115,14 +118,35 @@ class _Encoder:
         }
         return pa.record_batch(columns).to_struct_array()
 
-    def _learn(self, segments: list[str]) -> None:
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
-        expected = self._original.encode(segments, num_threads=self._codec.threads)
-        decoded = self._tokenizer.decode_batch(encoded)
-        self._differing.update(segment for segment, got, due in zip(segments, encoded, expected) if got != due)
-        self._lossy.update(segment for segment, text in zip(segments, decoded) if text != segment)
-        packed = [array("i", ids).tobytes() for ids in encoded]
-        self._ids.update(zip(segments, packed))
+    def _learn(self, segments: Sequence[str]) -> None:
+        plain = [word for word in segments if word and " " not in word and METASPACE not in word]
+        if plain and self._codec.by_word:
+            self._learn_in_lines(plain)
+        if rest := [segment for segment in segments if segment not in self._ids]:
+            encoded, expected, decoded = self._convert(rest)
+            self._differing.update(segment for segment, got, due in zip(rest, encoded, expected) if got != due)
+            self._lossy.update(segment for segment, text in zip(rest, decoded) if text != segment)
+            self._remember(rest, [array("i", ids).tobytes() for ids in encoded])
+
+    def _learn_in_lines(self, words: Sequence[str]) -> None:
+        """A call costs the libraries more than a word does. The words of a line that fails a check are left out."""
+        groups = list(batched(words, _WORDS_PER_LINE))
+        lines = list(map(" ".join, groups))
+        encoded, expected, decoded = self._convert(lines)
+        sound = [got == due and text == line for line, got, due, text in zip(lines, encoded, expected, decoded)]
+        ids = np.fromiter(chain.from_iterable(compress(encoded, sound)), np.intc)
+        data, starts = ids.tobytes(), (np.flatnonzero(self._codec.starts_word[ids]) * ids.itemsize).tolist()
+        packed = [data[start:stop] for start, stop in pairwise([*starts, len(data)])]
+        self._remember(list(chain.from_iterable(compress(groups, sound))), packed)
+
+    def _convert(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[str]]:
+        """The ids of the texts, the ids that `sentencepiece` gives them, and the first decoded again."""
+        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        expected = self._original.encode(texts, num_threads=self._codec.threads)
+        return encoded, expected, self._tokenizer.decode_batch(encoded)
+
+    def _remember(self, segments: Sequence[str], packed: Sequence[bytes]) -> None:
+        self._ids.update(zip(segments, packed, strict=True))
         self._remembered_bytes += _BYTES_PER_ENTRY * len(segments) + sum(map(len, segments)) + sum(map(len, packed))
 
     def _forget(self) -> None:
