@@ -12,6 +12,7 @@ from duebook.plans.drawdowns import jobs as drawdowns
 from duebook.plans.funnel import jobs as funnel
 from duebook.plans.ledger import jobs as ledger
 from duebook.plans.loans import jobs as loans
+from duebook.plans.monthend import jobs as monthend
 from duebook.plans.nightly import jobs as nightly
 from duebook.plans.portfolio import jobs as portfolio
 from duebook.plans.retention import jobs as retention
@@ -29,6 +30,7 @@ _MODULES = (
     streaming,
     nightly,
     portfolio,
+    monthend,
     funnel,
     risk,
 )

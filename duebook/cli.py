@@ -47,7 +47,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         f"--{parameter.name.replace('_', '-')}",
         default=parameter.default,
         # Tables that a command published to a folder of its own choosing could not be found again.
-        required=parameter.name == "output_dir",
+        required=parameter.name == "output_dir" or parameter.default is parameter.empty,
         help=_HELP.get(parameter.name, None if parameter.default is None else "default: %(default)s"),
         **reading,
     )

@@ -11,14 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from duebook.functions.text import has_label, label, label_forms, literal
-from duebook.operators.frames import derive, project, summarise
-from duebook.operators.joins import follow
+from duebook.operators.documents import with_json_objects
+from duebook.operators.frames import project, summarise
+from duebook.operators.joins import restrict
+from duebook.sources.scratch import materialise
 
 ITEM_FIELDS = ("coll_id", "coll_type", "meta_key", "meta_value")
 ITEMS_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{name}: STRING' for name in ITEM_FIELDS)}>>"
 
-# Spark cannot hold a row of 2 GB. At a hundred bytes or so per item, this stays well below.
-MAX_PACKED_ITEMS = 3_000_000
+# Spark cannot hold a row of 2 GB, and the list of an object's items is larger than their text.
+MAX_PACKED_BYTES = 1_000_000_000
 
 # A write as bytes that sort like (stamp, value): 19 digits of microseconds, then '=' and the value unless it
 # is null. A struct would do too, but Spark copies every struct in an aggregate's buffer again for each row.
@@ -113,38 +115,36 @@ def filter_by_attributes(meta: DataFrame, attributes: Mapping[str, Attribute], c
     return pivot_attributes(meta, attributes).where(condition).select("object_id")
 
 
-def pack_attributes(meta: DataFrame, objects: DataFrame, max_items: int = MAX_PACKED_ITEMS) -> DataFrame:
-    """Pack all rows of the given objects into JSON arrays: `object_id`, `items`, `item_count`.
+class ObjectTooLarge(ValueError):
+    """An object's attributes do not fit in one row."""
 
-    `objects` has `object_id` and `row_count`. An object gives one row, unless it has more than
-    `max_items` attribute rows; these are then dealt over as many rows as it takes, copies included.
-    Items are sorted, so a rerun writes the same text.
+
+def pack_attributes(meta: DataFrame, objects: DataFrame, max_bytes: int = MAX_PACKED_BYTES) -> DataFrame:
+    """Pack all rows of each of the `objects` into one JSON array: `object_id`, `items`, `item_count`.
+
+    Items are sorted, so a rerun writes the same text. Their sizes are summed before any are gathered,
+    and `ObjectTooLarge` is raised if an array would have more than `max_bytes`.
     """
-    sizes = project(objects, "object_id", parts=f"(row_count - 1) DIV {max_items} + 1")
-    rows = follow(meta.select("object_id", *ITEM_FIELDS), sizes, ["object_id"])
-    distinct = summarise(rows, ["object_id", "parts", *ITEM_FIELDS], copies="count(*)")
-    shares = derive(
-        distinct,
-        item=f"to_json(struct({', '.join(ITEM_FIELDS)}), map('ignoreNullFields', 'false'))",
-        share="explode(sequence(0, least(copies, parts) - 1))",
-    )
-    dealt = project(
-        shares,
-        "object_id",
-        "item",
-        part="(pmod(xxhash64(item), parts) + share) % parts",
-        times="int((copies - share - 1) DIV parts + 1)",
-    )
+    item = f"to_json(struct({', '.join(ITEM_FIELDS)}), map('ignoreNullFields', 'false'))"
+    items = materialise(project(restrict(meta, objects, ["object_id"]), "object_id", item=item))
+    sizes = summarise(items, ["object_id"], size="sum(octet_length(item) + 1) + 1")
+    if large := sizes.where(f"size > {max_bytes}").first():
+        raise ObjectTooLarge(f"{large.object_id} would take {large.size} bytes, and a row may have {max_bytes}")
     return summarise(
-        dealt,
-        ["object_id", "part"],
-        items="concat('[', array_join(sort_array(flatten(collect_list(array_repeat(item, times)))), ','), ']')",
-        item_count="sum(times)",
-    ).drop("part")
+        items,
+        ["object_id"],
+        items="concat('[', array_join(sort_array(collect_list(item)), ','), ']')",
+        item_count="count(*)",
+    )
+
+
+def with_items(archive: DataFrame, payload: str) -> DataFrame:
+    """Add the `items` of each JSON `payload`: null, not just its first items, unless all of it is readable."""
+    return with_json_objects(archive, payload, ITEM_FIELDS, "items")
 
 
 def unpack_attributes(archive: DataFrame, key: str, items: str) -> DataFrame:
-    """One attribute row per item of each JSON array in the column `items`."""
+    """One attribute row per item of each array that `pack_attributes` has written to the column `items`."""
     return archive.selectExpr(
         f"{key} AS object_id", f"inline(from_json({items}, '{ITEMS_SCHEMA}', map('mode', 'FAILFAST')))"
     )

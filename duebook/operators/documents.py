@@ -1,29 +1,63 @@
-"""Scalar fields out of a column of JSON documents."""
+"""Reading columns of JSON documents strictly, with built-in functions.
 
-from collections.abc import Mapping
+Spark's parser ignores whatever follows the first value, rewrites numbers, and returns the string "[1]" like
+the array [1]. So before parsing, every string and number of a document becomes a string that starts with a
+mark. A scalar then keeps its own text and can be told from a container. And no document can spell an unmarked
+string, so one that is put after it proves that the parser has read it to its end.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from duebook.functions.text import literal
 from duebook.operators.frames import derive, project
 
+_MARK = "="
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))(?!\s*:)'
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'broken', 'maxStringLen', '2000000000')"""
+
 
 def with_json_fields(df: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
-    """Add the field at each dotted path as text, parsing each document once.
+    """Add the field at each dotted path as its own text, quoted or not. Of a repeated key the last holds.
 
     A field is null if the document is invalid, or if the field is missing, null, an object or an array.
     """
-    # Spark's parser ignores whatever follows the first value. Inside an array, the whole text has to be valid.
-    parsed = derive(df, document=f"try_parse_json(concat('[', {text}, ']'))")
-    places = {name: literal(f"$[0].{path}") for name, path in paths.items()}
-    fields = derive(
-        parsed,
-        is_one_value="try_variant_get(document, '$[1]') IS NULL",
-        **{name: f"try_variant_get(document, {place}, 'STRING')" for name, place in places.items()},
-    )
-
-    def scalar(name: str) -> str:
-        is_string = f"schema_of_variant(try_variant_get(document, {places[name]})) = 'STRING'"
-        return f"IF(is_one_value AND (left({name}, 1) NOT IN ('{{', '[') OR {is_string}), {name}, NULL)"
-
-    return project(fields, *df.columns, **{name: scalar(name) for name in paths})
+    parsed, values = _with_document(df, text), {(): "document"}
+    steps = [tuple(path.split(".")) for path in paths.values()]
+    for number, parent in enumerate(sorted({path[:depth] for path in steps for depth in range(len(path))})):
+        keys = sorted({path[len(parent)] for path in steps if path[: len(parent)] == parent != path})
+        parsed = derive(parsed, **{f"object_{number}": _parse(values[parent], _object_of(keys))})
+        values |= {(*parent, key): f"object_{number}.`{_MARK}{key}`" for key in keys}
+    return project(parsed, *df.columns, **{name: _scalar(values[path]) for name, path in zip(paths, steps)})
+
+
+def with_json_objects(df: DataFrame, text: str, keys: Sequence[str], name: str) -> DataFrame:
+    """Add, as `name`, the scalar `keys` of each object in an array; null unless the text is an array of objects."""
+    elements = _parse("document", "ARRAY<STRING>")
+    is_readable = f"startswith(document, '[') AND forall({elements}, element -> startswith(element, '{{'))"
+    fields = ", ".join(f"{literal(key)}, {_scalar(f'element.`{_MARK}{key}`')}" for key in keys)
+    objects = f"transform({_parse('document', f'ARRAY<{_object_of(keys)}>')}, element -> named_struct({fields}))"
+    return project(_with_document(df, text), *df.columns, **{name: f"IF({is_readable}, {objects}, NULL)"})
+
+
+def _with_document(df: DataFrame, text: str) -> DataFrame:
+    """Add the marked `document`, null unless the whole text is one valid value."""
+    marked = f"regexp_replace({text}, {literal(_STRING_OR_NUMBER)}, {literal(f'"{_MARK}$1$2"')})"
+    wrapped = f"""concat('{{"parts": [', {marked}, ', "end"]}}')"""
+    parsed = derive(df, wrapper=_parse(wrapped, "STRUCT<parts: ARRAY<STRING>, broken: STRING>"))
+    is_whole = "wrapper.broken IS NULL AND get(wrapper.parts, 1) = 'end'"
+    return derive(parsed, document=f"IF({is_whole}, get(wrapper.parts, 0), NULL)")
+
+
+def _object_of(keys: Sequence[str]) -> str:
+    return f"STRUCT<{', '.join(f'`{_MARK}{key}`: STRING' for key in keys)}>"
+
+
+def _parse(text: str, schema: str) -> str:
+    return f"from_json({text}, {literal(schema)}, {_OPTIONS})"
+
+
+def _scalar(value: str) -> str:
+    return f"IF(startswith({value}, '{_MARK}'), substring({value}, 2), IF({value} IN ('true', 'false'), {value}, NULL))"

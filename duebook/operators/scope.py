@@ -6,6 +6,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.functions.text import has_label
 from duebook.operators.joins import restrict
 from duebook.sources.scratch import materialise
 
@@ -49,6 +50,20 @@ class Scope:
         """`narrow` for several readers, so that the whole table is scanned only once."""
         return table if self.keys is None else materialise(self.narrow(table, column))
 
+    def linked(self, attributes: DataFrame, link: str) -> "Scope":
+        """The objects that any value of a link names, whether or not it is in force, in this scope's `attributes`."""
+        if self.keys is None:
+            return self
+        named = attributes.where(has_label("meta_key", link)).select("meta_value").dropna()
+        return Scope.of(attributes.sparkSession, named, "object_id")
+
+    def linking(self, attributes: DataFrame, link: str) -> "Scope":
+        """The objects in `attributes` with any value of a link that names an object in this scope."""
+        if self.keys is None:
+            return self
+        naming = self.narrow(attributes.where(has_label("meta_key", link)), "meta_value")
+        return Scope.of(attributes.sparkSession, naming.select("object_id"), "object_id")
+
     @cached_property
     def _first_ids(self) -> list[str]:
         return [key for (key,) in self.keys.take(FEW_KEYS + 1)]

@@ -9,7 +9,7 @@ from duebook.operators import series
 from duebook.operators.merges import insert_missing
 from duebook.operators.scope import Keys, Scope
 from duebook.plans.changes.queue import changed_loans
-from duebook.plans.ledger import controls, repayments, statements
+from duebook.plans.ledger import controls, repayments, restructuring, statements
 from duebook.session import side_by_side
 from duebook.sources.extract import check_schema, read_table
 from duebook.sources.scratch import materialise
@@ -23,9 +23,10 @@ def ledger_statement(spark: SparkSession, input_dir: str, loans: Keys = None) ->
     return statements.list_legs(read_table(spark, input_dir, "loan_entries"), Scope.of(spark, loans, "sublan_id"))
 
 
-def daily_balance_statement(spark: SparkSession, input_dir: str, now: datetime = NOW) -> DataFrame:
-    """Every loan's legs, with its principal, instalment dues, dues and excess after each posting date."""
-    return statements.with_daily_balances(read_table(spark, input_dir, "loan_entries"), now)
+def daily_balance_statement(spark: SparkSession, input_dir: str, now: datetime = NOW, loans: Keys = None) -> DataFrame:
+    """The legs of all or some `loans`, with principal, instalment dues, dues and excess after each posting date."""
+    entries = Scope.of(spark, loans, "sublan_id").narrow(read_table(spark, input_dir, "loan_entries"), "sublan_id")
+    return statements.with_daily_balances(entries, now)
 
 
 def month_calendar(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,31 +38,62 @@ def month_calendar(spark: SparkSession, input_dir: str, output_dir: str | None =
         )
 
 
-def instalments_left(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish all instalments with their running totals, and the unpaid ones with what is left of each."""
+def instalments_left(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, loans: Keys = None
+) -> DataFrame:
+    """Publish the instalments of all or some `loans` with running totals, and return the unpaid ones."""
+    scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        legs = repayments.repayment_legs(release.read("loan_entries"))
-        instalments = release.overwrite("instalment_totals", repayments.instalment_totals(legs))
-        return release.overwrite("instalments_left", repayments.unpaid_instalments(instalments, legs))
+        legs = repayments.repayment_legs(scope.narrow(release.read("loan_entries"), "sublan_id"))
+        instalments = release.replace("instalment_totals", repayments.instalment_totals(legs), scope.keys)
+        return release.replace("instalments_left", repayments.unpaid_instalments(instalments, legs), scope.keys)
 
 
-def repayment_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per loan, what was received, how much of it covers whole instalments, and what is still billed.
+def repayment_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, loans: Keys = None
+) -> DataFrame:
+    """For all or some `loans`, what was received, how much of it covers whole instalments, and what is still billed.
 
     The receipts behind it are published too: regular ones with running totals, and excess ones.
     """
+    scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        entries = release.read("loan_entries")
+        entries = scope.narrow(release.read("loan_entries"), "sublan_id")
         legs = repayments.repayment_legs(entries)
         summary, *_ = side_by_side(
             spark,
-            lambda: release.overwrite("repayment_summary", repayments.summarise_repayments(entries, legs)),
-            lambda: release.overwrite("receipt_totals", repayments.receipt_totals(legs)),
-            lambda: release.overwrite("excess_receipts", repayments.excess_receipts(legs)),
+            lambda: release.replace("repayment_summary", repayments.summarise_repayments(entries, legs), scope.keys),
+            lambda: release.replace("receipt_totals", repayments.receipt_totals(legs), scope.keys),
+            lambda: release.replace("excess_receipts", repayments.excess_receipts(legs), scope.keys),
         )
         return summary
 
 
+def restructuring_pack(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, now: datetime = NOW, loans: Keys = None
+) -> DataFrame:
+    """Write statements, unpaid instalments and repayment summaries for some `loans`, and say what each owes.
+
+    By default these are the open loans that are over 90 days past due. Each pack replaces the one before.
+    """
+    scope = Scope.of(spark, loans, "sublan_id")
+    with Warehouse(spark, input_dir, output_dir).release() as release:
+        entries = scope.copy(release.read("loan_entries"), "sublan_id")
+        arrears = restructuring.current_arrears(entries, now.date())
+        if loans is None:
+            arrears = materialise(arrears.where(f"NOT is_closed AND dpd_days > {restructuring.DAYS_PAST_DUE}"))
+            entries = Scope(arrears.select("sublan_id")).copy(entries, "sublan_id")
+        legs = repayments.repayment_legs(entries)
+        left = repayments.unpaid_instalments(repayments.instalment_totals(legs), legs)
+        summary, unpaid, _ = side_by_side(
+            spark,
+            lambda: release.overwrite("pack_repayment_summary", repayments.summarise_repayments(entries, legs)),
+            lambda: release.overwrite("pack_instalments_left", left),
+            lambda: release.overwrite("pack_daily_balance_statement", statements.with_daily_balances(entries, now)),
+        )
+    return restructuring.amounts_owed(entries, arrears, summary, unpaid)
+
+
 def instalment_settlement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every instalment with the receipt that finished paying it, and how many days late that came."""
     return repayments.settle_instalments(repayments.repayment_legs(read_table(spark, input_dir, "loan_entries")))

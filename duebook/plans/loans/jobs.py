@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.clock import AS_OF
 from duebook.operators.scope import Keys, Scope
 from duebook.plans.loans import daily, debits, delinquency, history, measures, observations, terms
-from duebook.plans.loans.legs import NARROW_DUES, STANDARD_DUES, DuesRules
+from duebook.plans.loans.legs import LEG_COLUMNS, NARROW_DUES, STANDARD_DUES, DuesRules
 from duebook.plans.loans.timeline import PERIOD, Section, monthly_table
 from duebook.sources.extract import read_table, read_tables
 from duebook.sources.warehouse import Release, Warehouse
@@ -29,8 +29,9 @@ def _terms(release: Release, scope: Scope) -> DataFrame:
     return terms.all_terms(*map(release.read, terms.SOURCES), scope)
 
 
-def _ledger(release: Release, scope: Scope) -> DataFrame:
-    return scope.copy(release.read("loan_entries"), "sublan_id")
+def scoped_ledger(release: Release, scope: Scope) -> DataFrame:
+    """The legs of the loans in scope, for several readers, with only the columns that the loan tables need."""
+    return scope.copy(release.read("loan_entries").select(*LEG_COLUMNS), "sublan_id")
 
 
 def loan_monthly_obs(
@@ -44,7 +45,7 @@ def loan_monthly_obs(
     """Publish the monthly observations of all loans, or rebuild `loans`, and return the table's overview."""
     scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        monthly = observations.monthly_observations(_ledger(release, scope), _terms(release, scope), as_of, rules)
+        monthly = observations.monthly_observations(scoped_ledger(release, scope), _terms(release, scope), as_of, rules)
         release.replace("loan_monthly_obs", monthly, scope.keys)
     return release.read("loan_monthly_obs").selectExpr(*observations.OVERVIEW_COLUMNS)
 
@@ -60,7 +61,7 @@ def loan_dataset(
     """Publish each loan's current position, its latest monthly observation, and return the table's overview."""
     scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        entries, known_terms = _ledger(release, scope), _terms(release, scope)
+        entries, known_terms = scoped_ledger(release, scope), _terms(release, scope)
         latest = observations.monthly_observations(entries, known_terms, as_of, rules, latest_only=True)
         release.replace("loan_dataset", latest, scope.keys)
     return release.read("loan_dataset").selectExpr(*observations.OVERVIEW_COLUMNS)
@@ -72,7 +73,7 @@ def loan_monthly_obs_narrow_dues(
     """Publish the monthly and the latest-month table together, counting three dues accounts and no waivers."""
     scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        publish_monthly(release, _ledger(release, scope), scope, as_of, NARROW_DUES)
+        publish_monthly(release, scoped_ledger(release, scope), scope, as_of, NARROW_DUES)
     return release.read("loan_monthly_obs").selectExpr(*observations.OVERVIEW_COLUMNS)
 
 
@@ -86,7 +87,7 @@ def loan_daily_obs(
 ) -> DataFrame:
     """Overwrite the daily observation table with every day of all loans, or of `loans`."""
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        entries = _ledger(release, Scope.of(spark, loans, "sublan_id"))
+        entries = scoped_ledger(release, Scope.of(spark, loans, "sublan_id"))
         return release.overwrite("loan_daily_obs", daily.daily_observations(entries, as_of, rules))
 
 
@@ -147,6 +148,11 @@ def bounce_metrics(spark: SparkSession, input_dir: str, as_of: date = AS_OF, poi
     return _monthly(spark, input_dir, as_of, debits.BOUNCES_AS_KNOWN if point_in_time else debits.BOUNCES)
 
 
+def bounce_metrics_point_in_time(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Failed direct debits as they stood at each month end, for backtests: no later leg shows in earlier months."""
+    return bounce_metrics(spark, input_dir, as_of, point_in_time=True)
+
+
 def last_debit_outcome(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The outcome and date of each month's last direct debit; null in a month without one."""
     return _monthly(spark, input_dir, as_of, debits.LAST_DEBIT)

@@ -33,6 +33,9 @@ _AS_STORED = (
     "current_meta",
 )
 
+# The ledger's columns that `loan_legs` needs.
+LEG_COLUMNS = (*_AS_STORED, *_LABELS, "debit", "credit")
+
 
 @dataclass(frozen=True)
 class DuesRules:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.dates import day_key, day_label, months_later, spelt_date, year_first_date
 from duebook.functions.numbers import leading_decimal, leading_integer
-from duebook.functions.text import has_label, is_blank
+from duebook.functions.text import is_blank
 from duebook.operators.attributes import Attribute, attribute_values, pivot_attributes, same_named
 from duebook.operators.documents import with_json_fields
 from duebook.operators.frames import derive, project
@@ -218,12 +218,6 @@ def with_planned_end(loans: DataFrame) -> DataFrame:
     )
 
 
-def _ever_linked(meta: DataFrame, own: DataFrame, link: str) -> DataFrame:
-    """The rows of the objects that any value of a link in `own` names, whether or not it is the one in force."""
-    named = own.where(has_label("meta_key", link)).select("meta_value").dropna()
-    return Scope.of(own.sparkSession, named, "object_id").narrow(meta, "object_id")
-
-
 def all_terms(
     sublan: DataFrame,
     sublan_collection: DataFrame,
@@ -234,8 +228,8 @@ def all_terms(
     """One row per loan in scope, of either kind, with all terms and all links followed."""
     own = scope.narrow(sublan, "object_id")
     sublan_collection = scope.narrow(sublan_collection, "reference_id")
-    if scope.is_few:
-        sublan, lapp_meta = _ever_linked(sublan, own, "lan_id"), _ever_linked(lapp_meta, own, "lapp_id")
+    sublan = scope.linked(own, "lan_id").narrow(sublan, "object_id")
+    lapp_meta = scope.linked(own, "lapp_id").narrow(lapp_meta, "object_id")
 
     loans = with_planned_end(own_terms(own))
     # Reading the product's fields before the joins keeps the documents out of the shuffles.

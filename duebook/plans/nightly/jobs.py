@@ -12,7 +12,7 @@ from duebook.plans.changes.jobs import queue_all_loans, queue_live_applications
 from duebook.plans.retention import archive, orphans, policy, revisions
 from duebook.sources.scratch import removing_steps
 from duebook.sources.warehouse import Release, Warehouse
-from duebook.streaming.refresh import refresh_applications, refresh_loans
+from duebook.streaming.refresh import APPLICATIONS, LOANS, refresh
 
 REPORTED_TABLES = (
     "loan_monthly_obs",
@@ -47,11 +47,11 @@ def nightly_run(spark: SparkSession, input_dir: str, output_dir: str | None = No
     once("prune_revisions", revisions.prune, now)
     once("purge_junk", archive.retire_applications, [policy.junk_rule(now)], now)
     once("reseed_loans", queue_all_loans)
-    refresh_loans(warehouse, now)
+    refresh(warehouse, [LOANS], now)
     once("archive_leads", archive.retire_leads, policy.LEAD_CUTOFF, now)
     once("sweep_orphans", _sweep_if_published)
     once("reseed_applications", queue_live_applications)
-    refresh_applications(warehouse, now)
+    refresh(warehouse, [APPLICATIONS], now)
     once("archive_incomplete", archive.retire_applications, [policy.incomplete_rule(now)], now)
 
     counts = (

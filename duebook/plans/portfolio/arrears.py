@@ -23,15 +23,16 @@ CLOSED = "Closed"
 VINTAGE_THRESHOLDS = (30, 90)
 
 
-def _bucketed_months(entries: DataFrame, as_of: date) -> DataFrame:
+def bucketed_months(entries: DataFrame, as_of: date) -> DataFrame:
+    """Each loan's months with their buckets, and principal and overdue amounts in cents."""
     months = loan_month_facts(entries, as_of, [DELINQUENCY])
     return project(months, "sublan_id", "obs_start", *GRACED_AMOUNTS, **DELINQUENCY.columns)
 
 
-def delinquency_mix(entries: DataFrame, as_of: date) -> DataFrame:
-    """Loans, principal and overdue amounts by month, bucket and movement."""
+def delinquency_mix(months: DataFrame) -> DataFrame:
+    """From `bucketed_months`, the loans, principal and overdue amounts by month, bucket and movement."""
     return summarise(
-        _bucketed_months(entries, as_of),
+        months,
         [f"{month_key('obs_start')} AS obs_month", "dpd", "dpd_movement"],
         loans="count(*)",
         principal=money("sum(closing_principal)"),
@@ -41,9 +42,9 @@ def delinquency_mix(entries: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def roll_rates(entries: DataFrame, as_of: date) -> DataFrame:
-    """For each month, the loans and last month's principal that moved from each bucket to each other."""
-    months = derive(_bucketed_months(entries, as_of), rolled=MONTHS.previous("closing_principal"))
+def roll_rates(months: DataFrame) -> DataFrame:
+    """From `bucketed_months`, the loans and last month's principal that moved from each bucket to each other."""
+    months = derive(months, rolled=MONTHS.previous("closing_principal"))
     moves = summarise(
         months.where("previous_dpd <> ''"), ["obs_start", "previous_dpd", "dpd"], loans="count(*)", rolled="sum(rolled)"
     )

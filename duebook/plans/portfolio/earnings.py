@@ -22,17 +22,17 @@ MAX_YIELD_FACTOR = 100
 _BISECTIONS = 54
 
 
-def income_and_yield(entries: DataFrame, sublan: DataFrame, as_of: date) -> DataFrame:
-    """Disbursals, income and the annualised yield on opening principal by month, lending partner and product."""
-    months = derive(
-        loan_month_facts(entries, as_of, [BALANCES, INCOME]),
-        opening=f"{MONTHS.total('principal_change')} - principal_change",
-        interest=" + ".join(INTEREST_INCOME),
-        fees=" + ".join(FEE_INCOME),
-    )
-    products = own_terms(sublan).select("sublan_id", "nbfc", "loan_product")
+def earning_months(entries: DataFrame, sublan: DataFrame, as_of: date) -> DataFrame:
+    """Each loan's months with its partner and product, and its `opening` principal, disbursals and income in cents."""
+    opening = f"{MONTHS.total('principal_change')} - principal_change"
+    months = derive(loan_month_facts(entries, as_of, [BALANCES, INCOME]), opening=opening)
+    return months.join(own_terms(sublan).select("sublan_id", "nbfc", "loan_product"), "sublan_id", "left")
+
+
+def income_and_yield(months: DataFrame) -> DataFrame:
+    """From `earning_months`, disbursals, income and the annualised yield by month, lending partner and product."""
     return summarise(
-        months.join(products, "sublan_id", "left"),
+        derive(months, interest=" + ".join(INTEREST_INCOME), fees=" + ".join(FEE_INCOME)),
         [
             f"{month_key('obs_start')} AS obs_month",
             *(f"{group_label(name)} AS {name}" for name in ("nbfc", "loan_product")),

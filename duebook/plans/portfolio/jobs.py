@@ -12,12 +12,12 @@ from duebook.sources.extract import read_table, read_tables
 
 def portfolio_delinquency(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Loans, principal and overdue amounts of the whole book by month, delinquency bucket and movement."""
-    return arrears.delinquency_mix(read_table(spark, input_dir, "loan_entries"), as_of)
+    return arrears.delinquency_mix(arrears.bucketed_months(read_table(spark, input_dir, "loan_entries"), as_of))
 
 
 def roll_rate_matrix(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each month, the share of loans and of principal that rolled from each bucket to each other."""
-    return arrears.roll_rates(read_table(spark, input_dir, "loan_entries"), as_of)
+    return arrears.roll_rates(arrears.bucketed_months(read_table(spark, input_dir, "loan_entries"), as_of))
 
 
 def roll_rate_projection(spark: SparkSession, input_dir: str, as_of: date = AS_OF, months_ahead: int = 12) -> DataFrame:
@@ -40,19 +40,26 @@ def collection_efficiency(spark: SparkSession, input_dir: str, as_of: date = AS_
     return recovery.efficiency(read_table(spark, input_dir, "loan_entries"), as_of)
 
 
+def _positions(spark: SparkSession, input_dir: str, as_of: date) -> DataFrame:
+    return recovery.loan_positions(*read_tables(spark, input_dir, "loan_entries", "sublan", "lapp_meta"), as_of)
+
+
 def customer_exposure(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's open exposure and worst delinquency across all their loans."""
-    return recovery.exposure_by_customer(*read_tables(spark, input_dir, "loan_entries", "sublan", "lapp_meta"), as_of)
+    return recovery.exposure_by_customer(_positions(spark, input_dir, as_of))
 
 
-def top_overdue_loans(spark: SparkSession, input_dir: str, as_of: date = AS_OF, per_city: int = 10) -> DataFrame:
+def top_overdue_loans(
+    spark: SparkSession, input_dir: str, as_of: date = AS_OF, per_city: int = recovery.LOANS_PER_CITY
+) -> DataFrame:
     """The open loans with the largest overdue instalments in each city, for field collection."""
-    return recovery.most_overdue(*read_tables(spark, input_dir, "loan_entries", "sublan", "lapp_meta"), as_of, per_city)
+    return recovery.most_overdue(_positions(spark, input_dir, as_of), per_city)
 
 
 def income_by_product(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly disbursals, income and annualised interest yield by lending partner and product."""
-    return earnings.income_and_yield(*read_tables(spark, input_dir, "loan_entries", "sublan"), as_of)
+    months = earnings.earning_months(*read_tables(spark, input_dir, "loan_entries", "sublan"), as_of)
+    return earnings.income_and_yield(months)
 
 
 def dealer_performance(spark: SparkSession, input_dir: str) -> DataFrame:

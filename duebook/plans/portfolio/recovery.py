@@ -15,9 +15,11 @@ from duebook.plans.loans.dues import WATERFALL
 from duebook.plans.loans.history import MILESTONES
 from duebook.plans.loans.legs import net_credit
 from duebook.plans.loans.measures import BALANCES
-from duebook.plans.loans.terms import own_terms, with_application, with_customer
+from duebook.plans.loans.terms import own_terms, with_customer
 from duebook.plans.loans.timeline import MONTHS, Section, loan_month_facts
 
+LOANS_PER_CITY = 10
+
 _COLLECTION = Section(
     needs=[WATERFALL],
     tallies={
@@ -43,10 +45,10 @@ def efficiency(entries: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _positions(entries: DataFrame, as_of: date) -> DataFrame:
-    """Each loan at its horizon, in cents. No grace applies there, as no later day is observed."""
+def loan_positions(entries: DataFrame, sublan: DataFrame, lapp_meta: DataFrame, as_of: date) -> DataFrame:
+    """Each loan at its horizon, in cents, with its customer and city. No grace applies, as no later day is observed."""
     at_horizon = ("closing_principal", "closing_all_dues", "closing_instalment", "dpd_days")
-    return summarise(
+    positions = summarise(
         loan_month_facts(entries, as_of, [BALANCES, MILESTONES, MONTH_END]),
         ["sublan_id"],
         is_open="NOT max(is_closed)",
@@ -54,14 +56,15 @@ def _positions(entries: DataFrame, as_of: date) -> DataFrame:
         last_bank_receipt_date="max(received_on)",
         **{name: f"max_by(eom_{name}, obs_start)" for name in at_horizon},
     )
+    owners = with_customer(own_terms(sublan), sublan, lapp_meta).select("sublan_id", "customer_id", "loan_city_label")
+    return positions.join(owners, "sublan_id", "left")
 
 
-def exposure_by_customer(entries: DataFrame, sublan: DataFrame, lapp_meta: DataFrame, as_of: date) -> DataFrame:
-    """Each customer's totals and worst delinquency over their open loans."""
-    customers = with_customer(own_terms(sublan), sublan, lapp_meta).select("sublan_id", "customer_id")
+def exposure_by_customer(positions: DataFrame) -> DataFrame:
+    """From `loan_positions`, each customer's totals and worst delinquency over their open loans."""
     worst = "min(IF(is_open, struct(-dpd_days AS rank, sublan_id), NULL))"
     return summarise(
-        _positions(entries, as_of).join(customers.where(f"NOT {is_blank('customer_id')}"), "sublan_id"),
+        positions.where(f"NOT {is_blank('customer_id')}"),
         ["customer_id"],
         loans="count(*)",
         open_loans="count_if(is_open)",
@@ -73,11 +76,10 @@ def exposure_by_customer(entries: DataFrame, sublan: DataFrame, lapp_meta: DataF
     )
 
 
-def most_overdue(entries: DataFrame, sublan: DataFrame, lapp_meta: DataFrame, as_of: date, per_city: int) -> DataFrame:
-    """Each city's open, past-due loans with the largest overdue instalments."""
-    cities = with_application(own_terms(sublan), lapp_meta).select("sublan_id", "loan_city_label")
+def most_overdue(positions: DataFrame, per_city: int = LOANS_PER_CITY) -> DataFrame:
+    """From `loan_positions`, each city's open, past-due loans with the largest overdue instalments."""
     late = project(
-        _positions(entries, as_of).where("is_open AND dpd_days > 0").join(cities, "sublan_id", "left"),
+        positions.where("is_open AND dpd_days > 0"),
         "sublan_id",
         "dpd_days",
         "last_bank_receipt_date",

@@ -7,12 +7,17 @@ The archiving jobs take a `cutoff` date, which by default follows from `now`, an
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.clock import NOW
+from duebook.operators.attributes import unpack_attributes, with_items
 from duebook.operators.scope import Keys, Scope
-from duebook.plans.retention import archive, marketing, orphans, policy, revisions
+from duebook.plans.retention import archive, audit, marketing, orphans, policy, revisions
+from duebook.sources.scratch import materialise
 from duebook.sources.warehouse import Warehouse
 
+PRIOR_ARCHIVE = "prior_lead_archive"
+
 
 def _apply(warehouse: Warehouse, rule: policy.Rule, now: datetime, limit: int | None) -> DataFrame:
     with warehouse.release() as release:
@@ -71,6 +76,21 @@ def application_retention_run(
     return release.read("lapp_meta").drop("updated_by")
 
 
+def ingest_attribute_deliveries(spark: SparkSession, input_dir: str, output_dir: str, now: datetime = NOW) -> DataFrame:
+    """Add the newly delivered `lapp_meta` files to the store in `output_dir`, apply retention, and return the store.
+
+    The store records which files it holds, so none is loaded twice and earlier removals and flag changes last.
+    """
+    return application_retention_run(spark, input_dir, output_dir, now)
+
+
+def start_afresh(spark: SparkSession, input_dir: str, output_dir: str, table: str) -> DataFrame:
+    """Give up the published changes to a source `table`, after the extract has brought a whole new copy of it."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse.start_afresh(table)
+    return warehouse.read(table)
+
+
 def archive_leads(
     spark: SparkSession,
     input_dir: str,
@@ -85,18 +105,49 @@ def archive_leads(
     return release.read("lead_archive")
 
 
+def lead_dataset(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    now: datetime = NOW,
+    cutoff: date = policy.LEAD_CUTOFF,
+) -> DataFrame:
+    """Archive old leads, and return the lead table: every lead's date, newest stamp and archived flag."""
+    with Warehouse(spark, input_dir, output_dir).release() as release:
+        archive.retire_leads(release, cutoff, now)
+    return release.read("lead_dataset")
+
+
 def restore_archived_applications(
     spark: SparkSession, input_dir: str, output_dir: str, applications: Keys = None
 ) -> DataFrame:
     """Read the archive in `output_dir` back into attribute rows, for all or some `applications`."""
     records = Warehouse(spark, input_dir, output_dir).read("lapp_archive")
-    return archive.restored_attributes(Scope.of(spark, applications, "lapp_id").narrow(records, "lapp_id"), "lapp")
+    chosen = Scope.of(spark, applications, "lapp_id").narrow(records, "lapp_id")
+    return unpack_attributes(chosen, "lapp_id", "lapp_meta")
+
 
+def restore_archived_leads(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, leads: Keys = None, table: str = PRIOR_ARCHIVE
+) -> DataFrame:
+    """Read a lead archive back into attribute rows, and set unreadable records aside in `lead_archive_review`.
+
+    `table` is the archive that came with the extract, or else `lead_archive`, which `archive_leads` writes.
+    """
+    scope = Scope.of(spark, leads, "lead_id")
+    with Warehouse(spark, input_dir, output_dir).release() as release:
+        records = with_items(scope.narrow(release.read(table), "lead_id"), "lead_meta")
+        records = materialise(records.withColumn("lead_meta", F.expr("IF(items IS NULL, lead_meta, NULL)")))
+        release.replace("lead_archive_review", records.where("items IS NULL").drop("items"), scope.keys)
+    return records.selectExpr("lead_id AS object_id", "inline(items)")
 
-def restore_archived_leads(spark: SparkSession, input_dir: str, output_dir: str, leads: Keys = None) -> DataFrame:
-    """Read the lead archive in `output_dir` back into attribute rows, for all or some `leads`."""
-    records = Warehouse(spark, input_dir, output_dir).read("lead_archive")
-    return archive.restored_attributes(Scope.of(spark, leads, "lead_id").narrow(records, "lead_id"), "lead")
+
+def lead_archive_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = PRIOR_ARCHIVE
+) -> DataFrame:
+    """Reconcile a lead archive with the live store: lost or unreadable records, and data that should have gone."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    return audit.reconcile_leads(warehouse.read(table), warehouse.read("lead_meta"))
 
 
 def sweep_orphan_applications(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

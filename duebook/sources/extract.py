@@ -1,5 +1,7 @@
 """An extract is a folder with one `<table>.parquet`, a file or a folder of files, per source table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,20 +33,24 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return [read_table(spark, input_dir, name) for name in names]
 
 
-def stream_files(spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files under a glob pattern as a stream, however late they arrive."""
+def read_files(spark: SparkSession, input_dir: str, name: str, files: Collection[str]) -> DataFrame:
+    """Some files of a source table, named as `Files.fingerprints` names them."""
+    if not files:
+        return read_table(spark, input_dir, name).limit(0)
     tune(spark)
-    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    folder = table_path(input_dir, name)
+    reader = spark.read.schema(SCHEMAS[name]).options(**({} if "" in files else {"basePath": folder}))
+    return reader.parquet(*(escape_glob(folder + file) for file in files))
 
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream with its declared schema."""
+    """A source table as a stream with its declared schema, however late its files arrive."""
     # A stream takes a single file only through a pattern, and a pattern that matches nothing is no error.
     read_table(spark, input_dir, name)
-    return stream_files(spark, f"{escape_glob(input_dir)}/{{{name}.parquet}}", SCHEMAS[name], files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{escape_glob(input_dir)}/{{{name}.parquet}}")
 
 
 def check_schema(spark: SparkSession, input_dir: str, name: str) -> None:

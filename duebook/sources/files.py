@@ -1,6 +1,7 @@
 """Small files on whatever file system the cluster uses, through Hadoop's `FileSystem`."""
 
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,10 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a file appear with its whole content; raise `FileExistsError` if there is one already."""
+        """Make a file appear with its whole content; raise `FileExistsError` if there is one already.
+
+        Two calls in the very same moment are told apart only where a rename never overwrites, as on HDFS.
+        """
         system, located = self._locate(path)
         draft = self._path_class(f"{path}.{uuid4().hex}.draft")
         stream = system.create(draft, False)
@@ -58,11 +62,16 @@ class Files:
         system, located = self._locate(path)
         return system.getContentSummary(located).getLength()
 
-    def fingerprint(self, path: str) -> str:
-        """Text that changes when a file is rewritten, or when a folder's files change in number or size."""
+    def fingerprints(self, path: str) -> dict[str, str]:
+        """Each data file at or under `path`, by the rest of its path, with text that changes when it is rewritten."""
         system, located = self._locate(path)
-        status = system.getFileStatus(located)
-        if status.isFile():
-            return f"{status.getLen()} bytes at {status.getModificationTime()}"
-        content = system.getContentSummary(located)
-        return f"{content.getLength()} bytes in {content.getFileCount()} files"
+
+        def walk(status, name: str) -> Iterator[tuple[str, str]]:
+            if status.isFile():
+                yield name, f"{status.getLen()} bytes at {status.getModificationTime()}"
+                return
+            for child in system.listStatus(status.getPath()):
+                if not (child_name := child.getPath().getName()).startswith(("_", ".")):
+                    yield from walk(child, f"{name}/{child_name}")
+
+        return dict(walk(system.getFileStatus(located), ""))

@@ -41,4 +41,14 @@ SCHEMAS = {
         post_date TIMESTAMP_NTZ, post_name STRING, post_title STRING,
         postmeta ARRAY<STRUCT<meta_key: STRING, meta_value: STRING>>
     """,
+    "prior_lead_archive": """
+        archive_id BIGINT, lead_id STRING, lead_date DATE, stamp TIMESTAMP_NTZ, lead_meta STRING, is_lead_meta INT,
+        lead_meta_deleted INT
+    """,
 }
+
+# The source tables that jobs change.
+CHANGEABLE = ("lapp_meta", "lead_meta", "lookup_meta", "callcenter_queue", "data_changes")
+
+# The published tables that are stored in a folder per month, so that reading one month scans no other.
+PARTITION_COLUMNS = {"loan_monthly_obs": ["obs_month"], "loan_daily_obs": ["obs_month"]}

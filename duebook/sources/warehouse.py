@@ -5,8 +5,8 @@ A job writes new folders and never touches old ones. It then adds one small JSON
 so a job that stops half way has changed nothing and can simply be run again.
 
 Changing some keys of a table writes a *patch*: only those keys and their new rows. To keep reading
-cheap, many small patches are merged into one, and the table is written whole again once its patches
-have grown to a good part of its size.
+cheap, many small patches are merged into one. Once the patches, the new one included, come to a good
+part of the table, the older rows that are still visible are written again, and no keys are kept.
 """
 
 import json
@@ -22,22 +22,30 @@ from pyspark.sql.types import StringType, StructField, StructType
 from duebook.operators.frames import summarise
 from duebook.operators.joins import lookup
 from duebook.operators.merges import replace_by_key
-from duebook.sources.extract import read_table, table_path
-from duebook.sources.files import Files, escape_glob
-from duebook.sources.schemas import SCHEMAS
+from duebook.sources.extract import read_files, read_table, table_path
+from duebook.sources.files import Files
+from duebook.sources.schemas import CHANGEABLE, PARTITION_COLUMNS, SCHEMAS
 from duebook.sources.scratch import scratch_path
 
 MAX_PATCHES = 30
 MAX_PATCH_SHARE = 0.5
 
 
+class SourceRewritten(RuntimeError):
+    """Files of a source table have changed or gone since a job published changes to their rows."""
+
+
 @dataclass
 class _Table:
-    """The folders of a table, oldest first. Rows are hidden by a later `replaced` folder that holds their key."""
+    """The folders of a table, oldest first. Rows are hidden by a later `replaced` folder that holds their key.
+
+    The folders after the first `base` are patches. A source table `covers` some of the extract's files.
+    """
 
     schema: dict
-    origin: str | None
+    covers: dict[str, str]
     rows: list[str]
+    base: int = 1
     replaced: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
@@ -46,7 +54,7 @@ class Warehouse:
     """The source tables of an extract, and the tables published from them in `output_dir`.
 
     The extract is never changed. A job that changes a source table publishes its new state, and
-    later jobs read that until the extract brings a different copy of the table. Without an
+    later jobs read that together with the files that the extract has gained since. Without an
     `output_dir`, a fresh folder under `spark.checkpoint.dir` is used.
     """
 
@@ -64,9 +72,12 @@ class Warehouse:
         """The position that `job` recorded with its latest release."""
         return Release(self).positions.get(job)
 
-    def written_rows_pattern(self, name: str) -> str:
-        """A glob pattern for all rows ever written to a table, for reading them as a stream."""
-        return f"{escape_glob(self.output_dir)}/{name}/rows/*/*.parquet"
+    def start_afresh(self, name: str) -> None:
+        """Give up the published changes to a source table, and read it from the extract again."""
+        if name not in SCHEMAS:
+            raise LookupError(f"{name} is not a source table")
+        with self.release() as release:
+            release.forget(name)
 
     @contextmanager
     def release(self, job: str | None = None, position: str | None = None) -> Iterator["Release"]:
@@ -87,15 +98,17 @@ class Release:
         self._number = self._latest_number()
         state = json.loads(warehouse.files.read_text(self._listing(self._number))) if self._number else {}
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
-        self._origins: dict[str, str] = {}
+        self._listings: dict[str, dict[str, str]] = {}
         self.positions: dict[str, str | None] = state.get("positions", {})
 
     def find(self, name: str) -> DataFrame | None:
         """A table, or None if it is neither a source table nor published yet."""
-        table = self._published(name)
-        if table is None:
-            return read_table(self.spark, self._warehouse.input_dir, name) if name in SCHEMAS else None
-        return self._visible_rows(name, table, table.rows)
+        if table := self._tables.get(name):
+            rows, arrivals = self._visible_rows(name, table, table.rows), self._arrivals(name, table)
+            return rows if arrivals is None else rows.unionByName(arrivals)
+        if name in CHANGEABLE:
+            return read_files(self.spark, self._warehouse.input_dir, name, self._source_files(name))
+        return read_table(self.spark, self._warehouse.input_dir, name) if name in SCHEMAS else None
 
     def read(self, name: str) -> DataFrame:
         """A table that must exist."""
@@ -108,7 +121,7 @@ class Release:
         """Make `rows` the whole table. Like all writes, this returns `rows`, cheap to read again."""
         version = self._next_version(name)
         written = self._write(name, "rows", version, rows)
-        self._tables[name] = _Table(written.schema.jsonValue(), self._origin(name), [version])
+        self._tables[name] = _Table(written.schema.jsonValue(), self._source_files(name), [version])
         return written
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -125,73 +138,100 @@ class Release:
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove all rows that match the distinct `keys`, if there is such a table."""
-        if name in SCHEMAS or self._published(name):
+        if name in SCHEMAS or name in self._tables:
             self._change(name, None, keys)
 
+    def forget(self, name: str) -> None:
+        """Leave a table out of this and later releases. Its folders stay."""
+        self._tables.pop(name, None)
+
     def publish(self) -> None:
         """Show the writes to readers. Raises `FileExistsError` if another job has published meanwhile."""
         state = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "positions": self.positions}
         self._warehouse.files.create_text(self._listing(self._number + 1), json.dumps(state))
 
     def _change(self, name: str, rows: DataFrame | None, keys: DataFrame | list[str] | None) -> DataFrame | None:
-        table = self._published(name)
+        table = self._tables.get(name)
         if table is None and name not in SCHEMAS:
             return self.overwrite(name, rows)
+        if table and (arrivals := self._arrivals(name, table)) is not None:
+            table.rows.append(self._next_version(name))
+            self._write(name, "rows", table.rows[-1], arrivals)
+            table.covers = self._source_files(name)
 
         version = self._next_version(name)
+        added = [] if rows is None else [version]
         if rows is not None:
             rows = self._write(name, "rows", version, rows)
         if isinstance(keys, list):
             keys = rows.select(*keys).distinct()
-        if table is None or not self._takes_patch(name, table, keys):
-            self.overwrite(name, replace_by_key(self.read(name), rows, keys))
+        if table is None or not self._takes_patch(name, table, added, keys):
+            self.overwrite(name, self._survivors(name, keys))
+            self._tables[name].rows += added
+            self._tables[name].base += len(added)
             return rows
 
-        if rows is not None:
-            table.rows.append(version)
+        table.rows += added
         if keys is not None:
             self._write(name, "replaced", version, keys)
             table.replaced.append(version)
             table.key = keys.columns
-        if len({*table.rows[1:], *table.replaced}) > MAX_PATCHES:
+        if len({*table.rows[table.base :], *table.replaced}) > MAX_PATCHES:
             self._merge_patches(name, table)
         return rows
 
-    def _takes_patch(self, name: str, table: _Table, keys: DataFrame | None) -> bool:
-        whole, *patches = (self._warehouse.files.size(self._folder(name, "rows", version)) for version in table.rows)
+    def _takes_patch(self, name: str, table: _Table, added: list[str], keys: DataFrame | None) -> bool:
+        def size(kind: str, versions: list[str]) -> int:
+            return sum(self._warehouse.files.size(self._folder(name, kind, version)) for version in versions)
+
+        patches = size("rows", table.rows[table.base :] + added) + size("replaced", table.replaced)
         same_key = keys is None or not table.key or table.key == keys.columns
-        return same_key and sum(patches) < whole * MAX_PATCH_SHARE
+        return same_key and patches < size("rows", table.rows[: table.base]) * MAX_PATCH_SHARE
+
+    def _survivors(self, name: str, keys: DataFrame | None) -> DataFrame:
+        """The rows that `keys` leave. If a rebuild leaves none, the key columns alone are read to find that out."""
+        rows = replace_by_key(self.read(name), None, keys)
+        return rows.limit(0) if name not in SCHEMAS and rows.isEmpty() else rows
 
     def _merge_patches(self, name: str, table: _Table) -> None:
         version = self._next_version(name)
-        if table.rows[1:]:
-            self._write(name, "rows", version, self._visible_rows(name, table, table.rows[1:]).hint("rebalance"))
-            table.rows[1:] = [version]
+        if patches := table.rows[table.base :]:
+            self._write(name, "rows", version, self._visible_rows(name, table, patches).hint("rebalance"))
+            table.rows[table.base :] = [version]
         if table.replaced:
             self._write(name, "replaced", version, self._replacements(name, table).select(*table.key))
             table.replaced = [version]
 
     def _visible_rows(self, name: str, table: _Table, versions: list[str]) -> DataFrame:
-        rows = self._scan(name, "rows", versions, StructType.fromJson(table.schema).fields)
+        schema = StructType.fromJson(table.schema)
+        rows = self._scan(name, "rows", versions, schema.fields)
         if table.replaced:
             rows = lookup(rows, self._replacements(name, table), table.key)
             rows = rows.where("replaced_in IS NULL OR written_in >= replaced_in")
-        return rows.drop("written_in", "replaced_in")
+        return _in_order(rows, schema.names)
 
     def _replacements(self, name: str, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         keys = self._scan(name, "replaced", table.replaced, [schema[column] for column in table.key])
         return summarise(keys, table.key, replaced_in="max(written_in)")
 
-    def _published(self, name: str) -> _Table | None:
-        origin, table = self._origin(name), self._tables.get(name)
-        return table if table and table.origin == origin else None
-
-    def _origin(self, name: str) -> str | None:
-        """Which copy of a source table the extract held when this release first looked."""
-        if name in SCHEMAS and name not in self._origins:
-            self._origins[name] = self._warehouse.files.fingerprint(table_path(self._warehouse.input_dir, name))
-        return self._origins.get(name)
+    def _arrivals(self, name: str, table: _Table) -> DataFrame | None:
+        """The rows of the source files that a published table doesn't cover, or None if it covers all."""
+        present = self._source_files(name)
+        if changed := [file for file, fingerprint in table.covers.items() if present.get(file) != fingerprint]:
+            raise SourceRewritten(
+                f"{table_path(self._warehouse.input_dir, name)}{changed[0]} has changed or gone. Deliver new rows "
+                f"in new files, or give up the published changes to {name} with the job start_afresh."
+            )
+        new = sorted(present.keys() - table.covers.keys())
+        return read_files(self.spark, self._warehouse.input_dir, name, new) if new else None
+
+    def _source_files(self, name: str) -> dict[str, str]:
+        """The files that a source table had when this release first looked; none for any other table."""
+        if name in SCHEMAS and name not in self._listings:
+            listing = self._warehouse.files.fingerprints(table_path(self._warehouse.input_dir, name))
+            self._listings.setdefault(name, listing)
+        return self._listings.get(name, {})
 
     def _next_version(self, name: str) -> str:
         """A folder name that sorts after the table's others and that no stopped run has used."""
@@ -203,8 +243,9 @@ class Release:
         return f"{self._warehouse.output_dir}/{name}/{kind}/written_in={version}"
 
     def _write(self, name: str, kind: str, version: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(self._folder(name, kind, version))
-        return self.spark.read.schema(df.schema).parquet(self._folder(name, kind, version))
+        folder = self._folder(name, kind, version)
+        df.write.parquet(folder, partitionBy=PARTITION_COLUMNS.get(name) if kind == "rows" else None)
+        return _in_order(self.spark.read.schema(df.schema).parquet(folder), df.columns)
 
     def _scan(self, name: str, kind: str, versions: list[str], columns: list[StructField]) -> DataFrame:
         """Several folders in one scan, with each row's version as `written_in`."""
@@ -224,3 +265,8 @@ class Release:
             else:
                 step //= 2
         return number
+
+
+def _in_order(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Spark reads partition columns last."""
+    return rows.selectExpr(*(f"`{name}`" for name in columns))

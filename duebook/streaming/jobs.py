@@ -9,6 +9,7 @@ table, so a batch is merged with the table's own rows instead.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,11 @@ from duebook.functions.numbers import money_sum
 from duebook.functions.text import literal
 from duebook.operators.frames import derive, project, summarise
 from duebook.operators.joins import missing_from, restrict
-from duebook.plans.changes import posts
-from duebook.sources.extract import stream_table
+from duebook.plans.changes import posts, queue
+from duebook.sources.extract import read_table, stream_table
 from duebook.sources.warehouse import Release, Warehouse
-from duebook.streaming import refresh, summaries
+from duebook.streaming import summaries
+from duebook.streaming.refresh import APPLICATIONS, LOANS, TARGETS, refresh
 from duebook.streaming.sink import drain
 
 
@@ -34,7 +36,7 @@ def stream_refresh_loans(
 ) -> DataFrame:
     """Rebuild the queued loans in the monthly, latest-month and drawdown tables, and summarise each loan."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    refresh.refresh_loans(warehouse, now, files_per_batch)
+    refresh(warehouse, [LOANS], now, files_per_batch)
     months = summarise(
         warehouse.read("loan_monthly_obs"), ["sublan_id"], month_rows="count(*)", receipts=money_sum("bank_receipts")
     )
@@ -67,7 +69,7 @@ def stream_refresh_applications(
 ) -> DataFrame:
     """Rebuild the queued applications in the application, personal-data and process tables, and summarise each."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    refresh.refresh_applications(warehouse, now, files_per_batch)
+    refresh(warehouse, [APPLICATIONS], now, files_per_batch)
     applications = warehouse.read("application_dataset").join(warehouse.read("applicant_dataset"), "lapp_id", "left")
     processes = summarise(warehouse.read("process_dataset"), ["lapp_id"], process_rows="count(*)", cost="sum(cost)")
     return project(
@@ -88,16 +90,44 @@ def stream_refresh_applications(
     )
 
 
+def drain_change_queue(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    now: datetime = NOW,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Rebuild every queued loan and application, take them off the queue, and say what became of each key."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    refresh(warehouse, list(TARGETS), now, files_per_batch)
+    published = (
+        project(warehouse.read(table), object_type=literal(object_type), object_id=key)
+        for object_type, (key, tables) in TARGETS.items()
+        for table in tables
+    )
+    arrived, queued = read_table(spark, input_dir, "data_changes"), warehouse.read("data_changes")
+    return queue.outcomes(arrived, queued, reduce(DataFrame.union, published), warehouse.read("lapp_meta"))
+
+
 def _keep_current(warehouse: Warehouse, table: str, summary: DataFrame, key: list[str]) -> DataFrame:
     """Write the keys that each batch changes in a streaming aggregate; the rest of the table isn't read."""
     drain(warehouse, table, summary, lambda release, changed: release.upsert(table, changed, key), "update")
     return warehouse.read(table)
 
 
+def _published_for(release: Release, table: str, batch: DataFrame, key: list[str]) -> DataFrame | None:
+    """The rows that the table has so far for the batch's keys. Their range lets the scan skip older files."""
+    published = release.find(table)
+    if published is None:
+        return None
+    lowest, highest = batch.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
+    return restrict(published.where(published[key[0]].between(lowest, highest)), batch.select(*key).distinct(), key)
+
+
 def _with_published(release: Release, table: str, batch: DataFrame, key: list[str]) -> DataFrame:
     """The batch, and the rows that the table has so far for the batch's keys."""
-    published = release.find(table)
-    return batch if published is None else restrict(published, batch.select(*key).distinct(), key).unionByName(batch)
+    published = _published_for(release, table, batch, key)
+    return batch if published is None else published.unionByName(batch)
 
 
 def stream_attribute_upsert(
@@ -163,7 +193,8 @@ def stream_post_change_log(
     """
 
     def log(release: Release, changes: DataFrame) -> None:
-        unseen = missing_from(changes.distinct(), release.find("post_change_log"), ["change_id"])
+        logged = _published_for(release, "post_change_log", changes, ["change_id"])
+        unseen = missing_from(changes.distinct(), logged, ["change_id"])
         release.append("post_change_log", posts.edit_log(unseen))
 
     warehouse = Warehouse(spark, input_dir, output_dir)

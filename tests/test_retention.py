@@ -82,7 +82,18 @@ def test_the_cutoff_is_inclusive_and_an_archived_key_is_skipped(warehouse, extra
 
     extract.add(lapp_meta=attributes("declined", "lapp", note="back in a newer extract"))
     assert rows(jobs.archive_rejected_applications(*folders(warehouse))) == first
-    assert warehouse.read("lapp_meta").where("object_id = 'declined'").count() == 7
+    remaining = warehouse.read("lapp_meta").where("object_id = 'declined'")
+    assert rows(remaining, "meta_key") == [("is_archived",), ("lapp_id",), ("note",)]
+
+
+def test_deliveries_are_loaded_once_and_bring_no_removed_row_back(warehouse, extract):
+    before = rows(jobs.ingest_attribute_deliveries(*folders(warehouse)), "object_id", "meta_key")
+    late = old("spam", "junk")
+    extract.add(lapp_meta=late + old("new", "junk"), process_turnaround=[event("new", "2021-03-01")])
+    expected = sorted(before + [(row["object_id"], row["meta_key"]) for row in late])
+    for _ in range(2):
+        assert rows(jobs.ingest_attribute_deliveries(*folders(warehouse)), "object_id", "meta_key") == expected
+    assert rows(warehouse.read("lapp_archive"), "lapp_id") == [("abandoned",), ("declined",), ("new",), ("spam",)]
 
 
 def test_orphans_leave_both_published_tables(warehouse):
@@ -99,13 +110,43 @@ def test_limited_runs_work_through_the_leads_oldest_first(spark, extract, output
     assert rows(jobs.archive_leads(spark, extract.path, output_dir, limit=1), "lead_id") == [("older",)]
     assert rows(jobs.archive_leads(spark, extract.path, output_dir, limit=1), "lead_id") == [("old",), ("older",)]
 
-    table = Warehouse(spark, extract.path, output_dir).read("lead_dataset")
+    table = jobs.lead_dataset(spark, extract.path, output_dir)
     assert rows(table, "lead_date", "is_archived") == [
         (day("2019-01-01"), "yes"),
         (day("2020-07-01"), "yes"),
         (day("2020-07-02"), "no"),
     ]
-    assert rows(jobs.restore_archived_leads(spark, extract.path, output_dir, leads=["old"])) == items(leads["old"])
+    restored = jobs.restore_archived_leads(spark, extract.path, output_dir, leads=["old"], table="lead_archive")
+    assert rows(restored) == items(leads["old"])
+
+
+def test_an_earlier_archive_is_restored_and_audited(spark, extract, output_dir):
+    # The payloads are made up, and most of them broken on purpose.
+    item = r'{"meta_value": "a \"b\"\n\u00e9", "extra": [1], "coll_id": "Lead ", "coll_type": "form", "meta_key": "x"}'
+    value, unreadable = 'a "b"\né', [None, " ", item, f"[{item}, {{", f"[{item}]]", f"[{item}, null]", '["{}"]']
+    payloads = {"gone": f"[{item}, {{}}]", "left": f"[{item}]", "sound": " [ ] ", "unmarked": "[]"}
+    payloads |= {f"bad{number}": text for number, text in enumerate(unreadable)}
+    marks = [row for key in ("left", "lost", "sound") for row in attributes(key, "lead", lead_id=key, is_archived="Yes")]
+    extract.add(
+        prior_lead_archive=[{"lead_id": key, "lead_meta": text} for key, text in payloads.items()],
+        lead_meta=marks + attributes("left", "lead", x=value, y=None) * 2 + attributes("unmarked", "notes", x="1"),
+    )
+
+    assert rows(jobs.restore_archived_leads(spark, extract.path, output_dir)) == [
+        ("gone", None, None, None, None),
+        ("gone", "Lead ", "form", "x", value),
+        ("left", "Lead ", "form", "x", value),
+    ]
+    review = Warehouse(spark, extract.path, output_dir).read("lead_archive_review")
+    assert [text for _, text in rows(review, "lead_id", "lead_meta")] == unreadable
+    assert rows(jobs.lead_archive_audit(spark, extract.path)) == [
+        *((f"bad{number}", "unreadable", 0, 0, 0) for number in range(len(unreadable))),
+        ("gone", "archive_only", 2, 0, 0),
+        ("left", "leftovers", 1, 4, 2),
+        ("lost", "missing", 0, 0, 0),
+        ("sound", "sound", 0, 0, 0),
+        ("unmarked", "unmarked", 0, 1, 1),
+    ]
 
 
 def test_only_the_registry_rows_of_expired_tables_go(spark, extract, output_dir):

@@ -1,3 +1,5 @@
+import os
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +9,7 @@ from duebook.session import side_by_side
 from duebook.sources import warehouse as warehouse_module
 from duebook.sources.extract import SchemaMismatch, check_schema
 from duebook.sources.scratch import materialise, removing_steps, scratch_path
-from duebook.sources.warehouse import Warehouse
+from duebook.sources.warehouse import SourceRewritten, Warehouse
 from tests.building import changes, frame, rows
 
 
@@ -52,10 +54,11 @@ def test_small_changes_leave_a_large_table_in_place_and_large_ones_do_not_pile_u
             release.upsert("t", large.where(f"id = {key}"), ["id"])
     assert first < row_files() and len(row_files()) == 2
 
-    with warehouse.release() as release:
-        for _ in range(2):
-            release.upsert("t", large, ["id"])
-    assert spark.read.parquet(*row_files()).count() == warehouse.read("t").count() == 20_000
+    for _ in range(3):
+        with warehouse.release() as release:
+            written = set(release.upsert("t", large, ["id"]).inputFiles())
+        assert written <= row_files() == set(warehouse.read("t").inputFiles())
+        assert spark.read.parquet(*row_files()).count() == warehouse.read("t").count() == 20_000
 
 
 def test_a_job_that_stops_changes_no_table(warehouse, table):
@@ -96,14 +99,42 @@ def test_the_latest_of_many_releases_is_found(warehouse):
         assert warehouse.position("job") == number
 
 
-def test_a_changed_source_table_holds_until_the_extract_brings_a_new_one(warehouse, extract):
+def test_changes_to_a_source_table_last_while_the_extract_grows(warehouse, extract):
+    def delete(key: str) -> None:
+        with warehouse.release() as release:
+            release.delete("data_changes", release.read("data_changes").where(f"object_id = '{key}'").select("id"))
+
     extract.add(data_changes=changes("lapp", "A", "B"))
+    delete("A")
+    extract.add(data_changes=changes("lapp", "C", "D"))
+    assert rows(warehouse.read("data_changes"), "object_id") == [("B",), ("C",), ("D",)]
+    delete("C")
+    assert rows(warehouse.read("data_changes"), "object_id") == [("B",), ("D",)]
+
+    os.utime(next(Path(extract.path, "data_changes.parquet").iterdir()), (10**9, 10**9))
+    with pytest.raises(SourceRewritten, match="start_afresh"):
+        warehouse.read("data_changes")
+    warehouse.start_afresh("data_changes")
+    assert warehouse.read("data_changes").count() == 4
+
+
+def test_a_file_that_arrives_during_a_job_is_neither_lost_nor_doubled(warehouse, extract):
     with warehouse.release() as release:
-        release.delete("data_changes", release.read("data_changes").where("object_id = 'A'").select("id"))
-    assert rows(warehouse.read("data_changes"), "object_id") == [("B",)]
+        nothing = release.read("data_changes").select("id")
+        extract.add(data_changes=changes("lapp", "late"))
+        release.delete("data_changes", nothing)
+    assert rows(warehouse.read("data_changes"), "object_id") == [("late",)]
+
 
-    extract.add(data_changes=changes("lapp", "C"))
-    assert rows(warehouse.read("data_changes"), "object_id") == [("A",), ("B",), ("C",)]
+def test_reading_one_month_scans_no_other(spark, warehouse, capsys):
+    months = frame(spark, "obs_month STRING, sublan_id STRING", [("202101", "A"), ("202102", "A"), ("202102", "B")])
+    with warehouse.release() as release:
+        release.overwrite("loan_monthly_obs", months)
+        release.delete("loan_monthly_obs", months.where("sublan_id = 'B'").select("sublan_id"))
+    february = warehouse.read("loan_monthly_obs").where("obs_month = '202102'")
+    assert rows(february) == [("202102", "A")]
+    february.explain("formatted")
+    assert re.search(r"PartitionFilters: .*obs_month#\d+ = 202102", capsys.readouterr().out)
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):

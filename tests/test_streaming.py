@@ -98,3 +98,27 @@ def test_an_application_that_is_archived_later_keeps_its_published_rows(spark, e
     refreshed = jobs.stream_refresh_applications(spark, extract.path, output_dir)
 
     assert rows(refreshed, "lapp_id", "current_stage", "full_name") == [("A", None, "old"), ("B", "cpv", "new")]
+
+
+def test_changes_leave_the_queue_with_their_tables_and_later_ones_stay(spark, extract, output_dir, monkeypatch):
+    extract.add(
+        loan_entries=instalment("L", "2021-11-01", 90, 10),
+        lapp_meta=application("A") + application("old", is_archived="yes"),
+        data_changes=changes("sublan", "L", "L", "LAN", "unknown") + changes("lapp", "A", "old") + changes("post", "L"),
+    )
+    warehouse = Warehouse(spark, extract.path, output_dir)
+    stop_at_next_release(monkeypatch, after_publishing=True)
+    with pytest.raises(StreamingQueryException):
+        jobs.drain_change_queue(spark, extract.path, output_dir)
+    extract.add(data_changes=changes("lapp", "A"))
+    assert rows(warehouse.read("data_changes"), "object_type", "object_id") == [("lapp", "A"), ("post", "L")]
+
+    assert rows(jobs.drain_change_queue(spark, extract.path, output_dir)) == [
+        ("lapp", "A", "refreshed", 2, 0, 2),
+        ("lapp", "old", "skipped", 1, 0, 0),
+        ("post", "L", "ignored", 0, 1, 0),
+        ("sublan", "L", "refreshed", 2, 0, 3),
+        ("sublan", "LAN", "skipped", 1, 0, 0),
+        ("sublan", "unknown", "empty", 1, 0, 0),
+    ]
+    assert rows(warehouse.read("loan_refresh_log"), "sublan_id") == [("L",), ("unknown",)]
