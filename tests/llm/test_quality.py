@@ -43,7 +43,8 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 def test_the_table_can_be_replaced(spark):
     docs = documents(spark, ["one two", "one two", "one two three"], ids=[None, None, 1])
-    assert rows(apply_quality_rules(docs, [Threshold("n_words", highest=2)], ()), "kept") == [(False,), (True,), (True,)]
+    judged = apply_quality_rules(docs, [Threshold("n_words", highest=2)], stop_words=())
+    assert rows(judged, "kept") == [(False,), (True,), (True,)]
     assert apply_quality_rules(docs.limit(0), []).isEmpty()
     with pytest.raises(ValueError, match="n_wrods"):
         apply_quality_rules(docs, [Threshold("n_wrods", lowest=1)])
