@@ -126,7 +126,8 @@ def test_an_earlier_archive_is_restored_and_audited(spark, extract, output_dir):
     value, unreadable = 'a "b"\né', [None, " ", item, f"[{item}, {{", f"[{item}]]", f"[{item}, null]", '["{}"]']
     payloads = {"gone": f"[{item}, {{}}]", "left": f"[{item}]", "sound": " [ ] ", "unmarked": "[]"}
     payloads |= {f"bad{number}": text for number, text in enumerate(unreadable)}
-    marks = [row for key in ("left", "lost", "sound") for row in attributes(key, "lead", lead_id=key, is_archived="Yes")]
+    marked = ("left", "lost", "sound")
+    marks = [row for key in marked for row in attributes(key, "lead", lead_id=key, is_archived="Yes")]
     extract.add(
         prior_lead_archive=[{"lead_id": key, "lead_meta": text} for key, text in payloads.items()],
         lead_meta=marks + attributes("left", "lead", x=value, y=None) * 2 + attributes("unmarked", "notes", x="1"),
