@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.abuse import INSULTS, features, read_words, terms
-from duebook.llm.columns import add_fields, pack, record, unpack
+from duebook.llm.columns import pack, record, unpack
 from duebook.llm.tasks import as_text, of_text
 from duebook.operators.frames import derive, project, summarise
 from duebook.sources.scratch import materialise, removing_steps
