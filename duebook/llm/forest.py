@@ -1,9 +1,8 @@
-"""Near-duplicate embeddings by a forest of random-projection trees with spill.
+"""Near-duplicate embeddings by a forest of random-projection trees with spill (see `projections`).
 
-Each tree splits the unit vectors again and again by random hyperplanes, and a vector close to a hyperplane
-spills to both sides. Vectors are compared within leaves in single precision, verified in double precision,
-and the links are united into components. The hyperplanes don't depend on the data, so the chance to find a
-pair follows from its angle alone, and the number of trees is computed from the recall that is asked for.
+Vectors are compared within leaves in single precision, verified in double precision, and the links are united
+into components. A tree is a *trunk*, whose splits deal the vectors into *branches* that fit in a task, and a
+*crown*, which that task grows from the branch. Every trunk bears every crown, so one shuffle serves many trees.
 
 No list of pairs is made. A pair is counted in the first leaf that holds both, and a task returns one count
 and one link per vector. Equal vectors are one *node*. In a crowded leaf, the nodes within half the linking
@@ -12,27 +11,28 @@ angle of a pivot form a *clique*: by the triangle inequality they are all linked
 
 import math
 from dataclasses import dataclass
-from statistics import NormalDist
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import attach
+from duebook.llm.projections import Trees, compare_tile
 from duebook.llm.tasks import each_group, in_steps, limit_batches, map_groups
-from duebook.llm.tiles import deal_tiles, least_reachable
+from duebook.llm.tiles import deal_tiles
 from duebook.operators.components import connected_components
 from duebook.operators.frames import derive, project, summarise
 from duebook.operators.joins import follow, lookup
 from duebook.sources.scratch import materialise
 
-# The splits at one depth of a tree share this many directions, so that a tree's size doesn't grow with its leaves.
-_DIRECTIONS = 8
-_LEAST_DEPTH = 2
-# Margins for rounding in single and in double precision.
-_ROUGH_SLACK, _CLIQUE_SLACK = 1e-3, 1e-9
+# The margin for rounding in double precision.
+_CLIQUE_SLACK = 1e-9
+# Crowns cost no shuffle, so they are allowed only this share of the pairs that the forest may miss.
+_CROWN_MISSES = 0.25
+# Trunks take turns, so that the shuffle files of a turn hold at most about this many copies of the vectors.
+_COPIES_PER_TURN = 4
 
 _KEY = "struct(vec_id AS id, xxhash64(embedding, array_size(embedding)) AS content)"
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
@@ -42,8 +42,9 @@ _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embeddin
 class Forest:
     """Find pairs with a cosine of `min_cosine` or more, each with a probability of at least `recall`.
 
-    Trees are as deep as it takes for leaves of about `leaf_size` vectors. `spill` is the half-width of the
-    overlap at a split, in standard deviations of the projection.
+    Trees are as deep as it takes for leaves of about `leaf_size` vectors, and their trunks for branches whose
+    vectors have about `branch_values` components in all. `spill` is the half-width of the overlap at a split,
+    in standard deviations of the projection.
     """
 
     min_cosine: float = 0.9
@@ -51,36 +52,26 @@ class Forest:
     leaf_size: int = 512
     spill: float = 0.1
     seed: int = 0
+    branch_values: int = 2**20
 
     def __post_init__(self):
-        if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 < self.spill < 1 and self.leaf_size > 0):
-            raise ValueError("min_cosine, recall and spill must lie between 0 and 1, and leaf_size must be positive")
-
-    def shape(self, vectors: int) -> tuple[int, int]:
-        """The number of trees and their depth for so many distinct vectors."""
-        normal, cosine = NormalDist(), self.min_cosine
-        halvings = math.log(max(vectors / self.leaf_size, 1)) / -math.log(normal.cdf(self.spill))
-        depth = max(_LEAST_DEPTH, math.ceil(halvings))
-        # A split parts a pair if one projection is above the overlap and the other, correlated one is below it.
-        above = np.linspace(self.spill, 8, 8000)
-        below = [normal.pdf(x) * normal.cdf((-self.spill - cosine * x) / math.sqrt(1 - cosine**2)) for x in above]
-        missed = 1 - (1 - 2 * np.trapezoid(below, above)) ** depth
-        return (math.ceil(math.log(1 - self.recall, missed)) if missed > 0 else 1), depth
-
-    def leaves(self, vectors: np.ndarray, trees: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of a matrix, each as often as it reaches a leaf, and those leaves' numbers."""
-        units, dimension = _scaled(vectors), vectors.shape[1]
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        reached = []
-        for tree in range(trees):
-            random = np.random.default_rng([self.seed, tree])
-            rows, paths = np.arange(len(units)), np.full(len(units), dimension * trees + tree)
-            for _ in range(depth):
-                side = (units @ random.standard_normal((dimension, _DIRECTIONS)))[rows, paths % _DIRECTIONS]
-                low, high = side < self.spill, side > -self.spill
-                rows, paths = np.r_[rows[low], rows[high]], np.r_[2 * paths[low], 2 * paths[high] + 1]
-            reached.append((rows, paths))
-        return tuple(np.hstack(reached))
+        if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 < self.spill < 1):
+            raise ValueError("min_cosine, recall and spill must lie between 0 and 1")
+        if self.leaf_size <= 0 or self.branch_values <= 0:
+            raise ValueError("leaf_size and branch_values must be positive")
+
+    def shape(self, vectors: int, values: int) -> tuple[Trees, Trees]:
+        """The trunks and the crowns for so many distinct vectors with so many components in all."""
+        crown_recall = 1 - _CROWN_MISSES * (1 - self.recall)
+        trunks = self._trees(self.recall / crown_recall, values / self.branch_values, salt=1)
+        return trunks, self._trees(crown_recall, vectors * trunks.leaf_share / self.leaf_size, salt=2)
+
+    def scouts(self, vectors: int) -> Trees:
+        """Trees of the full depth, whose leaves are only counted, to find crowds."""
+        return self._trees(self.recall, vectors / self.leaf_size, salt=3)
+
+    def _trees(self, recall: float, parts: float, salt: int) -> Trees:
+        return Trees.to_find(self.min_cosine, recall, parts, self.spill, (self.seed, salt))
 
 
 def find_near_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -101,53 +92,46 @@ def _decisions(vectors: DataFrame, forest: Forest) -> DataFrame:
         holder="min(struct(key.id IS NULL AS unnamed, key))",
         copies="count(*)",
     )
-    numbered = materialise(derive(distinct, node="monotonically_increasing_id()", draw="xxhash64(vector)"))
-    nodes = materialise(_with_leaves(numbered, forest))
-    cliques = materialise(_cliques(nodes, forest))
-    found = materialise(_compare(lookup(nodes, cliques.drop("copies"), ["node"]), forest))
-
-    links = project(found, a="node", b="leader").union(project(cliques, a="node", b="clique"))
-    components = materialise(follow(connected_components(links), nodes.select("node", "holder"), ["node"]))
-    firsts = follow(components, summarise(components, ["component"], first_linked="min(holder)"), ["component"])
-    clique_sizes = follow(cliques, summarise(cliques, ["clique"], in_clique="sum(copies)"), ["clique"])
+    nodes = materialise(derive(distinct, node="monotonically_increasing_id()", draw="xxhash64(vector)"))
+    size = summarise(nodes, [], vectors="count(*)", values="coalesce(sum(size(vector)), 0)").first()
+    cliques = materialise(_cliques(nodes, forest.scouts(size.vectors), forest))
+    found = _compare(lookup(nodes, cliques.drop("copies"), ["node"]), *forest.shape(*size), forest)
+
+    totals = summarise(cliques, ["clique"], in_clique="sum(copies)", leader="min(node)")
+    counted = project(follow(cliques, totals, ["clique"]), "node", "leader", links="in_clique - copies")
+    links = found.unionByName(counted)
+    components = connected_components(project(links, a="node", b="leader"))
+    members = materialise(follow(components, nodes.select("node", "holder"), ["node"]))
+    firsts = follow(members, summarise(members, ["component"], first_linked="min(holder)"), ["component"])
     results = (
         nodes.select("node", "vector", "holder", "copies")
         .join(firsts.select("node", "first_linked"), "node", "left")
-        .join(clique_sizes.select("node", "in_clique"), "node", "left")
-        .join(summarise(found, ["node"], found="sum(links)"), "node", "left")
+        .join(summarise(links, ["node"], links="sum(links)"), "node", "left")
     )
     keeper = "coalesce(first_linked.key, holder.key, key)"
     return summarise(
         lookup(keyed, results, ["vector"]),
         ["key"],
-        n_links="max(coalesce(in_clique, copies, 1) - 1 + coalesce(found, 0))",
+        n_links="max(coalesce(copies, 1) - 1 + coalesce(links, 0))",
         component_id=f"min({keeper}.id)",
         kept=f"every({keeper} = key)",
     )
 
 
-def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
-    limit_batches(nodes.sparkSession)
-    trees, depth = forest.shape(nodes.count())
-
+def _with_leaves(nodes: DataFrame, trees: Trees) -> DataFrame:
     def descend(vectors: pa.Array) -> pa.Array:
-        lengths, reached = pc.list_value_length(vectors).to_numpy(), []
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            rows, leaves = forest.leaves(_matrix(vectors.take(alike)), trees, depth)
-            reached.append((alike[rows], leaves))
-        rows, leaves = np.hstack(reached)
-        ends = np.r_[0, np.cumsum(np.bincount(rows))].astype(np.int32)
-        return pa.ListArray.from_arrays(ends, leaves[np.argsort(rows, kind="stable")])
+        return trees.leaves(vectors)
 
+    limit_batches(nodes.sparkSession)
     return nodes.withColumn("leaves", F.arrow_udf(descend, "ARRAY<BIGINT>")("vector"))
 
 
-def _cliques(nodes: DataFrame, forest: Forest) -> DataFrame:
+def _cliques(nodes: DataFrame, scouts: Trees, forest: Forest) -> DataFrame:
     """The nodes that are close to the pivot of a crowded leaf of theirs, with the first such pivot as `clique`."""
-    placed = project(nodes, "node", "draw", leaf="explode(leaves)")
+    reached = materialise(_with_leaves(nodes, scouts).select("node", "draw", "leaves"))
+    placed = project(reached, "node", "draw", leaf="explode(leaves)")
     leaves = summarise(placed, ["leaf"], pivot="min_by(node, draw)", size="count(*)")
-    crowded = leaves.where(f"size > {2 * forest.leaf_size}").drop("size")
+    crowded = materialise(leaves.where(f"size > {2 * forest.leaf_size}").drop("size"))
     offers = follow(placed, crowded, ["leaf"]).select("node", "pivot").distinct()
     pivots = project(nodes, pivot="node", pivot_draw="draw", pivot_vector="vector")
     pairs = follow(follow(offers, pivots, ["pivot"]), nodes.select("node", "copies", "vector"), ["node"])
@@ -158,42 +142,19 @@ def _cliques(nodes: DataFrame, forest: Forest) -> DataFrame:
     return summarise(close, ["node", "copies"], clique="min_by(pivot, pivot_draw)")
 
 
-def _compare(nodes: DataFrame, forest: Forest) -> DataFrame:
+def _compare(nodes: DataFrame, trunks: Trees, crowns: Trees, forest: Forest) -> DataFrame:
     """Per tile and linked `node`, the rows that it `links` to there for the first time, and a `leader` among them."""
 
     def compare(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-        return pa.concat_tables(_compare_tile(table[rows], forest.min_cosine) for rows in each_group(bounds))
-
-    placed = project(nodes, "node", "copies", "clique", "vector", "leaves", leaf="explode(leaves)")
-    members = derive(placed, earlier="filter(leaves, own -> own < leaf)").drop("leaves")
-    tiles = deal_tiles(members, "leaf", "clique", f"1 / {2 * forest.leaf_size}.0").fillna(-1, "clique")
-    return map_groups(tiles, ["leaf", "low", "high"], compare, "node BIGINT, links BIGINT, leader BIGINT")
-
-
-def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    vectors = _scaled(_matrix(tile["vector"]))
-    norms = np.linalg.norm(vectors, axis=1)
-    units = (vectors / norms[:, None]).astype(np.float32)
-    near = np.flatnonzero((units @ units.T >= min_cosine - _ROUGH_SLACK).sum(axis=1) > 1)
-    vectors, norms, tile = vectors[near], norms[near], tile.take(near)
-    nodes, copies, cliques, blocks = (tile[name].to_numpy() for name in ("node", "copies", "clique", "block"))
-
-    linked = np.triu(vectors @ vectors.T / np.outer(norms, norms) >= min_cosine, 1)
-    linked |= linked.T
-    linked &= (cliques[:, None] != cliques) | (cliques < 0)
-    linked &= (blocks[:, None] != blocks) | (tile["low"].to_numpy() == tile["high"].to_numpy())
-    leaves, columns = np.unique(pc.list_flatten(tile["earlier"]).to_numpy(), return_inverse=True)
-    was_in = np.zeros((len(near), len(leaves)), np.float32)
-    was_in[pc.list_parent_indices(tile["earlier"]).to_numpy(), columns] = 1
-    linked &= was_in @ was_in.T == 0
-    found = pa.table({"node": nodes, "links": linked @ copies, "leader": least_reachable(linked, nodes)})
-    return found.filter(linked.any(axis=1))
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
-
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Each row times the power of two that brings it near 1. That changes no cosine, and no square overflows."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+        return pa.concat_tables(compare_tile(table[rows], crowns, forest.min_cosine) for rows in each_group(bounds))
+
+    placed = derive(_with_leaves(nodes.select("node", "copies", "clique", "vector"), trunks), branch="explode(leaves)")
+    members = derive(placed, earlier="filter(leaves, own -> own < branch)").drop("leaves")
+    turns = math.ceil(trunks.count / max(_COPIES_PER_TURN // trunks.spread, 1))
+    found = []
+    for turn in range(turns):
+        in_turn = members.where(f"{trunks.tree_of('branch')} % {turns} = {turn}")
+        tiles = deal_tiles(in_turn, "branch", "clique", f"size(vector) / {2 * forest.branch_values}D")
+        returns = "node BIGINT, links BIGINT, leader BIGINT"
+        found.append(materialise(map_groups(tiles.fillna(-1, "clique"), ["branch", "low", "high"], compare, returns)))
+    return reduce(DataFrame.union, found)

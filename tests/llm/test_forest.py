@@ -17,17 +17,32 @@ def all_pairs(vectors: np.ndarray) -> list[tuple]:
     return [(n, linked[n].sum(), first, n == first) for n, first in enumerate(firsts)]
 
 
-@pytest.mark.parametrize("leaf_size", [30, 512])
-def test_every_link_counts_once_in_groups_of_any_size(spark, leaf_size):
+@pytest.mark.parametrize(("leaf_size", "branch_values"), [(30, 2**20), (512, 2**20), (30, 1000)])
+def test_every_link_counts_once_in_groups_of_any_size(spark, leaf_size, branch_values):
     draw = np.random.default_rng(1)
     groups = [(200, 0.05), (150, 0.33), (40, 0), *[(3, 0.3)] * 60]
     vectors = np.vstack([draw.normal(size=16) + noise * draw.normal(size=(size, 16)) for size, noise in groups])
     vectors = draw.permutation(np.vstack([vectors, vectors[::50], 4 * vectors[::70]])).astype(np.float32)
     table = frame(spark, VECTORS, list(enumerate(vectors.tolist()))).repartition(3)
-    found = find_near_vectors(table, Forest(recall=1 - 1e-7, leaf_size=leaf_size))
+    found = find_near_vectors(table, Forest(recall=1 - 1e-7, leaf_size=leaf_size, branch_values=branch_values))
     assert rows(found, *RESULT) == all_pairs(vectors)
 
 
+def test_a_crowd_too_loose_for_a_clique_is_compared_chunk_by_chunk(spark):
+    draw = np.random.default_rng(3)
+    vectors = (draw.normal(size=32) + 0.3 * draw.normal(size=(1500, 32))).astype(np.float32)
+    found = find_near_vectors(frame(spark, VECTORS, list(enumerate(vectors.tolist()))), Forest(recall=1 - 1e-8))
+    assert rows(found, *RESULT) == all_pairs(vectors)
+
+
+@pytest.mark.parametrize("vectors", [10**5, 10**8, 10**11])
+def test_branches_and_leaves_keep_their_size_as_the_table_grows(vectors):
+    forest = Forest()
+    trunks, crowns = forest.shape(vectors, 64 * vectors)
+    assert 0.5 < 64 * vectors * trunks.leaf_share / forest.branch_values <= 1
+    assert 0.5 < vectors * trunks.leaf_share * crowns.leaf_share / forest.leaf_size <= 1
+
+
 def test_recall_at_the_threshold_is_as_asked_and_nothing_below_it_is_linked(spark):
     draw, pairs = np.random.default_rng(2), 3000
     frames = np.linalg.qr(draw.normal(size=(pairs, 64, 2))).Q
