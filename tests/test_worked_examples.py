@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from duebook.plans.applications import jobs as applications
 from duebook.plans.callcentre import jobs as callcentre
 from duebook.plans.ledger import jobs as ledger
 from duebook.plans.loans import jobs as loans
@@ -115,3 +116,140 @@ def test_charges_and_income_month_by_month(spark, extract):
     ]
     known = loans.bounce_metrics_point_in_time(spark, extract.path)
     assert rows(known, "obs_month", "first_bounce_month") == [("202110", None), ("202111", None), ("202112", "202112")]
+
+
+def test_a_product_loan_ends_by_its_schedule_and_another_by_its_terms(spark, extract):
+    terms = {"loan_tenure": "1", "setup_date": "20210131", "loan_end_date": "as agreed"}
+    extract.add(
+        loan_entries=[
+            leg("product", "2021-11-10", "Loan Sanction"),
+            leg("product", "2021-12-10", "Current Meta", current_meta='{"end_date": "20220705"}'),
+            *(leg(loan, "2021-12-10", "Loan Sanction") for loan in ("spelt", "unknown")),
+        ],
+        sublan=attributes("product", "sublan", "core", product_id="P1")
+        + attributes("product", "sublan", "loan_details", **terms)
+        + attributes("spelt", "sublan", "core", lan_id="account")
+        + attributes("spelt", "txn", "txn", emi_end_date="5 mARCH,2022"),
+    )
+    assert rows(loans.loan_end_dates(spark, extract.path)) == [
+        ("product", "202111", day("2021-02-28"), "28 February, 2021", "as agreed", None),
+        ("product", "202112", day("2022-07-05"), "05 July, 2022", "as agreed", None),
+        ("spelt", "202112", None, None, "20220305", "05 March, 2022"),
+        ("unknown", "202112", None, None, None, None),
+    ]
+
+
+def test_milestones_count_only_legs_dated_by_the_month_end(spark, extract):
+    extract.add(
+        loan_entries=[
+            *instalment("A", "2021-12-01", 90, 10),
+            leg("A", "2021-11-20", "Loan Disbursed", credit=500),
+            leg("A", "2021-11-02", "Loan Disbursed", credit=500),
+            leg("A", "2021-10-30", "loan sanction "),
+            *receipt("A", "2021-11-25", 40),
+            leg("A", "2021-12-05", "Collection Account", credit=40, head="Bank"),
+        ]
+    )
+    assert rows(loans.loan_milestones(spark, extract.path)) == [
+        ("A", "202110", "20211030", None, None, None, None),
+        ("A", "202111", "20211030", "20211102", day("2021-11-25"), None, None),
+        ("A", "202112", "20211030", "20211102", day("2021-11-25"), day("2021-12-01"), "202112"),
+    ]
+
+
+def test_the_first_posted_outcome_of_a_months_greatest_debit_decides(spark, extract):
+    def debit(on: str, transaction: str, **columns) -> dict:
+        return leg("A", on, "Presented", txn_set="NACH Update", txn_set_id=transaction, **columns)
+
+    extract.add(
+        loan_entries=[
+            debit("2021-09-05", "T9"),
+            debit("2021-09-20", "T10", head="Bank"),
+            leg("A", "2021-10-02", "Loan Account Returns", txn_set_id="T9", entry_set="Bounce"),
+            leg("A", "2021-09-06", "Collection Account", txn_set_id="T9", head="Bank"),
+            debit("2021-11-05", "T11", head="NACH"),
+            debit("2021-12-05", "T12"),
+        ]
+    )
+    assert rows(loans.last_debit_outcome(spark, extract.path)) == [
+        ("A", "202109", "Bounce", day("2021-10-02")),
+        ("A", "202110", None, None),
+        ("A", "202111", "success", day("2021-11-05")),
+        ("A", "202112", None, None),
+    ]
+
+
+def test_an_agreement_is_looked_for_in_the_process_only_without_a_link_of_its_own(spark, extract):
+    def papers(loan: str, object_id: str, coll_type: str, **values) -> list[dict]:
+        return [row | {"reference_id": loan} for row in attributes(object_id, "", coll_type, **values)]
+
+    extract.add(
+        sublan=attributes("A", "sublan", nach_id="N", ops_process_id="P", nach_max_amount="2500.50 INR")
+        + attributes("B", "sublan", nach_id="N", ops_process_id="Q", agreement_id="lost", advance_instalments=""),
+        sublan_collection=papers("A", "N", "nach", nach_status="Active ")
+        + papers("A", "P", "agreement", agreement_process="signed")
+        + papers("B", "Q", "agreement", agreement_process="signed"),
+    )
+    columns = ("sublan_id", "nach_status", "nach_max_amount", "agreement_process", "loan_advance_instalments")
+    assert rows(loans.mandate_and_agreement(spark, extract.path), *columns) == [
+        ("A", "Active ", Decimal("2500.50"), "signed", None),
+        ("B", None, None, None, 0),
+    ]
+
+
+def test_a_squad_is_chosen_by_type_then_scheme_then_city(spark, extract):
+    extract.add(
+        lapp_meta=application("A", lapp_status="Topup-Uncalled ", req_scheme_id="S1")
+        + application("B", req_scheme_id="S1", loan_city="pune")
+        + application("C", req_scheme_id="S2", loan_city="PUNE ")
+        + application("D", req_scheme_id="s1", loan_city="agra"),
+        lookup_meta=attributes("S1", "scheme", "scheme", squad="Retail ")
+        + attributes("S2", "scheme", "scheme", squad="Digital")
+        + attributes("Pune", "loan_city", "term", stamp="2020-01-01", squad="zone 1")
+        + attributes("Pune", "loan_city", "term", squad="west")
+        + attributes("agra", "loan_city", "term", squad=" "),
+    )
+    assert rows(applications.assign_squads(spark, extract.path)) == [
+        ("A", "topup", "type"),
+        ("B", "Retail ", "scheme"),
+        ("C", "west", "city"),
+        ("D", "", "none"),
+    ]
+
+
+def test_verifications_are_those_of_the_accounts_lowest_active_loan(spark, extract):
+    processes = {"L1": ("closed", "P1"), "L2": ("active", " "), "L3": ("Active ", "P3"), "L4": ("active", "P4")}
+    extract.add(
+        lapp_meta=application("A", lan_id="account") + application("B") + application("C", is_archived="Yes"),
+        sublan=[
+            row
+            for loan, (state, process) in processes.items()
+            for row in attributes(loan, "sublan", lan_id="account", ops_process=state, ops_process_id=process)
+        ],
+        sublan_collection=attributes("P3", "", "bv", bv_created_date="2021-03-04 05:06:07", bv_closed_date="soon")
+        + attributes("P3", "", "cpv_resi", cpv_resi_vendor="v" * 101, bv_vendor="misfiled")
+        + attributes("P4", "", "bv", bv_vendor="another"),
+    )
+    assert rows(applications.verification_steps(spark, extract.path)) == [
+        ("A", "account", "P3", moment("2021-03-04 05:06:07"), *[None] * 7, "v" * 100),
+        ("B", "", "", *[None] * 9),
+    ]
+
+
+def test_bureau_balances_are_summed_by_kind_of_debt(spark, extract):
+    accounts = [
+        ("A", "housing loan ", "100.25"),
+        ("A", "Microfinance – Housing Loan", "1,500"),
+        ("A", "Microfinance - Housing Loan", "7"),
+        ("A", "", "-2"),
+        ("A", None, "1000"),
+        ("A", "Credit Card", " "),
+        ("B", "Kisan Credit Card", "NA"),
+        (None, "Credit Card", "5"),
+    ]
+    columns = ("lapp_id", "acct_type", "current_bal")
+    extract.add(credit_accounts=[dict(zip(columns, account, strict=True)) for account in accounts])
+    assert rows(applications.bureau_exposure(spark, extract.path)) == [
+        ("A", Decimal("101.25"), None, 5),
+        ("B", None, 0, None),
+    ]
