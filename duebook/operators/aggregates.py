@@ -27,6 +27,11 @@ class Tally:
         """Several sums as one; a row that meets two conditions counts twice."""
         return cls("sum", " + ".join(part.only_if(part.where, part.value) for part in sums))
 
+    @property
+    def picks_row(self) -> bool:
+        """Whether the value is a struct, which Spark can aggregate only by sorting the rows."""
+        return self.value.startswith("struct(")
+
     def of_rows(self) -> str:
         """The aggregate over source rows."""
         return f"{self.function}({self.only_if(self.where, self.value)})"

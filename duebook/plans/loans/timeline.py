@@ -3,7 +3,8 @@
 A loan is observed from its first leg to its *horizon*: its last closure, or else the as-of date.
 
 1. Legs are summed per loan and day. This happens before the shuffle too, and leaves even the
-   busiest credit line with no more rows than there are days.
+   busiest credit line with about as many rows as there are days. The few legs that must be
+   sorted, such as those with a status or a schedule, take a pass of their own (see `details`).
 2. One shuffle brings each loan's days together. Everything after it is a window or an aggregate
    within the loan, and needs no further shuffle.
 3. The days are cut into *stretches*. A stretch starts on a day with legs or on the first of a
@@ -26,6 +27,7 @@ from duebook.functions.text import literal
 from duebook.operators.aggregates import Tally, tally
 from duebook.operators.frames import derive, project, summarise
 from duebook.operators.series import Series, each_month
+from duebook.plans.loans.details import Detail, day_details
 from duebook.plans.loans.legs import STANDARD_DUES, DuesRules, legs_with, loan_legs
 
 DAYS = Series(["sublan_id"], "obs_date")
@@ -52,7 +54,9 @@ class Section:
     Attributes:
         needs: Sections whose results this one uses. Their `columns` are not returned.
         tallies: Aggregates of the legs, available for each stretch and for each month.
-        day_table: From the legs, more columns per `LOAN_DAY`.
+        detail: More columns for each day, from some of the legs.
+        split_by: Columns with few values in a loan, by which a day's tallies are first kept apart.
+        day_totals: Aggregates of those parts of a day.
         loan_table: From the legs, more columns per `sublan_id`.
         lifetime: Aggregates of the tallies of all the loan's days, even those past its horizon.
         day_step: Adds columns to the stretches.
@@ -63,7 +67,9 @@ class Section:
 
     needs: Sequence["Section"] = ()
     tallies: Mapping[str, Tally] = field(default_factory=dict)
-    day_table: Step | None = None
+    detail: Detail | None = None
+    split_by: Sequence[str] = ()
+    day_totals: Mapping[str, str] = field(default_factory=dict)
     loan_table: Step | None = None
     lifetime: Mapping[str, str] = field(default_factory=dict)
     day_step: Step | None = None
@@ -74,7 +80,9 @@ class Section:
 
 # The account that a loan belongs to, and the days that each of its months covers.
 PERIOD = Section(
-    tallies={"first_leg": Tally("min", "struct(id, lan_id)")},
+    tallies={"first_id": Tally("min", "id")},
+    split_by=["lan_id"],
+    day_totals={"first_leg": "min(IF(first_id IS NULL, NULL, struct(first_id, lan_id)))"},
     lifetime={"opening_leg": "min(first_leg)"},
     columns={"lan_id": "opening_leg.lan_id", "obs_start": "obs_start", "obs_end": "obs_end"},
 )
@@ -96,14 +104,8 @@ def loan_stretches(
     lifetime = {name: aggregate for section in sections for name, aggregate in section.lifetime.items()}
     legs = loan_legs(entries, rules)
 
-    days = tally(legs, LOAN_DAY, {**tallies, "closed_on": _CLOSED_ON})
-    for section in sections:
-        if section.day_table:
-            days = days.join(section.day_table(legs), LOAN_DAY, "left")
+    days = _posting_days(legs, {**tallies, "closed_on": _CLOSED_ON}, sections, partitions)
     day_facts = [name for name in days.columns if name not in LOAN_DAY]
-
-    if partitions:
-        days = days.repartition(partitions, "sublan_id")
     for section in sections:
         if section.loan_table:
             days = days.join(section.loan_table(legs), "sublan_id", "left")
@@ -152,6 +154,32 @@ def monthly_table(
     return (table.where("is_latest") if latest_only else table).drop("is_latest")
 
 
+def _posting_days(
+    legs: DataFrame, tallies: Mapping[str, Tally], sections: Sequence[Section], partitions: int | None
+) -> DataFrame:
+    """One row per `LOAN_DAY`. A day's parts are merged in the shuffle and the sort that the windows need anyway."""
+    picks = {name: measure for name, measure in tallies.items() if measure.picks_row}
+    sums = {name: measure for name, measure in tallies.items() if name not in picks}
+    details = [Detail.of_tallies(picks)] if picks else []
+    details += [section.detail for section in sections if section.detail]
+    splits = [column for section in sections for column in section.split_by]
+
+    parts = tally(legs, [*LOAN_DAY, *splits], sums)
+    if details:
+        parts = parts.unionByName(day_details(legs, details), allowMissingColumns=True)
+    if partitions:
+        parts = parts.repartition(partitions, "sublan_id")
+    if not details and not splits:
+        return parts
+    return summarise(
+        parts if partitions else parts.repartition("sublan_id"),
+        ["sublan_id", "entry_date"],
+        **{name: measure.of_parts(name) for name, measure in sums.items()},
+        **{name: f"any_value({name}, true)" for detail in details for name in detail.facts},
+        **{name: aggregate for section in sections for name, aggregate in section.day_totals.items()},
+    )
+
+
 def _spans(days: DataFrame, as_of: date, lifetime: Mapping[str, str]) -> DataFrame:
     """The days with legs up to the `horizon`, each lasting `until` the eve of the next."""
     closed_on = _POSTING_DAYS.overall("max(closed_on)")

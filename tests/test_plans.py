@@ -4,8 +4,14 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from duebook.catalog import JOBS
+from duebook.clock import AS_OF
+from duebook.operators.scope import Scope
+from duebook.plans.loans import terms
+from duebook.plans.loans.observations import monthly_observations
+from duebook.sources.extract import read_table, read_tables
 
 # These compute part of their result while they are called, so their returned plan is only a last step.
 STAGED = {
@@ -25,13 +31,29 @@ LAZY_JOBS = [
 def plan_of(spark, sample_dir, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
 
-    def explain(name: str) -> str:
-        JOBS[name](spark, sample_dir).explain()
+    def explain(job: str | DataFrame) -> str:
+        (JOBS[job](spark, sample_dir) if isinstance(job, str) else job).explain()
         return capsys.readouterr().out
 
     return explain
 
 
+def steps_after_scans(plan: str, table: str) -> list[list[str]]:
+    """For each scan of a table, the steps that its rows pass through, the scan first."""
+    path, found = {}, []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        path = {above: text for above, text in path.items() if above < depth} | {depth: step}
+        if step.startswith("FileScan") and f"/{table}.parquet" in step:
+            found.append(list(reversed(path.values())))
+    return found
+
+
+def first_of(steps: list[str], pattern: str) -> str:
+    return re.search(pattern, "\n".join(steps)).group()
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_python_pairing_of_rows_forced_broadcast_or_single_task(plan_of, name):
     plan = plan_of(name)
@@ -57,5 +79,26 @@ def test_the_dues_add_only_the_shuffle_of_payment_holidays(plan_of):
     assert "IsNotNull(subgroup)" in plan
 
 
+def test_the_monthly_table_never_sorts_the_whole_ledger(spark, sample_dir, plan_of):
+    known_terms = terms.all_terms(*read_tables(spark, sample_dir, *terms.SOURCES))
+    plan = plan_of(monthly_observations(read_table(spark, sample_dir, "loan_entries"), known_terms, AS_OF))
+    reductions = r"Sort |HashAggregate|isnotnull\((kind|subgroup)"
+    assert [first_of(steps, reductions) for steps in steps_after_scans(plan, "loan_entries")] == [
+        "HashAggregate",
+        "isnotnull(kind",
+        "isnotnull(subgroup",
+    ]
+
+
+def test_a_batch_of_many_loans_narrows_linked_tables_before_it_pivots_them(spark, sample_dir, plan_of):
+    sources = read_tables(spark, sample_dir, *terms.SOURCES)
+    known = [key for (key,) in sources[0].where("coll_id = 'sublan'").select("object_id").distinct().take(500)]
+    batch = Scope.of(spark, [*known, *(f"unknown {n}" for n in range(500 - len(known)))], "sublan_id")
+    plan = plan_of(terms.all_terms(*sources, batch))
+    for table in ("sublan", "sublan_collection", "lapp_meta"):
+        firsts = {first_of(steps, r"Aggregate|LeftSemi|object_id#\d+ IN") for steps in steps_after_scans(plan, table)}
+        assert firsts and "Aggregate" not in firsts
+
+
 def test_the_top_of_each_city_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_overdue_loans"))
