@@ -7,6 +7,8 @@ into components. A tree is a *trunk*, whose splits deal the vectors into *branch
 No list of pairs is made. A pair is counted in the first leaf that holds both, and a task returns one count
 and one link per vector. Equal vectors are one *node*. In a crowded leaf, the nodes within half the linking
 angle of a pivot form a *clique*: by the triangle inequality they are all linked, so they are just counted.
+
+Blocks are dealt and results matched on ids alone. The branches then take turns, which bounds the disk in use.
 """
 
 import math
@@ -15,13 +17,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import attach
 from duebook.llm.projections import Trees, compare_tile
 from duebook.llm.tasks import each_group, in_steps, limit_batches, map_groups
-from duebook.llm.tiles import deal_tiles
+from duebook.llm.tiles import deal_blocks, each_tile
 from duebook.operators.components import connected_components
 from duebook.operators.frames import derive, project, summarise
 from duebook.operators.joins import follow, lookup
@@ -31,10 +33,10 @@ from duebook.sources.scratch import materialise
 _CLIQUE_SLACK = 1e-9
 # Crowns cost no shuffle, so they are allowed only this share of the pairs that the forest may miss.
 _CROWN_MISSES = 0.25
-# Trunks take turns, so that the shuffle files of a turn hold at most about this many copies of the vectors.
-_COPIES_PER_TURN = 4
 
 _KEY = "struct(vec_id AS id, xxhash64(embedding, array_size(embedding)) AS content)"
+# Vectors that agree in these 128 bits are taken to be equal.
+_DIGEST = "struct(xxhash64(1, embedding) AS draw, xxhash64(2, embedding) AS rest)"
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
 
 
@@ -44,7 +46,8 @@ class Forest:
 
     Trees are as deep as it takes for leaves of about `leaf_size` vectors, and their trunks for branches whose
     vectors have about `branch_values` components in all. `spill` is the half-width of the overlap at a split,
-    in standard deviations of the projection.
+    in standard deviations of the projection. The shuffle files of a turn hold about `copies_per_turn` copies
+    of the vectors: more take more disk and fewer scans, and give the same result.
     """
 
     min_cosine: float = 0.9
@@ -53,12 +56,13 @@ class Forest:
     spill: float = 0.1
     seed: int = 0
     branch_values: int = 2**20
+    copies_per_turn: int = 1
 
     def __post_init__(self):
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 < self.spill < 1):
             raise ValueError("min_cosine, recall and spill must lie between 0 and 1")
-        if self.leaf_size <= 0 or self.branch_values <= 0:
-            raise ValueError("leaf_size and branch_values must be positive")
+        if min(self.leaf_size, self.branch_values, self.copies_per_turn) <= 0:
+            raise ValueError("leaf_size, branch_values and copies_per_turn must be positive")
 
     def shape(self, vectors: int, values: int) -> tuple[Trees, Trees]:
         """The trunks and the crowns for so many distinct vectors with so many components in all."""
@@ -85,17 +89,20 @@ def find_near_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFram
 
 
 def _decisions(vectors: DataFrame, forest: Forest) -> DataFrame:
-    keyed = project(vectors, key=_KEY, vector=f"IF({_IS_USABLE}, embedding, NULL)")
+    keyed = project(vectors, "embedding", key=_KEY, digest=f"IF({_IS_USABLE}, {_DIGEST}, NULL)")
     distinct = summarise(
-        keyed.where("vector IS NOT NULL"),
-        ["vector"],
+        keyed.where("digest IS NOT NULL"),
+        ["digest"],
+        vector="any_value(embedding)",
         holder="min(struct(key.id IS NULL AS unnamed, key))",
         copies="count(*)",
     )
-    nodes = materialise(derive(distinct, node="monotonically_increasing_id()", draw="xxhash64(vector)"))
+    nodes = materialise(derive(distinct, node="monotonically_increasing_id()"))
     size = summarise(nodes, [], vectors="count(*)", values="coalesce(sum(size(vector)), 0)").first()
-    cliques = materialise(_cliques(nodes, forest.scouts(size.vectors), forest))
-    found = _compare(lookup(nodes, cliques.drop("copies"), ["node"]), *forest.shape(*size), forest)
+    trunks, crowns = forest.shape(*size)
+    reached = materialise(_descend(nodes, leaves=forest.scouts(size.vectors), branches=trunks))
+    cliques = materialise(_cliques(nodes, reached, forest))
+    found = _compare(materialise(_seat(nodes, reached, cliques, forest)), trunks, crowns, forest)
 
     totals = summarise(cliques, ["clique"], in_clique="sum(copies)", leader="min(node)")
     counted = project(follow(cliques, totals, ["clique"]), "node", "leader", links="in_clique - copies")
@@ -104,13 +111,13 @@ def _decisions(vectors: DataFrame, forest: Forest) -> DataFrame:
     members = materialise(follow(components, nodes.select("node", "holder"), ["node"]))
     firsts = follow(members, summarise(members, ["component"], first_linked="min(holder)"), ["component"])
     results = (
-        nodes.select("node", "vector", "holder", "copies")
+        nodes.select("node", "digest", "holder", "copies")
         .join(firsts.select("node", "first_linked"), "node", "left")
         .join(summarise(links, ["node"], links="sum(links)"), "node", "left")
     )
     keeper = "coalesce(first_linked.key, holder.key, key)"
     return summarise(
-        lookup(keyed, results, ["vector"]),
+        lookup(keyed, results, ["digest"]),
         ["key"],
         n_links="max(coalesce(copies, 1) - 1 + coalesce(links, 0))",
         component_id=f"min({keeper}.id)",
@@ -118,22 +125,27 @@ def _decisions(vectors: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _with_leaves(nodes: DataFrame, trees: Trees) -> DataFrame:
-    def descend(vectors: pa.Array) -> pa.Array:
-        return trees.leaves(vectors)
+def _descend(nodes: DataFrame, **forests: Trees) -> DataFrame:
+    """Each `node` with its `draw`, its vector's `length` and, under each name, the leaves that it reaches there."""
+
+    def leaves_in(trees: Trees) -> Column:
+        def descend(vectors: pa.Array) -> pa.Array:
+            return trees.leaves(vectors)
+
+        return F.arrow_udf(descend, "ARRAY<BIGINT>")("vector")
 
     limit_batches(nodes.sparkSession)
-    return nodes.withColumn("leaves", F.arrow_udf(descend, "ARRAY<BIGINT>")("vector"))
+    leaves = (leaves_in(trees).alias(name) for name, trees in forests.items())
+    return nodes.select("node", "digest.draw", F.size("vector").alias("length"), *leaves)
 
 
-def _cliques(nodes: DataFrame, scouts: Trees, forest: Forest) -> DataFrame:
+def _cliques(nodes: DataFrame, reached: DataFrame, forest: Forest) -> DataFrame:
     """The nodes that are close to the pivot of a crowded leaf of theirs, with the first such pivot as `clique`."""
-    reached = materialise(_with_leaves(nodes, scouts).select("node", "draw", "leaves"))
     placed = project(reached, "node", "draw", leaf="explode(leaves)")
     leaves = summarise(placed, ["leaf"], pivot="min_by(node, draw)", size="count(*)")
     crowded = materialise(leaves.where(f"size > {2 * forest.leaf_size}").drop("size"))
     offers = follow(placed, crowded, ["leaf"]).select("node", "pivot").distinct()
-    pivots = project(nodes, pivot="node", pivot_draw="draw", pivot_vector="vector")
+    pivots = project(nodes, pivot="node", pivot_draw="digest.draw", pivot_vector="vector")
     pairs = follow(follow(offers, pivots, ["pivot"]), nodes.select("node", "copies", "vector"), ["node"])
     dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)".format
     norms = f"sqrt({dot('vector', 'vector')} * {dot('pivot_vector', 'pivot_vector')})"
@@ -142,19 +154,29 @@ def _cliques(nodes: DataFrame, scouts: Trees, forest: Forest) -> DataFrame:
     return summarise(close, ["node", "copies"], clique="min_by(pivot, pivot_draw)")
 
 
-def _compare(nodes: DataFrame, trunks: Trees, crowns: Trees, forest: Forest) -> DataFrame:
+def _seat(nodes: DataFrame, reached: DataFrame, cliques: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes that have others to be compared with, and their `seats`: a block in each of their branches."""
+    known = lookup(reached, cliques.drop("copies"), ["node"])
+    members = project(known, "node", "clique", "length", branch="explode(branches)")
+    dealt = deal_blocks(members, "branch", "clique", f"length / {2 * forest.branch_values}D")
+    seats = summarise(dealt, ["node", "clique"], seats="collect_list(struct(branch, block, meets))")
+    return follow(nodes.select("node", "copies", "vector"), seats.fillna(-1, "clique"), ["node"])
+
+
+def _compare(seated: DataFrame, trunks: Trees, crowns: Trees, forest: Forest) -> DataFrame:
     """Per tile and linked `node`, the rows that it `links` to there for the first time, and a `leader` among them."""
 
     def compare(table: pa.Table, bounds: np.ndarray) -> pa.Table:
         return pa.concat_tables(compare_tile(table[rows], crowns, forest.min_cosine) for rows in each_group(bounds))
 
-    placed = derive(_with_leaves(nodes.select("node", "copies", "clique", "vector"), trunks), branch="explode(leaves)")
-    members = derive(placed, earlier="filter(leaves, own -> own < branch)").drop("leaves")
-    turns = math.ceil(trunks.count / max(_COPIES_PER_TURN // trunks.spread, 1))
+    # A trunk's branches fall into lots that each hold about one copy of the vectors.
+    lots = round(trunks.spread)
+    turn_of_seat = f"({trunks.tree_of('own.branch')} * {lots} + own.branch % {lots}) DIV {forest.copies_per_turn}"
     found = []
-    for turn in range(turns):
-        in_turn = members.where(f"{trunks.tree_of('branch')} % {turns} = {turn}")
-        tiles = deal_tiles(in_turn, "branch", "clique", f"size(vector) / {2 * forest.branch_values}D")
+    for turn in range(math.ceil(trunks.count * lots / forest.copies_per_turn)):
+        in_turn = derive(seated, seat=f"explode(filter(seats, own -> {turn_of_seat} = {turn}))")
+        earlier = "filter(seats.branch, own -> own < seat.branch)"
+        tiles = each_tile(project(in_turn, "node", "copies", "clique", "vector", "seat.*", earlier=earlier))
         returns = "node BIGINT, links BIGINT, leader BIGINT"
-        found.append(materialise(map_groups(tiles.fillna(-1, "clique"), ["branch", "low", "high"], compare, returns)))
+        found.append(materialise(map_groups(tiles, ["branch", "low", "high"], compare, returns)))
     return reduce(DataFrame.union, found)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from duebook.llm.columns import DOCUMENT_KEY, attach, pack
 from duebook.llm.shingles import MinHash
 from duebook.llm.tasks import each_group, in_steps, map_groups, of_text, text_bytes
-from duebook.llm.tiles import deal_tiles, least_reachable
+from duebook.llm.tiles import deal_blocks, each_tile, least_reachable
 from duebook.operators.aggregates import top_per_key
 from duebook.operators.components import connected_components
 from duebook.operators.frames import derive, project, summarise
@@ -101,7 +101,7 @@ def _components(members: DataFrame, texts: DataFrame, method: MinHash, load: str
     unsettled = materialise(restrict(crowded, mixed, ["pivot"]).select("node", "component", "n_shingles").distinct())
     if unsettled.isEmpty():
         return known
-    tiles = deal_tiles(materialise(_venues(unsettled, texts, method)), "venue", "component", load)
+    tiles = each_tile(deal_blocks(materialise(_venues(unsettled, texts, method)), "venue", "component", load))
     return _merge(known, _verified_links(tiles, ["venue", "low", "high"], texts, method))
 
 

@@ -12,11 +12,11 @@ from duebook.operators.frames import derive, project, summarise
 from duebook.operators.joins import follow
 
 
-def deal_tiles(members: DataFrame, group: str, circle: str, load: str) -> DataFrame:
-    """Repeat each member for each of its tiles (`group`, `low`, `high`), with its own `block`.
+def deal_blocks(members: DataFrame, group: str, circle: str, load: str) -> DataFrame:
+    """Add to each member its `block`, and how many of the group's first blocks it `meets`.
 
     A member is a `node` in a `group`. Its `circle` may be null, and `load` is the share of a block that
-    it fills. Two members of a group that are not of one circle meet as a `low` and a `high` in just one tile.
+    it fills. A group that is all one circle has nothing to compare and is left out.
     """
     circles = summarise(members, [group, circle], load=f"sum({load})")
     circled = f"IF({circle} IS NULL, 0, load)"
@@ -28,12 +28,21 @@ def deal_tiles(members: DataFrame, group: str, circle: str, load: str) -> DataFr
         outer_blocks=f"bigint(ceil(sum(load) - max({circled})))",
     )
     inner, draw = f"{circle} = inner_circle", f"xxhash64({group}, node)"
-    dealt = derive(
+    return project(
         follow(members, groups.where("outer_blocks > 0"), [group]),
+        *members.columns,
         block=f"IF({inner}, outer_blocks + pmod({draw}, inner_blocks), pmod({draw}, outer_blocks))",
-        other=f"explode(sequence(0, outer_blocks - 1 + IF({inner}, 0, inner_blocks)))",
+        meets=f"outer_blocks + IF({inner}, 0, inner_blocks)",
     )
-    return project(dealt, *members.columns, "block", low="least(block, other)", high="greatest(block, other)")
+
+
+def each_tile(dealt: DataFrame) -> DataFrame:
+    """Repeat each member that `deal_blocks` has dealt for each of its tiles, the blocks `low` and `high`.
+
+    Two members of a group that are not of one circle meet as a `low` and a `high` in just one tile.
+    """
+    repeated = derive(dealt, other="explode(sequence(0, meets - 1))")
+    return derive(repeated, low="least(block, other)", high="greatest(block, other)").drop("meets", "other")
 
 
 def least_reachable(linked: np.ndarray, labels: np.ndarray) -> np.ndarray:

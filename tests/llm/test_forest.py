@@ -17,14 +17,22 @@ def all_pairs(vectors: np.ndarray) -> list[tuple]:
     return [(n, linked[n].sum(), first, n == first) for n, first in enumerate(firsts)]
 
 
-@pytest.mark.parametrize(("leaf_size", "branch_values"), [(30, 2**20), (512, 2**20), (30, 1000)])
-def test_every_link_counts_once_in_groups_of_any_size(spark, leaf_size, branch_values):
+@pytest.mark.parametrize(
+    "layout",
+    [
+        {"leaf_size": 30},
+        {"copies_per_turn": 4},
+        {"leaf_size": 30, "branch_values": 1000, "copies_per_turn": 4},
+        {"leaf_size": 30, "branch_values": 1000, "copies_per_turn": 7, "spill": 0.3},
+    ],
+)
+def test_every_link_counts_once_in_groups_of_any_size(spark, layout):
     draw = np.random.default_rng(1)
     groups = [(200, 0.05), (150, 0.33), (40, 0), *[(3, 0.3)] * 60]
     vectors = np.vstack([draw.normal(size=16) + noise * draw.normal(size=(size, 16)) for size, noise in groups])
     vectors = draw.permutation(np.vstack([vectors, vectors[::50], 4 * vectors[::70]])).astype(np.float32)
     table = frame(spark, VECTORS, list(enumerate(vectors.tolist()))).repartition(3)
-    found = find_near_vectors(table, Forest(recall=1 - 1e-7, leaf_size=leaf_size, branch_values=branch_values))
+    found = find_near_vectors(table, Forest(recall=1 - 1e-7, **layout))
     assert rows(found, *RESULT) == all_pairs(vectors)
 
 
