@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from duebook.catalog import JOBS
 from duebook.clock import AS_OF
 from duebook.operators.scope import Scope
+from duebook.plans.applications.publishing import ApplicationRebuild
 from duebook.plans.loans import terms
 from duebook.plans.loans.observations import monthly_observations
 from duebook.sources.extract import read_table, read_tables
+from duebook.sources.warehouse import Release, Warehouse
 
 # These compute part of their result while they are called, so their returned plan is only a last step.
 STAGED = {
@@ -54,6 +56,12 @@ def first_of(steps: list[str], pattern: str) -> str:
     return re.search(pattern, "\n".join(steps)).group()
 
 
+def assert_narrowed_before_any_aggregate(plan: str, *tables: str) -> None:
+    for table in tables:
+        firsts = {first_of(steps, r"Aggregate|LeftSemi|object_id#\d+ IN") for steps in steps_after_scans(plan, table)}
+        assert firsts and "Aggregate" not in firsts, table
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_python_pairing_of_rows_forced_broadcast_or_single_task(plan_of, name):
     plan = plan_of(name)
@@ -95,9 +103,17 @@ def test_a_batch_of_many_loans_narrows_linked_tables_before_it_pivots_them(spark
     known = [key for (key,) in sources[0].where("coll_id = 'sublan'").select("object_id").distinct().take(500)]
     batch = Scope.of(spark, [*known, *(f"unknown {n}" for n in range(500 - len(known)))], "sublan_id")
     plan = plan_of(terms.all_terms(*sources, batch))
-    for table in ("sublan", "sublan_collection", "lapp_meta"):
-        firsts = {first_of(steps, r"Aggregate|LeftSemi|object_id#\d+ IN") for steps in steps_after_scans(plan, table)}
-        assert firsts and "Aggregate" not in firsts
+    assert_narrowed_before_any_aggregate(plan, "sublan", "sublan_collection", "lapp_meta")
+
+
+def test_a_batch_of_many_applications_narrows_every_source(spark, sample_dir, output_dir, plan_of, monkeypatch):
+    release, written = Release(Warehouse(spark, sample_dir, output_dir)), {}
+    monkeypatch.setattr(release, "replace", lambda name, rows, keys: written.setdefault(name, rows))
+    batch = [key for (key,) in release.read("lapp_meta").select("object_id").distinct().take(500)]
+    assert len(batch) == 500
+    ApplicationRebuild(release, Scope.of(spark, batch, "lapp_id")).publish_applications(AS_OF)
+    sources = ("lapp_meta", "process_turnaround", "credit_accounts", "callcenter_queue", "sublan", "sublan_collection")
+    assert_narrowed_before_any_aggregate(plan_of(written["application_dataset"]), *sources)
 
 
 def test_the_top_of_each_city_is_cut_before_the_shuffle(plan_of):
