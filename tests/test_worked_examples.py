@@ -253,3 +253,38 @@ def test_bureau_balances_are_summed_by_kind_of_debt(spark, extract):
         ("A", Decimal("101.25"), None, 5),
         ("B", None, 0, None),
     ]
+
+
+def test_interest_counts_as_part_of_an_instalment_only_in_a_month_that_billed_one(spark, extract):
+    extract.add(
+        loan_entries=[
+            *instalment("A", "2021-10-05", 90, 10),
+            leg("A", "2021-11-05", "Days Interest", credit=9, head="Interest Income", entry_set="Instalment"),
+            *instalment("A", "2021-12-05", 92, 8),
+            leg("A", "2021-12-06", "Loan Account Monthly Instalment", debit=25, entry_set="advance emi "),
+        ]
+    )
+    assert rows(loans.monthly_instalments(spark, extract.path)) == [
+        ("A", "202110", 100, 10, 90, None, 100, 10, 90),
+        ("A", "202111", 0, 0, 0, 100, 100, 10, 90),
+        ("A", "202112", 125, 8, 92, 0, 225, 18, 182),
+    ]
+
+
+def test_a_scheme_loan_takes_terms_from_its_scheme_and_its_application(spark, extract):
+    extract.add(
+        sublan=attributes("A", "sublan", "sublan", scheme_id="S1", lapp_id="P1", tenure="NA", setup_date="2021-02-30")
+        + attributes("A", "sublan", "dealer", dealer_code="D7")
+        + attributes("lost", "sublan", "sublan", scheme_id="unknown", lapp_id="unknown", tenure="6.9 months")
+        + attributes("product", "sublan", "core", product_id=""),
+        lookup_meta=attributes("S1", "scheme", "scheme", scheme_label="Sofa")
+        + attributes("S1", "instalment_method", "scheme", default="flat")
+        + attributes("S1", "disbursal_beneficiary", "scheme", default="dealer"),
+        lapp_meta=application("P1", customer_id="C1", decision_end_use="home"),
+    )
+    own = ("sublan_id", "loan_product", "sublan_loan_tenure", "sublan_setup_date", "sublan_dealer_code")
+    linked = ("loan_product_label", "sublan_instalment_method", "disbursal_beneficiary", "customer_id", "loan_end_use")
+    assert rows(loans.scheme_loan_terms(spark, extract.path), *own, *linked) == [
+        ("A", "S1", 0, None, "D7", "Sofa", "flat", "dealer", "C1", "home"),
+        ("lost", "unknown", 6, None, None, None, None, None, None, None),
+    ]
