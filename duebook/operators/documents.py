@@ -14,7 +14,11 @@ from duebook.functions.text import literal
 from duebook.operators.frames import derive, project
 
 _MARK = "="
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))(?!\s*:)'
+# No match may fail after a long way and be tried again one step on, which would take quadratic time. So a string
+# that is never closed takes the rest of the text, which leaves its container open, and a number has only one start.
+_STRING = r'"((?:[^"\\]++|\\(?s:.))*+)(?:"|\\?\z)'
+_NUMBER = r"(?<!\d)((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))(?!\s*+:)"
+_STRING_OR_NUMBER = f"{_STRING}|{_NUMBER}"
 _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'broken', 'maxStringLen', '2000000000')"""
 

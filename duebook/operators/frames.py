@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column's name as an expression, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _named(columns: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS `{name}`" for name, expression in columns.items()]
+    return [f"{expression} AS {quoted(name)}" for name, expression in columns.items()]
 
 
 def project(df: DataFrame, /, *kept: str, **columns: str) -> DataFrame:

@@ -5,12 +5,13 @@ consecutive rows. Each slice runs its own window, and then takes over the total
 it. The cuts come from a sample, which decides only how the work is divided, never the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.text import is_among, literal
+from duebook.functions.text import literal
 from duebook.operators.aggregates import Tally, tally
 from duebook.operators.frames import derive, project
 from duebook.operators.series import Series
@@ -19,57 +20,92 @@ SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 16
 MAX_CUTS = 16_384
 
+# The key and order values of a row, each as Spark casts it to text.
+_Cut = tuple[str | None, ...]
+
 
 def running(
-    rows: DataFrame, key: str, order: Sequence[str], tallies: Mapping[str, Tally], slice_rows: int = SLICE_ROWS
+    rows: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    tallies: Mapping[str, Tally],
+    slice_rows: int = SLICE_ROWS,
+    remaining: Mapping[str, Tally] | None = None,
 ) -> DataFrame:
-    """Add each tally over the key's rows through this one, by the ascending `order` columns.
+    """Add the `tallies` over the key's rows through this one, and the `remaining` ones from this row to its last.
 
-    The key and the order columns are never null and together identify a row. For an aggregate over
-    the remaining rows, order by a negated column. `rows` is read up to three times, so materialise
-    it first unless it is cheap.
+    Rows go by the ascending `order` columns, nulls first. Those that tie stay in one slice and come in any
+    order; `duebook.operators.asof.running_with_peers` gives them one result. `rows` is read up to three times,
+    so materialise it first unless it is cheap.
     """
-    position = [key, *order]
-    cuts = _sample_cuts(rows, position, slice_rows)
-    cut_keys = {cut[key] for cut in cuts}
-    if len(cut_keys) == len(cuts):
-        return _within(rows, [key], order, tallies)
-
-    sliced = derive(rows, slice=_slice_number(rows, position, cuts))
-    slices = Series([key], "slice")
-    # One row per cut and one more per cut key: at most 2 * MAX_CUTS, whatever the data.
+    keys = [key] if isinstance(key, str) else list(key)
+    directions = {"ASC": tallies, "DESC": remaining or {}}
+    cuts = _sample_cuts(rows, keys, order, slice_rows)
+    if not cuts:
+        return _within(rows, keys, order, directions)
+
+    is_cut = _has_key_among(rows, keys, [cut[: len(keys)] for cut in cuts])
+    sliced = derive(rows, slice=f"IF({is_cut}, {_slice_number(rows, [*keys, *order], cuts)}, -1)")
+    measures, own_slice = {**tallies, **directions["DESC"]}, f"struct({', '.join(keys)}, slice)"
+    # One row per cut and one more per cut key: less than 2 * MAX_CUTS, whatever the data.
     carried = project(
-        tally(sliced.where(is_among(key, sorted(cut_keys))), [key, "slice"], tallies),
-        key,
-        "slice",
-        **{f"{name}_before": slices.before(measure.of_parts(name)) for name, measure in tallies.items()},
+        tally(sliced.where(is_cut), [*keys, "slice"], measures),
+        carried_to=own_slice,
+        **{
+            f"{name}_carried": Series(keys, f"slice {direction}").before(measure.of_parts(name))
+            for direction, named in directions.items()
+            for name, measure in named.items()
+        },
     )
-    joined = _within(sliced, [key, "slice"], order, tallies).join(F.broadcast(carried), [key, "slice"], "left")
-    totals = {name: measure.of_pair(name, f"{name}_before") for name, measure in tallies.items()}
+    windowed = _within(sliced, [*keys, "slice"], order, directions)
+    joined = windowed.join(F.broadcast(carried), F.expr(f"{own_slice} = carried_to"), "left")
+    totals = {name: measure.of_pair(name, f"{name}_carried") for name, measure in measures.items()}
     return project(joined, *rows.columns, **totals)
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Number each key's rows from 1, as a bigint. See `running` for what the input must be like."""
+def number_rows(
+    rows: DataFrame, key: str | Sequence[str], order: Sequence[str], name: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Number each key's rows from 1, as a bigint, in the order that `running` describes."""
     return running(rows, key, order, {name: Tally("sum", "1")}, slice_rows)
 
 
-def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tallies: Mapping[str, Tally]) -> DataFrame:
-    series = Series(keys, ", ".join(order))
-    return derive(rows, **{name: series.to_date(measure.of_rows()) for name, measure in tallies.items()})
+def _within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], directions: Mapping[str, Mapping[str, Tally]]
+) -> DataFrame:
+    windows = {}
+    for direction, tallies in directions.items():
+        series = Series(keys, ", ".join(f"{column} {direction}" for column in order))
+        windows |= {name: series.to_date(measure.of_rows()) for name, measure in tallies.items()}
+    return derive(rows, **windows)
 
 
-def _sample_cuts(rows: DataFrame, position: Sequence[str], slice_rows: int) -> list[Row]:
-    """The positions of about one row in `slice_rows`. A key that is drawn at most once is small."""
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> list[_Cut]:
+    """The positions of about one row in `slice_rows`. A key that is drawn just once is small, and stays whole."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draws = project(rows, *position, draw=f"xxhash64({', '.join(position)})").where(f"draw % {slice_rows} = 0")
-    return draws.orderBy("draw").limit(min(partitions * SLICES_PER_PARTITION, MAX_CUTS)).drop("draw").collect()
+    texts = ", ".join(f"string({name})" for name in (*keys, *order))
+    draws = project(rows, *keys, *order, draw="rand(0)").where(f"draw * {slice_rows} < 1").orderBy("draw")
+    drawn = project(draws.limit(min(partitions * SLICES_PER_PARTITION, MAX_CUTS)), cut=f"array({texts})")
+    cuts = [tuple(row.cut) for row in drawn.collect()]
+    draws_of_key = Counter(cut[: len(keys)] for cut in cuts)
+    return [cut for cut in dict.fromkeys(cuts) if draws_of_key[cut[: len(keys)]] > 1]
+
+
+def _structs(rows: DataFrame, columns: Sequence[str], values: Iterable[_Cut]) -> list[str]:
+    kind = rows.select(*columns).schema.simpleString()
+    return [f"CAST(struct({', '.join(map(literal, texts))}) AS {kind})" for texts in dict.fromkeys(values)]
+
+
+def _has_key_among(rows: DataFrame, keys: Sequence[str], values: Sequence[_Cut]) -> str:
+    """Null is a key like any other. The test of the first column alone is one that can reach the scan."""
+    structs = _structs(rows, keys, values)
+    firsts = ", ".join(f"({struct}).{keys[0]}" for struct in structs)
+    return f"(({keys[0]} IN ({firsts}) OR {keys[0]} IS NULL) AND struct({', '.join(keys)}) IN ({', '.join(structs)}))"
 
 
-def _slice_number(rows: DataFrame, position: Sequence[str], cuts: Sequence[Row]) -> str:
+def _slice_number(rows: DataFrame, position: Sequence[str], cuts: Sequence[_Cut]) -> str:
     """The number of cuts at or before a row, found by binary search."""
-    points = ", ".join(f"struct({', '.join(map(literal, cut))})" for cut in sorted(cuts))
-    table = f"CAST(array({points}) AS ARRAY<{rows.select(*position).schema.simpleString()}>)"
+    table = f"sort_array(array({', '.join(_structs(rows, position, cuts))}))"
     steps = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
     reached = f"get({table}, passed + step - 1) <= struct({', '.join(position)})"
     return f"aggregate(array({steps}), 0, (passed, step) -> IF({reached}, passed + step, passed))"

@@ -1,5 +1,6 @@
 """Small inputs for tests. All ids, names and phone numbers in the tests are made up."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -38,6 +39,17 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, picked.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def largest_share(df: DataFrame) -> float:
+    """The share of all rows that the fullest task of the last stage returns."""
+    tasks = Counter(df.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 class Extract:
     """An input folder in which every table starts empty and grows file by file."""
 

@@ -68,3 +68,15 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def plain_shuffles(settings):
+    """Neither broadcasts nor adaptive execution, so that only a plan's own shape can spread a hot key."""
+    settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "24",
+        }
+    )
