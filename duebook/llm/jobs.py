@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.llm.chat import expand_replies
 from duebook.llm.columns import let, record
 from duebook.llm.forest import find_near_vectors
+from duebook.llm.grading import score_quality, train_quality
+from duebook.llm.interactions import audit_orders, filter_verdicts
 from duebook.llm.language import LanguageModel, identify_languages, train_languages
 from duebook.llm.minhash import find_near_duplicates
 from duebook.llm.mixing import cycle_weights, plan_mix
 from duebook.llm.pieces import Codec, encode
 from duebook.llm.quality import apply_quality_rules
+from duebook.llm.repair import apply_repairs, plan_repairs
 from duebook.llm.repeats import find_repeats, kept_bytes
 from duebook.llm.reputation import Rule, host_reputation, judge_urls
-from duebook.llm.tables import IS_HELD_OUT, read_corpus, read_pages
+from duebook.llm.tables import IS_HELD_OUT, IS_HELD_OUT_OF_GRADING, read_corpus, read_pages
 from duebook.llm.toxicity import score_toxicity, train_toxicity
 from duebook.operators.frames import derive, project, summarise
 from duebook.operators.joins import lookup
@@ -29,6 +32,15 @@ URL_RULES = (
 )
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# The audited filters fail short, repetitive, shouting and marked-up texts, and later copies.
+AUDITED_FILTERS = {
+    "A": "size(words) < 200",
+    "B": "100L * size(array_distinct(words)) < 50L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 3L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+COPY_FILTER = "E"
+
 
 def chat_examples(spark: SparkSession, input_dir: str) -> DataFrame:
     """One training example for each assistant turn of every conversation."""
@@ -104,6 +116,29 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return project(identified, "doc_id", "language", "confidence", "kept", held_out=IS_HELD_OUT)
 
 
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the labels of those `held_out`."""
+    docs = read_corpus(spark, input_dir, "documents").select("doc_id", "text")
+    model = train_quality(docs, read_corpus(spark, input_dir, "labels").where(f"NOT ({IS_HELD_OUT_OF_GRADING})"))
+    scored = score_quality(docs, model)
+    return project(scored, "doc_id", held_out=IS_HELD_OUT_OF_GRADING, score="score", predicted="predicted")
+
+
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each of five filters removes from each language in every order, with the good and toxic documents lost."""
+    verdicts = filter_verdicts(read_corpus(spark, input_dir, "documents"), AUDITED_FILTERS, COPY_FILTER, keep=["lang"])
+    marks = {"is_good": "max(quality = 1)", "is_toxic": "max(toxic = 1)"}
+    labelled = lookup(verdicts, summarise(read_corpus(spark, input_dir, "labels"), ["doc_id"], **marks), ["doc_id"])
+    losses = {"good_lost": "is_good", "toxic_lost": "is_toxic"}
+    return audit_orders(labelled, [*AUDITED_FILTERS, COPY_FILTER], "lang", losses)
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation without blank and repeated turns, and with its roles in order."""
+    turns = read_corpus(spark, input_dir, "conversations")
+    return apply_repairs(turns, plan_repairs(turns))
+
+
 def language_model(spark: SparkSession, input_dir: str) -> LanguageModel:
     """A model of the corpus's languages, learnt from the `lang` of all documents that are not held out."""
     return train_languages(read_corpus(spark, input_dir, "documents").where(f"NOT ({IS_HELD_OUT})"))

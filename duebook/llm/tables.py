@@ -13,8 +13,10 @@ from duebook.llm.addresses import path_of
 from duebook.operators.frames import derive
 from duebook.sources.extract import table_path
 
-# A third of the documents, from whose labels no model learns, so that they can measure its accuracy.
+# A third of the documents, from whose labels a model does not learn, so that they can measure its accuracy.
 IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+# The quality classifier has a fifth of its own.
+IS_HELD_OUT_OF_GRADING = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_corpus(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

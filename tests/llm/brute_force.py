@@ -3,7 +3,8 @@
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import combinations
+from hashlib import sha256
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 
@@ -81,3 +82,89 @@ def targets(sizes: Mapping, weights: Mapping, max_epochs: int = 3) -> dict:
         if not above:
             return stopped | shares
         stopped |= above
+
+
+def filter_audit(docs: Sequence[dict], labels: Sequence[dict]) -> list[tuple]:
+    """Run the five audited filters over each language's documents, one after another, in every order."""
+
+    def failures(doc: dict) -> set[str]:
+        text, tokens = doc["text"] or "", words(doc["text"])
+        verdicts = {
+            "A": len(tokens) < 200,
+            "B": 100 * len(set(tokens)) < 50 * len(tokens),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 3 * len(text),
+            "D": re.search("[#$%&*|]", text),
+            "E": any(None not in (other, doc["doc_id"]) and other < doc["doc_id"] for other in holders[text]),
+        }
+        return {name for name, fails in verdicts.items() if fails}
+
+    holders, parts, found = defaultdict(list), defaultdict(list), []
+    for doc in docs:
+        holders[doc["text"] or ""].append(doc["doc_id"])
+    for doc in docs:
+        parts[doc["lang"] or ""].append((doc["doc_id"], failures(doc)))
+    marked = [{row["doc_id"] for row in labels if row[name] == 1} - {None} for name in ("quality", "toxic")]
+    for part, members in parts.items():
+        steps, shapley = [], Counter()
+        for order in map("".join, permutations("ABCDE")):
+            left = members
+            for step, name in enumerate(order, 1):
+                removed = [doc_id for doc_id, failed in left if name in failed]
+                left = [member for member in left if name not in member[1]]
+                redundant = sum(name in failed for _, failed in members) - len(removed)
+                unique = sum(failed == {name} for _, failed in members)
+                lost = [sum(doc_id in ids for doc_id in removed) for ids in marked]
+                steps.append((name, (part, order, step, len(left), len(removed), redundant, unique, *lost)))
+                shapley[name] += len(removed)
+        found += [(*counts, shapley[name], name) for name, counts in steps]
+    return sorted(found)
+
+
+def turn_faults(said: Sequence[tuple[str, str]]) -> list[str | None]:
+    def fault(place: int, text: str) -> str | None:
+        if not words(text):
+            return "blank"
+        if said[place] in said[:place]:
+            return "duplicate"
+        return None if words(text)[-1][-1] in ".!?" else "truncated"
+
+    return [fault(place, text) for place, (_, text) in enumerate(said)]
+
+
+def cheapest_repair(said: Sequence[tuple[str, str]]) -> tuple[int, str, tuple]:
+    """The cost, edits and resulting (role, text) rows, by extending the best plan for each last role, row by row."""
+
+    def initials(plan: tuple) -> str:
+        return "".join(role[:1] or "-" for role, _ in plan[2])
+
+    def best(plans: list[tuple]) -> list[tuple]:
+        viable = [plan for plan in sorted(plans, reverse=True) if re.fullmatch("s?(ua)*u?", initials(plan))]
+        return list({initials(plan)[-1:]: plan for plan in viable}.values())
+
+    def with_insertions(plans: list[tuple]) -> list[tuple]:
+        added = [[], ["user"], ["assistant"], ["user", "assistant"], ["assistant", "user"]]
+        return [
+            (cost + 3 * len(roles), edits + "I" * len(roles), (*rows, *((role, "") for role in roles)))
+            for cost, edits, rows in plans
+            for roles in added
+        ]
+
+    plans = [(0, "", ())]
+    for (role, text), fault in zip(said, turn_faults(said)):
+        extra, choices = 3 * (fault == "truncated"), [(4, "D", ())]
+        if fault not in ("blank", "duplicate"):
+            choices.append((extra, "K", ((role, text),)))
+            choices += [(3 + extra, "R", ((other, text),)) for other in ("user", "assistant")]
+        plans = best([tuple(a + b for a, b in zip(plan, edit)) for plan in with_insertions(plans) for edit in choices])
+    return min(plan for plan in with_insertions(plans) if re.fullmatch("(s?(ua)+)?", initials(plan)))
+
+
+def repair_report(turns: Iterable[tuple[int | None, str, str]]) -> tuple:
+    """One conversation's gaps, faults, illegal pairs, cost, edits and the digest of its repaired rows."""
+    ordered = sorted(turns, key=lambda row: (row[0] is not None, row))
+    numbers, said = {turn for turn, _, _ in ordered} - {None}, [row[1:] for row in ordered]
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(one[:1] + other[:1] not in ("su", "ua", "au") for (one, _), (other, _) in pairwise(said))
+    cost, edits, repaired = cheapest_repair(said)
+    digest = sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
+    return gaps, *map(turn_faults(said).count, ("blank", "duplicate", "truncated")), illegal, cost, edits, digest
