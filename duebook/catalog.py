@@ -5,11 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from duebook.plans.adhoc import jobs as adhoc
 from duebook.plans.applications import jobs as applications
 from duebook.plans.callcentre import jobs as callcentre
 from duebook.plans.changes import jobs as changes
 from duebook.plans.drawdowns import jobs as drawdowns
 from duebook.plans.funnel import jobs as funnel
+from duebook.plans.intraday import jobs as intraday
 from duebook.plans.ledger import jobs as ledger
 from duebook.plans.loans import jobs as loans
 from duebook.plans.monthend import jobs as monthend
@@ -28,11 +30,13 @@ _MODULES = (
     changes,
     retention,
     streaming,
+    intraday,
     nightly,
     portfolio,
     monthend,
     funnel,
     risk,
+    adhoc,
 )
 
 # An entry point is a public function of a `jobs` module that starts with these parameters.

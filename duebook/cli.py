@@ -22,6 +22,12 @@ _HELP = {
     "cutoff": "the latest date that counts as old",
     "limit": "handle only this many objects, oldest first",
     "files_per_batch": "read at most this many new files per batch",
+    "keys_per_batch": "rebuild at most this many loans or applications per batch, oldest first",
+    "start": "the start of the span to run (default: %(default)s)",
+    "end": "the end of the span, not included (default: %(default)s)",
+    "shards": "the number of shards per table, a power of two (default: by the table's size)",
+    "buckets": "the number of buckets (default: one per shuffle partition)",
+    "query": "a Spark SQL query",
     "high_water": "the last change id to claim",
 }
 

@@ -89,7 +89,7 @@ def months_later(day: str, months: str) -> str:
     return f"add_months({day}, IF({in_range}, {months}, NULL))"
 
 
-def shift_day_key(text: str, days: int) -> str:
+def shift_day_key(text: str, days: int | str) -> str:
     """Year-first date text moved by `days`, as `yyyyMMdd`; null outside the years 1 to 9999."""
     shifted = f"date_add({year_first_date(text)}, {days})"
     return f"IF(year({shifted}) BETWEEN 1 AND 9999, {day_key(shifted)}, NULL)"

@@ -6,15 +6,16 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.functions.text import has_label
+from duebook.functions.text import has_label, is_among
 from duebook.operators.joins import restrict
 from duebook.sources.scratch import materialise
+from duebook.sources.shards import SHARD, Shards, shard_number
 
 # A caller's choice of objects: ids, a one-column DataFrame of ids, or None for all.
 Keys = Iterable[str] | DataFrame | None
 
-# Up to this many keys become a filter, which lets the scan skip files and row groups. More become a join.
-FEW_KEYS = 100
+# Up to this many keys become a filter, which lets the scan skip row groups. More become a join.
+FEW_KEYS = 2_000
 
 
 class Scope:
@@ -39,16 +40,22 @@ class Scope:
         return self.keys is not None and len(self._first_ids) <= FEW_KEYS
 
     def narrow(self, table: DataFrame, column: str) -> DataFrame:
-        """The rows whose `column` is in scope."""
+        """The rows whose `column` is in scope. Of a table that is sharded by it, only the keys' shards are read."""
+        if shards := Shards.of(table):
+            if self.keys is not None and shards.key == column:
+                numbers = sorted({number % shards.count for number in self._shard_numbers})
+                table = table.where(is_among(SHARD, numbers or [None]))
+            table = table.drop(SHARD)
         if self.keys is None:
             return table
         if self.is_few:
-            return table.where(table[column].isin(self._first_ids))
+            return table.where(is_among(column, self._first_ids or [None]))
         return restrict(table, self.keys, {self.keys.columns[0]: column})
 
-    def copy(self, table: DataFrame, column: str) -> DataFrame:
-        """`narrow` for several readers, so that the whole table is scanned only once."""
-        return table if self.keys is None else materialise(self.narrow(table, column))
+    def copy(self, table: DataFrame, column: str, columns: Iterable[str] = ("*",)) -> DataFrame:
+        """Some `columns` of `narrow` for several readers, so that the table is scanned only once."""
+        rows = self.narrow(table, column).selectExpr(*columns)
+        return rows if self.keys is None else materialise(rows)
 
     def linked(self, attributes: DataFrame, link: str) -> "Scope":
         """The objects that any value of a link names, whether or not it is in force, in this scope's `attributes`."""
@@ -68,5 +75,11 @@ class Scope:
     def _first_ids(self) -> list[str]:
         return [key for (key,) in self.keys.take(FEW_KEYS + 1)]
 
+    @cached_property
+    def _shard_numbers(self) -> list[int]:
+        """No more than there can be shards, however many the keys are."""
+        numbers = self.keys.selectExpr(shard_number(f"string({self.keys.columns[0]})")).distinct()
+        return [number for (number,) in numbers.collect()]
+
 
 EVERYTHING = Scope()

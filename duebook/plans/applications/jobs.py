@@ -9,7 +9,7 @@ from duebook.functions.dates import shift_day_key, within_lookback, year_first_d
 from duebook.operators.attributes import attribute_values, same_named
 from duebook.operators.frames import project
 from duebook.operators.scope import Keys, Scope
-from duebook.plans.applications import bureau, dataset, events, fields, squads, verification
+from duebook.plans.applications import bureau, dataset, events, fields, squads, trail, verification
 from duebook.plans.applications.publishing import ApplicationRebuild
 from duebook.plans.changes.queue import changed_applications
 from duebook.sources.extract import read_table, read_tables
@@ -97,3 +97,8 @@ def shift_date_keys(
         shifted_date=shift_day_key("lapp_date", shift_days),
         in_lookback=within_lookback(year_first_date("lapp_date"), as_of, lookback_days),
     )
+
+
+def application_edit_trail(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every attribute write: who changed what from which value, in which stage, and which stage came next."""
+    return trail.edit_trail(*read_tables(spark, input_dir, "lapp_meta", "process_turnaround"))

@@ -13,19 +13,30 @@ TOPUP_STATUSES = ("appraisal-topup", "topup-uncalled")
 UNROUTED_SQUAD = "digital"
 
 
+def type_squad(status: str) -> str:
+    """The squad that an application's status calls for, or null."""
+    return f"IF({has_label(status, *TOPUP_STATUSES)}, 'topup', NULL)"
+
+
+def scheme_squads(lookup_meta: DataFrame) -> DataFrame:
+    """The `object_id` of each scheme that has a squad of its own, and that squad as `by_scheme`."""
+    schemes = attribute_values(lookup_meta, {"by_scheme": Attribute("squad", coll_type="scheme")})
+    return schemes.where(f"NOT {is_blank('by_scheme')} AND NOT {has_label('by_scheme', UNROUTED_SQUAD)}")
+
+
+def city_squads(lookup_meta: DataFrame) -> DataFrame:
+    """The label of each `city` that has a squad, and that squad as `by_city`."""
+    squad = {"by_city": Attribute("squad", "loan_city", "term")}
+    cities = attribute_values(derive(lookup_meta, city=label("object_id")), squad, ["city"])
+    return cities.where(f"NOT {is_blank('by_city')}")
+
+
 def route_to_squads(lapp_meta: DataFrame, lookup_meta: DataFrame) -> DataFrame:
     """Every application's squad by its type, else its scheme, else its city, and which of these decided."""
     applications = every_object(lapp_meta, same_named("lapp_status", "req_scheme_id", "loan_city", coll_id="lapp"))
-    schemes = attribute_values(lookup_meta, {"by_scheme": Attribute("squad", coll_type="scheme")}).where(
-        f"NOT {is_blank('by_scheme')} AND NOT {has_label('by_scheme', UNROUTED_SQUAD)}"
-    )
-    cities = attribute_values(
-        derive(lookup_meta, city=label("object_id")), {"by_city": Attribute("squad", "loan_city", "term")}, ["city"]
-    ).where(f"NOT {is_blank('by_city')}")
-
-    routed = derive(applications, by_type=f"IF({has_label('lapp_status.value', *TOPUP_STATUSES)}, 'topup', NULL)")
-    routed = lookup(routed, schemes, {"object_id": "req_scheme_id.value"})
-    routed = lookup(routed, cities, {"city": label("loan_city.value")})
+    routed = derive(applications, by_type=type_squad("lapp_status.value"))
+    routed = lookup(routed, scheme_squads(lookup_meta), {"object_id": "req_scheme_id.value"})
+    routed = lookup(routed, city_squads(lookup_meta), {"city": label("loan_city.value")})
     return project(
         routed,
         lapp_id="object_id",

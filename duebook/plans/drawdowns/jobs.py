@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators.scope import Keys, Scope
 from duebook.plans.drawdowns import records
 from duebook.sources.extract import read_table
-from duebook.sources.warehouse import Warehouse
+from duebook.sources.warehouse import Release, Warehouse
 
 
 def drawdown_register(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def drawdown_dataset(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     scope = Scope.of(spark, loans, "sublan_id")
-    rows = records.full_records(scope.copy(warehouse.read("loan_entries"), "sublan_id"))
+    rows = records.full_records(scope.copy(Release(warehouse).read_by("loan_entries", "sublan_id"), "sublan_id"))
     if dry_run:
         return rows
     with warehouse.release() as release:

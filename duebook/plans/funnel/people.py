@@ -59,11 +59,12 @@ def identity_groups(lapp_meta: DataFrame, lead_meta: DataFrame) -> DataFrame:
 
     held = members.unpivot("node", list(identifiers), "kind", "value").where("value IS NOT NULL")
     shared = summarise(held, ["kind", "value"], hub="min(node)", holders="count(*)").where("holders > 1")
-    linked = materialise(connected_components(project(follow(held, shared, ["kind", "value"]), a="node", b="hub")))
+    links = project(follow(held, shared, ["kind", "value"], salted=True), a="node", b="hub")
+    linked = materialise(connected_components(links))
 
     groups = summarise(linked, ["component"], lowest="min(node)", size="count(*)")
     return project(
-        members.join(follow(linked, groups, ["component"]), "node", "left"),
+        members.join(follow(linked, groups, ["component"], salted=True), "node", "left"),
         "object_type",
         "object_id",
         group_id="coalesce(lowest, node)",

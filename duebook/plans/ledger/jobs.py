@@ -9,9 +9,9 @@ from duebook.operators import series
 from duebook.operators.merges import insert_missing
 from duebook.operators.scope import Keys, Scope
 from duebook.plans.changes.queue import changed_loans
-from duebook.plans.ledger import controls, repayments, restructuring, statements
+from duebook.plans.ledger import bounces, controls, reconciliation, repayments, restructuring, statements
 from duebook.session import side_by_side
-from duebook.sources.extract import check_schema, read_table
+from duebook.sources.extract import check_schema, read_table, read_tables
 from duebook.sources.scratch import materialise
 from duebook.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def instalments_left(
     """Publish the instalments of all or some `loans` with running totals, and return the unpaid ones."""
     scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        legs = repayments.repayment_legs(scope.narrow(release.read("loan_entries"), "sublan_id"))
+        legs = repayments.repayment_legs(scope.narrow(release.read_by("loan_entries", "sublan_id"), "sublan_id"))
         instalments = release.replace("instalment_totals", repayments.instalment_totals(legs), scope.keys)
         return release.replace("instalments_left", repayments.unpaid_instalments(instalments, legs), scope.keys)
 
@@ -58,7 +58,7 @@ def repayment_summary(
     """
     scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        entries = scope.narrow(release.read("loan_entries"), "sublan_id")
+        entries = scope.narrow(release.read_by("loan_entries", "sublan_id"), "sublan_id")
         legs = repayments.repayment_legs(entries)
         summary, *_ = side_by_side(
             spark,
@@ -78,7 +78,7 @@ def restructuring_pack(
     """
     scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        entries = scope.copy(release.read("loan_entries"), "sublan_id")
+        entries = scope.copy(release.read_by("loan_entries", "sublan_id"), "sublan_id")
         arrears = restructuring.current_arrears(entries, now.date())
         if loans is None:
             arrears = materialise(arrears.where(f"NOT is_closed AND dpd_days > {restructuring.DAYS_PAST_DUE}"))
@@ -121,3 +121,14 @@ def ledger_trial_balance(spark: SparkSession, input_dir: str, as_of: date = AS_O
 def backdated_restatements(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The month-end principal and receipts that back-dated postings changed after the month was over."""
     return controls.restated_month_ends(read_table(spark, input_dir, "loan_entries"), as_of)
+
+
+def bounce_recovery(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """For every failed direct debit, the loan's standing then, and what came in within 7, 30 and 90 days."""
+    return bounces.recoveries(read_table(spark, input_dir, "loan_entries"), as_of)
+
+
+def loan_source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reconcile the ledger with the loan terms: missing loans, differing sanctions and accounts, and broken links."""
+    names = ("loan_entries", "sublan", "sublan_collection", "lookup_meta", "lapp_meta")
+    return reconciliation.reconcile_loans(*read_tables(spark, input_dir, *names))

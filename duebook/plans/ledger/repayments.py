@@ -57,9 +57,8 @@ def _received(legs: DataFrame) -> DataFrame:
 
 
 def _with_shortfall(instalments: DataFrame, legs: DataFrame) -> DataFrame:
-    return derive(
-        lookup(instalments, _received(legs), ["sublan_id"]), shortfall="running_total - coalesce(received, 0)"
-    )
+    with_receipts = lookup(instalments, _received(legs), ["sublan_id"], salted=True)
+    return derive(with_receipts, shortfall="running_total - coalesce(received, 0)")
 
 
 def unpaid_instalments(instalments: DataFrame, legs: DataFrame) -> DataFrame:

@@ -26,12 +26,12 @@ def publish_monthly(
 
 
 def _terms(release: Release, scope: Scope) -> DataFrame:
-    return terms.all_terms(*map(release.read, terms.SOURCES), scope)
+    return terms.all_terms(*(release.read_by(name, key) for name, key in terms.SOURCES.items()), scope)
 
 
 def scoped_ledger(release: Release, scope: Scope) -> DataFrame:
     """The legs of the loans in scope, for several readers, with only the columns that the loan tables need."""
-    return scope.copy(release.read("loan_entries").select(*LEG_COLUMNS), "sublan_id")
+    return scope.copy(release.read_by("loan_entries", "sublan_id"), "sublan_id", LEG_COLUMNS)
 
 
 def loan_monthly_obs(

@@ -16,8 +16,13 @@ from duebook.operators.frames import derive, project
 from duebook.operators.joins import lookup
 from duebook.operators.scope import EVERYTHING, Scope
 
-# The tables that `all_terms` takes.
-SOURCES = ("sublan", "sublan_collection", "lookup_meta", "lapp_meta")
+# The tables that `all_terms` takes, each with the column by which it looks rows up.
+SOURCES = {
+    "sublan": "object_id",
+    "sublan_collection": "reference_id",
+    "lookup_meta": "object_id",
+    "lapp_meta": "object_id",
+}
 
 KIND = "IF(is_product, 'product', 'scheme')"
 

@@ -10,6 +10,7 @@ from duebook.operators.scope import EVERYTHING
 from duebook.plans.applications.publishing import ApplicationRebuild
 from duebook.plans.loans.jobs import publish_monthly
 from duebook.plans.monthend.reports import all_reports
+from duebook.plans.monthend.snapshot import read_snapshot, take_snapshot, track_records
 from duebook.plans.monthend.submission import bureau_records
 from duebook.session import side_by_side
 from duebook.sources.scratch import materialise
@@ -48,3 +49,20 @@ def bureau_submission(
         release.overwrite("bureau_submission", records.where("problem IS NULL").drop("problem"))
         release.overwrite("bureau_review", records.where("problem IS NOT NULL"))
     return records
+
+
+def loan_track_records(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    rebuild: bool = True,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Take a bucketed snapshot of the loan tables, and set each loan's position against its own past."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    if rebuild:
+        with warehouse.release() as release:
+            _publish_loans(release, as_of)
+    take_snapshot(warehouse, buckets)
+    return track_records(*read_snapshot(warehouse))

@@ -1,4 +1,4 @@
-"""Holding a lead archive against the live store."""
+"""Holding an archive of applications or leads against the live store."""
 
 from pyspark.sql import DataFrame
 
@@ -7,8 +7,12 @@ from duebook.operators.attributes import ITEM_FIELDS, every_object, same_named,
 from duebook.operators.frames import project, summarise
 from duebook.sources.scratch import materialise
 
+FINDINGS = ("state", "archived_items", "leftover_rows", "unsaved_rows")
+
 _STATES = {
-    "missing": "is_recorded IS NULL",
+    "missing": "is_stub IS NULL",
+    "unpurged": "is_stub AND row_count IS NOT NULL",
+    "purged": "is_stub",
     "unreadable": "archived_items IS NULL",
     "archive_only": "row_count IS NULL",
     "unmarked": "is_marked IS NOT TRUE",
@@ -16,21 +20,37 @@ _STATES = {
 }
 
 
+def may_stay(collection: str) -> str:
+    """True for the attribute rows that archiving leaves in the store: an object's id and its flag."""
+    return f"({has_label('coll_id', collection)} AND {has_label('meta_key', f'{collection}_id', 'is_archived')})"
+
+
 def reconcile_leads(archive: DataFrame, lead_meta: DataFrame) -> DataFrame:
-    """The state of each lead that is in the archive or marked as archived, with what it still has in the store.
+    """`reconcile` for leads, which are never purged."""
+    return reconcile(archive, lead_meta, "lead", is_stub="false")
+
 
-    Archiving leaves only a lead's id and flag, so all other rows are `leftover_rows`. Those of them that
-    no archived item equals are `unsaved_rows`: removing them would lose data.
+def reconcile_applications(archive: DataFrame, lapp_meta: DataFrame) -> DataFrame:
+    """`reconcile` for applications. A purge leaves a record of the stage `junk` without a payload."""
+    return reconcile(archive, lapp_meta, "lapp", is_stub=f"{has_label('lapp_stage', 'junk')} AND lapp_meta IS NULL")
+
+
+def reconcile(archive: DataFrame, meta: DataFrame, collection: str, is_stub: str) -> DataFrame:
+    """The `FINDINGS`, `live_rows` and `live_stage` of each `object_id` that is in the archive or marked as such.
+
+    The rows that should have gone are `leftover_rows`: all of a purged object's, and else all but its id and flag.
+    Those of them that no archived item equals are `unsaved_rows`: removing them would lose data.
     """
-    records = materialise(project(with_items(archive, "lead_meta"), "items", object_id="lead_id"))
-    leads = project(
-        every_object(lead_meta, same_named("is_archived", coll_id="lead")),
+    unpacked, stage = with_items(archive, f"{collection}_meta"), f"{collection}_stage"
+    records = materialise(project(unpacked, "items", object_id=f"{collection}_id", is_stub=f"({is_stub}) IS TRUE"))
+    objects = project(
+        every_object(meta, same_named("is_archived", stage, coll_id=collection)),
         "object_id",
         "row_count",
         is_marked=has_label("is_archived.value", "yes"),
+        live_stage=f"{stage}.value",
     )
-    may_stay = f"{has_label('coll_id', 'lead')} AND {has_label('meta_key', 'lead_id', 'is_archived')}"
-    live = project(lead_meta.where(f"NOT ({may_stay})"), "object_id", *ITEM_FIELDS, is_live="true")
+    live = project(meta.where(f"NOT {may_stay(collection)}"), "object_id", *ITEM_FIELDS, is_live="true")
     values = summarise(
         live.unionByName(project(records, "object_id", "inline(items)", is_live="false")),
         ["object_id", *(f"{label(name)} AS {name}" for name in ITEM_FIELDS[:-1]), "meta_value"],
@@ -40,11 +60,14 @@ def reconcile_leads(archive: DataFrame, lead_meta: DataFrame) -> DataFrame:
     leftovers = summarise(
         values, ["object_id"], leftover_rows="sum(live_rows)", unsaved_rows="sum(IF(is_unsaved, live_rows, 0))"
     )
-    recorded = project(records, "object_id", is_recorded="true", archived_items="bigint(array_size(items))")
-    audited = recorded.join(leads.join(leftovers, "object_id", "left"), "object_id", "full")
+    recorded = project(records, "object_id", "is_stub", archived_items="bigint(array_size(items))")
+    audited = recorded.join(objects.join(leftovers, "object_id", "left"), "object_id", "full")
     return project(
-        audited.where("is_recorded OR is_marked"),
-        lead_id="object_id",
+        audited.where("is_stub IS NOT NULL OR is_marked"),
+        "object_id",
+        "live_stage",
+        live_rows="coalesce(row_count, 0)",
         state=first_match(_STATES, otherwise="sound"),
-        **{name: f"coalesce({name}, 0)" for name in ("archived_items", "leftover_rows", "unsaved_rows")},
+        archived_items="coalesce(archived_items, 0)",
+        **{name: f"coalesce(IF(is_stub, row_count, {name}), 0)" for name in ("leftover_rows", "unsaved_rows")},
     )

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from duebook.clock import NOW
 from duebook.operators.attributes import unpack_attributes, with_items
 from duebook.operators.scope import Keys, Scope
-from duebook.plans.retention import archive, audit, marketing, orphans, policy, revisions
-from duebook.sources.scratch import materialise
+from duebook.plans.retention import archive, audit, erasure, marketing, orphans, policy, revisions
+from duebook.sources.scratch import materialise, removing_steps
 from duebook.sources.warehouse import Warehouse
 
-PRIOR_ARCHIVE = "prior_lead_archive"
+# The archives that came with the extract.
+PRIOR_LEADS, PRIOR_APPLICATIONS = "prior_lead_archive", "prior_lapp_archive"
 
 
 def _apply(warehouse: Warehouse, rule: policy.Rule, now: datetime, limit: int | None) -> DataFrame:
-    with warehouse.release() as release:
+    with removing_steps(warehouse.spark), warehouse.release() as release:
         archive.retire_applications(release, [rule], now, limit)
     records = release.read("lapp_archive")
     return records.where(records.lapp_stage == rule.stage)
@@ -71,7 +72,7 @@ def application_retention_run(
 ) -> DataFrame:
     """Apply the rules for rejected, junk and incomplete applications at once, and return the store that remains."""
     rules = [policy.rejected_rule(now), policy.junk_rule(now), policy.incomplete_rule(now)]
-    with Warehouse(spark, input_dir, output_dir).release() as release:
+    with removing_steps(spark), Warehouse(spark, input_dir, output_dir).release() as release:
         archive.retire_applications(release, rules, now)
     return release.read("lapp_meta").drop("updated_by")
 
@@ -100,7 +101,7 @@ def archive_leads(
     limit: int | None = None,
 ) -> DataFrame:
     """Pack old leads into their JSON archive, and publish the lead table with them marked as archived."""
-    with Warehouse(spark, input_dir, output_dir).release() as release:
+    with removing_steps(spark), Warehouse(spark, input_dir, output_dir).release() as release:
         archive.retire_leads(release, cutoff, now, limit)
     return release.read("lead_archive")
 
@@ -113,7 +114,7 @@ def lead_dataset(
     cutoff: date = policy.LEAD_CUTOFF,
 ) -> DataFrame:
     """Archive old leads, and return the lead table: every lead's date, newest stamp and archived flag."""
-    with Warehouse(spark, input_dir, output_dir).release() as release:
+    with removing_steps(spark), Warehouse(spark, input_dir, output_dir).release() as release:
         archive.retire_leads(release, cutoff, now)
     return release.read("lead_dataset")
 
@@ -128,7 +129,7 @@ def restore_archived_applications(
 
 
 def restore_archived_leads(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, leads: Keys = None, table: str = PRIOR_ARCHIVE
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, leads: Keys = None, table: str = PRIOR_LEADS
 ) -> DataFrame:
     """Read a lead archive back into attribute rows, and set unreadable records aside in `lead_archive_review`.
 
@@ -143,11 +144,41 @@ def restore_archived_leads(
 
 
 def lead_archive_audit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = PRIOR_ARCHIVE
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = PRIOR_LEADS
 ) -> DataFrame:
     """Reconcile a lead archive with the live store: lost or unreadable records, and data that should have gone."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return audit.reconcile_leads(warehouse.read(table), warehouse.read("lead_meta"))
+    audited = audit.reconcile_leads(warehouse.read(table), warehouse.read("lead_meta"))
+    return audited.selectExpr("object_id AS lead_id", *audit.FINDINGS)
+
+
+def application_archive_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = PRIOR_APPLICATIONS
+) -> DataFrame:
+    """Reconcile an application archive with the live store: lost records, unfinished purges and leftover data.
+
+    `table` is the archive that came with the extract, or else `lapp_archive`, which the retention jobs write.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    audited = audit.reconcile_applications(warehouse.read(table), warehouse.read("lapp_meta"))
+    return audited.selectExpr("object_id AS lapp_id", *audit.FINDINGS)
+
+
+def erase_retention_leftovers(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    now: datetime = NOW,
+    table: str = PRIOR_APPLICATIONS,
+) -> DataFrame:
+    """Erase the live attributes of purged and safely archived applications, and hold doubtful ones for review.
+
+    The store is left without any hidden rows. If earlier jobs wrote it to the same `output_dir`, their folders are
+    listed in `folders_to_delete`: duebook deletes nothing that another run has written, so the erasure is complete
+    only once you have. Returns what was done to each application that `application_archive_audit` reports.
+    """
+    with removing_steps(spark), Warehouse(spark, input_dir, output_dir).release() as release:
+        return erasure.erase_leftovers(release, release.read(table), now)
 
 
 def sweep_orphan_applications(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -174,8 +205,4 @@ def expire_marketing_tables(
 ) -> DataFrame:
     """Publish the names of expired marketing tables and the registry without them. Nothing is dropped here."""
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        lookup_meta = release.read("lookup_meta")
-        tables = marketing.registered_tables(lookup_meta, now)
-        expired = release.upsert("expired_tables", tables.where("expired").select("table_name"), ["table_name"])
-        release.overwrite("lookup_meta", marketing.deregister(lookup_meta, expired))
-    return tables
+        return marketing.expire(release, now)

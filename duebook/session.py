@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 # leaves the projections of the wide tables in the bytecode interpreter, several times slower.
 PLAN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# By default Spark starts a task for every folder that it lists, which for a sharded table costs more than the listing.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_LISTING_TASKS = 32
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -37,8 +41,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> None:
-    """Apply each of `PLAN_SETTINGS` that the session has not set itself."""
-    for name, value in PLAN_SETTINGS.items():
+    """Apply each of `PLAN_SETTINGS` that the session has not set itself, and likewise a listing task per core."""
+    listing = {_LISTING_TASKS: str(max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS))}
+    for name, value in (PLAN_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

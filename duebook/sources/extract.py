@@ -1,12 +1,14 @@
 """An extract is a folder with one `<table>.parquet`, a file or a folder of files, per source table."""
 
-from collections.abc import Collection
+from collections.abc import Set
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from duebook.functions.text import is_among
 from duebook.session import tune
-from duebook.sources.files import escape_glob
+from duebook.sources.files import FILE_PATH, Files, escape_glob, listed_files, without_scheme
 from duebook.sources.schemas import SCHEMAS
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
@@ -33,14 +35,34 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return [read_table(spark, input_dir, name) for name in names]
 
 
-def read_files(spark: SparkSession, input_dir: str, name: str, files: Collection[str]) -> DataFrame:
-    """Some files of a source table, named as `Files.fingerprints` names them."""
-    if not files:
-        return read_table(spark, input_dir, name).limit(0)
-    tune(spark)
-    folder = table_path(input_dir, name)
-    reader = spark.read.schema(SCHEMAS[name]).options(**({} if "" in files else {"basePath": folder}))
-    return reader.parquet(*(escape_glob(folder + file) for file in files))
+class Delivered:
+    """A source table's `rows` in the files that it had when this was made. Spark lists them once, as for any read."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, name: str):
+        self.path = table_path(input_dir, name)
+        self.rows = read_table(spark, input_dir, name)
+
+    @cached_property
+    def files(self) -> dict[str, tuple[int, int]]:
+        """The size and modification time of each file, by the rest of its path."""
+        return {path.removeprefix(self._root): stamp for path, stamp in listed_files(self.rows).items()}
+
+    @property
+    def size(self) -> int:
+        """The bytes in all files."""
+        return sum(size for size, _ in self.files.values())
+
+    def only(self, files: Set[str]) -> DataFrame:
+        """The rows of some of the `files`. Spark applies a filter on file names while it plans, and opens no others."""
+        others = self.files.keys() - files
+        if not others:
+            return self.rows
+        is_named = is_among(FILE_PATH, sorted(self._root + file for file in min(files, others, key=len)))
+        return self.rows.where(is_named if len(files) <= len(others) else f"NOT {is_named}")
+
+    @cached_property
+    def _root(self) -> str:
+        return without_scheme(Files(self.rows.sparkSession).qualified(self.path))
 
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,10 +1,15 @@
 """Small files on whatever file system the cluster uses, through Hadoop's `FileSystem`."""
 
 import re
-from collections.abc import Iterator
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SCHEME = "^[^:/]+:(//[^/]*)?"
+_FILE_STATUS = re.compile(r"path=(.*?); isDirectory=false; length=(\d+);.*? modification_time=(-?\d+)", re.DOTALL)
+
+# In a scan of files, the path of each row's file as `listed_files` gives it.
+FILE_PATH = f"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '{_SCHEME}', '')"
 
 
 def escape_glob(path: str) -> str:
@@ -12,6 +17,24 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def without_scheme(path: str) -> str:
+    """A path without the scheme and the authority of its file system."""
+    return re.sub(_SCHEME, "", path)
+
+
+def listed_files(scan: DataFrame) -> dict[str, tuple[int, int]]:
+    """The size and modification time of each file that `spark.read` has found for a DataFrame.
+
+    They come from Spark's own listing, so they are exactly the files that it will scan. All are fetched as one
+    text, because a call into the JVM for each would take a hundred times as long as the listing did.
+    """
+    statuses = scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+    found = _FILE_STATUS.findall(statuses.mkString("\n"))
+    if len(found) != statuses.size():
+        raise RuntimeError(f"Could read only {len(found)} of the {statuses.size()} entries of a file listing")
+    return {without_scheme(path): (int(size), int(time)) for path, size, time in found}
+
+
 class Files:
     """The few file operations that Spark's readers and writers don't offer."""
 
@@ -57,21 +80,12 @@ class Files:
         system, located = self._locate(path)
         system.delete(located, True)
 
-    def size(self, path: str) -> int:
-        """The bytes in all files under a path."""
+    def qualified(self, path: str) -> str:
+        """The absolute path, with the scheme of its file system."""
         system, located = self._locate(path)
-        return system.getContentSummary(located).getLength()
+        return system.makeQualified(located).toString()
 
-    def fingerprints(self, path: str) -> dict[str, str]:
-        """Each data file at or under `path`, by the rest of its path, with text that changes when it is rewritten."""
+    def children(self, path: str) -> list[str]:
+        """The names in a folder; none if there is no such folder."""
         system, located = self._locate(path)
-
-        def walk(status, name: str) -> Iterator[tuple[str, str]]:
-            if status.isFile():
-                yield name, f"{status.getLen()} bytes at {status.getModificationTime()}"
-                return
-            for child in system.listStatus(status.getPath()):
-                if not (child_name := child.getPath().getName()).startswith(("_", ".")):
-                    yield from walk(child, f"{name}/{child_name}")
-
-        return dict(walk(system.getFileStatus(located), ""))
+        return [child.getPath().getName() for child in system.listStatus(located)] if system.exists(located) else []

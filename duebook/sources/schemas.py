@@ -45,10 +45,11 @@ SCHEMAS = {
         archive_id BIGINT, lead_id STRING, lead_date DATE, stamp TIMESTAMP_NTZ, lead_meta STRING, is_lead_meta INT,
         lead_meta_deleted INT
     """,
+    "prior_lapp_archive": """
+        lapp_id STRING, archive_id BIGINT, lapp_date DATE, stamp TIMESTAMP_NTZ, lapp_stage STRING, lapp_meta STRING,
+        is_lapp_meta INT, lapp_meta_deleted INT
+    """,
 }
 
-# The source tables that jobs change.
-CHANGEABLE = ("lapp_meta", "lead_meta", "lookup_meta", "callcenter_queue", "data_changes")
-
 # The published tables that are stored in a folder per month, so that reading one month scans no other.
 PARTITION_COLUMNS = {"loan_monthly_obs": ["obs_month"], "loan_daily_obs": ["obs_month"]}

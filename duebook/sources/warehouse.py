@@ -4,9 +4,11 @@ A job writes new folders and never touches old ones. It then adds one small JSON
 `_releases/`, which lists the folders that make up each table. Readers follow the newest such file,
 so a job that stops half way has changed nothing and can simply be run again.
 
-Changing some keys of a table writes a *patch*: only those keys and their new rows. To keep reading
-cheap, many small patches are merged into one. Once the patches, the new one included, come to a good
-part of the table, the older rows that are still visible are written again, and no keys are kept.
+Changing some keys of a table writes a *patch*: only those keys and their new rows, and nothing if there are
+none. To keep reading cheap, many small patches are merged into one. Once the patches, the new one included,
+come to a good part of the table, or their keys are too many to broadcast, the older rows that are still
+visible are written again, and no keys are kept. So are they after a patch by other columns than the last
+one's: all jobs that change a table use the same key.
 """
 
 import json
@@ -17,37 +19,48 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from duebook.operators.frames import summarise
+from duebook.operators.frames import quoted, summarise
 from duebook.operators.joins import lookup
 from duebook.operators.merges import replace_by_key
-from duebook.sources.extract import read_files, read_table, table_path
+from duebook.sources.extract import Delivered
 from duebook.sources.files import Files
-from duebook.sources.schemas import CHANGEABLE, PARTITION_COLUMNS, SCHEMAS
+from duebook.sources.schemas import PARTITION_COLUMNS, SCHEMAS
 from duebook.sources.scratch import scratch_path
+from duebook.sources.shards import SHARD, SHARDED_TABLES, Shards
 
 MAX_PATCHES = 30
 MAX_PATCH_SHARE = 0.5
+MAX_REPLACED_KEYS = 1_000_000
+
+# The tables that start as a table of the extract and grow with it, each with that table.
+_SOURCES = {name: name for name in SCHEMAS} | {name: source for name, (source, _) in SHARDED_TABLES.items()}
 
 
 class SourceRewritten(RuntimeError):
-    """Files of a source table have changed or gone since a job published changes to their rows."""
+    """Files of a source table have changed or gone since a job published their rows."""
 
 
 @dataclass
 class _Table:
     """The folders of a table, oldest first. Rows are hidden by a later `replaced` folder that holds their key.
 
-    The folders after the first `base` are patches. A source table `covers` some of the extract's files.
+    The folders after the first `base` are patches. A source table names the list of the extract's files
+    that it `covers`. The base's rows are counted when the first patch needs to know.
     """
 
     schema: dict
-    covers: dict[str, str]
     rows: list[str]
+    covers: str | None = None
+    shards: int | None = None
     base: int = 1
     replaced: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    base_rows: int | None = None
+    patch_rows: int = 0
+    replaced_keys: int = 0
 
 
 class Warehouse:
@@ -73,11 +86,11 @@ class Warehouse:
         return Release(self).positions.get(job)
 
     def start_afresh(self, name: str) -> None:
-        """Give up the published changes to a source table, and read it from the extract again."""
+        """Give up the published changes to a source table and its shards, and read it from the extract again."""
         if name not in SCHEMAS:
             raise LookupError(f"{name} is not a source table")
         with self.release() as release:
-            release.forget(name)
+            release.forget(*(table for table, source in _SOURCES.items() if source == name))
 
     @contextmanager
     def release(self, job: str | None = None, position: str | None = None) -> Iterator["Release"]:
@@ -98,7 +111,8 @@ class Release:
         self._number = self._latest_number()
         state = json.loads(warehouse.files.read_text(self._listing(self._number))) if self._number else {}
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
-        self._listings: dict[str, dict[str, str]] = {}
+        self._delivered: dict[str, Delivered] = {}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
         self.positions: dict[str, str | None] = state.get("positions", {})
 
     def find(self, name: str) -> DataFrame | None:
@@ -106,9 +120,7 @@ class Release:
         if table := self._tables.get(name):
             rows, arrivals = self._visible_rows(name, table, table.rows), self._arrivals(name, table)
             return rows if arrivals is None else rows.unionByName(arrivals)
-        if name in CHANGEABLE:
-            return read_files(self.spark, self._warehouse.input_dir, name, self._source_files(name))
-        return read_table(self.spark, self._warehouse.input_dir, name) if name in SCHEMAS else None
+        return self.delivered(name).rows if name in _SOURCES else None
 
     def read(self, name: str) -> DataFrame:
         """A table that must exist."""
@@ -117,11 +129,40 @@ class Release:
             raise LookupError(f"{name} has not been published in {self._warehouse.output_dir}")
         return rows
 
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Like all writes, this returns `rows`, cheap to read again."""
-        version = self._next_version(name)
-        written = self._write(name, "rows", version, rows)
-        self._tables[name] = _Table(written.schema.jsonValue(), self._source_files(name), [version])
+    def read_by(self, source: str, column: str) -> DataFrame:
+        """A source table for a `Scope` to narrow. If it is sharded by `column`, it has a `shard`, which that drops."""
+        name = next((name for name, layout in SHARDED_TABLES.items() if layout == (source, column)), None)
+        if (shards := self.shards(name)) is None:
+            return self.read(source)
+        table = self._tables[name]
+        rows, arrivals = self._visible_rows(name, table, table.rows, SHARD), self._arrivals(name, table)
+        return shards.declare(rows if arrivals is None else rows.unionByName(shards.assign(arrivals)))
+
+    def delivered(self, name: str) -> Delivered:
+        """A source table's files in the extract, as they were when this release first looked."""
+        source = _SOURCES[name]
+        if source not in self._delivered:
+            self._delivered.setdefault(source, Delivered(self.spark, self._warehouse.input_dir, source))
+        return self._delivered[source]
+
+    def shards(self, name: str | None) -> Shards | None:
+        """How a table is sharded, if it is."""
+        table = self._tables.get(name)
+        return Shards(SHARDED_TABLES[name][1], table.shards) if table and table.shards else None
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders with rows of a table that it doesn't consist of: older versions, and writes of stopped jobs."""
+        current = self._tables[name].rows if name in self._tables else []
+        parent = posixpath.dirname(self._folder(name, "rows", ""))
+        folders = {f"{parent}/{child}" for child in self._warehouse.files.children(parent)}
+        return sorted(folders - {self._folder(name, "rows", version) for version in current})
+
+    def overwrite(self, name: str, rows: DataFrame, shards: Shards | None = None) -> DataFrame:
+        """Make `rows` the whole table, in new `shards` or as before. Like all writes, this returns them as stored."""
+        version, shards = self._next_version(name), shards or self.shards(name)
+        written = self._write(name, "rows", version, rows, shards)
+        covers = self._record_files(name, version) if name in _SOURCES else None
+        self._tables[name] = _Table(written.schema.jsonValue(), [version], covers, shards and shards.count)
         return written
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -138,12 +179,23 @@ class Release:
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove all rows that match the distinct `keys`, if there is such a table."""
-        if name in SCHEMAS or name in self._tables:
+        if name in _SOURCES or name in self._tables:
             self._change(name, None, keys)
 
-    def forget(self, name: str) -> None:
-        """Leave a table out of this and later releases. Its folders stay."""
-        self._tables.pop(name, None)
+    def take_in(self, name: str) -> None:
+        """Copy the rows that the extract has gained into a published source table."""
+        self._copy_arrivals(name, self._tables[name])
+        self._merge_patches(name, self._tables[name])
+
+    def compact(self, name: str) -> None:
+        """Write a table again if its folders hold rows that have been replaced or deleted."""
+        if name in self._tables and self._tables[name].replaced:
+            self.overwrite(name, self.read(name))
+
+    def forget(self, *names: str) -> None:
+        """Leave tables out of this and later releases. Their folders stay."""
+        for name in names:
+            self._tables.pop(name, None)
 
     def publish(self) -> None:
         """Show the writes to readers. Raises `FileExistsError` if another job has published meanwhile."""
@@ -152,106 +204,133 @@ class Release:
 
     def _change(self, name: str, rows: DataFrame | None, keys: DataFrame | list[str] | None) -> DataFrame | None:
         table = self._tables.get(name)
-        if table is None and name not in SCHEMAS:
+        if table is None and name not in _SOURCES:
             return self.overwrite(name, rows)
-        if table and (arrivals := self._arrivals(name, table)) is not None:
-            table.rows.append(self._next_version(name))
-            self._write(name, "rows", table.rows[-1], arrivals)
-            table.covers = self._source_files(name)
-
-        version = self._next_version(name)
-        added = [] if rows is None else [version]
+        # One version stays free for the extract's new files, whose rows the patch must be able to hide.
+        version, row_count, key_count = self._next_version(name, skip=1), 0, 0
         if rows is not None:
             rows = self._write(name, "rows", version, rows)
+            row_count = rows.count()
         if isinstance(keys, list):
-            keys = rows.select(*keys).distinct()
-        if table is None or not self._takes_patch(name, table, added, keys):
-            self.overwrite(name, self._survivors(name, keys))
-            self._tables[name].rows += added
-            self._tables[name].base += len(added)
+            keys = rows.select(*keys).distinct() if row_count else None
+        if keys is not None:
+            keys = self._write(name, "replaced", version, keys)
+            key_count = keys.count()
+        if not row_count + key_count:
             return rows
 
-        table.rows += added
-        if keys is not None:
-            self._write(name, "replaced", version, keys)
-            table.replaced.append(version)
-            table.key = keys.columns
-        if len({*table.rows[table.base :], *table.replaced}) > MAX_PATCHES:
+        added, keys = [version] if row_count else [], keys if key_count else None
+        if table and (keys is None or self._takes_patch(name, table, row_count, key_count, keys.columns)):
+            self._copy_arrivals(name, table)
+            table.rows += added
+            table.patch_rows += row_count
+            if keys is not None:
+                table.replaced.append(version)
+                table.replaced_keys += key_count
+                table.key = keys.columns
             self._merge_patches(name, table)
+        else:
+            self.overwrite(name, self._survivors(name, keys))
+            self._tables[name].rows += added
+            self._tables[name].base += len(added)
         return rows
 
-    def _takes_patch(self, name: str, table: _Table, added: list[str], keys: DataFrame | None) -> bool:
-        def size(kind: str, versions: list[str]) -> int:
-            return sum(self._warehouse.files.size(self._folder(name, kind, version)) for version in versions)
+    def _takes_patch(self, name: str, table: _Table, row_count: int, key_count: int, key: list[str]) -> bool:
+        all_keys = table.replaced_keys + key_count
+        is_small = max(table.patch_rows + row_count, all_keys) < self._patch_limit(name, table)
+        return table.key in ([], key) and is_small and all_keys <= MAX_REPLACED_KEYS
 
-        patches = size("rows", table.rows[table.base :] + added) + size("replaced", table.replaced)
-        same_key = keys is None or not table.key or table.key == keys.columns
-        return same_key and patches < size("rows", table.rows[: table.base]) * MAX_PATCH_SHARE
+    def _patch_limit(self, name: str, table: _Table) -> float:
+        if table.base_rows is None:
+            table.base_rows = self._scan(name, "rows", table.rows[: table.base]).count()
+        return table.base_rows * MAX_PATCH_SHARE
 
     def _survivors(self, name: str, keys: DataFrame | None) -> DataFrame:
         """The rows that `keys` leave. If a rebuild leaves none, the key columns alone are read to find that out."""
         rows = replace_by_key(self.read(name), None, keys)
-        return rows.limit(0) if name not in SCHEMAS and rows.isEmpty() else rows
+        return rows.limit(0) if name not in _SOURCES and rows.isEmpty() else rows
 
     def _merge_patches(self, name: str, table: _Table) -> None:
+        if len({*table.rows[table.base :], *table.replaced}) <= MAX_PATCHES:
+            return
         version = self._next_version(name)
         if patches := table.rows[table.base :]:
-            self._write(name, "rows", version, self._visible_rows(name, table, patches).hint("rebalance"))
-            table.rows[table.base :] = [version]
+            rows = self._write(name, "rows", version, self._visible_rows(name, table, patches).hint("rebalance"))
+            table.rows[table.base :], table.patch_rows = [version], rows.count()
         if table.replaced:
-            self._write(name, "replaced", version, self._replacements(name, table).select(*table.key))
-            table.replaced = [version]
-
-    def _visible_rows(self, name: str, table: _Table, versions: list[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan(name, "rows", versions, schema.fields)
+            keys = self._write(name, "replaced", version, self._replacements(name, table).select(*table.key))
+            table.replaced, table.replaced_keys = [version], keys.count()
+        elif table.patch_rows >= self._patch_limit(name, table):
+            # Nothing is hidden in a table that only grows, so its base is never written again.
+            table.base, table.base_rows, table.patch_rows = len(table.rows), table.base_rows + table.patch_rows, 0
+
+    def _copy_arrivals(self, name: str, table: _Table) -> None:
+        if (arrivals := self._arrivals(name, table)) is not None:
+            version = self._next_version(name)
+            table.patch_rows += self._write(name, "rows", version, arrivals).count()
+            table.rows.append(version)
+            table.covers = self._record_files(name, version)
+
+    def _visible_rows(self, name: str, table: _Table, versions: list[str], *more_columns: str) -> DataFrame:
+        rows = self._scan(name, "rows", versions)
         if table.replaced:
-            rows = lookup(rows, self._replacements(name, table), table.key)
+            # There are at most MAX_REPLACED_KEYS, so reading never shuffles the table.
+            rows = lookup(rows, F.broadcast(self._replacements(name, table)), table.key)
             rows = rows.where("replaced_in IS NULL OR written_in >= replaced_in")
-        return _in_order(rows, schema.names)
+        return _in_order(rows, [*StructType.fromJson(table.schema).names, *more_columns])
 
     def _replacements(self, name: str, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        keys = self._scan(name, "replaced", table.replaced, [schema[column] for column in table.key])
-        return summarise(keys, table.key, replaced_in="max(written_in)")
+        return summarise(self._scan(name, "replaced", table.replaced), table.key, replaced_in="max(written_in)")
 
     def _arrivals(self, name: str, table: _Table) -> DataFrame | None:
         """The rows of the source files that a published table doesn't cover, or None if it covers all."""
-        present = self._source_files(name)
-        if changed := [file for file, fingerprint in table.covers.items() if present.get(file) != fingerprint]:
+        if table.covers is None:
+            return None
+        delivered = self.delivered(name)
+        covered = json.loads(self._warehouse.files.read_text(self._file_list(name, table.covers)))
+        if changed := [file for file, stamp in covered.items() if delivered.files.get(file) != tuple(stamp)]:
             raise SourceRewritten(
-                f"{table_path(self._warehouse.input_dir, name)}{changed[0]} has changed or gone. Deliver new rows "
-                f"in new files, or give up the published changes to {name} with the job start_afresh."
+                f"{delivered.path}{changed[0]} has changed or gone. Deliver new rows in new files, "
+                f"or give up the published state of {_SOURCES[name]} with the job start_afresh."
             )
-        new = sorted(present.keys() - table.covers.keys())
-        return read_files(self.spark, self._warehouse.input_dir, name, new) if new else None
+        new = delivered.files.keys() - covered.keys()
+        return delivered.only(new) if new else None
 
-    def _source_files(self, name: str) -> dict[str, str]:
-        """The files that a source table had when this release first looked; none for any other table."""
-        if name in SCHEMAS and name not in self._listings:
-            listing = self._warehouse.files.fingerprints(table_path(self._warehouse.input_dir, name))
-            self._listings.setdefault(name, listing)
-        return self._listings.get(name, {})
+    def _record_files(self, name: str, version: str) -> str:
+        self._warehouse.files.create_text(self._file_list(name, version), json.dumps(self.delivered(name).files))
+        return version
 
-    def _next_version(self, name: str) -> str:
+    def _next_version(self, name: str, skip: int = 0) -> str:
         """A folder name that sorts after the table's others and that no stopped run has used."""
         table = self._tables.get(name)
         last = int(max(table.rows + table.replaced).split("-")[0]) if table else 0
-        return f"{last + 1:09d}-{uuid4().hex[:12]}"
+        return f"{last + 1 + skip:09d}-{uuid4().hex[:12]}"
 
     def _folder(self, name: str, kind: str, version: str) -> str:
         return f"{self._warehouse.output_dir}/{name}/{kind}/written_in={version}"
 
-    def _write(self, name: str, kind: str, version: str, df: DataFrame) -> DataFrame:
-        folder = self._folder(name, kind, version)
-        df.write.parquet(folder, partitionBy=PARTITION_COLUMNS.get(name) if kind == "rows" else None)
-        return _in_order(self.spark.read.schema(df.schema).parquet(folder), df.columns)
+    def _file_list(self, name: str, version: str) -> str:
+        return f"{self._warehouse.output_dir}/{name}/covers/{version}.json"
 
-    def _scan(self, name: str, kind: str, versions: list[str], columns: list[StructField]) -> DataFrame:
-        """Several folders in one scan, with each row's version as `written_in`."""
-        folders = [self._folder(name, kind, version) for version in versions]
-        reader = self.spark.read.schema(StructType([*columns, StructField("written_in", StringType())]))
-        return reader.option("basePath", posixpath.dirname(folders[0])).parquet(*folders)
+    def _write(self, name: str, kind: str, version: str, df: DataFrame, shards: Shards | None = None) -> DataFrame:
+        stored, partition_columns = df, PARTITION_COLUMNS.get(name) if kind == "rows" else None
+        if kind == "rows" and (shards := shards or self.shards(name)):
+            stored, partition_columns = shards.arrange(df), [SHARD]
+        folder = self._folder(name, kind, version)
+        stored.write.parquet(folder, partitionBy=partition_columns)
+        return _in_order(self.spark.read.schema(stored.schema).parquet(folder), df.columns)
+
+    def _scan(self, name: str, kind: str, versions: list[str]) -> DataFrame:
+        """Several folders in one scan, with each row's version as `written_in`. Spark lists them once per release."""
+        folders = tuple(self._folder(name, kind, version) for version in versions)
+        if folders not in self._scans:
+            table = self._tables[name]
+            schema = StructType.fromJson(table.schema)
+            shard = [StructField(SHARD, IntegerType())] if table.shards else []
+            columns = [*schema, *shard] if kind == "rows" else [schema[column] for column in table.key]
+            reader = self.spark.read.schema(StructType([*columns, StructField("written_in", StringType())]))
+            self._scans[folders] = reader.option("basePath", posixpath.dirname(folders[0])).parquet(*folders)
+        return self._scans[folders]
 
     def _listing(self, number: int) -> str:
         return f"{self._warehouse.output_dir}/_releases/{number:09d}.json"
@@ -269,4 +348,4 @@ class Release:
 
 def _in_order(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Spark reads partition columns last."""
-    return rows.selectExpr(*(f"`{name}`" for name in columns))
+    return rows.selectExpr(*map(quoted, columns))

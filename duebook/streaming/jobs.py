@@ -23,6 +23,7 @@ from duebook.plans.changes import posts, queue
 from duebook.sources.extract import read_table, stream_table
 from duebook.sources.warehouse import Release, Warehouse
 from duebook.streaming import summaries
+from duebook.streaming.backlog import work_off_backlog
 from duebook.streaming.refresh import APPLICATIONS, LOANS, TARGETS, refresh
 from duebook.streaming.sink import drain
 
@@ -96,10 +97,17 @@ def drain_change_queue(
     output_dir: str | None = None,
     now: datetime = NOW,
     files_per_batch: int | None = None,
+    keys_per_batch: int | None = None,
 ) -> DataFrame:
-    """Rebuild every queued loan and application, take them off the queue, and say what became of each key."""
+    """Rebuild every queued loan and application, take them off the queue, and say what became of each key.
+
+    A batch is some of the queue's files or, with `keys_per_batch`, at most so many keys of one type, oldest first.
+    """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    refresh(warehouse, list(TARGETS), now, files_per_batch)
+    if keys_per_batch is None:
+        refresh(warehouse, list(TARGETS), now, files_per_batch)
+    else:
+        work_off_backlog(warehouse, now, keys_per_batch)
     published = (
         project(warehouse.read(table), object_type=literal(object_type), object_id=key)
         for object_type, (key, tables) in TARGETS.items()

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseTransparentHugePages",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -9,6 +9,7 @@ from decimal import Decimal
 from random import Random
 
 from duebook.clock import AS_OF
+from duebook.operators.attributes import ITEM_FIELDS
 from duebook.plans.applications.fields import PERSONAL_FIELDS, TEXT_FIELDS, typed_fields
 
 LOANS = [*(f"L{number}" for number in range(40)), "l1", "L1 ", "", "lanx", "Ü'\\"]
@@ -285,13 +286,27 @@ def _posts(dice: _Dice) -> list[dict]:
     return numbered + dice.sample(numbered, 80)
 
 
+def _prior_archive(dice: _Dice, store: list[dict]) -> list[dict]:
+    def payload(key: str) -> str | None:
+        items = [{name: row[name] for name in ITEM_FIELDS} for row in store if row["object_id"] == key]
+        relabelled = json.dumps([item | {"meta_key": item["meta_key"].upper()} for item in items])
+        whole, outdated = json.dumps(items), json.dumps(items[:-9])
+        return dice.choice([whole, whole, relabelled, outdated, whole[:-3], "[]", "{}", "[1]", None, None])
+
+    keys = [*dice.sample(APPLICATIONS, 150), *(f"gone{number}" for number in range(20))]
+    return [
+        {"lapp_id": key, "lapp_stage": dice.value(["junk", "JUNK ", "rejected"]), "lapp_meta": payload(key)}
+        for key in keys
+    ]
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every source table."""
     dice = _Dice(seed)
     contacts = [("lapp", key) for key in APPLICATIONS] + [("lead", key) for key in LEADS]
     debts = ["Housing Loan", "Microfinance – Housing Loan", "Microfinance - Housing Loan", "CREDIT CARD ", "Gold Loan"]
     queued = [("sublan", key) for key in [*LOANS, "lan ", "unknown"]] + contacts + [("lapp", "unknown"), ("LAPP", "A1")]
-    return {
+    tables = {
         "loan_entries": _ledger(dice),
         "sublan": _loan_terms(dice),
         "sublan_collection": _filed(dice),
@@ -323,3 +338,4 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "post_changes": _posts(dice),
     }
+    return tables | {"prior_lapp_archive": _prior_archive(dice, tables["lapp_meta"])}

@@ -1,4 +1,6 @@
+import json
 from datetime import datetime, time, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -150,6 +152,65 @@ def test_an_earlier_archive_is_restored_and_audited(spark, extract, output_dir):
     ]
 
 
+def unfinished_runs(extract) -> None:
+    """An application in each state that an interrupted archiving or purge can leave."""
+    saved = json.dumps([{"coll_id": "LAPP", "coll_type": "form", "meta_key": "name", "meta_value": "Made Up"}])
+    cases = {
+        "trash": ("Junk ", None, {"lapp_stage": "junk", "name": "Made Up"}),
+        "revived": ("junk", None, {"lapp_stage": "cpv"}),
+        "purged": ("junk", None, None),
+        "left": ("rejected", saved, {"is_archived": "yes", "name": "Made Up"}),
+        "unmarked": ("junk", saved, {"is_archived": "no", "name": "Made Up"}),
+        "edited": ("rejected", saved, {"is_archived": "yes", "name": "Renamed"}),
+        "cut off": ("rejected", saved[:-9], {"is_archived": "yes", "name": "Other"}),
+        "sound": (None, "[]", {"is_archived": "yes"}),
+        "gone": (None, saved, None),
+    }
+    for key, (stage, payload, live) in cases.items():
+        record = {"lapp_id": key, "lapp_stage": stage, "lapp_meta": payload}
+        extract.add(prior_lapp_archive=[record], lapp_meta=application(key, **live) if live else [])
+    extract.add(lapp_meta=application("lost", is_archived="yes") + attributes("left", "lapp", name="Made Up"))
+
+
+def test_leftovers_are_erased_only_where_nothing_is_lost(warehouse, extract):
+    unfinished_runs(extract)
+    audited = rows(jobs.application_archive_audit(*folders(warehouse)))
+    erased = rows(jobs.erase_retention_leftovers(*folders(warehouse)))
+    assert [finding + outcome[1:] for finding, outcome in zip(audited, erased, strict=True)] == [
+        ("cut off", "unreadable", 0, 1, 1, "held", 0, 3),
+        ("edited", "leftovers", 1, 1, 1, "held", 0, 3),
+        ("gone", "archive_only", 1, 0, 0, "none", 0, 0),
+        ("left", "leftovers", 1, 2, 0, "cleared", 2, 2),
+        ("lost", "missing", 0, 0, 0, "held", 0, 2),
+        ("purged", "purged", 0, 0, 0, "none", 0, 0),
+        ("revived", "unpurged", 0, 2, 2, "held", 0, 2),
+        ("sound", "sound", 0, 0, 0, "none", 0, 2),
+        ("trash", "unpurged", 0, 3, 3, "erased", 3, 0),
+        ("unmarked", "unmarked", 1, 1, 0, "cleared", 2, 2),
+    ]
+    assert rows(warehouse.read("erasure_review")) == [row for row, done in zip(audited, erased) if done[1] == "held"]
+    all_versions = warehouse.spark.read.parquet(f"{warehouse.output_dir}/lapp_meta/rows")
+    assert all_versions.where("meta_value = 'Made Up'").isEmpty() and warehouse.read("folders_to_delete").isEmpty()
+
+    states = dict(rows(jobs.application_archive_audit(*folders(warehouse)), "lapp_id", "state"))
+    assert [states[key] for key in ("trash", "left", "unmarked")] == ["purged", "sound", "sound"]
+    files = warehouse.read("lapp_meta").inputFiles()
+    assert rows(jobs.erase_retention_leftovers(*folders(warehouse)), "sum(removed_rows)") == [(0,)]
+    assert warehouse.read("lapp_meta").inputFiles() == files and warehouse.read("folders_to_delete").isEmpty()
+
+
+def test_an_erasure_lists_every_folder_that_still_holds_removed_rows(warehouse, extract):
+    extract.add(lapp_meta=[row for number in range(40) for row in application(f"idle {number}")])
+    jobs.archive_rejected_applications(*folders(warehouse))
+    jobs.purge_junk_applications(*folders(warehouse))
+    jobs.erase_retention_leftovers(*folders(warehouse), table="lapp_archive")
+
+    listed = [folder for (folder,) in rows(warehouse.read("folders_to_delete"))]
+    others = set(map(str, Path(warehouse.output_dir, "lapp_meta", "rows").iterdir())) - set(listed)
+    assert rows(warehouse.spark.read.parquet(*others)) == rows(warehouse.read("lapp_meta"))
+    assert not warehouse.spark.read.parquet(*listed).where("object_id = 'spam'").isEmpty()
+
+
 def test_only_the_registry_rows_of_expired_tables_go(spark, extract, output_dir):
     expiries = {"gone": "2021-12-31 17:59:59", "just in time": "2021-12-31 18:00:00", "undated": "never"}
     registry = [

@@ -1,16 +1,17 @@
 import os
 import re
 from pathlib import Path
+from timeit import repeat
 from types import SimpleNamespace
 
 import pytest
 
 from duebook.session import side_by_side
 from duebook.sources import warehouse as warehouse_module
-from duebook.sources.extract import SchemaMismatch, check_schema
+from duebook.sources.extract import SchemaMismatch, check_schema, read_table
 from duebook.sources.scratch import materialise, removing_steps, scratch_path
 from duebook.sources.warehouse import SourceRewritten, Warehouse
-from tests.building import changes, frame, rows
+from tests.building import Extract, changes, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -119,13 +120,48 @@ def test_changes_to_a_source_table_last_while_the_extract_grows(warehouse, extra
 
 
 def test_a_file_that_arrives_during_a_job_is_neither_lost_nor_doubled(warehouse, extract):
+    extract.add(data_changes=changes("lapp", "early"))
     with warehouse.release() as release:
-        nothing = release.read("data_changes").select("id")
+        seen = release.read("data_changes").select("id")
         extract.add(data_changes=changes("lapp", "late"))
-        release.delete("data_changes", nothing)
+        release.delete("data_changes", seen)
     assert rows(warehouse.read("data_changes"), "object_id") == [("late",)]
 
 
+def test_new_files_are_told_apart_whatever_their_names(spark, tmp_path, output_dir):
+    extract = Extract(tmp_path / "in put+50%é").add(data_changes=changes("lapp", "gone", "kept"))
+    warehouse, folder = Warehouse(spark, extract.path, output_dir), Path(extract.path, "data_changes.parquet")
+    with warehouse.release() as release:
+        release.delete("data_changes", release.read("data_changes").where("object_id = 'gone'").select("id"))
+    delivery = max(folder.iterdir(), key=os.path.getsize).read_bytes()
+    for copies, name in enumerate(["a b+c.parquet", "it's 100%25.parquet", "x; y=é.parquet"], 1):
+        (folder / name).write_bytes(delivery)
+        assert rows(warehouse.read("data_changes"), "object_id") == [("gone",)] * copies + [("kept",)] * (copies + 1)
+
+
+def test_planning_a_read_of_5000_files_takes_about_as_long_as_a_plain_one(spark, warehouse, extract):
+    with warehouse.release() as release:
+        release.append("data_changes", frame(spark, "data_changes", changes("lapp", "A")))
+    folder = Path(extract.path, "data_changes.parquet")
+    empty = next(folder.iterdir()).read_bytes()
+    for number in range(5_000):
+        (folder / f"delivery-{number}.parquet").write_bytes(empty)
+    plain = min(repeat(lambda: read_table(spark, extract.path, "data_changes"), number=1, repeat=3))
+    assert min(repeat(lambda: warehouse.read("data_changes"), number=1, repeat=3)) < 3 * plain + 1
+
+
+def test_a_patched_table_is_read_without_a_shuffle_and_rewritten_before_its_keys_are_too_many(
+    spark, warehouse, plain_shuffles, monkeypatch
+):
+    monkeypatch.setattr(warehouse_module, "MAX_REPLACED_KEYS", 10)
+    with warehouse.release() as release:
+        release.overwrite("t", spark.range(1_000))
+        release.delete("t", spark.range(10))
+        assert "BroadcastHashJoin" in physical_plan(release.read("t"))
+        release.delete("t", spark.range(10, 11))
+    assert "Join" not in physical_plan(warehouse.read("t")) and warehouse.read("t").count() == 989
+
+
 def test_reading_one_month_scans_no_other(spark, warehouse, capsys):
     months = frame(spark, "obs_month STRING, sublan_id STRING", [("202101", "A"), ("202102", "A"), ("202102", "B")])
     with warehouse.release() as release:
