@@ -84,9 +84,8 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sli
     """The positions of about one row in `slice_rows`. A key that is drawn just once is small, and stays whole."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = ", ".join(f"string({name})" for name in (*keys, *order))
-    draws = project(rows, *keys, *order, draw="rand(0)").where(f"draw * {slice_rows} < 1").orderBy("draw")
-    drawn = project(draws.limit(min(partitions * SLICES_PER_PARTITION, MAX_CUTS)), cut=f"array({texts})")
-    cuts = [tuple(row.cut) for row in drawn.collect()]
+    draws = project(rows, cut=f"array({texts})", draw="rand(0)").where(f"draw * {slice_rows} < 1").orderBy("draw")
+    cuts = [tuple(row.cut) for row in draws.take(min(partitions * SLICES_PER_PARTITION, MAX_CUTS))]
     draws_of_key = Counter(cut[: len(keys)] for cut in cuts)
     return [cut for cut in dict.fromkeys(cuts) if draws_of_key[cut[: len(keys)]] > 1]
 
