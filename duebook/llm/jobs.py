@@ -6,7 +6,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.llm.chat import expand_replies
-from duebook.llm.columns import let, record
 from duebook.llm.forest import find_near_vectors
 from duebook.llm.grading import score_quality, train_quality
 from duebook.llm.interactions import audit_orders, filter_verdicts
@@ -84,16 +83,19 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and a digest of the bytes that remain."""
+    """How much of each document repeats elsewhere, a digest of the bytes that remain, and those as `text`.
+
+    Where a cut falls within a character, the text has U+FFFD for what is left of it.
+    """
     found = find_repeats(read_corpus(spark, input_dir, "documents").select("doc_id", "text"))
-    rest = let(record(size="length(rest)", sha256="sha2(rest, 256)"), rest=kept_bytes("text", "spans"))
     return project(
-        derive(found, n_bytes="bigint(coalesce(octet_length(text), 0))", rest=rest),
+        derive(found, n_bytes="bigint(coalesce(octet_length(text), 0))", rest=kept_bytes("text", "spans")),
         "doc_id",
         "n_bytes",
-        n_removed="n_bytes - rest.size",
+        n_removed="n_bytes - length(rest)",
         n_spans="bigint(size(spans))",
-        kept_sha256="rest.sha256",
+        kept_sha256="sha2(rest, 256)",
+        text="make_valid_utf8(string(rest))",
     )
 
 
@@ -112,7 +114,8 @@ def document_tokens(spark: SparkSession, input_dir: str, tokenizer_dir: str | No
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """The language of every document, from its text and from the page that it was found on, if there is one."""
     docs = read_corpus(spark, input_dir, "documents")
-    identified = identify_languages(docs, language_model(spark, input_dir), read_pages(spark, input_dir))
+    model = train_languages(docs.where(f"NOT ({IS_HELD_OUT})"))
+    identified = identify_languages(docs, model, read_pages(spark, input_dir))
     return project(identified, "doc_id", "language", "confidence", "kept", held_out=IS_HELD_OUT)
 
 
@@ -140,8 +143,8 @@ def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def language_model(spark: SparkSession, input_dir: str) -> LanguageModel:
-    """A model of the corpus's languages, learnt from the `lang` of all documents that are not held out."""
-    return train_languages(read_corpus(spark, input_dir, "documents").where(f"NOT ({IS_HELD_OUT})"))
+    """A model of the corpus's languages, learnt from all documents that have a `lang`."""
+    return train_languages(read_corpus(spark, input_dir, "documents"))
 
 
 def load_codec(tokenizer_dir: str | None = None) -> Codec:

@@ -43,7 +43,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int =
 
     A byte repeats if it lies in a string of `min_bytes` that also starts anywhere else, in the same
     document too. All occurrences count, and no string crosses documents. A null text is empty, and a
-    repeated row repeats its text. Ids may be null or shared. `block_bytes` only divides the work.
+    repeated row repeats its text. Ids may be null or shared. A text of any length is searched whole, and no
+    rows give no rows. `block_bytes` only divides the work.
     """
     found = attach(docs, DOCUMENT_KEY, _spans_by_key(docs, min_bytes, block_bytes))
     return found.withColumn("spans", F.expr("coalesce(spans, array())"))
