@@ -1,6 +1,7 @@
 """Near-duplicate documents by circulant MinHash, banding and exact Jaccard verification.
 
-1. Documents with equal shingle sets become one *node*, so exact copies cost nothing further.
+1. Documents with equal shingle sets become one *node*, so exact copies cost nothing further. They are found by
+   a digest, and each is then confirmed against the node's *holder*, its first document.
 2. Each band's bucket has its smallest set as *pivot*, and the buckets of one pivot are verified together.
    Too many members for one task are dealt into blocks, each with a copy of the pivot.
 3. If that leaves a pivot's members in several components, links between its blocks may be missing. An exact
@@ -21,6 +22,7 @@ from duebook.operators.aggregates import top_per_key
 from duebook.operators.components import connected_components
 from duebook.operators.frames import derive, project, summarise
 from duebook.operators.joins import follow, lookup, restrict
+from duebook.operators.merges import update_from
 from duebook.sources.scratch import materialise
 
 # A block holds about this many texts or this many shingles, whichever is reached first.
@@ -34,7 +36,8 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_tex
     Words are compared with A to Z in lower case. A text with fewer words than a shingle is one shingle, and
     a null text or one without words is linked with nothing. `kept` marks the document with the least id in
     each component. Null ids come last, rows that share an id are told apart by their text, and repeated
-    rows get the same result. `block_texts` only divides the work.
+    rows get the same result. Texts of any length are compared whole, and no rows give no rows. `block_texts`
+    only divides the work.
     """
     return attach(docs, DOCUMENT_KEY, in_steps(docs.sparkSession, lambda: _decisions(docs, method, block_texts)))
 
@@ -50,34 +53,60 @@ def _decisions(docs: DataFrame, method: MinHash, block_texts: int) -> DataFrame:
     keyed = project(docs, "text", key=DOCUMENT_KEY)
     sketch = of_text(keyed, method.sketch, "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>")
     sketches = materialise(keyed.select("key", sketch.alias("sketch")).select("key", "sketch.*"))
-    sets = summarise(
-        sketches.where("n_shingles > 0"),
-        ["digest", "n_shingles"],
-        holder="min(struct(key.id IS NULL AS unnamed, key))",
-        buckets="any_value(buckets)",
-    )
-    nodes = materialise(derive(sets, node="monotonically_increasing_id()"))
+    while True:
+        nodes = materialise(_nodes(sketches))
+        members = materialise(_members_by_pivot(nodes))
+        fetched = materialise(_fetch_texts(keyed, sketches, nodes, members))
+        texts = fetched.where("is_holder").select("node", "text")
+        if (strangers := materialise(_false_copies(fetched.where("NOT is_holder"), texts, method))).isEmpty():
+            break
+        # Different sets had one digest. Those that differ from the holder's get another, and are grouped anew.
+        sketches = materialise(update_from(sketches, strangers, ["key"], {"digest": "concat(digest, X'00')"}))
 
-    members = materialise(_members_by_pivot(nodes))
-    wanted = project(restrict(nodes, members.select("node").distinct(), ["node"]), "node", key="holder.key")
-    texts = materialise(follow(keyed, wanted, ["key"]).select("node", "text").dropDuplicates(["node"]))
     load = f"least(greatest(n_shingles / {BLOCK_SHINGLES}.0, 1 / {block_texts}.0), 1)"
     components = materialise(_components(members, texts, method, load))
 
     linked = follow(nodes.select("node", "digest", "holder"), components, ["node"])
     firsts = summarise(linked, ["component"], first_linked="min(holder)")
     keepers = project(
-        lookup(nodes, follow(components, firsts, ["component"]), ["node"]),
+        lookup(nodes, follow(components, firsts, ["component"], salted=True), ["node"]),
         "digest",
         keeper="coalesce(first_linked, holder).key",
     )
     return project(
-        lookup(sketches.drop("buckets").distinct(), keepers, ["digest"]),
+        lookup(sketches.drop("buckets"), keepers, ["digest"], salted=True),
         "key",
         "n_shingles",
         component_id="coalesce(keeper, key).id",
         kept="coalesce(keeper, key) = key",
+    ).distinct()
+
+
+def _nodes(sketches: DataFrame) -> DataFrame:
+    sets = summarise(
+        sketches.where("n_shingles > 0"),
+        ["digest"],
+        holder="min(struct(key.id IS NULL AS unnamed, key))",
+        has_copies="count(*) > 1",
+        **{name: f"any_value({name})" for name in ("n_shingles", "buckets")},
     )
+    return derive(sets, node="monotonically_increasing_id()")
+
+
+def _fetch_texts(keyed: DataFrame, sketches: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The `text` of each document whose node has copies or shares a bucket, and whether it `is_holder`."""
+    needed = members.select("node").union(nodes.where("has_copies").select("node")).distinct()
+    holders = restrict(nodes, needed, ["node"]).select("digest", "node", "holder")
+    wanted = follow(sketches.select("key", "digest"), holders, ["digest"], salted=True)
+    roles = project(wanted, "key", "node", is_holder="key = holder.key").distinct()
+    return follow(keyed, roles, ["key"]).dropDuplicates(["key"])
+
+
+def _false_copies(copies: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The `key` of each document whose set is not that of its node's holder."""
+    pairs = follow(copies, project(texts, "node", original="binary(text)"), ["node"], salted=True)
+    differing = pairs.where("binary(text) <> original")
+    return differing.where(~of_text(differing, method.same_set, "BOOLEAN", "original")).select("key")
 
 
 def _members_by_pivot(nodes: DataFrame) -> DataFrame:
@@ -85,20 +114,21 @@ def _members_by_pivot(nodes: DataFrame) -> DataFrame:
     bands = project(nodes, "node", "n_shingles", bucket="explode(buckets)")
     smallest = "min_by(node, shiftleft(n_shingles, 32) + hash(node))"
     shared = summarise(bands, ["bucket"], pivot=smallest, size="count(*)").where("size > 1")
-    return follow(bands, shared.drop("size"), ["bucket"]).select("pivot", "node", "n_shingles").distinct()
+    return follow(bands, shared.drop("size"), ["bucket"], salted=True).select("pivot", "node", "n_shingles").distinct()
 
 
 def _components(members: DataFrame, texts: DataFrame, method: MinHash, load: str) -> DataFrame:
     """Each `node` of `texts` with its `component`."""
-    sized = follow(members, summarise(members, ["pivot"], blocks=f"bigint(ceil(sum({load})))"), ["pivot"])
+    pivots = summarise(members, ["pivot"], blocks=f"bigint(ceil(sum({load})))")
+    sized = follow(members, pivots, ["pivot"], salted=True)
     blocks = "IF(node = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(pivot, node), blocks)))"
     dealt = project(sized, "pivot", "node", component="node", block=f"explode({blocks})")
     alone = project(texts, "node", component="node")
     known = materialise(_merge(alone, _verified_links(dealt, ["pivot", "block"], texts, method)))
 
-    crowded = follow(sized.where("blocks > 1"), known, ["node"])
+    crowded = materialise(follow(sized.where("blocks > 1"), known, ["node"]))
     mixed = summarise(crowded, ["pivot"], is_mixed="min(component) < max(component)").where("is_mixed")
-    unsettled = materialise(restrict(crowded, mixed, ["pivot"]).select("node", "component", "n_shingles").distinct())
+    unsettled = materialise(restrict(crowded, mixed, ["pivot"], salted=True).drop("pivot", "blocks").distinct())
     if unsettled.isEmpty():
         return known
     tiles = each_tile(deal_blocks(materialise(_venues(unsettled, texts, method)), "venue", "component", load))

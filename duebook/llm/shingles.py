@@ -68,6 +68,10 @@ class MinHash:
         buckets = _combine([np.arange(self.bands, dtype=np.uint64), *rows])
         return len(hashes), xxh3_128_digest(hashes.tobytes()), buckets.view(np.int64)
 
+    def same_set(self, text: bytes, other: bytes) -> bool:
+        """Whether two texts have the very same shingles."""
+        return set(self._shingles(text)) == set(self._shingles(other))
+
     def links(self, texts: Sequence[bytes]) -> np.ndarray:
         """Which of some texts with words are near-duplicates, judged on the shingles themselves, not on hashes."""
         numbers = defaultdict(count().__next__)
