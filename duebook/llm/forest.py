@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import attach
-from duebook.llm.projections import Trees, compare_tile
+from duebook.llm.projections import Origin, Trees, compare_tile
 from duebook.llm.tasks import each_group, in_steps, limit_batches, map_groups
 from duebook.llm.tiles import deal_blocks, each_tile
 from duebook.operators.components import connected_components
@@ -42,12 +42,13 @@ _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embeddin
 
 @dataclass(frozen=True)
 class Forest:
-    """Find pairs with a cosine of `min_cosine` or more, each with a probability of at least `recall`.
+    """Find pairs with a cosine of `min_cosine` or more, each with a probability of about `recall` or more.
 
     Trees are as deep as it takes for leaves of about `leaf_size` vectors, and their trunks for branches whose
     vectors have about `branch_values` components in all. `spill` is the half-width of the overlap at a split,
     in standard deviations of the projection. The shuffle files of a turn hold about `copies_per_turn` copies
-    of the vectors: more take more disk and fewer scans, and give the same result.
+    of the vectors: more take more disk and fewer scans, and give the same result. The splits are centred on
+    a sample of `sample_size` distinct vectors; every vector then goes through the trees.
     """
 
     min_cosine: float = 0.9
@@ -57,25 +58,26 @@ class Forest:
     seed: int = 0
     branch_values: int = 2**20
     copies_per_turn: int = 1
+    sample_size: int = 2048
 
     def __post_init__(self):
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 < self.spill < 1):
             raise ValueError("min_cosine, recall and spill must lie between 0 and 1")
-        if min(self.leaf_size, self.branch_values, self.copies_per_turn) <= 0:
-            raise ValueError("leaf_size, branch_values and copies_per_turn must be positive")
+        if min(self.leaf_size, self.branch_values, self.copies_per_turn, self.sample_size) <= 0:
+            raise ValueError("leaf_size, branch_values, copies_per_turn and sample_size must be positive")
 
-    def shape(self, vectors: int, values: int) -> tuple[Trees, Trees]:
+    def shape(self, vectors: int, values: int, origin: Origin) -> tuple[Trees, Trees]:
         """The trunks and the crowns for so many distinct vectors with so many components in all."""
         crown_recall = 1 - _CROWN_MISSES * (1 - self.recall)
-        trunks = self._trees(self.recall / crown_recall, values / self.branch_values, salt=1)
-        return trunks, self._trees(crown_recall, vectors * trunks.leaf_share / self.leaf_size, salt=2)
+        trunks = self._trees(origin, self.recall / crown_recall, values / self.branch_values, salt=1)
+        return trunks, self._trees(origin, crown_recall, vectors * trunks.leaf_share / self.leaf_size, salt=2)
 
-    def scouts(self, vectors: int) -> Trees:
+    def scouts(self, vectors: int, origin: Origin) -> Trees:
         """Trees of the full depth, whose leaves are only counted, to find crowds."""
-        return self._trees(self.recall, vectors / self.leaf_size, salt=3)
+        return self._trees(origin, self.recall, vectors / self.leaf_size, salt=3)
 
-    def _trees(self, recall: float, parts: float, salt: int) -> Trees:
-        return Trees.to_find(self.min_cosine, recall, parts, self.spill, (self.seed, salt))
+    def _trees(self, origin: Origin, recall: float, parts: float, salt: int) -> Trees:
+        return Trees.to_find(origin, recall, parts, self.spill, (self.seed, salt))
 
 
 def find_near_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -83,7 +85,8 @@ def find_near_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFram
 
     `n_links` counts the other rows found within the cosine, equal vectors and repeated rows included, and
     `kept` marks the least id of each component, null ids last. A vector that is null, empty or zero, or has a
-    null or non-finite component, is linked with nothing, and neither are two of different lengths.
+    null or non-finite component, is linked with nothing, and neither are two of different lengths. Vectors
+    may have any number of components, and no rows give no rows.
     """
     return attach(vectors, _KEY, in_steps(vectors.sparkSession, lambda: _decisions(vectors, forest)))
 
@@ -99,17 +102,19 @@ def _decisions(vectors: DataFrame, forest: Forest) -> DataFrame:
     )
     nodes = materialise(derive(distinct, node="monotonically_increasing_id()"))
     size = summarise(nodes, [], vectors="count(*)", values="coalesce(sum(size(vector)), 0)").first()
-    trunks, crowns = forest.shape(*size)
-    reached = materialise(_descend(nodes, leaves=forest.scouts(size.vectors), branches=trunks))
+    sample = nodes.orderBy("digest.draw").limit(forest.sample_size).select("vector").toArrow()
+    origin = Origin.fit(sample["vector"], forest.min_cosine)
+    trunks, crowns = forest.shape(*size, origin)
+    reached = materialise(_descend(nodes, leaves=forest.scouts(size.vectors, origin), branches=trunks))
     cliques = materialise(_cliques(nodes, reached, forest))
     found = _compare(materialise(_seat(nodes, reached, cliques, forest)), trunks, crowns, forest)
 
     totals = summarise(cliques, ["clique"], in_clique="sum(copies)", leader="min(node)")
-    counted = project(follow(cliques, totals, ["clique"]), "node", "leader", links="in_clique - copies")
+    counted = project(follow(cliques, totals, ["clique"], salted=True), "node", "leader", links="in_clique - copies")
     links = found.unionByName(counted)
     components = connected_components(project(links, a="node", b="leader"))
     members = materialise(follow(components, nodes.select("node", "holder"), ["node"]))
-    firsts = follow(members, summarise(members, ["component"], first_linked="min(holder)"), ["component"])
+    firsts = follow(members, summarise(members, ["component"], first_linked="min(holder)"), ["component"], salted=True)
     results = (
         nodes.select("node", "digest", "holder", "copies")
         .join(firsts.select("node", "first_linked"), "node", "left")
@@ -117,7 +122,7 @@ def _decisions(vectors: DataFrame, forest: Forest) -> DataFrame:
     )
     keeper = "coalesce(first_linked.key, holder.key, key)"
     return summarise(
-        lookup(keyed, results, ["digest"]),
+        lookup(materialise(keyed.drop("embedding")), results, ["digest"], salted=True),
         ["key"],
         n_links="max(coalesce(copies, 1) - 1 + coalesce(links, 0))",
         component_id=f"min({keeper}.id)",

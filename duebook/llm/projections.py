@@ -1,13 +1,14 @@
 """Random-projection trees with spill, and the comparison of the vectors that share a leaf.
 
 Each tree splits the unit vectors again and again by random hyperplanes, and a vector close to a hyperplane
-spills to both sides. The hyperplanes don't depend on the data, so the chance that a pair shares a leaf follows
-from its angle alone, and the number of trees is computed from the recall that is asked for.
+spills to both sides. Real embeddings lean one way, so hyperplanes through zero would leave most of them on one
+side. They go through the vectors' centre instead, which puts every split near its median. The chance that a pair
+shares a leaf follows from its angle as seen from there, and the number of trees from the recall that is asked for.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from itertools import product
 from statistics import NormalDist
 
@@ -22,6 +23,35 @@ _LEAST_DEPTH = 2
 _CHUNK = 1024
 # The margin for rounding in single precision.
 _ROUGH_SLACK = 1e-3
+# A centre that is too close to many vectors is drawn back towards zero, until linked pairs keep this cosine.
+_LEAST_APPARENT_COSINE = 0.5
+# The trees are counted for all but this share of the vectors, those nearest to the centre.
+_NEAREST_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class Origin:
+    """The point that vectors of each length are seen from, else zero, and a linked pair's least `cosine` there."""
+
+    cosine: float
+    centres: Mapping[int, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, sample: pa.Array | pa.ChunkedArray, min_cosine: float) -> "Origin":
+        """The centres of a sample. A crowd of linked vectors counts as one, and a lean that may be chance as none."""
+        centres, cosines = {}, [min_cosine]
+        for _, units in _units_by_length(sample):
+            weights = 1 / (units @ units.T >= min_cosine).sum(axis=1).clip(min=1)
+            mean = np.average(units, axis=0, weights=weights)
+            lean = mean * (1 - 1 / max(weights.sum() * (mean @ mean), 1))
+            for centre in np.linspace(lean, 0, 11):
+                # A pair's distance stays the same, so its angle widens as the centre comes closer.
+                distance = np.quantile(np.linalg.norm(units - centre, axis=1), _NEAREST_SHARE)
+                if (cosine := 1 - (1 - min_cosine) / distance**2) >= _LEAST_APPARENT_COSINE:
+                    break
+            centres[len(centre)] = centre
+            cosines.append(cosine)
+        return cls(min(cosines), centres)
 
 
 @dataclass(frozen=True)
@@ -32,17 +62,18 @@ class Trees:
     depth: int
     spill: float
     seed: tuple[int, ...]
+    origin: Origin
 
     @classmethod
-    def to_find(cls, cosine: float, recall: float, parts: float, spill: float, seed: tuple[int, ...]) -> "Trees":
-        """Trees whose leaves hold one in `parts` vectors, and enough of them for the `recall` at that `cosine`."""
-        normal = NormalDist()
+    def to_find(cls, origin: Origin, recall: float, parts: float, spill: float, seed: tuple[int, ...]) -> "Trees":
+        """Trees whose leaves hold one in `parts` vectors, and enough of them for the `recall` of linked pairs."""
+        normal, cosine = NormalDist(), origin.cosine
         depth = max(_LEAST_DEPTH, math.ceil(math.log(max(parts, 1)) / -math.log(normal.cdf(spill))))
         # A split parts a pair if one projection is above the overlap and the other, correlated one is below it.
         above = np.linspace(spill, 8, 8000)
         below = [normal.pdf(x) * normal.cdf((-spill - cosine * x) / math.sqrt(1 - cosine**2)) for x in above]
         missed = 1 - (1 - 2 * np.trapezoid(below, above)) ** depth
-        return cls(math.ceil(math.log(1 - recall, missed)) if missed > 0 else 1, depth, spill, seed)
+        return cls(math.ceil(math.log(1 - recall, missed)) if missed > 0 else 1, depth, spill, seed, origin)
 
     @property
     def leaf_share(self) -> float:
@@ -56,10 +87,9 @@ class Trees:
 
     def leaves(self, vectors: pa.Array) -> pa.Array:
         """For each vector, the numbers of its leaves. Vectors of different lengths share none."""
-        lengths, reached = pc.list_value_length(vectors).to_numpy(), []
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            units = _scaled(vectors.take(alike))
+        reached = []
+        for alike, units in _units_by_length(vectors):
+            units -= self.origin.centres.get(units.shape[1], 0)
             units /= np.linalg.norm(units, axis=1, keepdims=True)
             for tree in range(self.count):
                 rows, paths = self._descend(units, tree)
@@ -155,6 +185,15 @@ def _unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             leaders[:] = above
 
 
+def _units_by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the rows that have it and the matrix of their unit vectors."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        matrix = _scaled(vectors.take(alike))
+        yield alike, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A matrix of the vectors, each times the power of two that brings it near 1. That changes no cosine."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

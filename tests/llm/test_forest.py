@@ -1,8 +1,12 @@
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from duebook.llm import jobs
 from duebook.llm.forest import Forest, find_near_vectors
+from duebook.llm.projections import Origin
 from tests.building import frame, rows
 from tests.llm import brute_force
 from tests.llm.building import with_clashes
@@ -46,7 +50,7 @@ def test_a_crowd_too_loose_for_a_clique_is_compared_chunk_by_chunk(spark):
 @pytest.mark.parametrize("vectors", [10**5, 10**8, 10**11])
 def test_branches_and_leaves_keep_their_size_as_the_table_grows(vectors):
     forest = Forest()
-    trunks, crowns = forest.shape(vectors, 64 * vectors)
+    trunks, crowns = forest.shape(vectors, 64 * vectors, Origin(forest.min_cosine))
     assert 0.5 < 64 * vectors * trunks.leaf_share / forest.branch_values <= 1
     assert 0.5 < vectors * trunks.leaf_share * crowns.leaf_share / forest.leaf_size <= 1
 
@@ -63,6 +67,30 @@ def test_recall_at_the_threshold_is_as_asked_and_nothing_below_it_is_linked(spar
     assert links.sum() / exact.sum() >= 0.98
 
 
+def leaning_pairs(count: int, mean_cosine: float) -> np.ndarray:
+    """Unit vectors around a common direction, and after them a partner for each, just within the linking cosine."""
+    frames = np.linalg.qr(np.random.default_rng(4).normal(size=(count, 63, 2))).Q
+    frames *= np.random.default_rng(5).choice([-1, 1], (count, 1, 2))
+    lean = mean_cosine + np.random.default_rng(6).uniform(-0.06, 0.06, (count, 1))
+    apparent = (0.90001 - lean) / (1 - lean)
+    sides = frames[..., 0], apparent * frames[..., 0] + np.sqrt(1 - apparent**2) * frames[..., 1]
+    return np.vstack([np.hstack([np.sqrt(lean), np.sqrt(1 - lean) * side]) for side in sides]).astype(np.float32)
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.75])
+def test_vectors_with_a_common_direction_get_even_leaves_and_their_recall(spark, mean_cosine):
+    forest, many = Forest(), pa.array(list(leaning_pairs(50_000, mean_cosine)))
+    scouts = forest.scouts(len(many), Origin.fit(many[: forest.sample_size], forest.min_cosine))
+    sizes = np.unique(replace(scouts, count=3).leaves(many).values, return_counts=True)[1]
+    assert sizes.max() < 3 * forest.leaf_size
+
+    vectors = leaning_pairs(2_000, mean_cosine)
+    table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    links = np.array(rows(find_near_vectors(table, Forest(leaf_size=64, copies_per_turn=9)), "vec_id", "n_links"))[:, 1]
+    exact = brute_force.linked_vectors(vectors).sum(axis=1)
+    assert (links <= exact).all() and exact.all() and links.sum() / exact.sum() >= 0.97
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]] * 2
     odd = [(20, [1, 0]), (20, [1, 0]), (None, [1e30, -0.0]), (21, [1e-30, 1e-31]), (22, [1, 0, 0]), (23, [-1, 0])]
@@ -85,6 +113,9 @@ def test_no_vectors_give_no_groups(spark):
     assert find_near_vectors(frame(spark, VECTORS, [])).isEmpty()
 
 
-def test_the_sample_matches_all_pairs(spark, sample_dir, sample):
-    vectors = np.array([row["embedding"] for row in sample("embeddings")])
-    assert rows(jobs.near_duplicate_vectors(spark, sample_dir)) == all_pairs(vectors)
+def test_the_sample_with_some_near_copies_matches_all_pairs(spark, sample, tmp_path):
+    vectors = np.array([row["embedding"] for row in sample("embeddings")], np.float32)
+    vectors = np.vstack([vectors, vectors[:40] + 0.1 * vectors[40:80]])
+    frame(spark, VECTORS, list(enumerate(vectors.tolist()))).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = rows(jobs.near_duplicate_vectors(spark, str(tmp_path)))
+    assert found == all_pairs(vectors) and sum(not kept for *_, kept in found) == 40
