@@ -84,6 +84,12 @@ class PieceModel:
         """The ids of the pieces of some kinds."""
         return [number for number, piece in enumerate(self.pieces) if piece.kind in kinds]
 
+    def spelling(self, piece: Piece) -> bytes:
+        """What a piece adds to a decoded text, with its space markers still in place."""
+        if piece.kind == Kind.BYTE:
+            return bytes([int(piece.text.strip("<>"), 16)])
+        return {Kind.CONTROL: "", Kind.UNKNOWN: self.unknown_surface}.get(piece.kind, piece.text).encode()
+
     @property
     def encodes_words_alone(self) -> bool:
         """Whether a text's ids are sure to be those of its words, each encoded on its own."""

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding on the `tokenizers` library, in batches that it spreads over threads.
 
 The model file is read once, where the job starts, and travels with the tasks. Where the model encodes each
-word on its own, a task encodes and verifies a distinct word only once. That makes it affordable to hold every
-text against the `sentencepiece` library, and keeps the memory for a very long text small. Nothing is shuffled.
+word on its own, a task encodes a distinct word only once. That leaves the time to hold every whole text's ids
+against those of the `sentencepiece` library, and to spell them out again. Nothing is shuffled.
 """
 
 import os
@@ -10,11 +10,12 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, compress, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -41,6 +42,8 @@ class Codec:
     model_file: bytes
     tokenizer_json: str
     by_word: bool
+    dummy_prefix: bool
+    spellings: pa.Array
     starts_word: np.ndarray
     control_ids: frozenset[int]
     threads: int
@@ -50,9 +53,22 @@ class Codec:
         """Read and rebuild the model at `path`. Each task will use so many `threads`."""
         data = Path(path).read_bytes()
         model = PieceModel.parse(data)
-        control_ids = frozenset(model.ids(Kind.CONTROL))
-        starts_word = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
-        return cls(data, model.tokenizer().to_str(), model.encodes_words_alone, starts_word, control_ids, threads)
+        return cls(
+            model_file=data,
+            tokenizer_json=model.tokenizer().to_str(),
+            by_word=model.encodes_words_alone,
+            dummy_prefix=model.dummy_prefix,
+            spellings=pa.array(list(map(model.spelling, model.pieces)), pa.binary()),
+            starts_word=np.array([piece.text.startswith(METASPACE) for piece in model.pieces]),
+            control_ids=frozenset(model.ids(Kind.CONTROL)),
+            threads=threads,
+        )
+
+    def spell(self, token_ids: pa.ListArray) -> list[bytes]:
+        """The bytes that each list of assigned ids stands for, straight from the vocabulary."""
+        pieces = pa.ListArray.from_arrays(token_ids.offsets, self.spellings.take(token_ids.values))
+        marker, joined = METASPACE.encode(), pc.binary_join(pieces, b"").to_pylist()
+        return [data.removeprefix(marker * self.dummy_prefix).replace(marker, b" ") for data in joined]
 
     def tokenizer(self) -> Tokenizer:
         """The tokenizer. The library sizes its thread pool once per process, at first use."""
@@ -63,9 +79,9 @@ class Codec:
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add the `token_ids` and `n_tokens` of each whole `text`, without start or end tokens, and two checks.
 
-    `parity` says that the `sentencepiece` library gives the same ids, and `round_trip` that they decode to the
-    text again. They don't where the model normalises, and a literal `▁` always comes back as a space. A null text
-    is empty and has no tokens. Each row is encoded on its own.
+    `parity` says that the `sentencepiece` library gives the whole text the same ids, and `round_trip` that they
+    spell it again. They don't where the model normalises, and a literal `▁` always comes back as a space. A null
+    text is empty and has no tokens. Each row is encoded on its own, however long, and no rows give no rows.
     """
     limit_batches(docs.sparkSession)
 
@@ -110,11 +126,13 @@ class _Encoder:
         packed = [b"".join(map(self._ids.__getitem__, segments)) for segments in segmented]
         ids = np.frombuffer(b"".join(packed), np.intc)
         counts = np.array([len(data) // ids.itemsize for data in packed], np.int64)
+        token_ids = pa.ListArray.from_arrays(np.r_[0, counts.cumsum()].astype(np.int32), ids)
+        expected = self._original.encode(texts, num_threads=self._codec.threads)
         columns = {
-            "token_ids": pa.ListArray.from_arrays(np.r_[0, counts.cumsum()].astype(np.int32), ids),
+            "token_ids": token_ids,
             "n_tokens": counts,
-            "parity": [not self._differing or self._differing.isdisjoint(segments) for segments in segmented],
-            "round_trip": [not self._lossy or self._lossy.isdisjoint(segments) for segments in segmented],
+            "parity": [own == _packed(due) for own, due in zip(packed, expected)],
+            "round_trip": [spelt == text.encode() for spelt, text in zip(self._codec.spell(token_ids), texts)],
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -123,27 +141,17 @@ class _Encoder:
         if plain and self._codec.by_word:
             self._learn_in_lines(plain)
         if rest := [segment for segment in segments if segment not in self._ids]:
-            encoded, expected, decoded = self._convert(rest)
-            self._differing.update(segment for segment, got, due in zip(rest, encoded, expected) if got != due)
-            self._lossy.update(segment for segment, text in zip(rest, decoded) if text != segment)
-            self._remember(rest, [array("i", ids).tobytes() for ids in encoded])
+            self._remember(rest, list(map(_packed, self._convert(rest))))
 
     def _learn_in_lines(self, words: Sequence[str]) -> None:
-        """A call costs the libraries more than a word does. The words of a line that fails a check are left out."""
-        groups = list(batched(words, _WORDS_PER_LINE))
-        lines = list(map(" ".join, groups))
-        encoded, expected, decoded = self._convert(lines)
-        sound = [got == due and text == line for line, got, due, text in zip(lines, encoded, expected, decoded)]
-        ids = np.fromiter(chain.from_iterable(compress(encoded, sound)), np.intc)
+        """A call costs the library more than a word does."""
+        lines = list(map(" ".join, batched(words, _WORDS_PER_LINE)))
+        ids = np.fromiter(chain.from_iterable(self._convert(lines)), np.intc)
         data, starts = ids.tobytes(), (np.flatnonzero(self._codec.starts_word[ids]) * ids.itemsize).tolist()
-        packed = [data[start:stop] for start, stop in pairwise([*starts, len(data)])]
-        self._remember(list(chain.from_iterable(compress(groups, sound))), packed)
+        self._remember(words, [data[start:stop] for start, stop in pairwise([*starts, len(data)])])
 
-    def _convert(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[str]]:
-        """The ids of the texts, the ids that `sentencepiece` gives them, and the first decoded again."""
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        expected = self._original.encode(texts, num_threads=self._codec.threads)
-        return encoded, expected, self._tokenizer.decode_batch(encoded)
+    def _convert(self, texts: list[str]) -> Iterator[list[int]]:
+        return (encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def _remember(self, segments: Sequence[str], packed: Sequence[bytes]) -> None:
         self._ids.update(zip(segments, packed, strict=True))
@@ -151,6 +159,8 @@ class _Encoder:
 
     def _forget(self) -> None:
         self._ids: dict[str, bytes] = {}
-        self._differing: set[str] = set()
-        self._lossy: set[str] = set()
         self._remembered_bytes = 0
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
