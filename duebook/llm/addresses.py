@@ -11,14 +11,9 @@ from duebook.operators.frames import derive
 # The levels of a site, each with the one above it. `web` is the same for all.
 LEVELS = {"host": "domain", "domain": "suffix", "suffix": "web"}
 
-# Common public suffixes of more than one label. Any last label is a suffix too.
-PUBLIC_SUFFIXES = tuple(
-    """
-    ac.jp ac.uk blogspot.com co.id co.il co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.co
-    com.es com.hk com.mx com.sg com.tr com.tw com.ua edu.au github.io gouv.fr gov.au gov.uk ne.jp net.au or.jp
-    org.au org.uk wordpress.com
-    """.split()
-)
+# Any last label is a public suffix. So are these hosting services, and these labels under any country code.
+PUBLIC_SUFFIXES = ("blogspot.com", "github.io", "wordpress.com")
+COUNTRY_CATEGORIES = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ne", "net", "or", "org")
 
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
 
@@ -43,7 +38,9 @@ def with_levels(hosts: DataFrame, public_suffixes: Collection[str] = PUBLIC_SUFF
     """Add the levels above `host`. An IP address or a name without a dot is its own domain, with an empty suffix."""
     lengths = sorted({suffix.count(".") + 1 for suffix in public_suffixes}, reverse=True)
     listed = " ".join(f"WHEN {is_among(_last_labels(n), public_suffixes)} THEN {n}" for n in lengths)
-    labels = f"CASE WHEN host RLIKE {literal(r'^([^.]*|[0-9.]+|\[.*)\z')} THEN 0 {listed} ELSE 1 END"
+    has_no_suffix = literal(r"^([^.]*|[0-9.]+|\[.*)\z")
+    has_category = literal(rf"(^|\.)({'|'.join(COUNTRY_CATEGORIES)})\.[a-z]{{2}}\z")
+    labels = f"CASE WHEN host RLIKE {has_no_suffix} THEN 0 {listed} WHEN host RLIKE {has_category} THEN 2 ELSE 1 END"
     return derive(
         derive(hosts, labels=labels),
         domain=f"IF(labels = 0, host, {_last_labels('labels + 1')})",

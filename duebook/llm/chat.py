@@ -72,7 +72,7 @@ def expand_replies(
 
     Turns go by `turn`, nulls last, then by role and text. A null role or text is empty, a repeated row is
     another turn, and rows without `conv_id` form one conversation. Other columns are ignored. An example
-    is one row, so Spark's limit on a row bounds a conversation.
+    is one row, so Spark's limit of 2 GB on a row bounds a conversation. No rows give no examples.
     """
     role, text = "coalesce(role, '')", "coalesce(text, '')"
     ordered = summarise(

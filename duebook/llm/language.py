@@ -8,6 +8,7 @@ suffix. A suffix's own prior is the corpus's, tilted towards the language of its
 can be trusted is measured on the corpus too. So a long text speaks for itself, and a short one leans on the rest.
 """
 
+import sys
 import unicodedata
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
@@ -55,7 +56,7 @@ _UNSEEN = 0.1
 # Each letter is in three trigrams, so they hold a third of the evidence that independent ones would.
 _OVERLAP = 3
 _MIXER = np.uint32(0x9E3779B1)
-_IS_LETTER = np.array([unicodedata.category(chr(point))[0] in "LM" for point in range(0x10000)])
+_IS_LETTER = np.array([unicodedata.category(chr(point))[0] in "LM" for point in range(sys.maxunicode + 1)])
 
 _KEY = "struct(doc_id AS id, source, xxhash64(text) AS content)"
 
@@ -109,7 +110,8 @@ def identify_languages(
     `pages` (`doc_id`, `url`, `html`) tells where documents were found; of several for one id the least address
     counts. A document without an address has its `source` for a host. It is kept if its language is one to
     `accept`, by default any of the model's, with `min_confidence` or more. A null text, or one without
-    letters, is `UNDETERMINED` with confidence 0. Repeated rows count once and get the same result.
+    letters, is `UNDETERMINED` with confidence 0. Of equally likely languages, that with the least code is named.
+    Repeated rows count once and get the same result. A text of any length is read whole, and no rows give no rows.
     """
     return attach(docs, _KEY, in_steps(docs.sparkSession, lambda: _fuse(docs, model, pages, accept, min_confidence)))
 
@@ -121,7 +123,12 @@ def filter_languages(
     accept: Collection[str] | None = None,
     min_confidence: float = 0.5,
 ) -> DataFrame:
-    """The rows that `identify_languages` keeps, as they are."""
+    """The rows that `identify_languages` keeps, as they are.
+
+    A model that knows no language would drop every row, so it is refused with a `ValueError` unless there are none.
+    """
+    if model.languages == (UNDETERMINED,) and not docs.isEmpty():
+        raise ValueError("The model knows no language. Train it on documents that have a text and a lang.")
 
     def rejected() -> DataFrame:
         return _fuse(docs, model, pages, accept, min_confidence).where("NOT kept").select("key")
@@ -204,7 +211,7 @@ def _normalised(weights: str) -> str:
 def _trigrams(text: bytes) -> np.ndarray:
     """The bucket of each letter with its two neighbours, in lower case. All that is not a letter is one symbol."""
     points = np.frombuffer(f" {as_text(text).lower()} ".encode("utf-32-le"), np.uint32)
-    is_letter = _IS_LETTER.take(points, mode="clip")
+    is_letter = _IS_LETTER.take(points)
     points = points * is_letter
     hashes = ((points[:-2] * _MIXER + points[1:-1]) * _MIXER + points[2:]) * _MIXER
     return hashes[is_letter[1:-1]] >> np.uint32(32 - _BUCKET_BITS)

@@ -11,7 +11,9 @@ Only ids and sizes are queued. Running totals are taken over slices of a queue,
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.llm.columns import attach, pack, words
 from duebook.llm.tasks import in_steps
@@ -25,6 +27,8 @@ from duebook.sources.scratch import materialise
 SLICES_PER_PARTITION = 4
 
 _KEY = "struct(doc_id AS id, source, xxhash64(text) AS content)"
+# The names of Spark's files hold the number of the task that wrote them, and their number within that task.
+_FILE_NUMBERS = r"^part-(\d+)-.*[-.]c(\d+)\."
 
 
 @dataclass(frozen=True)
@@ -55,19 +59,38 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget(), see
     and the `positions` in the mix, in words, at which its copies start.
 
     Null is a source like any other. Nothing is taken of a source without a positive weight, nor of a
-    document without words. Rows that agree in id, source and text are taken together. The result depends
-    on the rows and the `seed` alone, not on their order or partitioning.
+    document without words. Rows that agree in id, source and text are taken together. A document is taken
+    whole or not at all, so one that is far larger than its source's target holds up that source's queue. Equal finish
+    times go by the shuffle's own draw. No rows give no rows. The result depends on the rows and the `seed` alone,
+    not on their order or partitioning.
     """
     return attach(docs, _KEY, in_steps(docs.sparkSession, lambda: _decisions(docs, weights, budget, seed)))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: Budget = Budget(), seed: int = 0) -> DataFrame:
-    """The mix that `plan_mix` describes: the rows of `docs` in the order of the queue, each as often as it is taken."""
+    """The mix that `plan_mix` describes: the rows of `docs` in the order of the queue, each as often as it is taken.
+
+    Once the mix has been written and read again, `with_positions` tells that order.
+    """
     decisions = in_steps(docs.sparkSession, lambda: _decisions(docs, weights, budget, seed).where("taken > 0"))
     taken = follow(pack(docs, key=_KEY), decisions.select("key", "positions"), ["key"])
     return project(taken, "row", position="explode(positions)").orderBy("position").select("row.*")
 
 
+def with_positions(mix: DataFrame) -> DataFrame:
+    """Add a `position`, an array of numbers that sorts the rows into the order in which they came or were written.
+
+    Spark reads a folder's files by size, not by name. So for stored rows it is made of the numbers that the
+    writer gave their file, and of their place in it.
+    """
+    try:
+        file = mix.metadataColumn("_metadata")
+    except AnalysisException:
+        return mix.withColumn("position", F.array(F.monotonically_increasing_id()))
+    numbers = (F.regexp_extract(file["file_name"], _FILE_NUMBERS, group).try_cast("bigint") for group in (1, 2))
+    return mix.withColumn("position", F.array(*numbers, file["row_index"]))
+
+
 def _decisions(docs: DataFrame, weights: DataFrame, budget: Budget, seed: int) -> DataFrame:
     sized = project(docs, key=_KEY, size=f"bigint(size({words('text')}))")
     entries = summarise(sized, ["key"], size="max(size)", load="sum(size)")

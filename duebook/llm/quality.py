@@ -66,7 +66,8 @@ def apply_quality_rules(
     The counts are `n_words`, `word_chars` (code points in words), `n_symbols` (any of `#*$%&|<>`),
     `n_capitals`, `n_stop_words`, `n_repeat_words` (words in a run of three that occurs twice or more),
     `n_lines` (those with a word), `n_dup_lines` (equal to an earlier one), `n_bullet_lines` and
-    `n_ellipsis_lines`. A null text is empty: its counts and ratios are 0. Each row is judged on its own.
+    `n_ellipsis_lines`. A null text is empty: its counts and ratios are 0. Each row is judged on its own
+    whole text, however long, so repeated rows agree and no rows give no rows.
     """
     counts = _counts(stop_words)
     measures = {name: f"counts.{name}" for name in counts}

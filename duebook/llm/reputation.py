@@ -46,7 +46,7 @@ def host_reputation(
     `bad_rate` is the posterior mean. The share is above `bad_rate_floor` with the given `confidence`, by a
     normal approximation that includes the doubt about the levels above. A null `bad` is a page without a
     label: it adds no evidence, but its host gets a row. Repeated rows each count, and addresses without a
-    host share the empty one.
+    host share the empty one. No pages give no rows.
     """
     return in_steps(pages.sparkSession, lambda: _reputation(pages, confidence, public_suffixes))
 
@@ -58,7 +58,8 @@ def judge_urls(
 
     The longest rule that fits decides; of equally long ones that with the longer host, and then "block".
     Without a rule, a page is blocked if its host's `bad_rate_floor` is above `max_bad_rate`. A host that
-    `reputation` lacks is allowed. A null address, or one without `://`, has an empty host and path.
+    `reputation` lacks is allowed. A null address, or one without `://`, has an empty host and path. Addresses
+    of any length are read whole, and no pages give no rows.
     """
     known = attach(pages, site_of("url"), project(reputation, "bad_rate", "bad_rate_floor", key="host"))
     located = add_fields(known, F.expr(record(host=host_of("url"), path=path_of("url"))))

@@ -19,6 +19,8 @@ from duebook.llm.abuse import INSULTS, features, read_words, terms
 from duebook.llm.columns import pack, record, unpack
 from duebook.llm.tasks import as_text, of_text
 from duebook.operators.frames import derive, project, summarise
+from duebook.operators.joins import follow
+from duebook.operators.running import number_rows
 from duebook.sources.scratch import materialise, removing_steps
 
 FOLDS = 4
@@ -29,7 +31,7 @@ LEAST_WEIGHT = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, trees and their calibration. Labels of only one kind give no trees, just the score `constant`."""
+    """A lexicon, trees and their calibration. A model without trees gives every text the score `constant`."""
 
     lexicon: Mapping[str, float]
     trees: GBTClassificationModel | None = None
@@ -38,28 +40,30 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 50_000, trees: int = 20, seed: int = 0
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees: int = 20, seed: int = 0
 ) -> ToxicityModel:
     """Fit a model on the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
-    It learns from at most `max_rows` of them, drawn by a hash of the id, and keeps at most `max_terms` terms.
+    It learns from at most `max_rows` of them, drawn by a hash of the id, and keeps every telling term of those.
     Null labels and ids are ignored. An id or a text with several labels is toxic if any says so, and copies
-    of a text count once.
+    of a text count once. Trees need a text of each kind, and their calibration another. With fewer, the model
+    has no trees and scores the share of toxic texts, which is 0 if there are no documents or no labels.
     """
     with removing_steps(docs.sparkSession):
         labelled = summarise(labels.dropna(subset=["doc_id", "toxic"]), ["doc_id"], label="max(double(toxic <> 0))")
         drawn = labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
         texts = project(docs, "doc_id", text="coalesce(text, '')").join(F.broadcast(drawn), "doc_id")
-        distinct = summarise(texts, ["text"], label="max(label)")
-        sample = materialise(derive(distinct, fold=f"int(pmod(xxhash64({seed}, text), {FOLDS}))"))
-
-        kinds = {tuple(row) for row in sample.selectExpr("fold = 0", "label").distinct().collect()}
-        if len({label for _, label in kinds}) < 2:
-            return ToxicityModel({}, constant=max((label for _, label in kinds), default=0.0))
-        *without_fold, lexicon = _learn_lexicons(sample, max_terms)
+        sample = materialise(derive(summarise(texts, ["text"], label="max(label)"), draw=f"xxhash64({seed}, text)"))
+
+        toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+        if min(toxic, clean) < 2:
+            return ToxicityModel({}, constant=toxic / max(toxic + clean, 1))
+        # Each kind is dealt to the folds in turn, so both the trees and their calibration see both.
+        turns = number_rows(sample.select("label", "draw").distinct(), "label", ["draw"], "turn")
+        sample = derive(follow(sample, turns, ["label", "draw"]), fold=f"int((turn - 1) % {FOLDS})")
+        *without_fold, lexicon = _learn_lexicons(sample)
         rows = materialise(_with_features(sample, without_fold).drop("text"))
-        # With very few labels a side may lack one kind. Both steps then use all rows.
-        fitting, calibrating = (rows.where("fold > 0"), rows.where("fold = 0")) if len(kinds) == 4 else (rows, rows)
+        fitting, calibrating = rows.where("fold > 0"), rows.where("fold = 0")
         boosted = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, maxBins=64, seed=seed).fit(fitting)
         isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
         return ToxicityModel(lexicon, boosted, isotonic.fit(boosted.transform(calibrating)))
@@ -68,7 +72,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add the `score` of each whole `text`, from 0 to 1, and `predicted`: 1 from the `threshold` on, else 0.
 
-    The score depends on the text alone, so equal texts score the same. A null text is empty.
+    The score depends on the text alone, so equal texts score the same. A null text is empty, a text of any
+    length is read to its end, and no rows give no rows.
     """
     packed = pack(docs, text="text", fold="0")
     if model.trees is None:
@@ -84,12 +89,13 @@ def _with_features(texts: DataFrame, lexicons: Sequence[Mapping[str, float]]) ->
     return texts.withColumn("features", array_to_vector(values))
 
 
-def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[dict[str, float]]:
+def _learn_lexicons(sample: DataFrame) -> list[dict[str, float]]:
     """A lexicon without each fold in turn, and lastly one from all."""
     held = sample.select("label", "fold", F.explode(of_text(sample, _unexplained_terms, "ARRAY<STRING>")).alias("term"))
     weights = [f"count_if(fold <> {k} AND label = 1) / (count_if(fold <> {k}) + {DOUBT})" for k in range(FOLDS + 1)]
-    weighed = summarise(held, ["term"], weights=f"array({', '.join(weights)})", toxic="sum(label)")
-    telling = weighed.where(f"array_max(weights) >= {LEAST_WEIGHT}").orderBy(F.desc("toxic"), "term").take(max_terms)
+    weighed = summarise(held, ["term"], weights=f"array({', '.join(weights)})")
+    # Each of these is in two or more toxic texts of the bounded sample.
+    telling = weighed.where(f"array_max(weights) >= {LEAST_WEIGHT}").collect()
     return [{row.term: row.weights[k] for row in telling if row.weights[k] >= LEAST_WEIGHT} for k in range(FOLDS + 1)]
 
 

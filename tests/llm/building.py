@@ -36,8 +36,3 @@ def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[in
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The rows with an extra column for each of `CLASHING`."""
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
-
-
-def physical_plan(rows: DataFrame) -> str:
-    """The plan as text."""
-    return rows._jdf.queryExecution().executedPlan().toString()

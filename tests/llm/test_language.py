@@ -1,3 +1,6 @@
+from random import Random
+
+import numpy as np
 import pytest
 
 from duebook.llm import jobs
@@ -34,6 +37,48 @@ def test_markup_suffix_and_host_decide_where_the_text_cannot(spark, model):
     assert rows(identified, "doc_id", "language", "confidence > 0.6") == [(n, c[3], True) for n, c in enumerate(cases)]
 
 
+def test_the_posterior_equals_fusing_the_evidence_document_by_document(spark, model):
+    dice = Random(1)
+    texts = [dice.choice([EITHER, f"{EITHER} e", "ber", "ment", "achung", "que"]) for _ in range(60)]
+    hosts = [(dice.choice(["de", "fr", "test"]), dice.choice("xy"), dice.choice("ab")) for _ in texts]
+    declared = [dice.choice([0, 1, None]) for _ in texts]
+    votes = np.exp([model.log_likelihoods(text.encode()) for text in texts])
+    votes /= votes.sum(axis=1, keepdims=True)
+    agreement = [own[said] for own, said in zip(votes, declared) if said is not None]
+    trust = (sum(agreement) + 2) / (len(agreement) + 3)
+
+    def counted(place: tuple) -> np.ndarray:
+        if len(place) == 3:
+            return votes[[host == place for host in hosts]].sum(axis=0)
+        children = map(counted, {host[: len(place) + 1] for host in hosts if host[: len(place)] == place})
+        return sum(child * 11 / (10 + child.sum()) for child in children)
+
+    def posterior(own: np.ndarray, host: tuple, said: int | None) -> np.ndarray:
+        prior = np.full(3, 1 / 3)
+        for depth in range(3):
+            prior = counted(host[:depth]) + 10 * prior
+            prior *= [20 if depth == 0 and name == host[0] else 1 for name in model.languages]
+            prior /= prior.sum()
+        markup = 1 if said is None else np.where(np.arange(3) == said, trust, (1 - trust) / 2)
+        joint = own * (counted(host) - own + 10 * prior) * markup
+        return joint / joint.sum()
+
+    tags = {0: '<html lang="de">', 1: '<html lang="fr">', None: None}
+    pages = [(n, f"http://{'.'.join(hosts[n][::-1])}/", tags[declared[n]]) for n in range(len(texts))]
+    identified = identify_languages(documents(spark, texts), model, frame(spark, PAGES, pages))
+    expected = enumerate(map(posterior, votes, hosts, declared))
+    assert rows(identified, "doc_id", "language", "confidence") == [
+        (n, model.languages[shares.argmax()], pytest.approx(shares.max())) for n, shares in expected
+    ]
+
+
+def test_a_tie_goes_to_the_least_code_and_letters_of_any_plane_count(spark):
+    gothic = "𐌰𐌱𐌲 𐌳𐌴𐌵"
+    labelled = frame(spark, "text STRING, lang STRING", [("twin words", "yy"), ("twin words", "xx"), (gothic, "got")])
+    docs = frame(spark, DOCUMENTS, [(0, "twin words", None, "a", None), (1, gothic, None, "b", None)])
+    assert rows(identify_languages(docs, train_languages(labelled)), "doc_id", "language") == [(0, "xx"), (1, "got")]
+
+
 def test_texts_in_no_known_language_are_rejected(spark, model):
     german, french = prose(3, 100_000, SYLLABLES["de"]), prose(3, 9, SYLLABLES["fr"]).upper()
     texts = [german, None, "", "12 + 3 😀", "совсем другой язык и алфавит", french, french]
@@ -50,6 +95,8 @@ def test_empty_tables(spark, model):
     assert identify_languages(nothing, model).isEmpty()
     untrained = identify_languages(documents(spark, ["some text"]), train_languages(nothing))
     assert rows(untrained, "language", "kept") == [(UNDETERMINED, False)]
+    with pytest.raises(ValueError, match="knows no language"):
+        filter_languages(documents(spark, ["some text"]), train_languages(nothing))
 
 
 def test_the_declared_language_is_that_of_the_html_element(spark):

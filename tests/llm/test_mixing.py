@@ -57,6 +57,27 @@ def test_each_source_comes_near_its_target_and_uses_its_documents_evenly(plan):
         assert max(copies) - min(copies) <= 1
 
 
+@pytest.mark.parametrize("long_words", [0, 100_000])
+def test_the_mix_equals_serving_the_queues_one_document_at_a_time(spark, long_words):
+    # Two sources with the same weight and sizes tie in all their finish times.
+    records = [(n, "word " * (4 if n % 3 else n), None, "abc"[n % 3], None) for n in range(1, 61)]
+    docs = frame(spark, DOCUMENTS, [*records, (0, "word " * long_words, None, "a", None)])
+    equal_weights = frame(spark, "source STRING, weight INT", [(source, 1) for source in "abc"])
+    key = "struct(doc_id, source, xxhash64(text))"
+    draws = f"transform(array(0, 1, 2), epoch -> shiftrightunsigned(xxhash64(0, epoch, {key}), 1)) AS draws"
+    plan = plan_mix(docs, equal_weights).selectExpr("*", draws).collect()
+
+    queued, waited = [], Counter()
+    for _, draw, row in sorted((*turn, row) for row in plan if row.size for turn in enumerate(row.draws)):
+        waited[row.source] += row.size
+        queued.append((waited[row.source] / row.target, draw, row))
+    expected, mixed = {row.doc_id: [] for row in plan}, 0
+    for _, _, row in sorted(queued):
+        if (mixed := mixed + row.size) <= total(plan, "size").total():
+            expected[row.doc_id].append(mixed - row.size)
+    assert {row.doc_id: row.positions for row in plan} == expected
+
+
 @pytest.mark.parametrize("share", [0.1, 0.5])
 def test_a_prefix_of_the_mix_has_the_same_proportions(plan, share):
     end = share * sum(row.size for row in plan)

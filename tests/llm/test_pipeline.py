@@ -1,11 +1,14 @@
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
-from duebook.llm.jobs import load_codec
+from duebook.llm.jobs import language_model, load_codec
 from duebook.llm.pieces import decode
 from tests.building import frame, rows
 from tests.llm import brute_force
-from tests.llm.building import DOCUMENTS, edited, with_clashes
+from tests.llm.building import DOCUMENTS, documents, edited, prose, with_clashes
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir, sample, tmp_path):
@@ -42,6 +45,47 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir, sampl
     assert rows(decode(tokens, load_codec()), "doc_id", "text") == rows(mixed, "doc_id", "text")
 
 
+def test_the_later_stages_take_nulls_repeats_and_a_very_long_text(spark, sample_dir):
+    docs = documents(spark, [None, "", prose(1, 60_000), "twice", "twice"], ids=[1, 2, None, 3, 3])
+    kept = [[n for (n,) in rows(stage(spark, docs, sample_dir), "doc_id")] for _, stage in corpus_pipeline.STAGES[1:]]
+    assert kept == [[None, 1, 2, 3], [None, 3, 3], [None, 3, 3], [None, 1, 2, 3, 3]]
+
+
+@pytest.fixture
+def unlabelled_dir(spark, sample_dir, tmp_path) -> str:
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where("doc_id < 200")
+    docs.drop("lang").selectExpr("*", "string(NULL) AS lang").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{sample_dir}/pages.parquet").write.parquet(str(tmp_path / "pages.parquet"))
+    return str(tmp_path)
+
+
+def test_a_run_keeps_the_order_of_the_mix_and_leaves_only_its_result(
+    spark, sample_dir, unlabelled_dir, settings, monkeypatch
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "60"})
+    mix_sources, queue = corpus_pipeline.mix_sources, []
+
+    def note_order(*arguments):
+        mixed = mix_sources(*arguments)
+        queue.extend(row.doc_id for row in mixed.collect())
+        return mixed
+
+    monkeypatch.setattr(corpus_pipeline, "mix_sources", note_order)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    tokens = corpus_pipeline.run(spark, unlabelled_dir, language_model(spark, sample_dir))
+    assert [n for _, n in rows(tokens, "position", "doc_id")] == queue and len(queue) > 100
+    assert len({tuple(position[:2]) for (position,) in rows(tokens, "position")}) > 2
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_missing_tokenizer_or_a_corpus_without_languages_stops_the_run(spark, unlabelled_dir):
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, "no such corpus", tokenizer_dir=unlabelled_dir)
+    with pytest.raises(ValueError, match="knows no language"):
+        corpus_pipeline.run(spark, unlabelled_dir)
+
+
 def test_an_empty_corpus_runs_through(spark, sample_dir, tmp_path):
     for name in ("documents", "pages"):
         spark.read.parquet(f"{sample_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

@@ -4,9 +4,9 @@ import pytest
 
 from duebook.llm import jobs
 from duebook.llm.quality import Threshold, apply_quality_rules
-from tests.building import rows
+from tests.building import physical_plan, rows
 from tests.llm import brute_force
-from tests.llm.building import documents, physical_plan, prose, with_clashes
+from tests.llm.building import documents, prose, with_clashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

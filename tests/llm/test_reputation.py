@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from duebook.llm import jobs
+from duebook.llm import jobs, reputation
 from duebook.llm.addresses import with_levels
-from duebook.llm.reputation import STRONGEST_PRIOR, host_reputation, judge_urls, prior_strength
+from duebook.llm.reputation import STRONGEST_PRIOR, Rule, host_reputation, judge_urls, prior_strength
 from tests.building import frame, rows
 from tests.llm.building import with_clashes
 
@@ -23,6 +23,7 @@ def test_addresses_are_taken_apart_and_the_longest_rule_wins(spark):
         "ftp://É.example.com/de/\nx": ("É.example.com", "/de/\nx", "example.com/de/", "block"),
         "http://example.com/de": ("example.com", "/de", None, "allow"),
         "http://a.org/fr/": ("a.org", "/fr/", "org/fr/", "allow"),
+        f"http://{'a' * 10**6}.net/{'b' * 10**6}": (f"{'a' * 10**6}.net", f"/{'b' * 10**6}", "net/", "block"),
         "example.net/de/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -40,6 +41,7 @@ def test_hosts_belong_to_registered_domains_and_suffixes(spark):
         ("a.b.example.com", "example.com", "com"),
         ("localhost", "localhost", ""),
         ("www.shop.co.uk", "shop.co.uk", "co.uk"),
+        ("www.sklep.com.pl", "sklep.com.pl", "com.pl"),
     ]
     hosts = frame(spark, "host STRING", [levels[:1] for levels in expected])
     assert rows(with_levels(hosts), "host", "domain", "suffix") == expected
@@ -63,6 +65,50 @@ def test_a_host_is_judged_by_its_pages_and_by_its_neighbours(spark):
     assert judged["new.farm.test"].bad_rate_floor < judged["h0.farm.test"].bad_rate_floor
 
 
+def test_of_equally_long_rules_the_longer_host_and_then_a_block_wins(spark):
+    rules = [Rule("block", "test", "/a/"), Rule("allow", "a.test", "/"), Rule("allow", "b.org"), Rule("block", "b.org")]
+    pages = frame(spark, PAGES, [("http://a.test/a/", None), ("http://b.org/", None)])
+    judged = judge_urls(pages, host_reputation(pages), rules)
+    assert rows(judged, "rule", "verdict") == [("a.test/", "allow"), ("b.org", "block")]
+
+
+def test_the_posterior_equals_shrinking_host_by_host(spark, monkeypatch):
+    around = {"web": 30.0, "suffix": 8.0, "domain": 3.0}
+    strengths, draw = [2, *around.values()], random.Random(4)
+    monkeypatch.setattr(reputation, "prior_strength", lambda _, parent: around[parent])
+    pages = [(tuple(map(draw.choice, ("pq", "xyz", "abc"))), draw.choice([True, False, None])) for _ in range(150)]
+
+    def evidence(place: tuple) -> tuple[float, float]:
+        if len(place) == 3:
+            labels = [bad for host, bad in pages if host == place and bad is not None]
+            return len(labels), sum(labels)
+        children = {host[: len(place) + 1] for host, _ in pages if host[: len(place)] == place}
+        strength = strengths[len(place) + 1]
+        damped = [[count * (strength + 1) / (strength + own[0]) for count in own] for own in map(evidence, children)]
+        return tuple(map(sum, zip(*damped)))
+
+    def posterior(host: tuple) -> tuple[float, float]:
+        mean, variance = 0.5, 0
+        for depth, strength in enumerate(strengths):
+            seen, bad = evidence(host[:depth])
+            mean = (strength * mean + bad) / (strength + seen)
+            variance = mean * (1 - mean) / (strength + seen + 1) + variance * (strength / (strength + seen)) ** 2
+        return mean, max(0, mean - 1.6448536 * variance**0.5)
+
+    found = host_reputation(frame(spark, PAGES, [(f"http://{'.'.join(host[::-1])}/", bad) for host, bad in pages]))
+    expected = {".".join(host[::-1]): pytest.approx(posterior(host), abs=1e-6) for host, _ in pages}
+    assert {row.host: (row.bad_rate, row.bad_rate_floor) for row in found.collect()} == expected
+
+
+def test_the_job_blocks_a_host_whose_labelled_pages_are_bad(spark, tmp_path):
+    pages = [(n, f"https://site{n % 8}.example/{n}", None) for n in range(400)]
+    labels = [(n, int(n % 16 > 0), int(n % 16 == 8 or n % 37 == 0)) for n in range(300)]
+    frame(spark, "page_id BIGINT, url STRING, html STRING", pages).write.parquet(str(tmp_path / "pages.parquet"))
+    frame(spark, "doc_id BIGINT, quality INT, toxic INT", labels).write.parquet(str(tmp_path / "labels.parquet"))
+    blocked = jobs.url_verdicts(spark, str(tmp_path)).where("verdict = 'block' AND rule IS NULL")
+    assert rows(blocked, "page_id") == [(n,) for n in range(0, 400, 8)]
+
+
 def test_the_prior_strength_is_recovered_from_beta_binomial_counts(spark):
     draw = random.Random(3)
     rates = [(parent, draw.betavariate(20 * mean, 20 * (1 - mean))) for parent, mean in [(1, 0.1), (2, 0.6)] * 1500]
