@@ -1,33 +1,41 @@
 """From raw documents to a tokenised training mix: `spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR`.
 
 Each stage takes the documents that the one before it kept, and its result is written as Parquet under
-`spark.checkpoint.dir` before the next starts, so a lost executor costs part of one stage at most. All stages
-but the last return the columns that they were given. Any column may be null, and an empty table stays empty.
+`spark.checkpoint.dir` before the next starts, so a lost executor costs part of one stage at most. It is removed
+once the next stage's is written. All stages but the last return the columns that they were given. Any column may be
+null, rows may repeat, texts of any length are processed whole, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.jobs import SOURCE_WEIGHTS, language_model, load_codec
-from duebook.llm.language import filter_languages
+from duebook.llm.language import LanguageModel, filter_languages
 from duebook.llm.minhash import drop_near_duplicates
-from duebook.llm.mixing import cycle_weights, mix_sources
-from duebook.llm.pieces import encode
+from duebook.llm.mixing import cycle_weights, mix_sources, with_positions
+from duebook.llm.pieces import Codec, encode
 from duebook.llm.repeats import remove_repeats
 from duebook.llm.tables import read_corpus, read_pages
 from duebook.llm.tasks import in_steps
 from duebook.session import build_session
+from duebook.sources.scratch import removing_steps
 
 # Short enough for any ordinary passage of over 50 words, and long enough to spare stock sentences.
 MIN_PASSAGE_BYTES = 250
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's languages, null and empty texts among them."""
-    return filter_languages(docs, language_model(spark, sf_dir), read_pages(spark, sf_dir))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that are not clearly in one of the model's languages, null and empty texts among them.
+
+    Without a `model`, one is learnt from the corpus's own `lang`. If no document has one, this raises `ValueError`.
+    """
+    return filter_languages(docs, model or language_model(spark, sf_dir), read_pages(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +54,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, cycle_weights(docs, SOURCE_WEIGHTS))
 
 
-def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put token ids, verified by decoding them, in place of each text. A null text has none."""
-    return encode(docs, load_codec()).drop("text")
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str, codec: Codec | None = None) -> DataFrame:
+    """Put verified token ids in place of each text, none for null, and add the row's `position` in the mix."""
+    return encode(with_positions(docs), codec or load_codec()).drop("text")
 
 
 STAGES = [
@@ -60,17 +68,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a corpus folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = in_steps(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(
+    spark: SparkSession, sf_dir: str, languages: LanguageModel | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Apply all stages to the documents of a corpus folder. Sorted by `position`, every prefix is a fair mix.
+
+    The tokenizer is loaded first, so that a missing one costs no work.
+    """
+    options = {keep_known_languages: {"model": languages}, tokenise: {"codec": load_codec(tokenizer_dir)}}
+    return _result_of([partial(stage, **options.get(stage, {})) for _, stage in STAGES], spark, sf_dir)
+
+
+def _result_of(stages: Sequence[Callable[..., DataFrame]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The earlier stages are a step of the last, so their result goes when its own is stored."""
+    if not stages:
+        return read_corpus(spark, sf_dir, "documents")
+    return in_steps(spark, lambda: stages[-1](spark, _result_of(stages[:-1], spark, sf_dir), sf_dir))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a corpus's documents into a tokenised training mix.")
     parser.add_argument("corpus_dir", help="the folder with the corpus tables")
     parser.add_argument("output_dir", help="a new folder for the token ids")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.corpus_dir).write.parquet(arguments.output_dir)
+    parser.add_argument("--labelled-dir", help="another corpus folder, to learn the languages from")
+    parser.add_argument("--tokenizer-dir", help="the folder with the SentencePiece model (default: TOKENIZER_DIR)")
+    arguments, session = parser.parse_args(), build_session()
+    learnt = language_model(session, arguments.labelled_dir) if arguments.labelled_dir else None
+    with removing_steps(session):
+        run(session, arguments.corpus_dir, learnt, arguments.tokenizer_dir).write.parquet(arguments.output_dir)
