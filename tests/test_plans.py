@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from duebook.catalog import JOBS
 from duebook.clock import AS_OF
+from duebook.operators import scope
 from duebook.operators.scope import Scope
 from duebook.plans.applications.publishing import ApplicationRebuild
 from duebook.plans.loans import terms
@@ -40,6 +41,11 @@ def plan_of(spark, sample_dir, settings, capsys):
     return explain
 
 
+@pytest.fixture(params=[100, 1_000], ids=["joined", "filtered"])
+def either_narrowing(request, monkeypatch):
+    monkeypatch.setattr(scope, "FEW_KEYS", request.param)
+
+
 def steps_after_scans(plan: str, table: str) -> list[list[str]]:
     """For each scan of a table, the steps that its rows pass through, the scan first."""
     path, found = {}, []
@@ -57,8 +63,9 @@ def first_of(steps: list[str], pattern: str) -> str:
 
 
 def assert_narrowed_before_any_aggregate(plan: str, *tables: str) -> None:
+    reductions = r"Aggregate|LeftSemi|\b(object|reference|lapp)_id#\d+ IN"
     for table in tables:
-        firsts = {first_of(steps, r"Aggregate|LeftSemi|object_id#\d+ IN") for steps in steps_after_scans(plan, table)}
+        firsts = {first_of(steps, reductions) for steps in steps_after_scans(plan, table)}
         assert firsts and "Aggregate" not in firsts, table
 
 
@@ -98,6 +105,7 @@ def test_the_monthly_table_never_sorts_the_whole_ledger(spark, sample_dir, plan_
     ]
 
 
+@pytest.mark.usefixtures("either_narrowing")
 def test_a_batch_of_many_loans_narrows_linked_tables_before_it_pivots_them(spark, sample_dir, plan_of):
     sources = read_tables(spark, sample_dir, *terms.SOURCES)
     known = [key for (key,) in sources[0].where("coll_id = 'sublan'").select("object_id").distinct().take(500)]
@@ -106,6 +114,7 @@ def test_a_batch_of_many_loans_narrows_linked_tables_before_it_pivots_them(spark
     assert_narrowed_before_any_aggregate(plan, "sublan", "sublan_collection", "lapp_meta")
 
 
+@pytest.mark.usefixtures("either_narrowing")
 def test_a_batch_of_many_applications_narrows_every_source(spark, sample_dir, output_dir, plan_of, monkeypatch):
     release, written = Release(Warehouse(spark, sample_dir, output_dir)), {}
     monkeypatch.setattr(release, "replace", lambda name, rows, keys: written.setdefault(name, rows))
