@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = passes.pop()
     for leaders in reversed(passes):
-        later = project(components, "node", final="leader")
-        components = project(lookup(leaders, later, {"node": "leader"}), "node", leader="coalesce(final, leader)")
+        followed = lookup(leaders, project(components, "node", final="leader"), {"node": "leader"}, salted=True)
+        components = project(followed, "node", leader="coalesce(final, leader)")
     return components.withColumnRenamed("leader", "component")
 
 
