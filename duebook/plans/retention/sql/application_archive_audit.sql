@@ -4,6 +4,8 @@ WITH parsed AS (
         lapp_id,
         coalesce(lower(rtrim(lapp_stage, ' ')) = 'junk' AND p.lapp_meta IS NULL, false) AS is_stub,
         CASE WHEN json_type(TRY_CAST(p.lapp_meta AS JSON)) = 'ARRAY'
+                -- DuckDB accepts a comma before a closing bracket, which JSON does not.
+                AND NOT regexp_matches(regexp_replace(p.lapp_meta, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}]')
             THEN json_extract(TRY_CAST(p.lapp_meta AS JSON), '$[*]')
         END AS elements
     FROM prior_lapp_archive p

@@ -291,7 +291,7 @@ def _prior_archive(dice: _Dice, store: list[dict]) -> list[dict]:
         items = [{name: row[name] for name in ITEM_FIELDS} for row in store if row["object_id"] == key]
         relabelled = json.dumps([item | {"meta_key": item["meta_key"].upper()} for item in items])
         whole, outdated = json.dumps(items), json.dumps(items[:-9])
-        return dice.choice([whole, whole, relabelled, outdated, whole[:-3], "[]", "{}", "[1]", None, None])
+        return dice.choice([whole, whole, relabelled, outdated, whole[:-3], "[]", "{}", "[1]", "[{},]", None, None])
 
     keys = [*dice.sample(APPLICATIONS, 150), *(f"gone{number}" for number in range(20))]
     return [
