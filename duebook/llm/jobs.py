@@ -15,11 +15,11 @@ from duebook.llm.mixing import cycle_weights, plan_mix
 from duebook.llm.pieces import Codec, encode
 from duebook.llm.quality import apply_quality_rules
 from duebook.llm.repair import apply_repairs, plan_repairs
-from duebook.llm.repeats import find_repeats, kept_bytes
+from duebook.llm.repeats import MIN_BYTES, MIN_PASSAGE_BYTES, find_repeats_by_length, kept_bytes
 from duebook.llm.reputation import Rule, host_reputation, judge_urls
 from duebook.llm.tables import IS_HELD_OUT, IS_HELD_OUT_OF_GRADING, read_corpus, read_pages
 from duebook.llm.toxicity import score_toxicity, train_toxicity
-from duebook.operators.frames import derive, project, summarise
+from duebook.operators.frames import project, summarise
 from duebook.operators.joins import lookup
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -83,19 +83,24 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere, a digest of the bytes that remain, and those as `text`.
+    """How much of each document repeats elsewhere, at two lengths.
 
-    Where a cut falls within a character, the text has U+FFFD for what is left of it.
+    `n_removed`, `n_spans` and `kept_sha256` describe the cut of all repeats of 400 bytes. A passage of just over 50
+    words is shorter than that, so `n_passage_bytes`, `has_repeated_passage` and the remaining `text` describe the
+    stricter cut at 250 bytes. Where that falls within a character, the text has U+FFFD for what is left of it.
     """
-    found = find_repeats(read_corpus(spark, input_dir, "documents").select("doc_id", "text"))
+    docs = read_corpus(spark, input_dir, "documents").select("doc_id", "text")
+    covered = "aggregate({}, 0L, (total, span) -> total + span.stop - span.start)".format
     return project(
-        derive(found, n_bytes="bigint(coalesce(octet_length(text), 0))", rest=kept_bytes("text", "spans")),
+        find_repeats_by_length(docs, {"spans": MIN_BYTES, "passages": MIN_PASSAGE_BYTES}),
         "doc_id",
-        "n_bytes",
-        n_removed="n_bytes - length(rest)",
+        n_bytes="bigint(coalesce(octet_length(text), 0))",
+        n_removed=covered("spans"),
         n_spans="bigint(size(spans))",
-        kept_sha256="sha2(rest, 256)",
-        text="make_valid_utf8(string(rest))",
+        kept_sha256=f"sha2({kept_bytes('text', 'spans')}, 256)",
+        n_passage_bytes=covered("passages"),
+        has_repeated_passage="size(passages) > 0",
+        text=f"make_valid_utf8(string({kept_bytes('text', 'passages')}))",
     )
 
 

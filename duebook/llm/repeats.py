@@ -9,7 +9,9 @@
    holds, and ends at the latest when a core is a whole window.
 """
 
+from collections.abc import Mapping
 from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,13 @@ from duebook.llm.suffixes import anchor_offsets, anchored_pieces, repeated_reach
 from duebook.llm.tasks import in_steps, map_groups, of_text, text_bytes
 from duebook.operators.aggregates import top_per_key
 from duebook.operators.frames import derive, project, summarise
-from duebook.operators.joins import follow, lookup
+from duebook.operators.joins import follow, lookup, restrict
 from duebook.operators.series import Series
 from duebook.sources.scratch import materialise
 
 MIN_BYTES = 400
+# Short enough for any ordinary passage of over 50 words, and long enough to spare stock sentences.
+MIN_PASSAGE_BYTES = 250
 LONGEST_MIN_BYTES = 100_000
 
 # A task sorts about this many bytes of suffixes at once.
@@ -50,6 +54,28 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int =
     return found.withColumn("spans", F.expr("coalesce(spans, array())"))
 
 
+def find_repeats_by_length(docs: DataFrame, min_bytes: Mapping[str, int], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Add, under each name in `min_bytes`, the spans that `find_repeats` gives for its length.
+
+    Wherever a long repeat occurs, it lies within a span of shorter ones. So the search for the least length covers
+    all texts, and each later one only needs those in which the one before it found a span that is long enough.
+    """
+    (first_name, least), *longer = sorted(min_bytes.items(), key=itemgetter(1))
+
+    def search() -> DataFrame:
+        spans = _spans_by_key(docs, least, block_bytes)
+        found = spans.withColumnRenamed("spans", first_name)
+        for name, window in longer:
+            holders = spans.where(f"exists(spans, span -> span.stop - span.start >= {window})")
+            texts = materialise(restrict(docs.select("doc_id", "text"), holders, {"key": DOCUMENT_KEY}))
+            spans = _spans_by_key(texts, window, block_bytes)
+            found = found.join(spans.withColumnRenamed("spans", name), "key", "left")
+        return found
+
+    marked = attach(docs, DOCUMENT_KEY, in_steps(docs.sparkSession, search))
+    return marked.withColumns({name: F.coalesce(name, F.array()) for name in min_bytes})
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """All rows, with the spans of `find_repeats` cut out of `text`. A character goes if any of its bytes does."""
     found = lookup(pack(docs, key=DOCUMENT_KEY), _spans_by_key(docs, min_bytes, BLOCK_BYTES), ["key"])

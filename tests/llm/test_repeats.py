@@ -8,7 +8,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from duebook.llm import jobs
-from duebook.llm.repeats import BLOCK_BYTES, find_repeats, remove_repeats
+from duebook.llm.repeats import BLOCK_BYTES, find_repeats, find_repeats_by_length, remove_repeats
 from duebook.llm.suffixes import HashedSuffixes, SuffixArray, anchored_pieces, repeated_reach
 from tests.building import rows
 from tests.llm import brute_force
@@ -35,6 +35,23 @@ def test_spans_equal_those_of_counting_all_windows(spark, window, block_bytes):
     assert [spans for _, spans in rows(found, "doc_id", "spans")] == brute_force.repeated_spans(texts, window)
 
 
+def test_spans_of_several_lengths_equal_those_of_counting_all_windows(spark):
+    texts, lengths = hard_corpus(120), {"wide": 121, "narrow": 60, "exact": 120}
+    found = rows(find_repeats_by_length(with_clashes(documents(spark, texts)), lengths), "doc_id", *lengths)
+    assert [row[1:] for row in found] == list(zip(*(brute_force.repeated_spans(texts, n) for n in lengths.values())))
+
+
+def test_overlapping_short_repeats_make_no_long_one_whatever_the_ids(spark):
+    texts = ["0123456789", "012345", "456789", "the same row twice", "the same row twice", None]
+    found = find_repeats_by_length(documents(spark, texts, ids=[None, 1, 1, 2, 2, 3]), {"narrow": 6, "wide": 10})
+    assert rows(found, "doc_id", "narrow", "wide") == [
+        (None, [(0, 10)], []),
+        *[(1, [(0, 6)], [])] * 2,
+        *[(2, [(0, 18)], [(0, 18)])] * 2,
+        (3, [], []),
+    ]
+
+
 def test_cutting_leaves_whole_characters_whatever_the_ids(spark):
     # "é" and "è" begin with the same byte, and "é" and "ĩ" end with the same.
     texts = ["aé0123456789éb", "cĩ0123456789èd", "the same row twice", "the same row twice", "left alone", None]
@@ -46,19 +63,29 @@ def test_cutting_leaves_whole_characters_whatever_the_ids(spark):
 
 def test_no_documents_give_no_spans(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
+    assert find_repeats_by_length(documents(spark, []), {"narrow": 6, "wide": 10}).isEmpty()
+
+
+def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    for start, stop in reversed(spans):
+        data = data[:start] + data[stop:]
+    return data
 
 
 def test_the_job_reports_what_remains(spark, sample, tmp_path):
-    texts = [None, *(doc["text"] for doc in sample("documents"))]
+    short_passage = " ".join(f"no{number:03d}" for number in range(51))
+    texts = [f"<{short_passage}>", f"[{short_passage}]", None, *(doc["text"] for doc in sample("documents"))]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    expected = []
-    for number, (text, spans) in enumerate(zip(texts, brute_force.repeated_spans(texts, 400))):
-        data = rest = (text or "").encode()
-        for start, stop in reversed(spans):
-            rest = rest[:start] + rest[stop:]
-        remains = sha256(rest).hexdigest(), rest.decode(errors="replace")
-        expected.append((number, len(data), len(data) - len(rest), len(spans), *remains))
-    assert rows(jobs.repeated_passages(spark, str(tmp_path))) == expected
+    expected, cuts = [], (brute_force.repeated_spans(texts, window) for window in (400, 250))
+    for number, (text, spans, passages) in enumerate(zip(texts, *cuts)):
+        data = (text or "").encode()
+        rest, clean = without(data, spans), without(data, passages)
+        long_cut = len(data) - len(rest), len(spans), sha256(rest).hexdigest()
+        strict_cut = len(data) - len(clean), bool(passages), clean.decode(errors="replace")
+        expected.append((number, len(data), *long_cut, *strict_cut))
+    found = rows(jobs.repeated_passages(spark, str(tmp_path)))
+    assert found == expected
+    assert [(row[2], *row[5:]) for row in found[:2]] == [(0, 305, True, "<>"), (0, 305, True, "[]")]
 
 
 @given(st.lists(st.text("ab\0", max_size=60), min_size=1, max_size=6), st.integers(1, 9))
