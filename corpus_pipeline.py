@@ -18,15 +18,12 @@ from duebook.llm.language import LanguageModel, filter_languages
 from duebook.llm.minhash import drop_near_duplicates
 from duebook.llm.mixing import cycle_weights, mix_sources, with_positions
 from duebook.llm.pieces import Codec, encode
-from duebook.llm.repeats import remove_repeats
+from duebook.llm.repeats import MIN_PASSAGE_BYTES, remove_repeats
 from duebook.llm.tables import read_corpus, read_pages
 from duebook.llm.tasks import in_steps
 from duebook.session import build_session
 from duebook.sources.scratch import removing_steps
 
-# Short enough for any ordinary passage of over 50 words, and long enough to spare stock sentences.
-MIN_PASSAGE_BYTES = 250
-
 
 def keep_known_languages(
     spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
