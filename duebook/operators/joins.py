@@ -3,11 +3,14 @@
 Nothing here forces a broadcast. Spark broadcasts a side whose size is under its threshold, and
 otherwise shuffles both. There are two ways to keep a hot key out of a single task:
 
-- By default the join is shaped so that adaptive execution can split an oversized partition. That is free,
-  but happens only above Spark's size thresholds, and not at all in a session without it.
+- Every join is shaped so that adaptive execution can split an oversized partition. That is free,
+  but happens only above Spark's size thresholds.
 - With `salted`, the hot keys are found first (see `skew`). Their rows are dealt into pieces, and only their
   rows of the right table are copied to each piece. The left table is read twice more and all its columns are
   hashed, so it should be stored or cheap, and have only the columns that are needed.
+
+Unless the caller says which, a join is salted exactly when the session has adaptive splitting turned off.
+So no job depends on that setting to get past a hot link.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.frames import derive, project, summarise
-from duebook.operators.skew import find_hot_keys, salt
+from duebook.operators.skew import find_hot_keys, salt, splits_hot_partitions
 
 # Key columns of the right table; or, for each of them, the left table's expression that it equals.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -27,7 +30,7 @@ def key_pairs(on: JoinKeys) -> Mapping[str, str]:
     return on if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _splittable_join(df: DataFrame, other: DataFrame, on: JoinKeys, how: str, salted: bool) -> DataFrame:
+def _splittable_join(df: DataFrame, other: DataFrame, on: JoinKeys, how: str, salted: bool | None) -> DataFrame:
     """An equi-join that drops the right table's key columns. Null keys match nothing.
 
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle,
@@ -39,6 +42,8 @@ def _splittable_join(df: DataFrame, other: DataFrame, on: JoinKeys, how: str, sa
     values = [name for name in other.columns if name not in pairs]
     keyed = project(other.dropna(subset=list(pairs)), *values, join_key=f"struct({', '.join(pairs)})")
     own_key = f"struct({', '.join(f'{expression} AS {name}' for name, expression in pairs.items())})"
+    if salted is None:
+        salted = not (splits_hot_partitions(df.sparkSession) or df.isStreaming)
     if salted and (hot := find_hot_keys(df, own_key)):
         dealt = derive(df, own_piece=salt(df, hot.pieces(own_key)))
         copied = derive(keyed, join_piece=f"explode(sequence(0, {hot.pieces('join_key')} - 1))")
@@ -47,22 +52,22 @@ def _splittable_join(df: DataFrame, other: DataFrame, on: JoinKeys, how: str, sa
     return df.join(keyed, F.expr(f"{own_key} = join_key"), how).drop("join_key")
 
 
-def lookup(df: DataFrame, table: DataFrame, on: JoinKeys, salted: bool = False) -> DataFrame:
+def lookup(df: DataFrame, table: DataFrame, on: JoinKeys, salted: bool | None = None) -> DataFrame:
     """Add the columns of `table`, which has one row per key; null where it has none."""
     return _splittable_join(df, table, on, "left", salted)
 
 
-def follow(df: DataFrame, table: DataFrame, on: JoinKeys, salted: bool = False) -> DataFrame:
+def follow(df: DataFrame, table: DataFrame, on: JoinKeys, salted: bool | None = None) -> DataFrame:
     """Add the columns of `table`, which has a few rows per key at most, and drop rows without a match."""
     return _splittable_join(df, table, on, "inner", salted)
 
 
-def restrict(df: DataFrame, keys: DataFrame | None, on: JoinKeys, salted: bool = False) -> DataFrame:
+def restrict(df: DataFrame, keys: DataFrame | None, on: JoinKeys, salted: bool | None = None) -> DataFrame:
     """The rows whose key is among the distinct `keys`; all rows if `keys` is None."""
     return df if keys is None else _splittable_join(df, keys.select(*on), on, "left_semi", salted)
 
 
-def missing_from(df: DataFrame, keys: DataFrame | None, on: JoinKeys, salted: bool = False) -> DataFrame:
+def missing_from(df: DataFrame, keys: DataFrame | None, on: JoinKeys, salted: bool | None = None) -> DataFrame:
     """The rows whose key is not among the distinct `keys`; all rows if `keys` is None."""
     return df if keys is None else _splittable_join(df, keys.select(*on), on, "left_anti", salted)
 

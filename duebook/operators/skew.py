@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.text import is_among
@@ -23,6 +23,8 @@ LEAST_HOT_ROWS = 100
 MAX_HOT_KEYS = 16_384
 SAMPLED_PER_PARTITION = 1_000
 
+_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -41,6 +43,11 @@ class HotKeys:
         return f"CASE {cases} ELSE 1 END" if cases else "1"
 
 
+def splits_hot_partitions(spark: SparkSession) -> bool:
+    """Whether Spark itself splits the oversized partitions of this session's joins."""
+    return all(spark.conf.get(name).strip().lower() == "true" for name in _SPLITTING)
+
+
 def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
     """The hot values of the expression `key`, null among them. This counts `df` and then reads its key columns."""
     keys, hashes = project(df, key=key), {}

@@ -275,7 +275,7 @@ class Release:
         rows = self._scan(name, "rows", versions)
         if table.replaced:
             # There are at most MAX_REPLACED_KEYS, so reading never shuffles the table.
-            rows = lookup(rows, F.broadcast(self._replacements(name, table)), table.key)
+            rows = lookup(rows, F.broadcast(self._replacements(name, table)), table.key, salted=False)
             rows = rows.where("replaced_in IS NULL OR written_in >= replaced_in")
         return _in_order(rows, [*StructType.fromJson(table.schema).names, *more_columns])
 

@@ -1,14 +1,24 @@
 """Salted joins spread hot keys by themselves, and return what plain joins return."""
 
+from functools import partial
+
 import pytest
 
-from duebook.operators import joins
+from duebook.catalog import JOBS
+from duebook.operators import joins, skew
 from duebook.operators.frames import project
 from duebook.operators.skew import find_hot_keys, salt
-from tests.building import largest_share, physical_plan, rows
+from duebook.plans.applications.squads import route_to_squads
+from duebook.plans.loans.terms import product_terms
+from duebook.session import side_by_side
+from tests.building import application, attributes, frame, largest_share, physical_plan, rows
+from tests.comparing import assert_matches_sql
 
 JOINS = [joins.lookup, joins.follow, joins.restrict, joins.missing_from]
 
+# Between them, these follow links and use each of the four joins.
+LINKING_JOBS = ["scheme_loan_terms", "verification_steps", "stage_turnaround", "prune_revisions"]
+
 
 @pytest.fixture
 def facts(spark):
@@ -31,6 +41,46 @@ def test_a_hot_key_is_spread_evenly_without_adaptive_execution(plain_shuffles, f
     assert largest_share(salted) < 2.5 / 24
 
 
+@pytest.mark.parametrize("setting", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"])
+def test_a_join_is_salted_by_itself_only_where_spark_would_not_split_it(settings, facts, table, setting):
+    for value, is_salted in (("TRUE", False), ("false", True)):
+        settings({setting: value})
+        assert ("piece" in physical_plan(joins.lookup(facts, table, {"key": "link"}))) == is_salted
+
+
+def test_a_stream_is_joined_without_a_search_for_hot_keys(spark, plain_shuffles, table):
+    stream = project(spark.readStream.format("rate").load(), link="value")
+    assert joins.lookup(stream, table, {"key": "link"}).columns == ["link", "value"]
+
+
+def test_the_applications_of_one_large_city_are_routed_by_many_tasks(spark, plain_shuffles):
+    applied = [row for n in range(3_000) for row in application(f"A{n}", loan_city=f"city {n % 3 and n}")]
+    cities = frame(spark, "lookup_meta", attributes("City 0", "loan_city", "term", squad="metro"))
+    routed = route_to_squads(frame(spark, "lapp_meta", applied), cities)
+    assert rows(routed.groupBy("squad").count()) == [("", 2_000), ("metro", 1_000)]
+    assert largest_share(routed) < 3 / 24
+
+
+def test_the_loans_of_one_large_account_find_their_holder_in_many_tasks(spark, plain_shuffles):
+    terms = attributes("large", "lan", customer_id="holder")
+    for n in range(3_000):
+        terms += attributes(f"L{n}", "sublan", "core", product_id="P", lan_id=f"account {n}" if n % 3 else "large")
+    loans = product_terms(frame(spark, "sublan", terms)).select("sublan_id", "customer_id")
+    assert loans.where("customer_id = 'holder'").count() == 1_000
+    assert largest_share(loans) < 3 / 24
+
+
+def test_jobs_return_the_same_rows_when_most_of_their_links_are_salted(spark, odd_dir, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for name, value in {"LEAST_HOT_ROWS": 1, "HOT_SHARE": 1 / 256, "PIECE_SHARE": 1 / 512}.items():
+        monkeypatch.setattr(skew, name, value)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, name)
+
+    side_by_side(spark, *(partial(compare, name) for name in LINKING_JOBS))
+
+
 def test_only_the_hot_keys_rows_are_copied(plain_shuffles, facts, table):
     hot = find_hot_keys(facts, "link")
     assert len(hot) == 2
