@@ -16,6 +16,12 @@ from duebook.operators.frames import derive, project, summarise
 
 # The examples of a conversation grow with the square of its length, so tasks share them in lots of this many.
 EXAMPLES_PER_LOT = 32
+# Half of what a row can hold, which leaves room for escapes.
+MAX_CONVERSATION_BYTES = 2**30
+
+
+class ConversationTooLarge(ValueError):
+    """A conversation's longest example would not fit in a row."""
 
 
 @dataclass(frozen=True)
@@ -61,7 +67,11 @@ class Template:
 
 
 def expand_replies(
-    turns: DataFrame, template: Template = Template(), target_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    template: Template = Template(),
+    target_role: str = "assistant",
+    keep_unanswered: bool = False,
+    max_bytes: int = MAX_CONVERSATION_BYTES,
 ) -> DataFrame:
     """From rows (`conv_id`, `turn`, `role`, `text`), one example per reply, with all earlier turns as context.
 
@@ -71,9 +81,13 @@ def expand_replies(
     with nothing trainable, so that no turn is lost.
 
     Turns go by `turn`, nulls last, then by role and text. A null role or text is empty, a repeated row is
-    another turn, and rows without `conv_id` form one conversation. Other columns are ignored. An example
-    is one row, so Spark's limit of 2 GB on a row bounds a conversation. No rows give no examples.
+    another turn, and rows without `conv_id` form one conversation. Other columns are ignored. No rows give
+    no examples.
+
+    An example is one row, so a conversation has to meet in one task. Sizes are summed before any is gathered,
+    and `ConversationTooLarge` is raised if one has more than `max_bytes`, markers included.
     """
+    _check_sizes(turns, template, max_bytes)
     role, text = "coalesce(role, '')", "coalesce(text, '')"
     ordered = summarise(
         project(turns, "conv_id", said=record(unnumbered="turn IS NULL", turn="turn", role=role, text=text)),
@@ -116,6 +130,13 @@ def expand_replies(
     return project(examples, "conv_id", "n_turns", "example.*", is_last="n_turns = last_end")
 
 
+def _check_sizes(turns: DataFrame, template: Template, max_bytes: int) -> None:
+    markers = len("".join([*astuple(template), "\n"]).encode())
+    size = f"sum({markers}L + coalesce(octet_length(role), 0) + coalesce(octet_length(text), 0))"
+    if large := summarise(turns, ["conv_id"], size=size).where(f"size > {max_bytes}").first():
+        raise ConversationTooLarge(f"Conversation {large.conv_id} has {large.size} bytes, and may have {max_bytes}")
+
+
 def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame:
     """Per conversation, digests of what a trainer would see in its examples, to hold against the source.
 

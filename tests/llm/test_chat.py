@@ -5,7 +5,7 @@ from itertools import groupby
 import pytest
 
 from duebook.llm import jobs
-from duebook.llm.chat import Template, expand_replies, read_back
+from duebook.llm.chat import ConversationTooLarge, Template, expand_replies, read_back
 from tests.building import frame, physical_plan, rows
 from tests.llm.building import with_clashes
 
@@ -66,6 +66,15 @@ def test_markers_that_could_not_be_escaped_are_refused():
         Template(turn_start="###")
 
 
+def test_a_conversation_that_is_too_large_is_named_before_it_is_gathered(spark):
+    # Made-up turns.
+    turns = frame(spark, TURNS, [(1, 0, None, None), (1, 1, "assistant", "é" * 50), (2, 0, "assistant", "Hi")])
+    size = len(f"<turn><text></turn>\n<turn>assistant<text>{'é' * 50}</turn>\n".encode())
+    assert rows(expand_replies(turns, max_bytes=size), "max(octet_length(text))") == [(size,)]
+    with pytest.raises(ConversationTooLarge, match=f"Conversation 1 has {size} bytes"):
+        expand_replies(turns, max_bytes=size - 1)
+
+
 def test_no_turns_give_no_examples(spark):
     assert read_back(expand_replies(frame(spark, TURNS, []))).isEmpty()
 
