@@ -8,12 +8,15 @@ No list of pairs is made. A pair is counted in the first leaf that holds both, a
 and one link per vector. Equal vectors are one *node*. In a crowded leaf, the nodes within half the linking
 angle of a pivot form a *clique*: by the triangle inequality they are all linked, so they are just counted.
 
-Blocks are dealt and results matched on ids alone. The branches then take turns, which bounds the disk in use.
+Blocks are dealt and results matched on ids alone. The branches are first screened on *codes* of a byte per
+component, with a margin that loses no link. A whole vector then goes only to the branches where its code was close
+to another. In both passes the branches take turns, which bounds the disk in use.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import attach
-from duebook.llm.projections import Origin, Trees, compare_tile
+from duebook.llm.projections import Origin, Trees, compare_tile, screen_tile, to_codes
 from duebook.llm.tasks import each_group, in_steps, limit_batches, map_groups
 from duebook.llm.tiles import deal_blocks, each_tile
 from duebook.operators.components import connected_components
@@ -33,6 +36,8 @@ from duebook.sources.scratch import materialise
 _CLIQUE_SLACK = 1e-9
 # Crowns cost no shuffle, so they are allowed only this share of the pairs that the forest may miss.
 _CROWN_MISSES = 0.25
+# So many codes take the room of one vector in single precision.
+_CODES_PER_VECTOR = 4
 
 _KEY = "struct(vec_id AS id, xxhash64(embedding, array_size(embedding)) AS content)"
 # Vectors that agree in these 128 bits are taken to be equal.
@@ -107,7 +112,9 @@ def _decisions(vectors: DataFrame, forest: Forest) -> DataFrame:
     trunks, crowns = forest.shape(*size, origin)
     reached = materialise(_descend(nodes, leaves=forest.scouts(size.vectors, origin), branches=trunks))
     cliques = materialise(_cliques(nodes, reached, forest))
-    found = _compare(materialise(_seat(nodes, reached, cliques, forest)), trunks, crowns, forest)
+    screened = _screen(materialise(_seat(reached, cliques, forest)), crowns, forest, size.vectors)
+    suspects = materialise(follow(nodes.select("node", "copies", "vector"), materialise(screened), ["node"]))
+    found = _compare(suspects, crowns, forest, size.vectors)
 
     totals = summarise(cliques, ["clique"], in_clique="sum(copies)", leader="min(node)")
     counted = project(follow(cliques, totals, ["clique"], salted=True), "node", "leader", links="in_clique - copies")
@@ -131,7 +138,7 @@ def _decisions(vectors: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _descend(nodes: DataFrame, **forests: Trees) -> DataFrame:
-    """Each `node` with its `draw`, its vector's `length` and, under each name, the leaves that it reaches there."""
+    """Each `node` with its `draw`, `length` and `code` and, under each name, the leaves that it reaches there."""
 
     def leaves_in(trees: Trees) -> Column:
         def descend(vectors: pa.Array) -> pa.Array:
@@ -141,7 +148,8 @@ def _descend(nodes: DataFrame, **forests: Trees) -> DataFrame:
 
     limit_batches(nodes.sparkSession)
     leaves = (leaves_in(trees).alias(name) for name, trees in forests.items())
-    return nodes.select("node", "digest.draw", F.size("vector").alias("length"), *leaves)
+    code = F.arrow_udf(to_codes, "BINARY")("vector").alias("code")
+    return nodes.select("node", "digest.draw", F.size("vector").alias("length"), code, *leaves)
 
 
 def _cliques(nodes: DataFrame, reached: DataFrame, forest: Forest) -> DataFrame:
@@ -159,29 +167,46 @@ def _cliques(nodes: DataFrame, reached: DataFrame, forest: Forest) -> DataFrame:
     return summarise(close, ["node", "copies"], clique="min_by(pivot, pivot_draw)")
 
 
-def _seat(nodes: DataFrame, reached: DataFrame, cliques: DataFrame, forest: Forest) -> DataFrame:
-    """The nodes that have others to be compared with, and their `seats`: a block in each of their branches."""
+def _seat(reached: DataFrame, cliques: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes that have others to be compared with, their `code` and their `seats`: a block in each branch."""
     known = lookup(reached, cliques.drop("copies"), ["node"])
     members = project(known, "node", "clique", "length", branch="explode(branches)")
     dealt = deal_blocks(members, "branch", "clique", f"length / {2 * forest.branch_values}D")
     seats = summarise(dealt, ["node", "clique"], seats="collect_list(struct(branch, block, meets))")
-    return follow(nodes.select("node", "copies", "vector"), seats.fillna(-1, "clique"), ["node"])
+    return follow(reached.select("node", "code"), seats.fillna(-1, "clique"), ["node"])
 
 
-def _compare(seated: DataFrame, trunks: Trees, crowns: Trees, forest: Forest) -> DataFrame:
-    """Per tile and linked `node`, the rows that it `links` to there for the first time, and a `leader` among them."""
+def _screen(seated: DataFrame, crowns: Trees, forest: Forest, vectors: int) -> DataFrame:
+    """The nodes whose code is close to another's, with only those of their `seats` where it is."""
+    screen, found = partial(screen_tile, crowns=crowns, min_cosine=forest.min_cosine), []
+    for in_turn in _turns(seated, vectors * forest.copies_per_turn * _CODES_PER_VECTOR):
+        dealt = in_turn.select("node", "clique", "code", "seat.*")
+        found.append(_map_tiles(dealt, screen, "node BIGINT, branch BIGINT"))
+    suspects = summarise(reduce(DataFrame.union, found), ["node"], branches="collect_set(branch)")
+    suspect_seats = "filter(seats, own -> array_contains(branches, own.branch))"
+    return project(follow(seated, suspects, ["node"]), "node", "clique", seats=suspect_seats)
+
 
-    def compare(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-        return pa.concat_tables(compare_tile(table[rows], crowns, forest.min_cosine) for rows in each_group(bounds))
-
-    # A trunk's branches fall into lots that each hold about one copy of the vectors.
-    lots = round(trunks.spread)
-    turn_of_seat = f"({trunks.tree_of('own.branch')} * {lots} + own.branch % {lots}) DIV {forest.copies_per_turn}"
-    found = []
-    for turn in range(math.ceil(trunks.count * lots / forest.copies_per_turn)):
-        in_turn = derive(seated, seat=f"explode(filter(seats, own -> {turn_of_seat} = {turn}))")
-        earlier = "filter(seats.branch, own -> own < seat.branch)"
-        tiles = each_tile(project(in_turn, "node", "copies", "clique", "vector", "seat.*", earlier=earlier))
-        returns = "node BIGINT, links BIGINT, leader BIGINT"
-        found.append(materialise(map_groups(tiles, ["branch", "low", "high"], compare, returns)))
+def _compare(suspects: DataFrame, crowns: Trees, forest: Forest, vectors: int) -> DataFrame:
+    """Per tile and linked `node`, the rows that it `links` to there for the first time, and a `leader` among them."""
+    compare, found = partial(compare_tile, crowns=crowns, min_cosine=forest.min_cosine), []
+    earlier = "filter(seats.branch, own -> own < seat.branch)"
+    for in_turn in _turns(suspects, vectors * forest.copies_per_turn):
+        dealt = project(in_turn, "node", "copies", "clique", "vector", "seat.*", earlier=earlier)
+        found.append(_map_tiles(dealt, compare, "node BIGINT, links BIGINT, leader BIGINT"))
     return reduce(DataFrame.union, found)
+
+
+def _turns(seated: DataFrame, seats_per_turn: int) -> Iterator[DataFrame]:
+    """A row for each `seat`, in lots of whole branches."""
+    seats = seated.selectExpr("sum(size(seats.branch))").first()[0]
+    turns = math.ceil(seats / seats_per_turn) if seats else 1
+    for turn in range(turns):
+        yield derive(seated, seat=f"explode(filter(seats, own -> pmod(xxhash64(own.branch), {turns}) = {turn}))")
+
+
+def _map_tiles(dealt: DataFrame, function: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
+    def apply(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        return pa.concat_tables(function(table[rows]) for rows in each_group(bounds))
+
+    return materialise(map_groups(each_tile(dealt), ["branch", "low", "high"], apply, returns))

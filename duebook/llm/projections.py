@@ -23,6 +23,8 @@ _LEAST_DEPTH = 2
 _CHUNK = 1024
 # The margin for rounding in single precision.
 _ROUGH_SLACK = 1e-3
+# A vector's code has a signed byte per component, and its largest component gets this one.
+_TOP_CODE = 127
 # A centre that is too close to many vectors is drawn back towards zero, until linked pairs keep this cosine.
 _LEAST_APPARENT_COSINE = 0.5
 # The trees are counted for all but this share of the vectors, those nearest to the centre.
@@ -80,11 +82,6 @@ class Trees:
         """The share of all vectors that a leaf holds on average."""
         return NormalDist().cdf(self.spill) ** self.depth
 
-    @property
-    def spread(self) -> float:
-        """The number of one tree's leaves that a vector reaches on average."""
-        return self.leaf_share * 2**self.depth
-
     def leaves(self, vectors: pa.Array) -> pa.Array:
         """For each vector, the numbers of its leaves. Vectors of different lengths share none."""
         reached = []
@@ -98,10 +95,6 @@ class Trees:
         ends = np.r_[0, np.cumsum(np.bincount(rows))].astype(np.int32)
         return pa.ListArray.from_arrays(ends, leaves[np.argsort(rows, kind="stable")])
 
-    def tree_of(self, leaf: str) -> str:
-        """The SQL for the tree that a leaf's number belongs to."""
-        return f"shiftright({leaf}, {self.depth}) % {self.count}"
-
     def _descend(self, units: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
         random, dimension = np.random.default_rng([*self.seed, tree]), units.shape[1]
         rows, paths = np.arange(len(units)), np.full(len(units), dimension * self.count + tree)
@@ -112,25 +105,49 @@ class Trees:
         return rows, paths
 
 
+def to_codes(vectors: pa.Array) -> pa.Array:
+    """Each vector's direction, rounded to a byte per component."""
+    codes = {}
+    for alike, matrix in _scaled_by_length(vectors):
+        codes.update(zip(alike.tolist(), map(bytes, _rounded(matrix)), strict=True))
+    return pa.array([codes[row] for row in range(len(vectors))], pa.binary())
+
+
+def screen_tile(tile: pa.Table, crowns: Trees, min_cosine: float) -> pa.Table:
+    """The `node` and `branch` of each row of a tile that may be linked there, judging by its `code`.
+
+    Rounding moves each component by a half at most, which bounds the angle between a vector and its code. The
+    linking angle is widened by that bound on both sides, so every row that `compare_tile` would link is returned.
+    """
+    tile = tile.sort_by("clique")
+    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1)
+    norms = np.linalg.norm(codes, axis=1)
+    units, is_suspect = (codes / norms[:, None]).astype(np.float32), np.zeros(len(tile), bool)
+    errors, angle = np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / norms, 1)), math.acos(min_cosine)
+
+    for _, a, b in _meetings(tile, crowns.leaves(_as_lists(codes))):
+        widest = min(angle + errors[a].max() + errors[b].max(), math.pi)
+        for rows in _rows_within(units, a, b, math.cos(widest)):
+            is_suspect[rows] = True
+    return tile.select(["node", "branch"]).filter(is_suspect)
+
+
 def compare_tile(tile: pa.Table, crowns: Trees, min_cosine: float) -> pa.Table:
     """Each linked `node` of a tile, with the rows that it `links` to here and the least node in reach as `leader`.
 
     A pair counts in the first leaf of the `crowns` that holds both, unless it is of one `clique` or has shared
-    an `earlier` branch.
+    an `earlier` branch. The leaves are those of the vectors' codes, as in `screen_tile`.
     """
     tile = tile.sort_by("clique")
-    nodes, copies, cliques, blocks = (tile[name].to_numpy() for name in ("node", "copies", "clique", "block"))
-    vectors, leaves = _scaled(tile["vector"]), crowns.leaves(tile["vector"])
-    norms = np.linalg.norm(vectors, axis=1)
+    nodes, copies, cliques = (tile[name].to_numpy() for name in ("node", "copies", "clique"))
+    vectors = _scaled(tile["vector"])
+    norms, leaves = np.linalg.norm(vectors, axis=1), crowns.leaves(_as_lists(_rounded(vectors)))
     units = (vectors / norms[:, None]).astype(np.float32)
     links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
 
-    sides = (blocks == tile[side].to_numpy() for side in ("low", "high"))
-    for leaf, a, b in _meetings(leaves, cliques, *sides):
-        near = units[a] @ units[b].T >= min_cosine - _ROUGH_SLACK
-        if mirrored := a[0] == b[0]:
-            np.fill_diagonal(near, False)
-        a, b = a[near.any(axis=1)], b[near.any(axis=0)]
+    for leaf, a, b in _meetings(tile, leaves):
+        mirrored = a[0] == b[0]
+        a, b = _rows_within(units, a, b, min_cosine)
         if len(a):
             linked = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= min_cosine
             linked &= (cliques[a, None] != cliques[b]) | (cliques[b] < 0)
@@ -147,10 +164,18 @@ def compare_tile(tile: pa.Table, crowns: Trees, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "leader": least[leaders]}).filter(links > 0)
 
 
-def _meetings(
-    leaves: pa.Array, cliques: np.ndarray, is_low: np.ndarray, is_high: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _rows_within(units: np.ndarray, a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the rows `a` and of the rows `b` that may reach the cosine with another row on the other side."""
+    near = units[a] @ units[b].T >= cosine - _ROUGH_SLACK
+    if a[0] == b[0]:
+        np.fill_diagonal(near, False)
+    return a[near.any(axis=1)], b[near.any(axis=0)]
+
+
+def _meetings(tile: pa.Table, leaves: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each leaf with chunks of its low and its high rows, each pair once, but none that lies within one clique."""
+    cliques, blocks = tile["clique"].to_numpy(), tile["block"].to_numpy()
+    is_low, is_high = (blocks == tile[side].to_numpy() for side in ("low", "high"))
     numbers, one_block = pc.list_flatten(leaves).to_numpy(), np.array_equal(is_low, is_high)
     order = np.argsort(numbers, kind="stable")
     distinct, starts = np.unique(numbers[order], return_index=True)
@@ -187,11 +212,23 @@ def _unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 def _units_by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the rows that have it and the matrix of their unit vectors."""
+    for alike, matrix in _scaled_by_length(vectors):
+        yield alike, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _scaled_by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
-        matrix = _scaled(vectors.take(alike))
-        yield alike, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield alike, _scaled(vectors.take(alike))
+
+
+def _rounded(matrix: np.ndarray) -> np.ndarray:
+    return np.rint(matrix * (_TOP_CODE / np.abs(matrix).max(axis=1, keepdims=True))).astype(np.int8)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

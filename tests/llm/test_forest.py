@@ -6,7 +6,7 @@ import pytest
 
 from duebook.llm import jobs
 from duebook.llm.forest import Forest, find_near_vectors
-from duebook.llm.projections import Origin
+from duebook.llm.projections import Origin, Trees, compare_tile, screen_tile, to_codes
 from tests.building import frame, rows
 from tests.llm import brute_force
 from tests.llm.building import with_clashes
@@ -91,6 +91,24 @@ def test_vectors_with_a_common_direction_get_even_leaves_and_their_recall(spark,
     assert (links <= exact).all() and exact.all() and links.sum() / exact.sum() >= 0.97
 
 
+@pytest.mark.parametrize(("length", "spike"), [(8, 1), (64, 1), (768, 1), (768, 300)])
+def test_codes_keep_every_row_that_whole_vectors_link(length, spike):
+    # One large component leaves few levels for the others, which is the worst case for rounding.
+    draw, pairs = np.random.default_rng(7), 300
+    frames = np.linalg.qr(draw.normal(size=(pairs, length, 2)) * np.r_[spike, np.ones(length - 1)][:, None]).Q
+    frames = np.array([np.roll(own, shift, axis=0) for shift, own in enumerate(frames)])
+    cosines = np.where(np.arange(pairs) % 2, 0.900001, 0.5)[:, None]
+    vectors = np.vstack([frames[..., 0], cosines * frames[..., 0] + np.sqrt(1 - cosines**2) * frames[..., 1]])
+    alike = {"copies": 1, "clique": -1, "branch": 0, "block": 0, "low": 0, "high": 0, "earlier": np.zeros(0, int)}
+    columns = {"node": np.arange(2 * pairs), "vector": list(vectors), "code": to_codes(pa.array(list(vectors)))}
+    tile = pa.table(columns | {name: [value] * len(vectors) for name, value in alike.items()})
+    crowns = Trees(count=4, depth=3, spill=0.1, seed=(0,), origin=Origin(0.9))
+
+    suspects, linked = screen_tile(tile, crowns, 0.9)["node"], compare_tile(tile, crowns, 0.9)
+    assert len(linked) > 0.9 * pairs and compare_tile(tile.take(suspects), crowns, 0.9).equals(linked)
+    assert len(suspects) < 1.2 * len(linked)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]] * 2
     odd = [(20, [1, 0]), (20, [1, 0]), (None, [1e30, -0.0]), (21, [1e-30, 1e-31]), (22, [1, 0, 0]), (23, [-1, 0])]
