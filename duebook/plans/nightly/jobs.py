@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.clock import NOW
 from duebook.operators.frames import summarise
 from duebook.plans.changes.jobs import queue_all_loans, queue_live_applications
+from duebook.plans.intraday.sharding import keep_shards_current
 from duebook.plans.retention import archive, orphans, policy, revisions
 from duebook.sources.scratch import removing_steps
 from duebook.sources.warehouse import Release, Warehouse
@@ -34,7 +35,8 @@ def nightly_run(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Run the night's jobs in order, each seeing the earlier ones' writes, and count the main tables' rows.
 
     A job's release records the night that it belongs to. After a stop, call this again with the
-    same `now`: finished jobs are skipped, and the streams go on from their checkpoints.
+    same `now`: finished jobs are skipped, and the streams go on from their checkpoints. If the source tables are
+    sharded, the night ends by moving the day's deliveries into the shards, so that tomorrow's batches can skip them.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
 
@@ -53,6 +55,7 @@ def nightly_run(spark: SparkSession, input_dir: str, output_dir: str | None = No
     once("reseed_applications", queue_live_applications)
     refresh(warehouse, [APPLICATIONS], now)
     once("archive_incomplete", archive.retire_applications, [policy.incomplete_rule(now)], now)
+    once("shard_deliveries", keep_shards_current)
 
     counts = (
         summarise(warehouse.read(table), [], table_name=f"'{table}'", row_count="count(*)") for table in REPORTED_TABLES
