@@ -47,11 +47,22 @@ def _splittable_join(df: DataFrame, other: DataFrame, on: JoinKeys, how: str, sa
     if salted and (hot := find_hot_keys(df, own_key)):
         dealt = derive(df, own_piece=salt(df, hot.pieces(own_key)))
         copied = derive(keyed, join_piece=f"explode(sequence(0, {hot.pieces('join_key')} - 1))")
+        if how == "inner":
+            copied = _spread_copies(copied, project(df, join_key=own_key))
         matches = F.expr(f"{own_key} = join_key AND own_piece = join_piece")
         return dealt.join(copied, matches, how).drop("join_key", "own_piece", "join_piece")
     return df.join(keyed, F.expr(f"{own_key} = join_key"), how).drop("join_key")
 
 
+def _spread_copies(copied: DataFrame, own_keys: DataFrame) -> DataFrame:
+    """If Spark broadcast the left side of an inner join, a hot key's copies would stay in the task that made them.
+
+    The key gets the type in which the join compares it, so that a shuffled join can reuse this shuffle.
+    """
+    compared_as = own_keys.union(copied.select("join_key")).schema["join_key"].dataType
+    return copied.withColumn("join_key", F.col("join_key").cast(compared_as)).repartition("join_key", "join_piece")
+
+
 def lookup(df: DataFrame, table: DataFrame, on: JoinKeys, salted: bool | None = None) -> DataFrame:
     """Add the columns of `table`, which has one row per key; null where it has none."""
     return _splittable_join(df, table, on, "left", salted)

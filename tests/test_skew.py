@@ -41,6 +41,15 @@ def test_a_hot_key_is_spread_evenly_without_adaptive_execution(plain_shuffles, f
     assert largest_share(salted) < 2.5 / 24
 
 
+def test_a_hot_key_is_spread_even_if_its_own_table_is_the_one_broadcast(plain_shuffles, facts, table):
+    joined = joins.follow(facts.hint("broadcast"), table, {"key": "link"}, salted=True)
+    assert "BuildLeft" in physical_plan(joined) and largest_share(joined) < 3.5 / 24
+
+
+def test_a_salted_join_shuffles_each_side_once(plain_shuffles, facts, table):
+    assert physical_plan(joins.follow(facts, table, {"key": "link"}, salted=True)).count("Exchange") == 2
+
+
 @pytest.mark.parametrize("setting", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"])
 def test_a_join_is_salted_by_itself_only_where_spark_would_not_split_it(settings, facts, table, setting):
     for value, is_salted in (("TRUE", False), ("false", True)):
