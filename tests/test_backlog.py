@@ -4,6 +4,7 @@ import pytest
 
 from duebook.clock import NOW
 from duebook.plans.changes.jobs import claim_changed_keys, reseed_loans
+from duebook.plans.intraday.jobs import intraday_run
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming import backlog
 from duebook.streaming.jobs import drain_change_queue, stream_refresh_loans
@@ -115,3 +116,24 @@ def test_claimed_seeds_do_not_cause_a_rebuild_of_the_whole_book(spark, warehouse
     extract.add(data_changes=[changes("sublan", "B")[0] | {"id": 4}])
     assert rows(stream_refresh_loans(spark, extract.path, warehouse.output_dir), "sublan_id") == [("B",)]
     assert rows(warehouse.read("loan_refresh_log"), "sublan_id") == [("B",)]
+
+
+@pytest.mark.parametrize(
+    "backlog_keys, bound, sizes",
+    [(5_000, {}, [2_501, 2_499]), (9_000, {}, [4_501, 4_499]), (5_000, {"keys_per_batch": 2_200}, [2_200, 2_200, 600])],
+)
+def test_a_longer_backlog_takes_no_more_batches_unless_they_are_bounded(
+    spark, warehouse, extract, monkeypatch, backlog_keys, bound, sizes
+):
+    oldest_first, batches = [f"A{number}" for number in range(backlog_keys, 0, -1)], []
+
+    def note(release, kind, batch, now, is_empty):
+        if not is_empty:
+            batches.append([key for _, key in sorted(rows(batch, "first_id", "object_id"))])
+
+    monkeypatch.setattr(backlog, "rebuild", note)
+    extract.add(data_changes=changes("lapp", *oldest_first))
+    intraday_run(spark, extract.path, warehouse.output_dir, NOW, NOW.replace(minute=1), sharded=False, **bound)
+    assert list(map(len, batches)) == sizes
+    assert [key for batch in batches for key in batch] == oldest_first
+    assert queued(warehouse) == ""
