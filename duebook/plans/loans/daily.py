@@ -16,7 +16,7 @@ from duebook.operators.series import Series
 from duebook.plans.loans.delinquency import GRACE_DAY, GRACED_AMOUNTS, on_day_of_month
 from duebook.plans.loans.dues import ADDITIONS, CLOSING_BALANCES, LAST_OFFSET, OVERDUE, WATERFALL, later_in
 from duebook.plans.loans.legs import STANDARD_DUES, DuesRules
-from duebook.plans.loans.timeline import Section, loan_stretches
+from duebook.plans.loans.timeline import LoanTasks, Section, loan_stretches
 
 _FIRST_DAY = Section(lifetime={"first_day": "min(entry_date)"})
 _ROW_NUMBER = "bigint(datediff(obs_date, first_day) + days_in + 1)"
@@ -28,7 +28,7 @@ _ADDED_PENALTIES = ("added_penalty_dues", "added_penalty_waiver")
 def _stretches(entries: DataFrame, as_of: date, sections: Sequence[Section], rules: DuesRules) -> DataFrame:
     """Unfolding multiplies the rows, so Spark must not merge their partitions for being small."""
     partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return loan_stretches(entries, as_of, sections, rules, partitions)
+    return loan_stretches(entries, as_of, sections, rules, LoanTasks.sized_for(entries, as_of, at_least=partitions))
 
 
 def _each_day(stretches: DataFrame, amounts: Sequence[str], **columns: str) -> DataFrame:
