@@ -11,6 +11,7 @@ from tests.building import instalment, physical_plan
 
 WIDE_JOBS = [
     "nightly_run",
+    "bureau_submission",
 ]
 
 
