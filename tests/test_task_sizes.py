@@ -8,10 +8,12 @@ from duebook.catalog import JOBS
 from duebook.plans.loans import timeline
 from duebook.sources.warehouse import Release
 from tests.building import instalment, physical_plan
+from tests.comparing import assert_matches_sql
 
 WIDE_JOBS = [
     "nightly_run",
     "bureau_submission",
+    "loan_monthly_obs",
 ]
 
 
@@ -34,3 +36,9 @@ def test_the_tasks_of_the_wide_tables_follow_the_months_of_the_book(spark, extra
     # The days, the payment holidays and the terms. Adaptive execution never merges partitions given by number.
     by_loan = re.findall(r"hashpartitioning\(sublan_id#\d+, (\d+)\), REPARTITION_BY_NUM", str(stopped.value))
     assert by_loan == [str(3 * cores)] * 3
+
+
+def test_a_book_that_is_dealt_to_many_tasks_gives_the_same_months(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(timeline, "STRETCHES_PER_TASK", 300)
+    assert JOBS["loan_months"](spark, odd_dir).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert_matches_sql(JOBS["loan_monthly_obs"](spark, odd_dir), odd_dir, "loan_monthly_obs")
