@@ -14,6 +14,7 @@ WIDE_JOBS = [
     "nightly_run",
     "bureau_submission",
     "loan_monthly_obs",
+    "loan_monthly_obs_narrow_dues",
 ]
 
 
