@@ -26,7 +26,7 @@ _HELP = {
     "start": "the start of the span to run (default: %(default)s)",
     "end": "the end of the span, not included (default: %(default)s)",
     "shards": "the number of shards per table, a power of two (default: by the table's size)",
-    "buckets": "the number of buckets (default: one per shuffle partition)",
+    "buckets": "the number of buckets (default: by the tables' size, at least one per shuffle partition)",
     "query": "a Spark SQL query",
     "high_water": "the last change id to claim",
 }

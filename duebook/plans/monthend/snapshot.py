@@ -4,6 +4,7 @@ The published tables lie by month and in patches, which suits reports on a month
 Joining or grouping them by loan shuffles them every time; the snapshot pays for that shuffle once.
 """
 
+import math
 from functools import partial
 from uuid import uuid4
 
@@ -14,19 +15,21 @@ from duebook.functions.numbers import money_sum
 from duebook.operators.frames import derive, project, summarise
 from duebook.session import side_by_side
 from duebook.sources.buckets import read_bucketed, write_bucketed
-from duebook.sources.warehouse import Warehouse
+from duebook.sources.warehouse import Release, Warehouse
 
 TABLES = ("loan_monthly_obs", "loan_dataset")
 RECENT_MONTHS = 12
+# One task sorts a whole bucket, with all the columns of the monthly table.
+ROWS_PER_BUCKET = 150_000
 
 _LATEST_SNAPSHOT = "loan_snapshot"
 
 
 def take_snapshot(warehouse: Warehouse, buckets: int | None = None) -> None:
-    """Copy both `TABLES` as they stand in one release, by default into a bucket per shuffle partition."""
-    buckets = buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    """Copy both `TABLES` as they stand in one release, by default into as many buckets as their size needs."""
     version = uuid4().hex
     with warehouse.release(_LATEST_SNAPSHOT, version) as release:
+        buckets = buckets or _bucket_count(release)
 
         def copy(name: str) -> None:
             write_bucketed(release.read(name), _folder(warehouse, version, name), "sublan_id", buckets, ["obs_month"])
@@ -64,5 +67,10 @@ def track_records(monthly: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def _bucket_count(release: Release) -> int:
+    needed = math.ceil(release.read("loan_monthly_obs").count() / ROWS_PER_BUCKET)
+    return max(needed, int(release.spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _folder(warehouse: Warehouse, version: str, name: str) -> str:
     return f"{warehouse.output_dir}/_snapshots/{version}/{name}"

@@ -76,3 +76,13 @@ def test_the_snapshots_tables_join_without_an_exchange(spark, extract, output_di
     assert joined.count() == 17 and "Exchange" not in physical_plan(joined)
     with pytest.raises(FileExistsError):
         write_bucketed(records, folders[0], "sublan_id", 3)
+
+
+def test_a_larger_snapshot_gets_more_buckets(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(snapshot, "ROWS_PER_BUCKET", 100)
+    warehouse = Warehouse(spark, "no such extract", output_dir)
+    with warehouse.release() as release:
+        for name in snapshot.TABLES:
+            release.overwrite(name, spark.range(450).selectExpr("string(id) AS sublan_id", "'202112' AS obs_month"))
+    snapshot.take_snapshot(warehouse)
+    assert [(len(table.inputFiles()), table.count()) for table in snapshot.read_snapshot(warehouse)] == [(5, 450)] * 2

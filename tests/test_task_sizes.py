@@ -15,6 +15,7 @@ WIDE_JOBS = [
     "bureau_submission",
     "loan_monthly_obs",
     "loan_monthly_obs_narrow_dues",
+    "loan_track_records",
 ]
 
 
