@@ -17,6 +17,7 @@ WIDE_JOBS = [
     "loan_monthly_obs_narrow_dues",
     "loan_track_records",
     "month_end_reports",
+    "loan_dataset",
 ]
 
 
