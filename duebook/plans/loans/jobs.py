@@ -23,9 +23,9 @@ def publish_monthly(
     release: Release, entries: DataFrame, scope: Scope, as_of: date, rules: DuesRules = STANDARD_DUES
 ) -> None:
     """Replace the loans in scope in the monthly and the latest-month table. `entries` holds their legs."""
-    monthly = observations.monthly_observations(entries, _terms(release, scope), as_of, rules)
-    written = release.replace("loan_monthly_obs", monthly, scope.keys)
-    release.replace("loan_dataset", observations.latest_observations(written, as_of), scope.keys)
+    with _observing(release, entries, scope, as_of, rules) as monthly:
+        written = release.replace("loan_monthly_obs", monthly, scope.keys)
+        release.replace("loan_dataset", observations.latest_observations(written, as_of), scope.keys)
 
 
 @contextmanager

@@ -83,6 +83,12 @@ def test_the_daily_sums_and_the_terms_get_as_many_tasks_as_the_windows(large_boo
     assert min(fewest_tasks("loan_monthly_obs", "loan_monthly_obs", "loan_entries")) >= large_book
 
 
+@pytest.mark.parametrize("table", ["loan_monthly_obs", "loan_dataset"])
+def test_both_tables_of_one_release_get_the_tasks_of_the_book(large_book, fewest_tasks, table):
+    source = "loan_monthly_obs" if table == "loan_dataset" else "loan_entries"
+    assert min(fewest_tasks("loan_monthly_obs_narrow_dues", table, source)) >= large_book
+
+
 def test_spreading_keeps_the_options_of_the_session_even_after_a_failure(spark, settings):
     settings({"spark.sql.files.minPartitionNum": "5"})
     before = spark.conf.getAll
