@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.dates import month_key, month_number
 from duebook.functions.text import literal
@@ -92,17 +92,22 @@ class LoanTasks:
 
     @classmethod
     def sized_for(cls, entries: DataFrame, as_of: date, at_least: int | None = None) -> "LoanTasks":
-        """Enough tasks for `STRETCHES_PER_TASK` each, in whole waves of the cores. This reads two columns of `entries`.
+        """Enough tasks for the stretches of a ledger. This reads two columns of `entries`.
 
         Spark would go by the compressed size of the daily sums, which are mostly zeros and lack months without legs.
         """
         first, last = month_number("min(entry_date)"), month_number(f"greatest(max(entry_date), {literal(as_of)})")
         loans = summarise(entries.select(*LOAN_DAY).distinct(), ["sublan_id"], stretches=f"count(*) + {last} - {first}")
         (stretches,) = loans.selectExpr("coalesce(sum(stretches), 0)").first()
-        if stretches <= STRETCHES_PER_TASK:
+        return cls.sharing(entries.sparkSession, stretches, at_least)
+
+    @classmethod
+    def sharing(cls, spark: SparkSession, rows: int, at_least: int | None = None) -> "LoanTasks":
+        """Enough tasks for `STRETCHES_PER_TASK` stretches or months each, in whole waves of the cores."""
+        if rows <= STRETCHES_PER_TASK:
             return cls(at_least)
-        cores = entries.sparkSession.sparkContext.defaultParallelism
-        return cls(max(math.ceil(stretches / STRETCHES_PER_TASK / cores) * cores, at_least or 1))
+        cores = spark.sparkContext.defaultParallelism
+        return cls(max(math.ceil(rows / STRETCHES_PER_TASK / cores) * cores, at_least or 1))
 
     def deal(self, table: DataFrame) -> DataFrame:
         """A table to join by loan. In other partitions, it could make Spark shuffle the wide side into larger tasks."""

@@ -9,10 +9,11 @@ from duebook.clock import AS_OF
 from duebook.operators.scope import EVERYTHING
 from duebook.plans.applications.publishing import ApplicationRebuild
 from duebook.plans.loans.jobs import publish_monthly
+from duebook.plans.loans.timeline import LoanTasks
 from duebook.plans.monthend.reports import all_reports
 from duebook.plans.monthend.snapshot import read_snapshot, take_snapshot, track_records
 from duebook.plans.monthend.submission import bureau_records
-from duebook.session import side_by_side
+from duebook.session import side_by_side, spread_over
 from duebook.sources.scratch import materialise
 from duebook.sources.warehouse import Release, Warehouse
 
@@ -30,8 +31,11 @@ def month_end_reports(
         with warehouse.release() as release:
             _publish_loans(release, as_of)
     with warehouse.release() as release:
-        reports = all_reports(release.read("loan_monthly_obs"), release.read("loan_dataset"))
-        side_by_side(spark, *(partial(release.overwrite, name, rows) for name, rows in reports.items()))
+        monthly = release.read("loan_monthly_obs")
+        tasks = LoanTasks.sharing(spark, monthly.count())
+        with spread_over(spark, tasks.count):
+            reports = all_reports(monthly, release.read("loan_dataset"), tasks)
+            side_by_side(spark, *(partial(release.overwrite, name, rows) for name, rows in reports.items()))
     return release.read("principal_at_risk")
 
 

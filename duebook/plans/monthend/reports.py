@@ -6,6 +6,7 @@ from duebook.functions.numbers import cents, money_sum, ratio
 from duebook.functions.text import group_label
 from duebook.operators.frames import derive, project, summarise
 from duebook.plans.loans.measures import FEE_INCOME, INTEREST_INCOME
+from duebook.plans.loans.timeline import LoanTasks
 from duebook.plans.portfolio import arrears, earnings, recovery
 
 # The days past due beyond which principal counts as at risk.
@@ -35,8 +36,8 @@ def principal_at_risk(monthly: DataFrame) -> DataFrame:
     return derive(pools, **shares)
 
 
-def all_reports(monthly: DataFrame, latest: DataFrame) -> dict[str, DataFrame]:
-    """Each report by the name of its table."""
+def all_reports(monthly: DataFrame, latest: DataFrame, tasks: LoanTasks | None = None) -> dict[str, DataFrame]:
+    """Each report by the name of its table. The roll rates sort all months by loan, in `tasks` if they are given."""
     amounts = ("closing_principal", "closing_instalment_principal", "closing_instalment_interest")
     months = project(
         monthly,
@@ -57,7 +58,7 @@ def all_reports(monthly: DataFrame, latest: DataFrame) -> dict[str, DataFrame]:
     return {
         "principal_at_risk": principal_at_risk(monthly),
         "portfolio_delinquency": arrears.delinquency_mix(months),
-        "roll_rate_matrix": arrears.roll_rates(months),
+        "roll_rate_matrix": arrears.roll_rates(tasks.deal(months) if tasks else months),
         "income_by_product": earnings.income_and_yield(months),
         "customer_exposure": recovery.exposure_by_customer(positions),
         "top_overdue_loans": recovery.most_overdue(positions),
