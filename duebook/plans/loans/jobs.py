@@ -30,12 +30,12 @@ def publish_monthly(
 
 @contextmanager
 def _observing(
-    release: Release, entries: DataFrame, scope: Scope, as_of: date, rules: DuesRules
+    release: Release, entries: DataFrame, scope: Scope, as_of: date, rules: DuesRules, latest_only: bool = False
 ) -> Iterator[DataFrame]:
     """The observations of the loans in scope. Written within the block, all their steps get tasks to suit the book."""
     tasks = LoanTasks.sized_for(entries, as_of)
     with spread_over(release.spark, tasks.count):
-        yield observations.monthly_observations(entries, _terms(release, scope), as_of, rules, tasks=tasks)
+        yield observations.monthly_observations(entries, _terms(release, scope), as_of, rules, latest_only, tasks)
 
 
 def _terms(release: Release, scope: Scope) -> DataFrame:
@@ -74,9 +74,8 @@ def loan_dataset(
     """Publish each loan's current position, its latest monthly observation, and return the table's overview."""
     scope = Scope.of(spark, loans, "sublan_id")
     with Warehouse(spark, input_dir, output_dir).release() as release:
-        entries, known_terms = scoped_ledger(release, scope), _terms(release, scope)
-        latest = observations.monthly_observations(entries, known_terms, as_of, rules, latest_only=True)
-        release.replace("loan_dataset", latest, scope.keys)
+        with _observing(release, scoped_ledger(release, scope), scope, as_of, rules, latest_only=True) as latest:
+            release.replace("loan_dataset", latest, scope.keys)
     return release.read("loan_dataset").selectExpr(*observations.OVERVIEW_COLUMNS)
 
 

@@ -93,6 +93,10 @@ def test_the_reports_get_tasks_to_suit_the_published_months(large_book, fewest_t
     assert min(fewest_tasks("month_end_reports", "roll_rate_matrix", "loan_monthly_obs")) >= large_book
 
 
+def test_positions_built_straight_from_the_ledger_get_the_tasks_of_the_book(large_book, fewest_tasks):
+    assert min(fewest_tasks("loan_dataset", "loan_dataset", "loan_entries")) >= large_book
+
+
 def test_spreading_keeps_the_options_of_the_session_even_after_a_failure(spark, settings):
     settings({"spark.sql.files.minPartitionNum": "5"})
     before = spark.conf.getAll
